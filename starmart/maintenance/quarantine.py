@@ -1,0 +1,47 @@
+"""Trying quarantined sales again after their dimensions have caught up."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.rows import stack
+from starmart.operators.skew import SplitRows
+from starmart.scratch import materialize
+from starmart.sources.store import Store
+from starmart.warehouse.facts import DUPLICATE_KEY, accepted, refused, screen_sales, with_optional_keys
+from starmart.warehouse.model import FACT_SALES, YEAR
+from starmart.warehouse.star import with_attributes
+
+
+def replay_sales(warehouse: Store) -> DataFrame:
+    """Move the quarantined sales that now pass into the fact, and return them.
+
+    Stored fact rows never change, so a row whose key is taken stays behind. The fact and the quarantine are
+    published together: at no time is a row in both, or in neither.
+    """
+    with warehouse.change() as change:
+        waiting = SplitRows.by("billing_id", change[FACT_SALES.quarantine].drop("reason", YEAR))
+        screened = materialize(with_optional_keys(screen_sales(waiting, change), change))
+        screened = _refusing_taken_keys(screened, change[FACT_SALES.name])
+        recovered = change.append(FACT_SALES.name, accepted(screened, FACT_SALES))
+        change.replace(FACT_SALES.quarantine, refused(screened, FACT_SALES), YEAR)
+
+    described = with_attributes(
+        recovered,
+        change,
+        dim_customer=["customer_id"],
+        dim_product=["product_id"],
+        dim_date=["calendar_date as sale_date"],
+    )
+    return described.select(
+        "billing_id", "product_id", "sale_date", "customer_id", "quantity", "gross_amount", "invoice_net"
+    )
+
+
+def _refusing_taken_keys(screened: DataFrame, fact: DataFrame) -> DataFrame:
+    """The fact's keys are only scanned for the candidates, so a small replay does not shuffle the fact."""
+    key = list(FACT_SALES.primary_key)
+    passing = screened.where("reason is null").drop("reason")
+    taken = materialize(fact.select(*key).join(passing, key, "left_semi")).withColumn("reason", F.lit(DUPLICATE_KEY))
+    return stack(screened.where("reason is not null"), passing.join(taken, key, "left"))
