@@ -10,7 +10,8 @@ from starmart.maintenance.sales_lines import backfill_history_region
 from starmart.models import channel, churn, demand, recommendations, segments, uplift
 from starmart.plans import invoices, prices, sales, sales_lines, staging_area, stock
 from starmart.quality import columns, duplicates, keys, outliers, reconciliation
-from starmart.reports import baskets, customers, discounts, employees, inventory, products, revenue
+from starmart.quality import invoices as invoice_audits
+from starmart.reports import baskets, customers, discounts, employees, inventory, products, returns, revenue
 from starmart.warehouse import dimensions
 from starmart.warehouse import jobs as warehouse
 
@@ -30,6 +31,7 @@ JOBS: dict[str, Job] = {
         sales.processed_sales,
         stock.processed_stock,
         stock.running_stock,
+        stock.top_daily_movement,
         dimensions.assign_customer_keys,
         warehouse.load_dim_date,
         warehouse.load_dim_product,
@@ -40,6 +42,7 @@ JOBS: dict[str, Job] = {
         warehouse.load_fact_stock,
         warehouse.load_warehouse,
         warehouse.verify_warehouse,
+        warehouse.check_unknown_members,
         warehouse.rejected_sales,
         warehouse.star_join_sales,
         warehouse.star_join_stock,
@@ -51,6 +54,8 @@ JOBS: dict[str, Job] = {
         reconciliation.reconcile_sales_feeds,
         reconciliation.reconcile_sales_quantities,
         reconciliation.price_coverage_gaps,
+        invoice_audits.conflicting_invoices,
+        invoice_audits.invoice_number_gaps,
         duplicates.similar_customers,
         duplicates.customer_identity_clusters,
         outliers.stock_issue_outliers,
@@ -62,6 +67,8 @@ JOBS: dict[str, Job] = {
         revenue.approx_invoice_quantiles,
         discounts.allocate_invoice_discount,
         discounts.discount_rule_usage,
+        discounts.discount_near_misses,
+        returns.traced_returns,
         products.top_products_by_region,
         products.product_mix_trend,
         products.monthly_product_growth,
@@ -80,6 +87,7 @@ JOBS: dict[str, Job] = {
         inventory.stockout_spells,
         inventory.stock_days_of_cover,
         inventory.stock_shelf_time,
+        inventory.reorder_points,
         demand.demand_forecast,
         demand.price_elasticity,
         segments.customer_segments,

@@ -34,7 +34,7 @@ def refresh_year(store: Store, lines: DataFrame, year: int) -> DataFrame:
     The files of all other years are not touched. A year without lines ends up empty.
     """
     with store.change() as change:
-        change.replace_partition(PRICED_LINES, _by_year(lines), year)
+        change.replace_partition(PRICED_LINES, _by_year(lines), YEAR, year)
     return (
         change[PRICED_LINES]
         .groupBy(YEAR, F.month("sold_at").alias("month"))

@@ -19,6 +19,11 @@ def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
+def possible_clusters(points: DataFrame, wanted: int) -> int:
+    """The number of clusters to ask for: MLlib's k-means fails on fewer different points than clusters."""
+    return points.distinct().limit(wanted).count()
+
+
 def linear_score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
     return sum((feature * float(weight) for feature, weight in zip(features, weights)), F.lit(float(intercept)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.functions.numbers import or_zero
-from starmart.models.fitting import SEED
+from starmart.models.fitting import SEED, possible_clusters
 from starmart.plans.purchases import LAST_YEAR_START
 from starmart.plans.sales_lines import dated, merged_sales_lines
 from starmart.scratch import materialize
@@ -23,24 +24,34 @@ TASTE_GROUPS = 12
 _PROFILE_SLOTS = 16_384
 # Every group is taken to have made this many further purchases, spread like those of all customers.
 _PRIOR_PURCHASES = 500
+_CUSTOMERS_PER_TASK = 25_000
 
 
 def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
-    """Each customer's ``taste_group`` and ``owned_count``, by k-means on what they own; rare products weigh more."""
+    """Each customer's ``taste_group`` and ``owned_count``, by k-means on what they own.
+
+    Rare products say more about taste and weigh more. The customers are put in a fixed order first, since
+    the starting centres depend on it.
+    """
     slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS)).cast("string")
     profiles = materialize(
-        owned.groupBy("customer_id").agg(F.collect_set(slot).alias("slots"), F.count("*").alias("owned_count"))
+        owned.groupBy("customer_id").agg(
+            F.sort_array(F.collect_set(slot)).alias("slots"), F.count("*").alias("owned_count")
+        )
     )
-    if profiles.isEmpty():
+    clusters = possible_clusters(profiles.select("slots"), groups)
+    if clusters < 2:
         return profiles.select("customer_id", "owned_count", F.lit(0).alias("taste_group"))
+
     steps = [
         CountVectorizer(inputCol="slots", outputCol="owns", vocabSize=_PROFILE_SLOTS),
         IDF(inputCol="owns", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, seed=SEED, maxIter=15, tol=0.01, predictionCol="taste_group"),
+        KMeans(k=clusters, seed=SEED, maxIter=15, tol=0.01, predictionCol="taste_group"),
     ]
-    grouped = Pipeline(stages=steps).fit(profiles).transform(profiles)
-    return materialize(grouped.select("customer_id", "owned_count", "taste_group"))
+    tasks = ceil(profiles.count() / _CUSTOMERS_PER_TASK)
+    model = Pipeline(stages=steps).fit(profiles.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+    return materialize(model.transform(profiles).select("customer_id", "owned_count", "taste_group"))
 
 
 def rank_products(owned: DataFrame, customers: DataFrame, groups: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.models.fitting import SEED, as_vector
+from starmart.models.fitting import SEED, as_vector, possible_clusters
 from starmart.plans.purchases import purchase_days
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
@@ -55,9 +55,10 @@ def _centres(customers: DataFrame, point: Sequence[Column], segments: int) -> li
     cell = [F.round(value, _GRID_DECIMALS).alias(f"axis_{axis}") for axis, value in enumerate(point)]
     cells = materialize(customers.groupBy(*cell).count())
     training = cells.select(as_vector([F.col(axis) for axis in cells.columns[:-1]]).alias("features"), "count")
+    clusters = possible_clusters(cells, segments)
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=SEED + start, tol=0.01, maxIter=100).fit(training)
+        return KMeans(k=clusters, weightCol="count", seed=SEED + start, tol=0.01, maxIter=100).fit(training)
 
     best = min(run_concurrently(customers.sparkSession, fit, range(_STARTS)), key=lambda m: m.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)

@@ -26,7 +26,7 @@ Step = Callable[[DataFrame], DataFrame]
 # A key that misses a full list holds less than one row in this many.
 MAX_HOT_KEYS = 2_000
 # How often a key at the threshold is expected to show up in the estimate.
-_SIGHTINGS = 50
+_SIGHTINGS = 20
 
 _GROUP_SALTS = 4_096
 _JOIN_SALTS = 256
@@ -81,17 +81,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Total) ->
         .agg(*(total.aggregate().alias(name) for name, total in totals.items()))
         .withColumns({name: total.combine(name).over(group) for name, total in totals.items()})
     )
-    return join_null_safe(salted, pieces, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, pieces, [*keys, "_salt"], "left").drop("_salt")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join that shares the output of one key among many tasks.
 
-    ``left`` is salted, and ``right`` is copied only for the salts that its key really has.
+    ``left`` is salted, and ``right`` is copied only for the salts that its key really has. Even small sides
+    are shuffled, because it is the output that is large.
     """
     salted = _salted(left, _JOIN_SALTS)
     copies = right.join(salted.select(*on, "_salt").distinct(), list(on))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,8 @@ The two sides of a join must not share column names, apart from the key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,47 +57,48 @@ class _Grid:
         day = F.unix_date(day_of(instant))
         return F.width_bucket(day, F.lit(self.first_day), F.lit(self.last_day + 1), _INNER_CELLS)
 
+    def last_cell(self, end: str) -> Column:
+        return F.coalesce(self.cell(end), F.lit(_CELLS - 1))
+
     def list_by_cell(self, periods: DataFrame, start: str, end: str) -> DataFrame:
-        last_cell = F.coalesce(self.cell(end), F.lit(_CELLS - 1))
-        return periods.withColumn("_cell", F.explode(F.sequence(self.cell(start), last_cell)))
+        return periods.withColumn("_cell", F.explode(F.sequence(self.cell(start), self.last_cell(end))))
+
+
+def _in_range(value: str, low: str, high: str) -> Column:
+    """``low <= value < high``, where a null ``high`` is open."""
+    return (F.col(low) <= F.col(value)) & (F.isnull(high) | (F.col(value) < F.col(high)))
 
 
-def asof_join(rows: DataFrame, changes: DataFrame, on: str, at: str, since: str) -> DataFrame:
+def asof_join(rows: DataFrame, changes: DataFrame, on: Sequence[str], at: str, since: str) -> DataFrame:
     """Add the columns of the latest change with the same key and ``since <= at``; nulls if there is none.
 
     ``changes`` must hold one row per key and time. They are measured first: if they are few they are
     broadcast and the rows are not shuffled. Otherwise both sides are sorted together, in ranges that
     split hot keys. A stream cannot be sorted, and joins by shuffle on key and cell instead.
     """
-    changes = changes.dropna(subset=[on, since])
-    grid = _Grid.fit(changes, [on], since)
+    changes = changes.dropna(subset=[*on, since])
+    grid = _Grid.fit(changes, on, since)
     fits = grid.period_count + grid.key_count * _CELLS <= BROADCAST_ROWS.of(rows.sparkSession)
     searchable = fits and grid.longest_history <= _LONGEST_SEARCHED_HISTORY
     if not searchable and not rows.isStreaming:
-        return _carry_forward(rows, changes, on, at, since)
-
-    ranges = changes.withColumn("_until", F.lead(since).over(Window.partitionBy(on).orderBy(since)))
-    listed = grid.list_by_cell(ranges, since, "_until").withColumnRenamed(on, "_key")
-    instant, until = F.col(at), F.col("_until")
-    in_force = [
-        F.col(on) == F.col("_key"),
-        grid.cell(at) == F.col("_cell"),
-        F.col(since) <= instant,
-        until.isNull() | (instant < until),
-    ]
+        return sorted_asof_join(rows, changes, on, at, since)
+
+    ranges = changes.withColumn("_until", F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
+    listed = grid.list_by_cell(ranges, since, "_until").withColumnsRenamed({name: f"_{name}" for name in on})
+    same_key = [F.col(name) == F.col(f"_{name}") for name in on]
+    in_force = [*same_key, grid.cell(at) == F.col("_cell"), _in_range(at, since, "_until")]
     joined = rows.join(listed.hint("broadcast" if fits else "merge"), in_force, "left")
-    return joined.drop("_key", "_cell", "_until")
+    return joined.select(*rows.columns, *changes.drop(*on).columns)
 
 
-def _carry_forward(rows: DataFrame, changes: DataFrame, on: str, at: str, since: str) -> DataFrame:
-    values = [name for name in changes.columns if name not in (on, since)]
-    events = changes.select(on, F.col(since).alias(at), F.struct(since, *values).alias("_change"))
-    timeline = stack(
-        rows.withColumn("_asks", F.lit(True)), events.withColumn("_asks", F.lit(False)), pad=True
-    )
-    carried = with_running_totals(timeline, [on], [at, "_asks"], _latest=max_of("_change"))
-    added = [f"_latest.{name}" for name in changes.columns if name != on]
-    return carried.where("_asks").select(*rows.columns, *added)
+def sorted_asof_join(rows: DataFrame, changes: DataFrame, on: Sequence[str], at: str, since: str) -> DataFrame:
+    """:func:`asof_join` for two large sides: each change is carried forward to the rows that follow it."""
+    added = changes.drop(*on).columns
+    change = F.struct(since, *(name for name in added if name != since)).alias("_change")
+    events = changes.dropna(subset=[*on, since]).select(*on, F.col(since).alias(at), change)
+    timeline = stack(rows.withColumn("_asks", F.lit(True)), events.withColumn("_asks", F.lit(False)), pad=True)
+    carried = with_running_totals(timeline, on, [at, "_asks"], _latest=max_of("_change"))
+    return carried.where("_asks").select(*rows.columns, *(f"_latest.{name}" for name in added))
 
 
 @dataclass(frozen=True)
@@ -108,76 +109,83 @@ class Periods:
     start: str
     end: str
 
-    def without(self, *columns: str) -> Periods:
-        return Periods(self.rows.drop(*columns), self.start, self.end)
-
-    def covers(self, period: Column, at: str) -> Column:
-        instant = F.col(at)
-        return (period[self.start] <= instant) & (period[self.end].isNull() | (instant <= period[self.end]))
+    def covers(self, at: str) -> Column:
+        instant, end = F.col(at), F.col(self.end)
+        return (F.col(self.start) <= instant) & (end.isNull() | (instant <= end))
 
 
-# A further test on a candidate period, which it receives as a struct.
-PeriodTest = Callable[[Column], Column]
-
-
-@dataclass(frozen=True)
 class _PeriodIndex:
-    """Periods listed by cell, each as a struct, and whether even the worst case is small enough to send."""
-
-    grid: _Grid
-    listed: DataFrame
-    fits: bool
+    """Periods listed by cell."""
 
-    @classmethod
-    def of(cls, periods: Periods) -> _PeriodIndex:
+    def __init__(self, periods: Periods) -> None:
         started = periods.rows.dropna(subset=[periods.start])
-        grid = _Grid.fit(started, [], periods.start)
-        listed = grid.list_by_cell(started, periods.start, periods.end)
-        fits = grid.period_count * _CELLS <= BROADCAST_ROWS.of(started.sparkSession)
-        return cls(grid, listed.select("_cell", F.struct(*started.columns).alias("_period")), fits)
-
-    def join(self, rows: DataFrame, at: str, test: PeriodTest, how: str) -> DataFrame:
-        matches = [self.grid.cell(at) == F.col("_cell"), test(F.col("_period"))]
-        if self.fits:
-            return rows.join(F.broadcast(self.listed), matches, how)
+        self.periods = periods
+        self.grid = _Grid.fit(started, [], periods.start)
+        self.listed = self.grid.list_by_cell(started, periods.start, periods.end)
+
+    def join(self, rows: DataFrame, at: str, where: Column, how: str) -> DataFrame:
+        matches = [self.grid.cell(at) == F.col("_cell"), self.periods.covers(at), where]
+        if self.grid.period_count * _CELLS <= BROADCAST_ROWS.of(rows.sparkSession):
+            return rows.join(F.broadcast(self.listed), matches, how).drop("_cell")
         copies = self.listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_CELL - 1))))
         same_salt = F.pmod(F.hash(*rows.columns), F.lit(_SALTS_PER_CELL)) == F.col("_salt")
-        return rows.join(copies.hint("merge"), [*matches, same_salt], how)
+        return rows.join(copies.hint("merge"), [*matches, same_salt], how).drop("_cell", "_salt")
+
+    def most_tiers(self) -> int:
+        """Every start, end and cell border begins a stretch of time, which has a tier per period at most."""
+        return (2 * self.grid.period_count + _CELLS) * self.grid.period_count
+
+    def tiers(self, value: str, minimum: str) -> DataFrame:
+        """The highest value per stretch of time and range of minimums. No two tiers of a cell overlap."""
+        listed = self.listed.repartition("_cell")
+        turning_points = F.array(self.periods.start, F.col(self.periods.end) + F.expr("interval 1 microsecond"))
+        stretches = (
+            listed.select("_cell", F.explode(F.array_compact(turning_points)).alias("_since"))
+            .distinct()
+            .withColumn("_until", F.lead("_since").over(Window.partitionBy("_cell").orderBy("_since")))
+            .where(F.col("_cell").between(self.grid.cell("_since"), self.grid.last_cell("_until")))
+        )
+        ladder = Window.partitionBy("_cell", "_since").orderBy(minimum)
+        return (
+            stretches.join(listed.hint("merge"), "_cell")
+            .where(self.periods.covers("_since"))
+            .select(
+                "_cell",
+                "_since",
+                "_until",
+                F.col(minimum).alias("_floor"),
+                F.lead(minimum).over(ladder).alias("_ceiling"),
+                F.max(value).over(ladder).alias(value),
+            )
+        )
 
 
 def period_join(
-    rows: DataFrame, periods: Periods, at: str, where: PeriodTest | None = None, how: str = "inner"
+    rows: DataFrame, periods: Periods, at: str, where: Column | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Pair each row with every period that covers its time ``at`` and passes ``where``.
+    """Pair each row with every period that covers its time ``at`` and meets the condition ``where``.
 
     ``how`` is ``inner`` or ``left``. Periods too many to broadcast are joined by a salted shuffle.
     """
+    return _PeriodIndex(periods).join(rows, at, F.lit(True) if where is None else where, how)
 
-    def applies(period: Column) -> Column:
-        return periods.covers(period, at) & where(period) if where else periods.covers(period, at)
 
-    return _PeriodIndex.of(periods).join(rows, at, applies, how).select(*rows.columns, "_period.*")
+def highest_in_force(rows: DataFrame, periods: Periods, at: str, value: str, measure: str, minimum: str) -> DataFrame:
+    """Add the highest ``value`` of the periods that cover ``at`` and whose ``minimum`` the ``measure`` reaches.
 
-
-def highest_in_force(
-    rows: DataFrame, periods: Periods, at: str, value: str, measure: str, minimum: str
-) -> DataFrame:
-    """Add the highest ``value`` among the periods that cover ``at`` and whose ``minimum`` a row reaches.
-
-    The value is null if no period qualifies. Periods that fit a broadcast are packed into one short list
-    per cell, so rows are neither multiplied nor shuffled. Otherwise the distinct combinations of time and
-    ``measure`` are resolved on their own and joined back.
+    The value is null if no period qualifies. Few periods are resolved into tiers beforehand and broadcast,
+    so that rows are neither multiplied nor shuffled. Otherwise the distinct combinations of time and
+    measure are resolved on their own and joined back.
     """
-
-    def applies(period: Column) -> Column:
-        return periods.covers(period, at) & (period[minimum] <= F.col(measure))
-
-    index = _PeriodIndex.of(periods)
-    if not index.fits:
-        matches = index.join(rows.select(at, measure).distinct(), at, applies, "inner")
-        highest = materialize(matches.groupBy(at, measure).agg(F.max(f"_period.{value}").alias(value)))
-        return rows.join(highest, [at, measure], "left").select(*rows.columns, value)
-
-    shortlists = index.listed.groupBy("_cell").agg(F.collect_list("_period").alias("_shortlist"))
-    shortlisted = rows.join(F.broadcast(shortlists), index.grid.cell(at) == F.col("_cell"), "left")
-    return shortlisted.select(*rows.columns, F.array_max(F.filter("_shortlist", applies)[value]).alias(value))
+    index = _PeriodIndex(replace(periods, rows=periods.rows.dropna(subset=[minimum, value])))
+    if index.most_tiers() <= BROADCAST_ROWS.of(rows.sparkSession):
+        in_tier = [
+            index.grid.cell(at) == F.col("_cell"),
+            _in_range(at, "_since", "_until"),
+            _in_range(measure, "_floor", "_ceiling"),
+        ]
+        return rows.join(F.broadcast(index.tiers(value, minimum)), in_tier, "left").select(*rows.columns, value)
+
+    matches = index.join(rows.select(at, measure).distinct(), at, F.col(minimum) <= F.col(measure), "inner")
+    highest = materialize(matches.groupBy(at, measure).agg(F.max(value).alias(value)))
+    return rows.join(highest, [at, measure], "left").select(*rows.columns, value)

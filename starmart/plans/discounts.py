@@ -32,13 +32,12 @@ def discount_rules(discounts: DataFrame) -> Periods:
 
 def matching_rules(invoices: DataFrame, discounts: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each invoice with every rule that applies to it."""
-    total = F.col("invoice_total")
-    return period_join(invoices, discount_rules(discounts), "sold_at", lambda rule: total >= rule["min_total"], how)
+    return period_join(invoices, discount_rules(discounts), "sold_at", F.expr("invoice_total >= min_total"), how)
 
 
 def with_best_discount(rows: DataFrame, discounts: DataFrame, at: str) -> DataFrame:
     """Add the ``discount_pct`` that ``invoice_total`` earns at a time; 0 if no rule applies."""
-    rules = discount_rules(discounts).without("discount_id")
+    rules = discount_rules(discounts)
     best = highest_in_force(rows, rules, at, value="percentage", measure="invoice_total", minimum="min_total")
     return best.select(*rows.columns, or_zero("percentage").cast(PERCENTAGE).alias("discount_pct"))
 

@@ -65,7 +65,7 @@ def price_ranges(prices: DataFrame) -> DataFrame:
 def attach_price(rows: DataFrame, prices: DataFrame, at: str = "sold_at") -> DataFrame:
     """Add the ``price`` in force at a time, and ``price_from``, since when; each is null if there is none."""
     changes = price_changes(prices).withColumnRenamed("valid_from", "price_from")
-    return asof_join(rows, changes, on="product_id", at=at, since="price_from")
+    return asof_join(rows, changes, on=["product_id"], at=at, since="price_from")
 
 
 def price_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:

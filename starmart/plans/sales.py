@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
@@ -21,10 +21,20 @@ LINE_MEASURES = ("quantity", "litres", "gross_amount")
 INVOICE_MEASURES = ("invoice_total", "discount_pct", "invoice_discount", "invoice_net")
 
 
-def with_litres(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``litres`` sold: 0 for an unlisted product. A product listed twice repeats its lines."""
-    sized = lines.join(product_capacity(products), "product_id", "left")
-    return sized.withColumn("litres", litres("quantity", or_zero("capacity_ml"))).drop("capacity_ml")
+def with_litres(lines: DataFrame, products: DataFrame, distinct: bool = False) -> DataFrame:
+    """Add the ``litres`` sold: 0 for an unlisted product.
+
+    A product listed twice repeats its lines. With ``distinct``, a repeat is kept only if its litres differ
+    from those of the next smaller packaging, which removes identical rows without comparing any.
+    """
+    capacities = product_capacity(products)
+    if distinct:
+        by_size = Window.partitionBy("product_id").orderBy("capacity_ml")
+        capacities = capacities.distinct().withColumn("smaller_ml", F.lag("capacity_ml").over(by_size))
+    sized = lines.join(capacities, "product_id", "left").withColumn("litres", litres("quantity", or_zero("capacity_ml")))
+    if distinct:
+        sized = sized.where(F.isnull("smaller_ml") | ~litres("quantity", "smaller_ml").eqNullSafe(F.col("litres")))
+    return sized.select(*lines.columns, "litres")
 
 
 def shape_sales(lines: DataFrame) -> DataFrame:
@@ -42,14 +52,14 @@ def shape_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def process_sales(staging: Tables) -> SplitRows:
-    """Merge, price, discount and measure the staged sales.
+def process_sales(staging: Tables, distinct: bool = False) -> SplitRows:
+    """Merge, price, discount and measure the staged sales; with ``distinct``, identical rows appear once.
 
     Undated lines drop out last, because an undated row still adds its units to a dated row of its line.
     """
     products = staging["products"]
     valued = with_invoice_values(staged_priced_lines(staging), staging["discounts"])
-    return valued.map(lambda lines: shape_sales(with_litres(dated(lines), products)))
+    return valued.map(lambda lines: shape_sales(with_litres(dated(lines), products, distinct)))
 
 
 def processed_sales(spark: SparkSession, staging_dir: str) -> DataFrame:

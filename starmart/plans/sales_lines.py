@@ -6,8 +6,6 @@ when they are plain repeats or come from both systems.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,13 @@ from starmart.sources.staging import read_staging
 from starmart.sources.store import Tables
 
 LINE_KEY = ("billing_id", "customer_id", "employee_id", "product_id")
+LINE_COLUMNS = (*LINE_KEY, "sold_at", "quantity", "branch_id", "region")
+_HEADER_COLUMNS = ("customer_id", "employee_id", "sold_at", "branch_id", "region")
 
 # The old system recorded neither a sales channel nor a region.
 NO_BRANCH, RETAIL_BRANCH, WHOLESALE_BRANCH = -1, 1, 2
 BRANCH_TYPES = {NO_BRANCH: NOT_AVAILABLE, RETAIL_BRANCH: "Retail", WHOLESALE_BRANCH: "Wholesale"}
 
-Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
-
 
 def branch_type(branch_id: ColumnOrName) -> Column:
     """The name of a sales channel; ``N/A`` for null and unlisted codes."""
@@ -65,21 +63,18 @@ def history_lines(history: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(headers: DataFrame, details: DataFrame, join: Join | None = None) -> DataFrame:
-    """The new system's lines: every detail row counts once for each header of its invoice.
+def invoice_parties(headers: DataFrame) -> DataFrame:
+    """The new system's headers, reduced to one row per invoice, customer and employee.
 
-    Both sides are summed before they meet, so that m copies of a header and n of a detail row cost one
-    multiplication instead of m * n joined rows.
+    A detail row counts once for every header of its invoice. Keeping a ``header_count`` turns that into a
+    multiplication, where a plain join would produce a row for every pair of copies.
     """
-    parties = headers.groupBy("billing_id", "customer_id", "employee_id").agg(
+    return headers.groupBy("billing_id", "customer_id", "employee_id").agg(
         F.count("*").alias("header_count"),
         F.min("sold_at").alias("sold_at"),
         F.min("branch_id").alias("branch_id"),
         _least_region(recode_region("region")).alias("region"),
     )
-    products = identifiable(details).groupBy("billing_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-    joined = join(parties, products, ["billing_id"]) if join else parties.join(products, "billing_id")
-    return joined.selectExpr(*LINE_KEY, "sold_at", "quantity * header_count as quantity", "branch_id", "region")
 
 
 def combine_lines(lines: DataFrame) -> DataFrame:
@@ -87,38 +82,51 @@ def combine_lines(lines: DataFrame) -> DataFrame:
 
     Combining is associative, so stored lines can be combined with a later delivery.
     """
-    return lines.groupBy(*LINE_KEY).agg(
+    combined = lines.groupBy("billing_id", "product_id", "customer_id", "employee_id").agg(
         F.min("sold_at").alias("sold_at"),
         F.sum("quantity").alias("quantity"),
         F.min("branch_id").alias("branch_id"),
         _least_region("region").alias("region"),
     )
+    return combined.select(*LINE_COLUMNS)
+
+
+def _rows_by_invoice(history: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Both feeds in the line layout, partitioned by invoice. Every input row is shuffled exactly once."""
+    awaiting = identifiable(details).withColumn("needs_header", F.lit(True))
+    lines = stack(history_lines(history), awaiting, pad=True).repartition("billing_id").alias("line")
+    parties = invoice_parties(headers.repartition("billing_id")).alias("header")
+    return (
+        lines.join(parties, F.expr("needs_header and line.billing_id = header.billing_id"), "left")
+        .where("needs_header is null or header_count is not null")
+        .selectExpr(
+            "line.billing_id",
+            "product_id",
+            "quantity * coalesce(header_count, 1) as quantity",
+            *(f"coalesce(header.{name}, line.{name}) as {name}" for name in _HEADER_COLUMNS),
+        )
+    )
+
+
+def _rows_spread_out(history: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Both feeds in the line layout, without bringing the rows of one invoice together."""
+    products = identifiable(details).groupBy("billing_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    current = salted_join(invoice_parties(headers), products, ["billing_id"])
+    counted = current.withColumn("quantity", F.expr("quantity * header_count"))
+    return stack(history_lines(history), counted.select(*LINE_COLUMNS))
 
 
 def merge_feeds(history: DataFrame, headers: DataFrame, details: DataFrame) -> SplitRows:
     """The lines of both systems, split by the size of their invoice.
 
-    Usual invoices come out partitioned by ``billing_id``, so pricing, totalling, discounting and checking
-    them needs no further shuffle. Oversized invoices stay spread over the cluster.
+    Usual invoices come out partitioned by ``billing_id``, so pricing, totalling and discounting them needs
+    no further shuffle. Oversized invoices stay spread over the cluster.
     """
-    oversized = find_hot_keys("billing_id", history, headers, details)
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return oversized.leave_out(rows).where("billing_id is not null").repartition("billing_id")
-
-    usual = combine_lines(
-        stack(
-            history_lines(oversized.leave_out(history)),
-            current_lines(gathered(headers), gathered(details)),
-        ).repartition("billing_id")
-    )
-    if not oversized:
-        return SplitRows(usual)
-    hot = stack(
-        history_lines(oversized.keep(history)),
-        current_lines(oversized.keep(headers), oversized.keep(details), salted_join),
-    )
-    return SplitRows(usual, combine_lines(hot))
+    feeds = (history, headers, details)
+    oversized = find_hot_keys("billing_id", *feeds)
+    usual = _rows_by_invoice(*map(oversized.leave_out, feeds))
+    hot = _rows_spread_out(*map(oversized.keep, feeds)) if oversized else None
+    return SplitRows(usual, hot).map(combine_lines)
 
 
 def staged_lines(staging: Tables) -> SplitRows:

@@ -1,13 +1,5 @@
 -- Every pair of an invoice and a discount rule that applies to it.
--- uses: invoice_totals
+-- uses: invoice_totals, discount_rules
 SELECT billing_id, discount_id, percentage
 FROM invoice_totals
-JOIN (
-    SELECT discount_id,
-           TRY_CAST(regexp_extract(valid_from, '^ *(\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?) *$', 1) AS TIMESTAMP) AS opens,
-           if(valid_until IS NULL, TIMESTAMP 'infinity',
-              TRY_CAST(regexp_extract(valid_until, '^ *(\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?) *$', 1) AS TIMESTAMP)) AS closes,
-           TRY_CAST(regexp_extract(min_total, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DECIMAL(18, 2)) AS threshold,
-           TRY_CAST(regexp_extract(percentage, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DECIMAL(5, 2)) AS percentage
-    FROM discounts
-) ON sold_at BETWEEN opens AND closes AND invoice_total >= threshold
+JOIN discount_rules ON sold_at BETWEEN opens AND closes AND invoice_total >= threshold

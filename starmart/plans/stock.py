@@ -53,7 +53,7 @@ def received_and_issued() -> list[Column]:
 def summarise_days(movements: DataFrame) -> DataFrame:
     """Per product and day, the largest signed movement and the net of all movements."""
     return movements.groupBy(*DAY_KEY).agg(
-        F.max("variation").alias("max_movement"), F.sum("variation").alias("net_movement")
+        F.max("variation").alias("max_movement"), amount(F.sum("variation")).alias("net_movement")
     )
 
 
@@ -90,3 +90,8 @@ def processed_stock(spark: SparkSession, staging_dir: str) -> DataFrame:
 def running_stock(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The stock ledger: every movement with its product's balance after it."""
     return stock_ledger(strict_movements(read_staging(spark, staging_dir)["stock"]))
+
+
+def top_daily_movement(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each product's largest signed movement per day beside the day's net, which it is easily mistaken for."""
+    return summarise_days(strict_movements(read_staging(spark, staging_dir)["stock"]))

@@ -31,7 +31,7 @@ def issue_quartiles(issues: DataFrame) -> DataFrame:
     return ranked.groupBy("product_id").agg(quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"))
 
 
-def oversized_issues(movements: DataFrame, factor: int | Decimal) -> DataFrame:
+def oversized_issues(movements: DataFrame, factor: Decimal | int) -> DataFrame:
     """The issues that lie more than ``factor`` interquartile ranges above their product's upper quartile."""
     issues = movements.where("variation < 0").selectExpr("product_id", "movement_date", "-variation as units")
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
@@ -61,7 +61,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     return frequent.where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
 
 
-def stock_issue_outliers(spark: SparkSession, staging_dir: str, factor: int | Decimal = 10) -> DataFrame:
+def stock_issue_outliers(spark: SparkSession, staging_dir: str, factor: Decimal | int = 10) -> DataFrame:
     """Stock issues far larger than is usual for their product, which may be keying errors."""
     return oversized_issues(usable_movements(read_staging(spark, staging_dir)["stock"]), factor)
 

@@ -1,4 +1,4 @@
-"""What discounts cost, by product line and by rule."""
+"""What discounts cost, by invoice line and by rule, and which ones were narrowly missed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from starmart.functions.numbers import HUNDREDTH, amount, percent_of, sum_or_zer
 from starmart.functions.text import cleaned
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows
+from starmart.operators.temporal import period_join
 from starmart.operators.totals import row_count, sum_of
-from starmart.plans.discounts import matching_rules
+from starmart.plans.discounts import apply_discounts, discount_rules, matching_rules
 from starmart.plans.invoices import staged_invoice_totals, with_invoice_values
 from starmart.plans.prices import staged_priced_lines
 from starmart.plans.sales_lines import LINE_KEY, dated
@@ -74,6 +75,28 @@ def rule_usage(invoices: DataFrame, discounts: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(invoices: DataFrame, discounts: DataFrame, within_pct: int) -> DataFrame:
+    """Discounted invoices that were at most ``within_pct`` percent short of a better rule, with the nearest one."""
+    total, minimum = F.col("invoice_total"), F.col("min_total")
+    in_reach = (minimum * 100 <= total * (100 + within_pct)) & (F.col("percentage") > F.col("discount_pct"))
+    nearest = F.min_by(F.struct("min_total", "percentage"), F.struct("min_total", -F.col("percentage")))
+    net_at_minimum = amount(minimum - percent_of(minimum, "percentage"))
+    return (
+        period_join(invoices, discount_rules(discounts), "sold_at", in_reach)
+        .groupBy("billing_id", "invoice_total", "discount_pct", "invoice_net")
+        .agg(nearest.alias("rule"))
+        .select("*", "rule.*")
+        .select(
+            "billing_id",
+            "invoice_total",
+            "discount_pct",
+            amount(minimum - total).alias("shortfall"),
+            F.col("percentage").alias("better_pct"),
+            (net_at_minimum < F.col("invoice_net")).alias("more_costs_less"),
+        )
+    )
+
+
 def allocate_invoice_discount(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Every dated line with its part of the invoice discount, so that net revenue can be summed by product."""
     staging = read_staging(spark, staging_dir)
@@ -84,3 +107,10 @@ def discount_rule_usage(spark: SparkSession, staging_dir: str) -> DataFrame:
     """How often each discount rule applied and won, and what it cost."""
     staging = read_staging(spark, staging_dir)
     return rule_usage(staged_invoice_totals(staging), staging["discounts"])
+
+
+def discount_near_misses(spark: SparkSession, staging_dir: str, within_pct: int = 10) -> DataFrame:
+    """Invoices that just missed a better discount, and whether buying more would even have cost less."""
+    staging = read_staging(spark, staging_dir)
+    discounts = staging["discounts"]
+    return near_misses(apply_discounts(staged_invoice_totals(staging), discounts), discounts, within_pct)

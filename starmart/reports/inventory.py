@@ -6,6 +6,7 @@ Movements without a readable day are opening stock, and a quiet day keeps the ba
 from __future__ import annotations
 
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -133,6 +134,30 @@ def first_in_first_out(movements: DataFrame) -> DataFrame:
     return matched.withColumn("shelf_days", F.datediff("issued_on", "received_on"))
 
 
+def restocking_levels(movements: DataFrame, service_level: float) -> DataFrame:
+    """The stock that lasts until the next usual receipt with probability ``service_level``.
+
+    Daily issues are taken as independent and normal, over all days from a product's first movement to the
+    horizon. A product that was never received has no level.
+    """
+    issued = F.col("issued").cast("double")
+    days = F.datediff(F.max("horizon"), F.min("movement_date")) + 1
+    mean = F.sum(issued) / days
+    habits = (
+        _balances_to_horizon(movements)
+        .groupBy("product_id")
+        .agg(
+            mean.alias("daily_issues"),
+            F.sqrt(F.greatest(F.sum(issued * issued) / days - mean * mean, F.lit(0))).alias("issue_deviation"),
+            ratio(days, F.count_if(F.col("received") > 0)).alias("days_per_receipt"),
+            F.max_by("closing_stock", "movement_date").alias("on_hand"),
+        )
+    )
+    safety_stock = F.col("issue_deviation") * F.sqrt("days_per_receipt") * NormalDist().inv_cdf(service_level)
+    levels = habits.withColumn("reorder_point", F.expr("daily_issues * days_per_receipt") + safety_stock)
+    return levels.withColumn("reorder_now", F.expr("on_hand <= reorder_point"))
+
+
 def daily_stock_snapshot(
     spark: SparkSession, staging_dir: str, first_day: date = LAST_YEAR_START, last_day: date = LAST_TRADING_DAY
 ) -> DataFrame:
@@ -160,3 +185,8 @@ def stock_days_of_cover(spark: SparkSession, staging_dir: str) -> DataFrame:
 def stock_shelf_time(spark: SparkSession, staging_dir: str) -> DataFrame:
     """How long goods stayed in stock, first in, first out, and which are still there."""
     return first_in_first_out(usable_movements(read_staging(spark, staging_dir)["stock"]))
+
+
+def reorder_points(spark: SparkSession, staging_dir: str, service_level: float = 0.95) -> DataFrame:
+    """The stock level at which each product should be reordered, and whether it has fallen to it."""
+    return restocking_levels(usable_movements(read_staging(spark, staging_dir)["stock"]), service_level)

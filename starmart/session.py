@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs share their first stages, and with these two they also share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -37,7 +40,7 @@ class Limit:
 
 
 # A key with this many rows is spread over many tasks.
-HOT_KEY_ROWS = Limit("spark.starmart.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Limit("spark.starmart.hotKeyRows", 5_000)
 # The most rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = Limit("spark.starmart.broadcastRows", 2_000_000)
 

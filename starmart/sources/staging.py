@@ -61,7 +61,7 @@ def stage_tables(area: Store, tables: Tables) -> Tables:
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make rows available to SQL under a name, replacing an earlier view."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def row_totals(tables: Tables) -> DataFrame:

@@ -143,12 +143,13 @@ class Change(Snapshot):
             {name: self._found(write, name, rows.select(*kept).schema, partition_by) for name, kept in columns.items()}
         )
 
-    def replace_partition(self, name: str, rows: DataFrame, value: int) -> None:
+    def replace_partition(self, name: str, rows: DataFrame, partition_by: str, value: int) -> None:
         """Replace one partition with those rows that belong in it. The others keep their files."""
-        stored = self._tables[name]
-        _, others = stored.split({f"{stored.partition_by}={value}"})
-        added = self._write_more(name, rows.where(F.col(stored.partition_by) == value))
-        self._record({name: others.plus(added)})
+        if name in self:
+            if self._tables[name].partition_by != partition_by:
+                raise ValueError(f"Table {name} is not partitioned by {partition_by}")
+            _, self._tables[name] = self._tables[name].split({f"{partition_by}={value}"})
+        self.append(name, rows.where(F.col(partition_by) == value), partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows by column name, creating the table if need be, and return the added rows read back."""

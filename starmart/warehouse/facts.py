@@ -31,14 +31,14 @@ def _with_date_and_product(rows: DataFrame, day: str, dimensions: Tables) -> Dat
 
 
 def screen_sales(sales: SplitRows, dimensions: Tables) -> DataFrame:
-    """Add the date, product and customer keys to processed sales, and the first ``reason`` for refusal.
+    """Add the date, product and customer keys to distinct processed sales, and the first ``reason`` for refusal.
 
-    Identical rows count once. Different rows that pass every other test but claim the same invoice and
-    product are all refused, since nothing says which of them is right.
+    Rows that pass every other test but claim the same invoice and product are all refused, since nothing
+    says which of them is right.
     """
 
     def judged(rows: DataFrame) -> DataFrame:
-        keyed = _with_date_and_product(rows.distinct(), "sale_date", dimensions)
+        keyed = _with_date_and_product(rows, "sale_date", dimensions)
         keyed = lookup_key(keyed, dimensions["dim_customer"], "customer_id", "customer_sk")
         reason = _first_missing(date="date_sk", product="product_sk", customer="customer_sk", quantity="quantity")
         return keyed.withColumn("reason", reason)
@@ -74,7 +74,7 @@ def screen_stock(daily_stock: DataFrame, dimensions: Tables) -> DataFrame:
 def screened_rows(fact: Table, staging: Tables, dimensions: Tables) -> DataFrame:
     """Everything that staging offers a fact, with natural keys, dimension keys, year and ``reason``."""
     if fact == FACT_SALES:
-        return with_optional_keys(screen_sales(process_sales(staging), dimensions), dimensions)
+        return with_optional_keys(screen_sales(process_sales(staging, distinct=True), dimensions), dimensions)
     return screen_stock(close_days(strict_movements(staging["stock"])), dimensions)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import sum_or_zero
+from starmart.functions.numbers import amount, sum_or_zero
 from starmart.operators.constraints import first_violation, repeated_keys
 from starmart.operators.lookups import UNKNOWN_KEY
 from starmart.operators.rows import stack
@@ -16,6 +16,16 @@ from starmart.warehouse.model import DIM_BRANCH, DIM_EMPLOYEE, DIM_GEOGRAPHY, FA
 
 _WITH_UNKNOWN_MEMBER = {"employee": DIM_EMPLOYEE, "geography": DIM_GEOGRAPHY, "branch": DIM_BRANCH}
 
+# What the load checks observe in every sound warehouse. The other checks only describe the load.
+EXPECTED_COUNTS = {
+    "unknown_employee": 1,
+    "unknown_geography": 1,
+    "unknown_branch": 1,
+    "repeated_sales_keys": 0,
+    "repeated_stock_keys": 0,
+    "orphan_keys": 0,
+}
+
 
 class IntegrityError(RuntimeError):
     """Tables break the model, and were therefore not published."""
@@ -75,11 +85,29 @@ def table_sizes(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
     return stack(*map(size, tables))
 
 
-def load_checks(warehouse: Tables) -> DataFrame:
-    """The counts that confirm a load, as ``check_name`` and ``observed``.
+def unknown_members(warehouse: Tables) -> DataFrame:
+    """Each stored member with key -1: its ``natural_key``, and the sales rows and revenue that hide behind it."""
+    natural_keys = {DIM_EMPLOYEE: "employee_id", DIM_GEOGRAPHY: "region", DIM_BRANCH: "branch_id"}
+    members = stack(
+        *(
+            warehouse[table.name]
+            .where(F.col(table.key) == UNKNOWN_KEY)
+            .select(F.lit(table.name).alias("table_name"), F.col(column).cast("string").alias("natural_key"))
+            for table, column in natural_keys.items()
+        )
+    )
+    unknown_in = F.array(*(F.when(F.col(table.key) == UNKNOWN_KEY, table.name) for table in natural_keys))
+    usage = (
+        warehouse[FACT_SALES.name]
+        .select(F.explode(unknown_in).alias("table_name"), "gross_amount")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("sales_rows"), amount(F.sum("gross_amount")).alias("gross_amount"))
+    )
+    return members.join(usage, "table_name", "left").fillna(0)
 
-    Each ``unknown_*`` count should be 1, and the repeated and orphan keys 0. The rest describe the load.
-    """
+
+def load_checks(warehouse: Tables) -> DataFrame:
+    """The counts that confirm a load, as ``check_name`` and ``observed``."""
 
     def observe(rows: DataFrame, **checks: Column) -> DataFrame:
         counts = rows.agg(*(count.alias(name) for name, count in checks.items()))

@@ -19,7 +19,7 @@ from starmart.sources.store import Store, Tables
 from starmart.warehouse import model
 from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY
 from starmart.warehouse.facts import accepted, refused, screen_sales, screened_rows
-from starmart.warehouse.integrity import load_checks, table_sizes
+from starmart.warehouse.integrity import load_checks, table_sizes, unknown_members
 from starmart.warehouse.loading import DEFAULT_SETTINGS, LoadSettings, build_dimension, load_tables
 from starmart.warehouse.model import Table
 from starmart.warehouse.star import sales_with_natural_keys, stock_with_natural_keys, wide_sales, wide_stock
@@ -118,11 +118,16 @@ def open_star(
     return {**dimensions, fact.name: accepted(screened_rows(fact, staging, dimensions), fact)}
 
 
+def check_unknown_members(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The three unknown members, and how much of the sales fact is booked to each."""
+    return unknown_members(open_star(spark, staging_dir, warehouse_dir, model.FACT_SALES))
+
+
 def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Store and list the sales lines that the fact would refuse, with the reason, without loading it."""
     staging = read_staging(spark, staging_dir)
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
-    rows = refused(screen_sales(process_sales(staging), dimensions), model.FACT_SALES)
+    rows = refused(screen_sales(process_sales(staging, distinct=True), dimensions), model.FACT_SALES)
     stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows)
     return stored.select("billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason")
 
