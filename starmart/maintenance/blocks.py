@@ -1,0 +1,27 @@
+"""The layout of stored tables that are looked up by invoice.
+
+They are partitioned by runs of about a million invoice numbers, dealt over a fixed number of blocks. Since
+invoices are numbered in order, a delivery of recent ones reads and rewrites only a few blocks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BLOCK = "invoice_block"
+
+_RUN_BITS = 20
+_BLOCKS = 1024
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add each row's block and cluster the rows by it, so that a write makes few files per block."""
+    block = F.pmod(F.shiftright("billing_id", _RUN_BITS), F.lit(_BLOCKS)).cast("int")
+    return rows.withColumn(BLOCK, block).hint("rebalance", BLOCK)
+
+
+def within_reach_of(rows: DataFrame) -> Column:
+    """A filter with which a scan skips the folders and row groups that cannot share an invoice with ``rows``."""
+    blocks, lowest, highest = rows.agg(F.collect_set(BLOCK), F.min("billing_id"), F.max("billing_id")).first()
+    return F.col(BLOCK).isin(blocks) & F.col("billing_id").between(lowest, highest)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import amount
+from starmart.maintenance.blocks import BLOCK, in_blocks, within_reach_of
 from starmart.operators.rows import stack
+from starmart.operators.skew import SplitRows, find_hot_keys
 from starmart.plans.discounts import apply_discounts
 from starmart.plans.invoices import total_invoices
 from starmart.plans.prices import attach_price, price_lines, read_prices
@@ -20,40 +22,32 @@ from starmart.sources.store import Change, Store
 
 LINES, INVOICES, CHANGE_LOG = "invoice_lines", "invoices", "invoice_changes"
 
-# Both tables are partitioned by runs of about a million invoice numbers, dealt over a fixed number of
-# blocks. A delivery of recent invoices then reads and rewrites only a few of them.
-BLOCK = "invoice_block"
-_RUN_BITS, _BLOCKS = 20, 1024
-
 _COMPARED = ("sold_at", "line_count", "invoice_total", "discount_pct", "invoice_net")
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    block = F.pmod(F.shiftright("billing_id", _RUN_BITS), F.lit(_BLOCKS)).cast("int")
-    return rows.withColumn(BLOCK, block).hint("rebalance", BLOCK)
-
-
-class _Touched:
-    """The invoices that some ledger rows belong to."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._invoices = materialize(rows.select(BLOCK, "billing_id").distinct())
-        (self._blocks,) = self._invoices.agg(F.collect_set(BLOCK)).first()
-
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        in_reach = table.where(F.col(BLOCK).isin(self._blocks))
-        return in_reach.join(self._invoices.select("billing_id"), "billing_id", "left_semi")
+def _store_invoices(change: Change, lines: SplitRows, prices: DataFrame, discounts: DataFrame) -> DataFrame:
+    totals = lines.map(lambda part: total_invoices(price_lines(part, prices))).rows()
+    return change.upsert(INVOICES, in_blocks(apply_discounts(totals, discounts)), ["billing_id"], BLOCK)
 
 
-def _store_invoices(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
-    invoices = apply_discounts(total_invoices(price_lines(lines, prices)), discounts)
-    return change.upsert(INVOICES, _in_blocks(invoices), ["billing_id"], BLOCK)
+def _lines_of(invoices: DataFrame, stored: DataFrame) -> SplitRows:
+    """The stored lines of the given invoices, combined over all deliveries."""
+    oversized = find_hot_keys("billing_id", stored)
+    usual = oversized.leave_out(stored).join(invoices, "billing_id", "left_semi").repartition("billing_id")
+    if not oversized:
+        return SplitRows(combine_lines(usual))
+    # The list of hot keys is bounded, and so is this broadcast.
+    hot = oversized.keep(stored).join(F.broadcast(oversized.keep(invoices)), "billing_id", "left_semi")
+    return SplitRows(usual, hot).map(combine_lines)
 
 
-def _revalue(change: Change, touched: _Touched, prices: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Value invoices again from their stored lines; returns those that differ, ``before`` and ``after``."""
-    before = touched.rows_of(change[INVOICES])
-    return _differences(before, _store_invoices(change, combine_lines(touched.rows_of(change[LINES])), prices, discounts))
+def _revalue(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Value the invoices of some stored lines again; returns those that differ, ``before`` and ``after``."""
+    touched = materialize(lines.select(BLOCK, "billing_id").distinct())
+    nearby = within_reach_of(touched)
+    before = change[INVOICES].where(nearby).join(touched, "billing_id", "left_semi")
+    after = _store_invoices(change, _lines_of(touched, change[LINES].where(nearby)), prices, discounts)
+    return _differences(before, after)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -66,11 +60,11 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def add_lines(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add merged sales lines to the ledger, opening it if need be; returns the invoices that changed."""
     is_first = LINES not in change
-    arrived = change.append(LINES, _in_blocks(lines), BLOCK)
+    arrived = change.append(LINES, in_blocks(lines), BLOCK)
     if is_first:
-        invoices = _store_invoices(change, arrived, prices, discounts)
+        invoices = _store_invoices(change, SplitRows(arrived), prices, discounts)
         return _differences(invoices.limit(0), invoices)
-    return _revalue(change, _Touched(arrived), prices, discounts)
+    return _revalue(change, arrived, prices, discounts)
 
 
 def open_ledger(ledger: Store, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> None:
@@ -120,7 +114,7 @@ def restate_prices(
         late = read_prices(late_prices).selectExpr("product_id", "valid_from as price_from")
         with ledger.change(delivery) as change:
             repriced = attach_price(change[LINES], prices).join(late, ["product_id", "price_from"], "left_semi")
-            changed = _revalue(change, _Touched(repriced), prices, discounts)
+            changed = _revalue(change, repriced, prices, discounts)
             change.append(CHANGE_LOG, changed.withColumn("delivery", F.lit(delivery)))
 
     restated = _logged(ledger, delivery).selectExpr(

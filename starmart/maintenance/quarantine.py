@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import lookup_key
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows
 from starmart.scratch import materialize
@@ -22,7 +23,8 @@ def replay_sales(warehouse: Store) -> DataFrame:
     """
     with warehouse.change() as change:
         waiting = SplitRows.by("billing_id", change[FACT_SALES.quarantine].drop("reason", YEAR))
-        screened = materialize(with_optional_keys(screen_sales(waiting, change), change))
+        offered = waiting.map(lambda rows: lookup_key(rows, change["dim_customer"], "customer_id", "customer_sk"))
+        screened = materialize(with_optional_keys(screen_sales(offered, change), change))
         screened = _refusing_taken_keys(screened, change[FACT_SALES.name])
         recovered = change.append(FACT_SALES.name, accepted(screened, FACT_SALES))
         change.replace(FACT_SALES.quarantine, refused(screened, FACT_SALES), YEAR)

@@ -78,9 +78,9 @@ def price_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def staged_priced_lines(staging: Tables) -> SplitRows:
+def staged_priced_lines(staging: Tables, customers: DataFrame | None = None) -> SplitRows:
     prices = staging["prices"]
-    return staged_lines(staging).map(lambda lines: price_lines(lines, prices))
+    return staged_lines(staging, customers).map(lambda lines: price_lines(lines, prices))
 
 
 def priced_sales_lines(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.functions.numbers import litres, or_zero
+from starmart.operators.lookups import join_aggregate
 from starmart.operators.skew import SplitRows
 from starmart.plans.invoices import with_invoice_values
 from starmart.plans.prices import staged_priced_lines
@@ -21,23 +22,28 @@ LINE_MEASURES = ("quantity", "litres", "gross_amount")
 INVOICE_MEASURES = ("invoice_total", "discount_pct", "invoice_discount", "invoice_net")
 
 
-def with_litres(lines: DataFrame, products: DataFrame, distinct: bool = False) -> DataFrame:
-    """Add the ``litres`` sold: 0 for an unlisted product.
+def with_litres(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``litres`` sold: 0 for an unlisted product. A product listed twice repeats its lines."""
+    sized = lines.join(product_capacity(products), "product_id", "left")
+    return sized.select(*lines.columns, litres("quantity", or_zero("capacity_ml")).alias("litres"))
 
-    A product listed twice repeats its lines. With ``distinct``, a repeat is kept only if its litres differ
-    from those of the next smaller packaging, which removes identical rows without comparing any.
+
+def with_distinct_litres(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Like :func:`with_litres`, but without identical rows, and without having to compare rows to find them.
+
+    A line is repeated only for a packaging that gives other litres than the product's next smaller one.
     """
-    capacities = product_capacity(products)
-    if distinct:
-        by_size = Window.partitionBy("product_id").orderBy("capacity_ml")
-        capacities = capacities.distinct().withColumn("smaller_ml", F.lag("capacity_ml").over(by_size))
-    sized = lines.join(capacities, "product_id", "left").withColumn("litres", litres("quantity", or_zero("capacity_ml")))
-    if distinct:
-        sized = sized.where(F.isnull("smaller_ml") | ~litres("quantity", "smaller_ml").eqNullSafe(F.col("litres")))
-    return sized.select(*lines.columns, "litres")
+    by_size = Window.partitionBy("product_id").orderBy("capacity_ml")
+    sizes = product_capacity(products).distinct().withColumn("smaller_ml", F.lag("capacity_ml").over(by_size))
+    return (
+        join_aggregate(lines, sizes, ["product_id"], "left")
+        .withColumn("litres", litres("quantity", or_zero("capacity_ml")))
+        .where(F.isnull("smaller_ml") | ~litres("quantity", "smaller_ml").eqNullSafe(F.col("litres")))
+        .select(*lines.columns, "litres")
+    )
 
 
-def shape_sales(lines: DataFrame) -> DataFrame:
+def shape_sales(lines: DataFrame, *carried: str) -> DataFrame:
     """The published columns. Customers and employees become text, as in their master files."""
     return lines.select(
         day_of("sold_at").alias("sale_date"),
@@ -49,19 +55,22 @@ def shape_sales(lines: DataFrame) -> DataFrame:
         "region",
         *LINE_MEASURES,
         *INVOICE_MEASURES,
+        *carried,
     )
 
 
-def process_sales(staging: Tables, distinct: bool = False) -> SplitRows:
-    """Merge, price, discount and measure the staged sales; with ``distinct``, identical rows appear once.
+def valued_lines(staging: Tables, customers: DataFrame | None = None) -> SplitRows:
+    """The staged sales merged, priced and discounted.
 
     Undated lines drop out last, because an undated row still adds its units to a dated row of its line.
     """
-    products = staging["products"]
-    valued = with_invoice_values(staged_priced_lines(staging), staging["discounts"])
-    return valued.map(lambda lines: shape_sales(with_litres(dated(lines), products, distinct)))
+    return with_invoice_values(staged_priced_lines(staging, customers), staging["discounts"]).map(dated)
+
+
+def process_sales(staging: Tables) -> DataFrame:
+    return shape_sales(with_litres(valued_lines(staging).rows(), staging["products"]))
 
 
 def processed_sales(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Priced and discounted sales lines of both systems, also published as the view ``processed_sales``."""
-    return publish_view(process_sales(read_staging(spark, staging_dir)).rows(), "processed_sales")
+    return publish_view(process_sales(read_staging(spark, staging_dir)), "processed_sales")

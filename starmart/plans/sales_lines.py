@@ -6,6 +6,8 @@ when they are plain repeats or come from both systems.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where("sold_at is not null")
 
 
-def history_lines(history: DataFrame) -> DataFrame:
+def history_lines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The old system's rows in the common line layout."""
     return identifiable(history).select(
         *LINE_KEY,
@@ -60,16 +62,17 @@ def history_lines(history: DataFrame) -> DataFrame:
         F.col("quantity").cast("bigint"),
         F.lit(NO_BRANCH).alias("branch_id"),
         F.lit(NOT_AVAILABLE).alias("region"),
+        *carried,
     )
 
 
-def invoice_parties(headers: DataFrame) -> DataFrame:
+def invoice_parties(headers: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The new system's headers, reduced to one row per invoice, customer and employee.
 
     A detail row counts once for every header of its invoice. Keeping a ``header_count`` turns that into a
     multiplication, where a plain join would produce a row for every pair of copies.
     """
-    return headers.groupBy("billing_id", "customer_id", "employee_id").agg(
+    return headers.groupBy("billing_id", "customer_id", "employee_id", *carried).agg(
         F.count("*").alias("header_count"),
         F.min("sold_at").alias("sold_at"),
         F.min("branch_id").alias("branch_id"),
@@ -77,25 +80,25 @@ def invoice_parties(headers: DataFrame) -> DataFrame:
     )
 
 
-def combine_lines(lines: DataFrame) -> DataFrame:
+def combine_lines(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per line: quantities add up, and time, branch and region are each the least known value.
 
     Combining is associative, so stored lines can be combined with a later delivery.
     """
-    combined = lines.groupBy("billing_id", "product_id", "customer_id", "employee_id").agg(
+    combined = lines.groupBy("billing_id", "product_id", "customer_id", "employee_id", *carried).agg(
         F.min("sold_at").alias("sold_at"),
         F.sum("quantity").alias("quantity"),
         F.min("branch_id").alias("branch_id"),
         _least_region("region").alias("region"),
     )
-    return combined.select(*LINE_COLUMNS)
+    return combined.select(*LINE_COLUMNS, *carried)
 
 
-def _rows_by_invoice(history: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+def _rows_by_invoice(history: DataFrame, headers: DataFrame, details: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Both feeds in the line layout, partitioned by invoice. Every input row is shuffled exactly once."""
     awaiting = identifiable(details).withColumn("needs_header", F.lit(True))
-    lines = stack(history_lines(history), awaiting, pad=True).repartition("billing_id").alias("line")
-    parties = invoice_parties(headers.repartition("billing_id")).alias("header")
+    lines = stack(history_lines(history, carried), awaiting, pad=True).repartition("billing_id").alias("line")
+    parties = invoice_parties(headers.repartition("billing_id"), carried).alias("header")
     return (
         lines.join(parties, F.expr("needs_header and line.billing_id = header.billing_id"), "left")
         .where("needs_header is null or header_count is not null")
@@ -103,34 +106,43 @@ def _rows_by_invoice(history: DataFrame, headers: DataFrame, details: DataFrame)
             "line.billing_id",
             "product_id",
             "quantity * coalesce(header_count, 1) as quantity",
-            *(f"coalesce(header.{name}, line.{name}) as {name}" for name in _HEADER_COLUMNS),
+            *(f"coalesce(header.{name}, line.{name}) as {name}" for name in (*_HEADER_COLUMNS, *carried)),
         )
     )
 
 
-def _rows_spread_out(history: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+def _rows_spread_out(history: DataFrame, headers: DataFrame, details: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Both feeds in the line layout, without bringing the rows of one invoice together."""
     products = identifiable(details).groupBy("billing_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-    current = salted_join(invoice_parties(headers), products, ["billing_id"])
-    counted = current.withColumn("quantity", F.expr("quantity * header_count"))
-    return stack(history_lines(history), counted.select(*LINE_COLUMNS))
+    current = salted_join(invoice_parties(headers, carried), products, ["billing_id"])
+    counted = current.withColumn("quantity", F.expr("quantity * header_count")).drop("header_count")
+    return stack(history_lines(history, carried), counted)
 
 
-def merge_feeds(history: DataFrame, headers: DataFrame, details: DataFrame) -> SplitRows:
+def merge_feeds(
+    history: DataFrame, headers: DataFrame, details: DataFrame, customers: DataFrame | None = None
+) -> SplitRows:
     """The lines of both systems, split by the size of their invoice.
 
     Usual invoices come out partitioned by ``billing_id``, so pricing, totalling and discounting them needs
     no further shuffle. Oversized invoices stay spread over the cluster.
+
+    ``customers``, with one row per ``customer_id``, adds its other columns to the lines. They are looked up
+    for the raw headers and carried along, since a later join by customer would scatter the invoices again.
     """
+    oversized = find_hot_keys("billing_id", history, headers, details)
+    carried = [] if customers is None else customers.drop("customer_id").columns
+    if carried:
+        history, headers = (rows.join(customers, "customer_id", "left") for rows in (history, headers))
+
     feeds = (history, headers, details)
-    oversized = find_hot_keys("billing_id", *feeds)
-    usual = _rows_by_invoice(*map(oversized.leave_out, feeds))
-    hot = _rows_spread_out(*map(oversized.keep, feeds)) if oversized else None
-    return SplitRows(usual, hot).map(combine_lines)
+    usual = _rows_by_invoice(*map(oversized.leave_out, feeds), carried)
+    hot = _rows_spread_out(*map(oversized.keep, feeds), carried) if oversized else None
+    return SplitRows(usual, hot).map(lambda rows: combine_lines(rows, carried))
 
 
-def staged_lines(staging: Tables) -> SplitRows:
-    return merge_feeds(staging["billing_history"], staging["billing"], staging["billing_detail"])
+def staged_lines(staging: Tables, customers: DataFrame | None = None) -> SplitRows:
+    return merge_feeds(staging["billing_history"], staging["billing"], staging["billing_detail"], customers)
 
 
 def merged_sales_lines(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from starmart.sources.staging import read_staging
 def compare_feeds(history: DataFrame, details: DataFrame) -> DataFrame:
     """Per product, the units that each system holds for the invoices that both have.
 
-    The shared invoices are found from their ids alone, so the lines of all others are never grouped.
+    The shared invoices are found from their ids alone. If they are few enough to broadcast, Spark moves that
+    filter ahead of the grouping, and the lines of all other invoices are never shuffled.
     """
     old = identifiable(history).select("billing_id", "product_id", or_zero("quantity").alias("history_quantity"))
     new = identifiable(details).select("billing_id", "product_id", or_zero("quantity").alias("current_quantity"))
@@ -31,9 +32,9 @@ def compare_feeds(history: DataFrame, details: DataFrame) -> DataFrame:
     )
     return (
         stack(old, new, pad=True)
-        .join(shared, "billing_id", "left_semi")
         .groupBy("billing_id", "product_id")
         .agg(F.sum(in_history).alias("history_quantity"), F.sum(in_current).alias("current_quantity"))
+        .join(shared, "billing_id", "left_semi")
         .withColumn("status", status)
     )
 

@@ -12,13 +12,13 @@ from starmart.operators.skew import SplitRows
 from starmart.operators.temporal import period_join
 from starmart.operators.totals import row_count, sum_of
 from starmart.plans.discounts import apply_discounts, discount_rules, matching_rules
-from starmart.plans.invoices import staged_invoice_totals, with_invoice_values
-from starmart.plans.prices import staged_priced_lines
-from starmart.plans.sales_lines import LINE_KEY, dated
+from starmart.plans.invoices import staged_invoice_totals
+from starmart.plans.sales import valued_lines
+from starmart.plans.sales_lines import LINE_KEY
 from starmart.sources.staging import read_staging
 
 
-def allocate_discounts(valued_lines: SplitRows) -> DataFrame:
+def allocate_discounts(lines: SplitRows) -> DataFrame:
     """Split each invoice's discount over its lines by largest remainder, so that it adds up to the cent.
 
     Every line gets its share rounded down. The cents still missing go to the lines that lost the most.
@@ -26,22 +26,13 @@ def allocate_discounts(valued_lines: SplitRows) -> DataFrame:
     exact_share = percent_of("gross_amount", "discount_pct")
     whole_cents = amount(F.floor(exact_share, F.lit(2)))
 
-    def shares(lines: DataFrame) -> DataFrame:
-        return (
-            dated(lines)
-            .where("gross_amount is not null")
-            .select(
-                *LINE_KEY,
-                "gross_amount",
-                "invoice_discount",
-                whole_cents.alias("share"),
-                (exact_share - whole_cents).alias("remainder"),
-            )
-        )
+    def shares(part: DataFrame) -> DataFrame:
+        priced = part.where("gross_amount is not null").select(*LINE_KEY, "gross_amount", "discount_pct", "invoice_discount")
+        return priced.withColumns({"share": whole_cents, "remainder": exact_share - whole_cents})
 
     queue = [F.desc("remainder"), *map(F.asc_nulls_last, ("product_id", "customer_id", "employee_id"))]
     ranked = (
-        valued_lines.map(shares)
+        lines.map(shares)
         .with_running_totals(["billing_id"], queue, turn=row_count())
         .with_totals(["billing_id"], handed_out=sum_of("share"))
         .rows()
@@ -99,8 +90,7 @@ def near_misses(invoices: DataFrame, discounts: DataFrame, within_pct: int) -> D
 
 def allocate_invoice_discount(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Every dated line with its part of the invoice discount, so that net revenue can be summed by product."""
-    staging = read_staging(spark, staging_dir)
-    return allocate_discounts(with_invoice_values(staged_priced_lines(staging), staging["discounts"]))
+    return allocate_discounts(valued_lines(read_staging(spark, staging_dir)))
 
 
 def discount_rule_usage(spark: SparkSession, staging_dir: str) -> DataFrame:

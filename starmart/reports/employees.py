@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import amount, sum_or_zero
+from starmart.operators.lookups import join_aggregate
 from starmart.plans.prices import staged_priced_lines
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales_lines import dated
@@ -22,12 +23,13 @@ def rank_employees(priced_lines: DataFrame, employees: DataFrame) -> DataFrame:
     # Summing lines per invoice first is nearly free, and leaves the two distinct counts far fewer rows.
     sales = (
         dated(priced_lines)
-        .groupBy("billing_id", "customer_id", F.col("employee_id").alias("seller"), F.year("sold_at").alias("year"))
+        .groupBy("billing_id", "customer_id", "employee_id", F.year("sold_at").alias("year"))
         .agg(F.sum("gross_amount").alias("gross_amount"))
+        .withColumn("employee_id", F.col("employee_id").cast("string"))
     )
     yearly = (
-        sales.join(employees.select("employee_id"), F.col("seller").cast("string") == F.col("employee_id"), "left")
-        .groupBy("year", F.coalesce("employee_id", F.lit(UNKNOWN_EMPLOYEE_ID)).alias("employee_id"))
+        join_aggregate(sales, employees.selectExpr("employee_id", "employee_id as listed_id"), ["employee_id"], "left")
+        .groupBy("year", F.coalesce("listed_id", F.lit(UNKNOWN_EMPLOYEE_ID)).alias("employee_id"))
         .agg(
             F.count_distinct("billing_id").alias("invoice_count"),
             F.count_distinct("customer_id").alias("customer_count"),

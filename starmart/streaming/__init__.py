@@ -1,5 +1,7 @@
 """The sales and stock logic as Structured Streaming jobs.
 
 Sales rows arrive months late and some have no time at all, so no job sets a watermark: no row is too late,
-and the result depends on neither arrival order nor batch boundaries. State lives in RocksDB or in tables.
+and the result depends on neither arrival order nor batch boundaries. Nothing can be forgotten either.
+Spark's state store therefore holds only totals per day or product, and whatever grows with the sales is kept
+in partitioned tables, of which a batch reads the part near its own invoices.
 """

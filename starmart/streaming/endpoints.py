@@ -8,20 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmart.session import session_settings
 from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import Change, Store
 
 BatchStep = Callable[[Change, DataFrame], object]
 
-# State is never expired, so it is kept on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a staging table's schema."""
@@ -41,7 +32,7 @@ class Target:
 
     def append(self, table: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet folder, which :meth:`appended` reads."""
-        return self._start(table, rows, rows.writeStream.format("parquet").option("path", f"{self.location}/{table}"))
+        return self._start(table, rows.writeStream.format("parquet").option("path", f"{self.location}/{table}"))
 
     def appended(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(f"{self.location}/{table}")
@@ -62,9 +53,8 @@ class Target:
             with store.change(name, batch_id) as change:
                 step(change, batch)
 
-        return self._start(name, rows, rows.writeStream.outputMode("update").foreachBatch(take_batch))
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(take_batch))
 
-    def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(rows.sparkSession, _STATE_ON_DISK):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.location}/_checkpoints/{name}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.location}/_checkpoints/{name}").start()

@@ -8,10 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import day_of
 from starmart.functions.text import label
+from starmart.maintenance.blocks import BLOCK, in_blocks, within_reach_of
+from starmart.operators.lookups import join_null_safe
+from starmart.operators.rows import stack
 from starmart.plans.sales_lines import RETAIL_BRANCH, WHOLESALE_BRANCH, dated, identifiable, recode_region
+from starmart.scratch import materialize
+from starmart.sources.store import Change
 from starmart.streaming.endpoints import Target
 
 DISTINCT_HEADERS, ASSEMBLED_LINES, DAILY_HEADERS = "distinct_headers", "assembled_lines", "daily_headers"
+SEEN_HEADERS, SEEN_LINES = "seen_headers", "seen_lines"
 
 
 def _numbered(headers: DataFrame) -> DataFrame:
@@ -19,20 +25,51 @@ def _numbered(headers: DataFrame) -> DataFrame:
 
 
 def drop_resent_headers(headers: DataFrame, target: Target) -> StreamingQuery:
-    """Append each different header to ``distinct_headers`` once, however much later its copies come."""
-    return target.append(DISTINCT_HEADERS, _numbered(headers).dropDuplicates())
+    """Append each different header to ``distinct_headers`` once, however much later its copies come.
 
+    The table itself remembers what was seen. Copies within a batch shrink before they are shuffled.
+    """
+
+    def add_unseen(change: Change, batch: DataFrame) -> None:
+        unseen = batch.distinct()
+        if DISTINCT_HEADERS in change:
+            arrived = materialize(in_blocks(unseen))
+            nearby = change[DISTINCT_HEADERS].where(within_reach_of(arrived))
+            resent = join_null_safe(nearby, arrived, batch.columns, "left_semi")
+            unseen = join_null_safe(arrived, resent, batch.columns, "left_anti")
+        change.append(DISTINCT_HEADERS, in_blocks(unseen), BLOCK)
+
+    return target.apply(DISTINCT_HEADERS, _numbered(headers), add_unseen)
 
-def assemble_invoices(headers: DataFrame, details: DataFrame, target: Target, spread: int = 4) -> StreamingQuery:
+
+def assemble_invoices(headers: DataFrame, details: DataFrame, target: Target) -> StreamingQuery:
     """Append every pair of a header and a line of its invoice to ``assembled_lines``, whichever comes first.
 
-    An invoice's lines are salted over ``spread`` state partitions, each of which gets a copy of its headers.
-    Raise it if single invoices can be huge; it must stay the same for the life of the target.
+    A partner may come at any time, so both sides are kept for good. A stream-stream join would hold them all
+    in the state store, an invoice in one partition. Here they are tables, and each batch is an ordinary join.
     """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    copies = _numbered(headers).withColumn("region", recode_region("region")).withColumn("salt", salts)
-    lines = identifiable(details).withColumn("salt", F.pmod(F.hash("product_id", "quantity"), F.lit(spread)))
-    return target.append(ASSEMBLED_LINES, copies.join(lines, ["billing_id", "salt"]).drop("salt"))
+    sides = {
+        SEEN_HEADERS: _numbered(headers).withColumn("region", recode_region("region")),
+        SEEN_LINES: identifiable(details),
+    }
+
+    def pair_up(change: Change, batch: DataFrame) -> None:
+        earlier_headers = change.get(SEEN_HEADERS)
+        new_headers, new_lines = (
+            change.append(side, in_blocks(batch.where(F.col("side") == side).select(*rows.columns)), BLOCK)
+            for side, rows in sides.items()
+        )
+        pairs = [_with_partners(new_headers, change[SEEN_LINES])]
+        if earlier_headers is not None:
+            pairs.append(_with_partners(new_lines, earlier_headers))
+        change.append(ASSEMBLED_LINES, stack(*pairs))
+
+    arrivals = stack(*(rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), pad=True)
+    return target.apply(ASSEMBLED_LINES, arrivals, pair_up)
+
+
+def _with_partners(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return arrived.join(stored.where(within_reach_of(arrived)), "billing_id").drop(BLOCK)
 
 
 def count_daily_headers(headers: DataFrame, target: Target) -> StreamingQuery:

@@ -12,7 +12,7 @@ from starmart.functions.text import folded
 from starmart.operators.lookups import lookup_key, lookup_or_unknown
 from starmart.operators.skew import SplitRows
 from starmart.operators.totals import sum_of
-from starmart.plans.sales import process_sales
+from starmart.plans.sales import shape_sales, valued_lines, with_distinct_litres
 from starmart.plans.stock import close_days, strict_movements
 from starmart.sources.store import Tables
 from starmart.warehouse.model import FACT_SALES, YEAR, Table
@@ -30,18 +30,25 @@ def _with_date_and_product(rows: DataFrame, day: str, dimensions: Tables) -> Dat
     return lookup_key(placed, dimensions["dim_product"], "product_id", "product_sk")
 
 
+def offered_sales(staging: Tables, dimensions: Tables) -> SplitRows:
+    """The processed sales, identical rows once, each with its ``customer_sk`` if the customer is a member."""
+    number = F.col("customer_id").try_cast("bigint")
+    # Ids match as text, so the member 007 is not customer 7.
+    members = dimensions["dim_customer"].where(number.cast("string") == F.col("customer_id"))
+    lines, products = valued_lines(staging, members.select(number.alias("customer_id"), "customer_sk")), staging["products"]
+    return lines.map(lambda part: shape_sales(with_distinct_litres(part, products), "customer_sk"))
+
+
 def screen_sales(sales: SplitRows, dimensions: Tables) -> DataFrame:
-    """Add the date, product and customer keys to distinct processed sales, and the first ``reason`` for refusal.
+    """Add the date and product keys to offered sales, and the first ``reason`` for refusal.
 
     Rows that pass every other test but claim the same invoice and product are all refused, since nothing
     says which of them is right.
     """
 
     def judged(rows: DataFrame) -> DataFrame:
-        keyed = _with_date_and_product(rows, "sale_date", dimensions)
-        keyed = lookup_key(keyed, dimensions["dim_customer"], "customer_id", "customer_sk")
         reason = _first_missing(date="date_sk", product="product_sk", customer="customer_sk", quantity="quantity")
-        return keyed.withColumn("reason", reason)
+        return _with_date_and_product(rows, "sale_date", dimensions).withColumn("reason", reason)
 
     claims = sum_of(F.isnull("reason").cast("int"))
     counted = sales.map(judged).with_totals(["billing_id", "product_id"], claims=claims).rows()
@@ -74,7 +81,7 @@ def screen_stock(daily_stock: DataFrame, dimensions: Tables) -> DataFrame:
 def screened_rows(fact: Table, staging: Tables, dimensions: Tables) -> DataFrame:
     """Everything that staging offers a fact, with natural keys, dimension keys, year and ``reason``."""
     if fact == FACT_SALES:
-        return with_optional_keys(screen_sales(process_sales(staging, distinct=True), dimensions), dimensions)
+        return with_optional_keys(screen_sales(offered_sales(staging, dimensions), dimensions), dimensions)
     return screen_stock(close_days(strict_movements(staging["stock"])), dimensions)
 
 

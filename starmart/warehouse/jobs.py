@@ -11,14 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.purchases import LAST_TRADING_DAY
-from starmart.plans.sales import LINE_MEASURES, process_sales
+from starmart.plans.sales import LINE_MEASURES
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store, Tables
 from starmart.warehouse import model
 from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY
-from starmart.warehouse.facts import accepted, refused, screen_sales, screened_rows
+from starmart.warehouse.facts import accepted, offered_sales, refused, screen_sales, screened_rows
 from starmart.warehouse.integrity import load_checks, table_sizes, unknown_members
 from starmart.warehouse.loading import DEFAULT_SETTINGS, LoadSettings, build_dimension, load_tables
 from starmart.warehouse.model import Table
@@ -127,7 +127,7 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
     """Store and list the sales lines that the fact would refuse, with the reason, without loading it."""
     staging = read_staging(spark, staging_dir)
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
-    rows = refused(screen_sales(process_sales(staging, distinct=True), dimensions), model.FACT_SALES)
+    rows = refused(screen_sales(offered_sales(staging, dimensions), dimensions), model.FACT_SALES)
     stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows)
     return stored.select("billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.invoices import discounted_invoices, eligible_discounts
 from starmart.plans.prices import latest_price, price_validity_ranges
-from starmart.plans.sales import process_sales, processed_sales
+from starmart.plans.sales import process_sales, processed_sales, shape_sales, valued_lines, with_distinct_litres
 from starmart.plans.sales_lines import merge_feeds
 from starmart.session import session_settings
 from starmart.sources.staging import read_staging
@@ -75,9 +75,10 @@ def test_a_repeated_product_code_repeats_lines(spark, tmp_path):
     history = "1,1,2008-06-01,1,1,1,2\n2,2,2008-06-01,1,1,1,0\n3,3,2008-06-01,1,1,1,"
     products = "1,Cola,1 Liter\n01,Cola,1 Liter\n1,Cola,2 Liter"
     staging = read_staging(spark, write_staging(tmp_path, billing_history=history, products=products))
-    sales = process_sales(staging).rows()
+    sales = process_sales(staging)
     assert_rows(sales.select("billing_id", "litres"), [(1, 2), (1, 2), (1, 4), *[(2, 0), (3, None)] * 3])
-    assert_same_table(process_sales(staging, distinct=True).rows(), sales.distinct())
+    once = with_distinct_litres(valued_lines(staging).rows(), staging["products"])
+    assert_same_table(shape_sales(once), sales.distinct())
 
 
 @pytest.mark.parametrize("sales", [WORKED_SALES, {}], ids=["with sales", "without sales"])
@@ -113,7 +114,7 @@ def test_an_oversized_invoice_is_shared_among_tasks(spark, worked):
         "1 as quantity",
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sales = process_sales({**read_staging(spark, worked), "billing_history": history}).rows()
+        sales = process_sales({**read_staging(spark, worked), "billing_history": history})
         placed = sales.withColumn("task", F.spark_partition_id()).where("billing_id = -1")
         tasks = placed.groupBy("task", "invoice_total").count().collect()
     assert {row.invoice_total for row in tasks} == {200_000}

@@ -14,7 +14,7 @@ from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
 from starmart.warehouse import loading
 from starmart.warehouse.dimensions import Screened
-from starmart.warehouse.facts import screen_sales
+from starmart.warehouse.facts import offered_sales, screen_sales
 from starmart.warehouse.integrity import EXPECTED_COUNTS, IntegrityError, violations
 from starmart.warehouse.jobs import load_dim_product, load_warehouse, star_join_stock, verify_warehouse
 from starmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_STOCK, TABLES
@@ -22,7 +22,7 @@ from starmart.warehouse.star import sales_with_natural_keys, stock_with_natural_
 from tests.samples import WORKED_TABLES
 from tests.support import assert_rows, assert_same_table, frame, physical_plan, write_staging
 
-SALES = "billing_id bigint, sale_date date, product_id bigint, customer_id string, quantity bigint"
+SALES = "billing_id bigint, sale_date date, product_id bigint, customer_sk bigint, quantity bigint"
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_the_first_reason_counts_and_only_passing_rows_clash(spark, loaded):
     cases = """
         1,1970-01-01,99,,,date
         2,2009-01-01,99,,,product
-        3,2009-01-01,1,01,,customer
+        3,2009-01-01,1,,,customer
         4,2009-01-01,1,1,,quantity
         4,2009-01-01,1,2,5,
         5,2009-01-01,1,1,5,duplicate_key
@@ -72,24 +72,30 @@ def test_the_first_reason_counts_and_only_passing_rows_clash(spark, loaded):
     assert_rows(screened.select(*expected.columns), cases)
 
 
-def test_a_hot_customer_is_split_when_the_dimension_is_too_large_to_broadcast(spark, loaded):
-    customer = "if(id % 3 = 0, '1', string(-id)) as customer_id"
-    sales = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "id as billing_id", "date'2009-01-01' as sale_date", "1L as product_id", customer, "id as quantity"
+def test_a_large_customer_dimension_splits_hot_customers_and_scatters_no_invoice(spark, staging_dir, loaded):
+    history = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "id",
+        "id * 7 as billing_id",
+        "timestamp_ntz'2008-06-01' as sold_at",
+        "if(id % 3 = 0, 1, -id) as customer_id",
+        "1L as employee_id",
+        "1L as product_id",
+        "1 as quantity",
     )
+    staging = {**read_staging(spark, staging_dir), "billing_history": history, "billing": frame(spark, "billing", [])}
     as_if_huge = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    tables = loaded.snapshot()
-    dimensions = {**tables, **{name: F.broadcast(tables[name]) for name in ("dim_date", "dim_product")}}
+    dimensions = {**loaded.snapshot(), "dim_customer": loaded.read("dim_customer").hint("merge")}
     with session_settings(spark, as_if_huge):
-        screened = screen_sales(SplitRows(sales), dimensions)
-        assert sum(row.reason is None for row in screened.collect()) == 30_000
-    assert "SortMergeJoin(skew=true) [customer_id" in physical_plan(screened)
+        screened = screen_sales(offered_sales(staging, dimensions), dimensions)
+        assert screened.toArrow()["reason"].null_count == 30_000
+    plan, _ = physical_plan(screened).split("== Initial Plan ==")
+    assert "SortMergeJoin(skew=true) [customer_id" in plan
+    assert plan.count("Exchange hashpartitioning(billing_id") == 1
 
 
 def test_a_stopped_load_shows_nothing_and_carries_on(spark, staging_dir, loaded, tmp_path, monkeypatch):
