@@ -17,9 +17,8 @@ from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
 from starmart.maintenance.invoices import merge_sales, restate_prices
 from starmart.maintenance.quarantine import replay_sales
-from starmart.maintenance.sales_lines import refresh_year
+from starmart.maintenance.sales_lines import priced_lines_around, refresh_year
 from starmart.maintenance.stock import append_days, merge_late_movements
-from starmart.plans.prices import staged_priced_lines
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales_lines import staged_lines
 from starmart.session import build_session
@@ -122,10 +121,16 @@ def add_stock(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reload_year(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one year of stored priced lines from staging."""
-    lines = staged_priced_lines(read_staging(spark, args.staging)).rows()
+    lines = priced_lines_around(read_staging(spark, args.staging), args.year)
     return refresh_year(Store(spark, args.store), lines, args.year)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored table into few files."""
+    with Store(spark, args.store).change() as change:
+        change.compact(args.table)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the Parquet files that arrive in <inbox>/<table>."""
     job, streamed, static = _STREAMS[args.job]
@@ -173,7 +178,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=command)
         for positional in positionals:
             added.add_argument(positional, choices=choices.get(positional))
-        if command not in (verify, stream):
+        if command not in (verify, compact, stream):
             added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         return added
 
@@ -196,6 +201,7 @@ def build_parser() -> ArgumentParser:
     add(add_holidays, "staging", "warehouse")
     add(add_customers, "type", "staging", "warehouse", "delivery", type=[RETAIL, WHOLESALE])
     add(replay, "warehouse")
+    add(compact, "store", "table")
     add(add_sales, "staging", "store", "delivery")
     add(add_prices, "staging", "late_staging", "store", "delivery")
     add(reload_year, "staging", "store").add_argument("year", type=int)

@@ -45,15 +45,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(target.toString())
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def _child(self, name: str) -> Any:
         return self._new_path(self._path, name)
 
     def _matches(self, pattern: str) -> Any:
         return self._files.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name. It is removed when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/intermediate-{uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

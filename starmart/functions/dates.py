@@ -48,6 +48,21 @@ def is_weekend(day: ColumnOrName) -> Column:
     return F.dayofweek(day).isin(SUNDAY, SATURDAY)
 
 
+def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
+    """The parts and English names of a day, by column name. Weekdays run from Sunday 1 to Saturday 7."""
+    return {
+        "day": F.dayofmonth(day),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.quarter(day),
+        "semester": semester(day),
+        "year": F.year(day),
+        "weekday": F.dayofweek(day),
+        "weekday_name": F.date_format(day, "EEEE"),
+        "is_weekend": is_weekend(day),
+    }
+
+
 def days_from(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The days from ``first`` through ``last`` as an array; null if ``last`` comes earlier."""
     length = F.datediff(last, first)

@@ -6,9 +6,9 @@ A plain cast is more generous: it reads ``2009`` as a date and ``1e3`` as a pric
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -65,3 +65,13 @@ def strictly(reader: Reader, column: str) -> Column:
     text = F.col(column)
     complaint = F.concat(F.lit(f"Unreadable {column}: '"), text, F.lit("'"))
     return F.coalesce(reader(text), F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
+def lenient_cast(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """Give text columns their real types; unreadable values become null."""
+    return rows.withColumns({column: reader(column) for column, reader in readers.items()})
+
+
+def strict_cast(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """Give text columns their real types; an unreadable value fails the job."""
+    return rows.withColumns({column: strictly(reader, column) for column, reader in readers.items()})

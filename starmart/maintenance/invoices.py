@@ -6,9 +6,12 @@ patched. The ledger keeps the lines as well, and values each touched invoice aga
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import wall_clock
 from starmart.functions.numbers import amount
 from starmart.maintenance.blocks import BLOCK, in_blocks, within_reach_of
 from starmart.operators.rows import stack
@@ -102,6 +105,13 @@ def merge_sales(ledger: Store, lines: DataFrame, prices: DataFrame, discounts: D
     )
 
 
+def _priced_by(late: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """The lines whose price comes from one of the late changes. Older sales are skipped by the scan."""
+    (earliest,) = late.agg(F.min("price_from")).first()
+    recent = lines.where(F.col("sold_at") >= wall_clock(earliest or datetime.max))
+    return attach_price(recent, prices).join(late, ["product_id", "price_from"], "left_semi")
+
+
 def restate_prices(
     ledger: Store, known_prices: DataFrame, late_prices: DataFrame, discounts: DataFrame, delivery: str
 ) -> DataFrame:
@@ -113,7 +123,7 @@ def restate_prices(
         prices = stack(known_prices, late_prices)
         late = read_prices(late_prices).selectExpr("product_id", "valid_from as price_from")
         with ledger.change(delivery) as change:
-            repriced = attach_price(change[LINES], prices).join(late, ["product_id", "price_from"], "left_semi")
+            repriced = _priced_by(late, change[LINES], prices)
             changed = _revalue(change, repriced, prices, discounts)
             change.append(CHANGE_LOG, changed.withColumn("delivery", F.lit(delivery)))
 

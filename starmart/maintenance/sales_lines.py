@@ -9,7 +9,8 @@ from starmart.functions.numbers import amount
 from starmart.functions.text import NOT_AVAILABLE
 from starmart.operators.lookups import update_from
 from starmart.operators.rows import stack
-from starmart.plans.sales_lines import dated, staged_lines
+from starmart.plans.prices import price_lines
+from starmart.plans.sales_lines import dated, merge_feeds, staged_lines
 from starmart.scratch import materialize
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
@@ -17,6 +18,7 @@ from starmart.warehouse.dimensions import customer_members, union_customers
 from starmart.warehouse.model import YEAR
 
 PRICED_LINES, MERGED_LINES = "priced_lines", "merged_lines"
+_AWAITS_REGION = "awaits_region"
 
 
 def _by_year(lines: DataFrame) -> DataFrame:
@@ -28,13 +30,28 @@ def store_priced_lines(store: Store, lines: DataFrame) -> None:
     store.replace(PRICED_LINES, _by_year(lines), YEAR)
 
 
+def priced_lines_around(staging: Tables, year: int) -> DataFrame:
+    """The priced lines of a range of invoice numbers that holds all lines of a year.
+
+    A line takes its earliest time and may have rows in other years, so the feeds cannot be filtered by time.
+    A range of invoice numbers keeps every invoice whole, and the scans can skip the rest.
+    """
+    headers = stack(*(staging[name].select("billing_id", "sold_at") for name in ("billing", "billing_history")))
+    lowest, highest = headers.where(F.year("sold_at") == year).agg(F.min("billing_id"), F.max("billing_id")).first()
+    in_range = F.col("billing_id").between(lowest, highest)
+    feeds = (staging[name].where(in_range) for name in ("billing_history", "billing", "billing_detail"))
+    return price_lines(merge_feeds(*feeds).rows(), staging["prices"])
+
+
 def refresh_year(store: Store, lines: DataFrame, year: int) -> DataFrame:
     """Replace one stored year with the given lines of that year, and return monthly totals of the table.
 
     The files of all other years are not touched. A year without lines ends up empty.
     """
     with store.change() as change:
-        change.replace_partition(PRICED_LINES, _by_year(lines), YEAR, year)
+        if PRICED_LINES in change:
+            change.take_out_partition(PRICED_LINES, year)
+        change.append(PRICED_LINES, _by_year(lines).where(F.col(YEAR) == year), YEAR)
     return (
         change[PRICED_LINES]
         .groupBy(YEAR, F.month("sold_at").alias("month"))
@@ -47,26 +64,31 @@ def refresh_year(store: Store, lines: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _by_need(lines: DataFrame) -> DataFrame:
+    awaits_region = F.col("region").eqNullSafe(NOT_AVAILABLE) & F.isnotnull("customer_id")
+    return lines.withColumn(_AWAITS_REGION, awaits_region.cast("int"))
+
+
 def store_merged_lines(store: Store, lines: DataFrame) -> None:
-    store.replace(MERGED_LINES, lines.withColumn("backfilled", F.lit(False)))
+    """Store the lines, those that await a region in a partition of their own."""
+    store.replace(MERGED_LINES, _by_need(lines.withColumn("backfilled", F.lit(False))), _AWAITS_REGION)
 
 
 def backfill_regions(store: Store, customers: DataFrame) -> DataFrame:
     """Give stored lines whose region is ``N/A`` their customer's home region, and return the table.
 
-    ``customers`` holds one row per ``customer_id``. Lines that cannot match bypass the join.
+    ``customers`` holds one row per ``customer_id``. All other lines are neither read nor rewritten.
     """
     homes = materialize(customers.selectExpr("customer_id as member_id", "region as home_region").dropna())
-    eligible = F.col("region").eqNullSafe(NOT_AVAILABLE) & F.isnotnull("customer_id")
     with store.change() as change:
-        lines = change[MERGED_LINES]
         updated = update_from(
-            lines.where(eligible),
+            change.take_out_partition(MERGED_LINES, 1),
             homes,
             on=F.col("customer_id").cast("string") == F.col("member_id"),
             assignments={"region": F.col("home_region"), "backfilled": F.lit(True)},
         )
-        return change.replace(MERGED_LINES, stack(updated, lines.where(~eligible)))
+        change.append(MERGED_LINES, _by_need(updated))
+    return change[MERGED_LINES].drop(_AWAITS_REGION)
 
 
 def backfill_history_region(spark: SparkSession, staging_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -13,12 +13,19 @@ SEED = 7
 
 # Just enough of a penalty to keep the weights finite when the classes can be separated perfectly.
 _PENALTY = 1e-3
+_ROWS_PER_TASK = 20_000
 
 
 def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows by their key alone. A seeded fit then repeats, however its input was partitioned."""
+    tasks = rows.count() // _ROWS_PER_TASK + 1
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
 def possible_clusters(points: DataFrame, wanted: int) -> int:
     """The number of clusters to ask for: MLlib's k-means fails on fewer different points than clusters."""
     return points.distinct().limit(wanted).count()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from math import ceil
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.functions.numbers import or_zero
-from starmart.models.fitting import SEED, possible_clusters
+from starmart.models.fitting import SEED, in_fixed_order, possible_clusters
 from starmart.plans.purchases import LAST_YEAR_START
 from starmart.plans.sales_lines import dated, merged_sales_lines
 from starmart.scratch import materialize
@@ -24,14 +23,12 @@ TASTE_GROUPS = 12
 _PROFILE_SLOTS = 16_384
 # Every group is taken to have made this many further purchases, spread like those of all customers.
 _PRIOR_PURCHASES = 500
-_CUSTOMERS_PER_TASK = 25_000
 
 
 def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
     """Each customer's ``taste_group`` and ``owned_count``, by k-means on what they own.
 
-    Rare products say more about taste and weigh more. The customers are put in a fixed order first, since
-    the starting centres depend on it.
+    Rare products say more about taste and weigh more.
     """
     slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS)).cast("string")
     profiles = materialize(
@@ -49,8 +46,7 @@ def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=clusters, seed=SEED, maxIter=15, tol=0.01, predictionCol="taste_group"),
     ]
-    tasks = ceil(profiles.count() / _CUSTOMERS_PER_TASK)
-    model = Pipeline(stages=steps).fit(profiles.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+    model = Pipeline(stages=steps).fit(in_fixed_order(profiles, ["customer_id"]))
     return materialize(model.transform(profiles).select("customer_id", "owned_count", "taste_group"))
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.models.fitting import SEED, as_vector, possible_clusters
+from starmart.models.fitting import SEED, as_vector, in_fixed_order, possible_clusters
 from starmart.plans.purchases import purchase_days
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
@@ -52,9 +52,9 @@ def segment_customers(days: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _centres(customers: DataFrame, point: Sequence[Column], segments: int) -> list[list[float]]:
-    cell = [F.round(value, _GRID_DECIMALS).alias(f"axis_{axis}") for axis, value in enumerate(point)]
-    cells = materialize(customers.groupBy(*cell).count())
-    training = cells.select(as_vector([F.col(axis) for axis in cells.columns[:-1]]).alias("features"), "count")
+    axes = {f"axis_{number}": F.round(value, _GRID_DECIMALS) for number, value in enumerate(point)}
+    cells = materialize(customers.withColumns(axes).groupBy(*axes).count())
+    training = in_fixed_order(cells, list(axes)).withColumn("features", as_vector([F.col(axis) for axis in axes]))
     clusters = possible_clusters(cells, segments)
 
     def fit(start: int) -> KMeansModel:

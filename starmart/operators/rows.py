@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -21,6 +21,11 @@ def stack(*frames: DataFrame, pad: bool = False) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), frames)
 
 
+def stack_labelled(frames: Mapping[str, DataFrame], label: str, pad: bool = False) -> DataFrame:
+    """Stack named frames, with each row's origin in a new first column."""
+    return stack(*(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()), pad=pad)
+
+
 def inline_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few literal rows as part of the plan, which needs no Python worker and has a known size."""
     if not rows:

@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import PERCENTAGE, amount, or_zero, percent_of
-from starmart.functions.parsing import read_amount, read_percentage, read_time
+from starmart.functions.parsing import lenient_cast, read_amount, read_percentage, read_time
 from starmart.operators.temporal import Periods, highest_in_force, period_join
 
+DISCOUNT_READERS = {
+    "valid_from": read_time,
+    "valid_until": read_time,
+    "min_total": read_amount,
+    "percentage": read_percentage,
+}
+
 
 def discount_rules(discounts: DataFrame) -> Periods:
     """The staged rules that can apply at all, in their real types.
@@ -20,13 +27,7 @@ def discount_rules(discounts: DataFrame) -> Periods:
     Only a null end is open. An unreadable one disables the rule, and a bare date ends it at midnight.
     """
     readable_end = F.isnull("valid_until") | read_time("valid_until").isNotNull()
-    rules = discounts.where(readable_end).select(
-        "discount_id",
-        read_time("valid_from").alias("valid_from"),
-        read_time("valid_until").alias("valid_until"),
-        read_amount("min_total").alias("min_total"),
-        read_percentage("percentage").alias("percentage"),
-    )
+    rules = lenient_cast(discounts.where(readable_end), DISCOUNT_READERS)
     return Periods(rules.dropna(subset=["valid_from", "min_total"]), "valid_from", "valid_until")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, wall_clock
 from starmart.functions.numbers import amount, or_zero
-from starmart.functions.parsing import read_amount, read_integer, read_time
+from starmart.functions.parsing import lenient_cast, read_amount, read_integer, read_time
 from starmart.operators.ordering import with_neighbours
 from starmart.operators.skew import SplitRows
 from starmart.operators.temporal import asof_join
@@ -21,16 +21,14 @@ from starmart.plans.sales_lines import staged_lines
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Tables
 
+PRICE_READERS = {"product_id": read_integer, "valid_from": read_time, "price": read_amount}
+
 NEW_SYSTEM_START = datetime(2009, 1, 1)
 
 
 def read_prices(prices: DataFrame) -> DataFrame:
     """Staged price rows in their real types. Rows without a readable product and time are left out."""
-    return prices.select(
-        read_integer("product_id").alias("product_id"),
-        read_time("valid_from").alias("valid_from"),
-        read_amount("price").alias("price"),
-    ).dropna(subset=["product_id", "valid_from"])
+    return lenient_cast(prices, PRICE_READERS).dropna(subset=["product_id", "valid_from"])
 
 
 def one_price_per_instant(prices: DataFrame) -> DataFrame:

@@ -10,30 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import amount, sum_or_zero
-from starmart.functions.parsing import read_integer, read_movement_day, strictly
+from starmart.functions.parsing import lenient_cast, read_integer, read_movement_day, strict_cast
 from starmart.operators.ordering import with_running_totals
 from starmart.operators.totals import row_count, sum_of
 from starmart.sources.staging import publish_view, read_staging
 
 DAY_KEY = ("product_id", "movement_date")
 
+STOCK_READERS = {"product_code": read_integer, "moved_at": read_movement_day}
+_NAMES_ONCE_READ = {"product_code": "product_id", "moved_at": "movement_date"}
+
 
 def strict_movements(stock: DataFrame) -> DataFrame:
     """All movements in their real types, for the books. An unreadable code or day fails the job."""
-    return stock.select(
-        strictly(read_integer, "product_code").alias("product_id"),
-        strictly(read_movement_day, "moved_at").alias("movement_date"),
-        "variation",
-    )
+    return strict_cast(stock, STOCK_READERS).withColumnsRenamed(_NAMES_ONCE_READ)
 
 
 def usable_movements(stock: DataFrame) -> DataFrame:
     """The movements with a readable product and an amount, for analysis. An unreadable day is null."""
-    return stock.select(
-        read_integer("product_code").alias("product_id"),
-        read_movement_day("moved_at").alias("movement_date"),
-        "variation",
-    ).dropna(subset=["product_id", "variation"])
+    movements = lenient_cast(stock, STOCK_READERS).withColumnsRenamed(_NAMES_ONCE_READ)
+    return movements.dropna(subset=["product_id", "variation"])
 
 
 def product_timeline(order_by: str = "movement_date") -> WindowSpec:

@@ -7,19 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import (
-    Reader,
-    read_amount,
-    read_date,
-    read_integer,
-    read_movement_day,
-    read_percentage,
-    read_time,
-)
+from starmart.functions.parsing import Reader, read_date, read_integer
 from starmart.functions.text import clean_text
 from starmart.operators.constraints import count_violations, required
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack_labelled
+from starmart.plans.discounts import DISCOUNT_READERS
+from starmart.plans.prices import PRICE_READERS
+from starmart.plans.stock import STOCK_READERS
 from starmart.sources.staging import read_staging
+from starmart.warehouse.dimensions import CUSTOMER_READERS, EMPLOYEE_READERS
 from starmart.warehouse.model import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_GEOGRAPHY, DIM_PRODUCT
 
 _CUSTOMER_RULES = DIM_CUSTOMER.rules_for("customer_id", "full_name", "city", "state", "zip_code")
@@ -38,20 +34,15 @@ STAGING_RULES = {
     "stock": [required("product_code"), required("moved_at"), required("variation")],
 }
 
-TEXT_READERS: dict[str, dict[str, Reader]] = {
-    "stock": {"product_code": read_integer, "moved_at": read_movement_day},
+TEXT_READERS: dict[str, Mapping[str, Reader]] = {
+    "stock": STOCK_READERS,
     "products": {"product_code": read_integer},
-    "prices": {"product_id": read_integer, "valid_from": read_time, "price": read_amount},
-    "discounts": {
-        "valid_from": read_time,
-        "valid_until": read_time,
-        "min_total": read_amount,
-        "percentage": read_percentage,
-    },
+    "prices": PRICE_READERS,
+    "discounts": DISCOUNT_READERS,
     "holidays": {"holiday_date": read_date},
-    "employees": {"employment_date": read_date, "birth_date": read_date},
-    "customers_retail": {"birth_date": read_date},
-    "customers_wholesale": {"birth_date": read_date},
+    "employees": EMPLOYEE_READERS,
+    "customers_retail": CUSTOMER_READERS,
+    "customers_wholesale": CUSTOMER_READERS,
 }
 
 
@@ -73,17 +64,15 @@ def count_conversions(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFra
     return tried.agg(F.array(*map(counts, readers)).alias("counts")).select(F.inline("counts"))
 
 
-def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()))
-
-
 def check_columns(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per staged column, the values that would break a required column or a text width."""
     staging = read_staging(spark, staging_dir)
-    return _by_table({name: count_violations(clean_text(staging[name]), rules) for name, rules in STAGING_RULES.items()})
+    counts = {name: count_violations(clean_text(staging[name]), rules) for name, rules in STAGING_RULES.items()}
+    return stack_labelled(counts, "table_name")
 
 
 def check_text_conversions(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per staged text column that becomes a number or a date, what would turn null or fail a load."""
     staging = read_staging(spark, staging_dir)
-    return _by_table({name: count_conversions(staging[name], readers) for name, readers in TEXT_READERS.items()})
+    counts = {name: count_conversions(staging[name], readers) for name, readers in TEXT_READERS.items()}
+    return stack_labelled(counts, "table_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import read_integer
 from starmart.functions.text import cleaned
 from starmart.operators.constraints import unmatched_values
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack_labelled
 from starmart.plans.sales_lines import LINE_KEY, dated, staged_lines
 from starmart.sources.staging import read_staging
 from starmart.warehouse.dimensions import dim_branch, union_customers
@@ -29,6 +29,10 @@ def key_clashes(rows: DataFrame, *key: Column) -> DataFrame:
     )
 
 
+def _dangling(used: DataFrame, listed: DataFrame) -> DataFrame:
+    return unmatched_values(used, listed).selectExpr("string(value) as missing_value", "row_count")
+
+
 def check_primary_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Repeated keys in staging, and the sales lines that would break the fact's primary key."""
     staging = read_staging(spark, staging_dir)
@@ -41,7 +45,7 @@ def check_primary_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
         "customers": key_clashes(union_customers(staging).drop("customer_type"), cleaned("customer_id")),
         "sales": key_clashes(sales, F.col("billing_id"), F.col("product_id")),
     }
-    return stack(*(found.select(F.lit(name).alias("table_name"), "*") for name, found in clashes.items()))
+    return stack_labelled(clashes, "table_name")
 
 
 def check_foreign_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -62,9 +66,4 @@ def check_foreign_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
         "billing.branch_id": (headers.select("branch_id"), dim_branch(spark).members.select("branch_id")),
         "stock.product_code": (staging["stock"].select(read_integer("product_code")), products),
     }
-
-    def dangling(name: str) -> DataFrame:
-        missing_value = F.col("value").cast("string").alias("missing_value")
-        return unmatched_values(*links[name]).select(F.lit(name).alias("reference"), missing_value, "row_count")
-
-    return stack(*map(dangling, links))
+    return stack_labelled({name: _dangling(used, listed) for name, (used, listed) in links.items()}, "reference")

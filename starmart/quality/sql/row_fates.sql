@@ -8,7 +8,8 @@ FROM (
     FROM (
         SELECT 'history' AS feed, billing_id, product_id, quantity, 1 AS headers FROM billing_history
         UNION ALL
-        SELECT 'current', billing_id, product_id, quantity, (SELECT count(*) FROM billing WHERE billing_id = line.billing_id)
+        SELECT 'current', billing_id, product_id, quantity,
+               (SELECT count(*) FROM billing WHERE billing_id = line.billing_id)
         FROM billing_detail line
     )
 )

@@ -7,7 +7,8 @@ WITH named AS (
 )
 SELECT customer_a, customer_b, min(edits)::INT AS distance
 FROM (
-    SELECT customer_a, customer_b, levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes)) AS edits
+    SELECT customer_a, customer_b,
+           levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes)) AS edits
     FROM (
         SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.name AS name_a, b.name AS name_b,
                array_to_string(list_sort(list_distinct(string_split(a.name || b.name, ''))), '') AS letters,

@@ -1,6 +1,7 @@
 -- The null, readable and unreadable values of each staged text column that becomes a number or a date.
 -- uses: staged_cells
-SELECT table_name, column_name, count(is_row) - count(cell) AS null_count, count(cell) FILTER (readable) AS readable_count,
+SELECT table_name, column_name, count(is_row) - count(cell) AS null_count,
+       count(cell) FILTER (readable) AS readable_count,
        count(cell) FILTER (NOT readable) AS unreadable_count, min(cell) FILTER (NOT readable) AS least_unreadable
 FROM (
     SELECT *, CASE kind

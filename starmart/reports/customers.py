@@ -58,7 +58,8 @@ def with_rank_scores(rows: DataFrame, merits: Mapping[str, Column]) -> DataFrame
     joining them on values that most of them share.
     """
     row_total = rows.count()
-    values = rows.withColumns(dict(merits)).unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    listed = rows.withColumns(dict(merits)).unpivot([], list(merits), "score", "merit")
+    values = listed.groupBy("score", "merit").count()
     thresholds = (
         with_running_totals(values, ["score"], ["merit"], through=sum_of("count"))
         .groupBy("score", F.expr(f"1 + {SCORE_STEPS} * (through - count) div {max(row_total, 1)} as points"))

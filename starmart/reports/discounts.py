@@ -27,8 +27,13 @@ def allocate_discounts(lines: SplitRows) -> DataFrame:
     whole_cents = amount(F.floor(exact_share, F.lit(2)))
 
     def shares(part: DataFrame) -> DataFrame:
-        priced = part.where("gross_amount is not null").select(*LINE_KEY, "gross_amount", "discount_pct", "invoice_discount")
-        return priced.withColumns({"share": whole_cents, "remainder": exact_share - whole_cents})
+        return part.where("gross_amount is not null").select(
+            *LINE_KEY,
+            "gross_amount",
+            "invoice_discount",
+            whole_cents.alias("share"),
+            (exact_share - whole_cents).alias("remainder"),
+        )
 
     queue = [F.desc("remainder"), *map(F.asc_nulls_last, ("product_id", "customer_id", "employee_id"))]
     ranked = (

@@ -139,10 +139,11 @@ def invoice_quantiles(invoices: DataFrame, percents: Sequence[int] = INVOICE_PER
     """Percentiles of the invoice total per year and channel, from mergeable summaries instead of a sort."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("invoice_total", fractions, _QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
         invoices.where("sold_at is not null and invoice_total is not null")
         .groupBy(F.year("sold_at").alias("year"), branch_type("branch_id").alias("branch_type"))
-        .agg(F.count("*").alias("invoice_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
+        .agg(F.count("*").alias("invoice_count"), by_percent.alias("estimates"))
         .select("*", F.explode("estimates").alias("percent", "total_estimate"))
         .select("year", "branch_type", "percent", "invoice_count", "total_estimate")
     )

@@ -1,6 +1,7 @@
 -- The share of each quarter's new customers who bought in later quarters.
 WITH visits AS (
-    SELECT customer_id, sold_at, date_trunc('quarter', min(sold_at) OVER (PARTITION BY customer_id))::DATE AS cohort_start
+    SELECT customer_id, sold_at,
+           date_trunc('quarter', min(sold_at) OVER (PARTITION BY customer_id))::DATE AS cohort_start
     FROM (SELECT customer_id, sold_at FROM billing UNION ALL SELECT customer_id, sold_at FROM billing_history)
     WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL
 )

@@ -1,7 +1,8 @@
 -- The invoices that each discount id applied to and won.
 -- uses: discount_matches, discounted_invoices
 WITH offers AS (
-    SELECT *, percentage IS NOT NULL AND row_number() OVER (PARTITION BY billing_id ORDER BY percentage DESC, rule) = 1 AS won
+    SELECT *, percentage IS NOT NULL
+               AND row_number() OVER (PARTITION BY billing_id ORDER BY percentage DESC, rule) = 1 AS won
     FROM (SELECT billing_id, percentage, nullif(trim(discount_id, ' '), '') AS rule FROM discount_matches)
     JOIN discounted_invoices USING (billing_id)
 )

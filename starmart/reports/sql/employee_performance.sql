@@ -2,7 +2,8 @@
 -- uses: priced_sales_lines, dim_employee
 SELECT *, (rank() OVER (PARTITION BY year, category ORDER BY gross_amount DESC))::INT AS category_rank
 FROM (
-    SELECT year(sold_at)::INT AS year, seller.employee_id, seller.category, seller.gender, seller.age_band, seller.tenure_years,
+    SELECT year(sold_at)::INT AS year, seller.employee_id, seller.category, seller.gender, seller.age_band,
+           seller.tenure_years,
            count(DISTINCT billing_id) AS invoice_count, count(DISTINCT customer_id) AS customer_count,
            coalesce(sum(gross_amount), 0)::DECIMAL(18, 2) AS gross_amount
     FROM priced_sales_lines line

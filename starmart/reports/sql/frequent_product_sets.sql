@@ -6,7 +6,8 @@ found AS (
     SELECT billing_id, [product_id] AS products, all_baskets, count(*) OVER (PARTITION BY product_id) AS basket_count
     FROM items
     UNION ALL
-    SELECT billing_id, list_append(products, product_id), found.all_baskets, count(*) OVER (PARTITION BY products, product_id)
+    SELECT billing_id, list_append(products, product_id), found.all_baskets,
+           count(*) OVER (PARTITION BY products, product_id)
     FROM found
     JOIN items USING (billing_id)
     WHERE product_id > products[-1] AND basket_count >= greatest(10, found.all_baskets * 0.002)

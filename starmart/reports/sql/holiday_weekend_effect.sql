@@ -1,7 +1,8 @@
 -- Units per day for four kinds of day, in every year with sales.
 -- uses: merged_sales_lines, holiday_dates
 SELECT year(day)::INT AS year, day_type, count(DISTINCT day)::INT AS day_count, count(sold_at) AS line_count,
-       coalesce(sum(line.quantity), 0)::BIGINT AS quantity, coalesce(sum(line.quantity), 0) / day_count AS quantity_per_day
+       coalesce(sum(line.quantity), 0)::BIGINT AS quantity,
+       coalesce(sum(line.quantity), 0) / day_count AS quantity_per_day
 FROM (
     SELECT day,
            CASE WHEN day IN (SELECT holiday FROM holiday_dates) THEN 'holiday'

@@ -9,8 +9,10 @@ WITH yearly AS (
     GROUP BY 1, 2
 )
 SELECT y.*, earlier.quantity AS prior_quantity, earlier.gross_amount AS prior_gross,
-       (((y.quantity - prior_quantity) * (prior_gross::DECIMAL(28, 2) * 1000)::HUGEINT // prior_quantity)::BIGINT * 0.001)
-           ::DECIMAL(18, 2) AS volume_effect,
+       (
+           ((y.quantity - prior_quantity) * (prior_gross::DECIMAL(28, 2) * 1000)::HUGEINT // prior_quantity)::BIGINT
+           * 0.001
+       )::DECIMAL(18, 2) AS volume_effect,
        (y.gross_amount - prior_gross - volume_effect)::DECIMAL(18, 2) AS price_effect
 FROM yearly y
 JOIN yearly earlier ON earlier.product_id = y.product_id AND earlier.year = y.year - 1

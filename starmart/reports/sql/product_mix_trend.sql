@@ -16,4 +16,5 @@ WITH mix AS (
 )
 SELECT mix.*, earlier.diet_share AS prior_diet_share, earlier.can_share AS prior_can_share
 FROM mix
-LEFT JOIN mix earlier ON earlier.year = mix.year - 1 AND earlier.quarter = mix.quarter AND earlier.category = mix.category
+LEFT JOIN mix earlier ON earlier.year = mix.year - 1 AND earlier.quarter = mix.quarter
+    AND earlier.category = mix.category

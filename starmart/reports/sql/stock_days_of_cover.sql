@@ -1,7 +1,9 @@
 -- Monthly sales against issues and closing stock.
 -- uses: stock_movements, merged_sales_lines
 WITH
-moves AS (SELECT *, date_trunc('month', movement_date)::DATE AS month_start FROM stock_movements WHERE variation IS NOT NULL),
+moves AS (
+    SELECT *, date_trunc('month', movement_date)::DATE AS month_start FROM stock_movements WHERE variation IS NOT NULL
+),
 months AS (
     SELECT product_id, month_start, coalesce(sold, 0)::BIGINT AS sold, coalesce(issued, 0)::DECIMAL(18, 2) AS issued
     FROM (SELECT product_id, month_start, -sum(least(variation, 0)) AS issued FROM moves GROUP BY ALL)

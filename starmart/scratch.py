@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.filesystem import Folder
+from starmart.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -36,7 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     the rows, so that it broadcasts them only if they are small. The files last as long as the application.
     """
     spark = rows.sparkSession
-    location = new_location(spark, "intermediate")
-    Folder(spark, location).create_for_this_run()
-    rows.write.parquet(f"{location}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{location}/rows")
+    folder = TemporaryFolder(spark, f"{shared_root(spark)}/starmart")
+    _short_lived.get([]).append(folder)
+    rows.write.parquet(f"{folder.location}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what this thread materializes in a ``with`` block at its end, for applications that never end."""
+    made: list[TemporaryFolder] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()

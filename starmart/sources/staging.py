@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sum_or_zero
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack_labelled
 from starmart.session import run_concurrently
 from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import Store, Tables
@@ -67,22 +67,22 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 def row_totals(tables: Tables) -> DataFrame:
     """Per table, its rows, its different rows and its rows with a null."""
 
-    def measure(name: str, rows: DataFrame) -> DataFrame:
+    def measure(rows: DataFrame) -> DataFrame:
         has_null = F.array_contains(F.array(*map(F.isnull, rows.columns)), True)
-        return rows.groupBy(*rows.columns).count().select(
-            F.lit(name).alias("table_name"),
+        copies = rows.groupBy(*rows.columns).count()
+        return copies.agg(
             sum_or_zero("count").alias("row_count"),
             F.count("*").alias("distinct_rows"),
             sum_or_zero(F.when(has_null, F.col("count"))).alias("rows_with_null"),
         )
 
-    return stack(*(measure(name, rows) for name, rows in tables.items()))
+    return stack_labelled({name: measure(rows) for name, rows in tables.items()}, "table_name")
 
 
 def column_totals(tables: Tables) -> DataFrame:
     """Per table and column, its rows, its nulls and its different values."""
 
-    def measure(name: str, rows: DataFrame) -> DataFrame:
+    def measure(rows: DataFrame) -> DataFrame:
         totals = [
             F.struct(
                 F.lit(column).alias("column_name"),
@@ -92,7 +92,6 @@ def column_totals(tables: Tables) -> DataFrame:
             )
             for column in rows.columns
         ]
-        measured = rows.agg(F.array(*totals).alias("totals"))
-        return measured.select(F.lit(name).alias("table_name"), F.inline("totals"))
+        return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
-    return stack(*(measure(name, rows) for name, rows in tables.items()))
+    return stack_labelled({name: measure(rows) for name, rows in tables.items()}, "table_name")

@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,10 @@ class _Files:
     def plus(self, other: _Files) -> _Files:
         return replace(self, folders=self.folders + other.folders)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that writing them to this table makes few, evenly sized files."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+
     def partitions(self) -> set[str]:
         return {folder.rpartition("/")[2] for folder in self.folders}
 
@@ -130,26 +135,26 @@ class Change(Snapshot):
         self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], partition_by: str | None = None
     ) -> None:
         """Replace several tables in one pass: ``target`` names each row's table, which keeps its ``columns``."""
-        owners = {name: [table for table in columns if name in columns[table]] for name in rows.columns}
-        routed = rows.withColumn("table", target).select(
-            "table",
-            *(F.when(F.col("table").isin(owners[name]), F.col(name)).alias(name) for name in owners if owners[name]),
-        )
-        write = _new_write()
-        routed.write.parquet(
-            f"{self._location}/{write}", partitionBy=["table", partition_by] if partition_by else ["table"]
-        )
-        self._record(
-            {name: self._found(write, name, rows.select(*kept).schema, partition_by) for name, kept in columns.items()}
-        )
-
-    def replace_partition(self, name: str, rows: DataFrame, partition_by: str, value: int) -> None:
-        """Replace one partition with those rows that belong in it. The others keep their files."""
-        if name in self:
-            if self._tables[name].partition_by != partition_by:
-                raise ValueError(f"Table {name} is not partitioned by {partition_by}")
-            _, self._tables[name] = self._tables[name].split({f"{partition_by}={value}"})
-        self.append(name, rows.where(F.col(partition_by) == value), partition_by)
+        routed = rows.withColumn("table", target)
+        blanked = {}
+        for name in rows.columns:
+            users = [table for table, kept in columns.items() if name in kept]
+            if len(users) < len(columns):
+                blanked[name] = F.when(F.col("table").isin(users), F.col(name))
+
+        write, partitions = _new_write(), ["table", partition_by] if partition_by else ["table"]
+        routed.withColumns(blanked).write.parquet(f"{self._location}/{write}", partitionBy=partitions)
+        schemas = {table: StructType([rows.schema[name] for name in kept]) for table, kept in columns.items()}
+        self._record({table: self._found(write, table, schema, partition_by) for table, schema in schemas.items()})
+
+    def take_out_partition(self, name: str, value: int) -> DataFrame:
+        """Leave one partition out of the table and return its rows. The other partitions keep their files."""
+        stored = self._tables[name]
+        if stored.partition_by is None:
+            raise ValueError(f"Table {name} has no partitions")
+        taken, kept = stored.split({f"{stored.partition_by}={value}"})
+        self._record({name: kept})
+        return self._read(taken)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows by column name, creating the table if need be, and return the added rows read back."""
@@ -170,11 +175,15 @@ class Change(Snapshot):
         touched, table = self._tables[name].split(added.partitions())
         if touched.folders:
             kept = join_null_safe(self._read(touched), self._read(added).select(*key), key, "left_anti")
-            clustering = [touched.partition_by] if touched.partition_by else []
-            table = table.plus(self._write_more(name, kept.hint("rebalance", *clustering)))
+            table = table.plus(self._write_more(name, touched.clustered(kept)))
         self._record({name: table.plus(added)})
         return self._read(added)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small deliveries have scattered over many files."""
+        stored = self._tables[name]
+        self.replace(name, stored.clustered(self[name]), stored.partition_by)
+
     def manifest(self) -> dict[str, Any]:
         return _to_json(self._tables)
 
@@ -241,7 +250,8 @@ class Store:
                 raise ValueError(f"Delivery {delivery} was already applied to {self.location}")
             deliveries[delivery] = batch
 
-        draft = Folder(self.spark, f"{self.location}/_drafts/{version}-{delivery}") if resume else None
+        attempt = quote(f"{version}-{delivery}", safe="")
+        draft = Folder(self.spark, f"{self.location}/_drafts/{attempt}") if resume else None
         change = Change(self.spark, self.location, _from_json(manifest["tables"]), draft)
         yield change
         self._published.create_json(f"{version + 1:010d}.json", {"tables": change.manifest(), "deliveries": deliveries})

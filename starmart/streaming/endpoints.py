@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmart.scratch import short_lived_intermediates
+from starmart.session import session_settings
 from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import Change, Store
 
@@ -24,11 +26,13 @@ class Target:
     """A shared location that holds a stream's result together with its checkpoint.
 
     Starting a job again on the same target carries on where it stopped. With an ``interval``, such as
-    ``"1 minute"``, the job keeps running; without one it takes in what has arrived and ends.
+    ``"1 minute"``, the job keeps running; without one it takes in what has arrived and ends. Running totals
+    are few, so they get their own number of ``state_partitions`` instead of the one tuned for sales rows.
     """
 
     location: str
     interval: str | None = None
+    state_partitions: int = 8
 
     def append(self, table: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet folder, which :meth:`appended` reads."""
@@ -39,7 +43,8 @@ class Target:
 
     def upsert(self, table: str, totals: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Keep a table of the store at this location equal to a streaming aggregate."""
-        return self.apply(table, totals, lambda change, updated: change.upsert(table, updated, key))
+        with session_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return self.apply(table, totals, lambda change, updated: change.upsert(table, updated, key))
 
     def apply(self, name: str, rows: DataFrame, step: BatchStep) -> StreamingQuery:
         """Let ``step`` change the store for each batch. A batch that Spark repeats is not applied again."""
@@ -50,7 +55,7 @@ class Target:
                 # Spark saves a batch's state only if its rows are read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.change(name, batch_id) as change:
+            with short_lived_intermediates(), store.change(name, batch_id) as change:
                 step(change, batch)
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(take_batch))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import is_weekend, semester
+from starmart.functions.dates import calendar_attributes, is_weekend
 from starmart.functions.parsing import read_date, strictly
 from starmart.operators.lookups import update_from
 
@@ -25,23 +25,9 @@ def date_spine(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date
 
 
 def plain_calendar(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
-    """The calendar dimension before any holiday is marked. Names are English and weeks start on Sunday."""
-    day = F.col("calendar_date")
-    return date_spine(spark, first_day, last_day).withColumns(
-        {
-            "day": F.dayofmonth(day),
-            "month": F.month(day),
-            "month_name": F.date_format(day, "MMMM"),
-            "quarter": F.quarter(day),
-            "semester": semester(day),
-            "year": F.year(day),
-            "weekday": F.dayofweek(day),
-            "weekday_name": F.date_format(day, "EEEE"),
-            "is_weekend": is_weekend(day),
-            "is_holiday": F.lit(False),
-            "holiday_name": F.lit(None).cast("string"),
-        }
-    )
+    """The calendar dimension before any holiday is marked."""
+    no_holiday = {"is_holiday": F.lit(False), "holiday_name": F.lit(None).cast("string")}
+    return date_spine(spark, first_day, last_day).withColumns({**calendar_attributes("calendar_date"), **no_holiday})
 
 
 def holiday_dates(holidays: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from starmart.functions.dates import AGE_BAND_STARTS, age_band, completed_years
-from starmart.functions.parsing import read_date, read_integer
+from starmart.functions.parsing import lenient_cast, read_date, read_integer
 from starmart.functions.text import NOT_AVAILABLE, clean_text
 from starmart.operators.constraints import first_violation, optional
 from starmart.operators.lookups import UNKNOWN_KEY, join_aggregate
@@ -34,6 +34,9 @@ OTHER_CATEGORY = "Other"
 
 RETAIL, WHOLESALE = "Retail", "Wholesale"
 
+CUSTOMER_READERS = {"birth_date": read_date}
+EMPLOYEE_READERS = {"employment_date": read_date, "birth_date": read_date}
+
 # The old sales system books sales to this employee, who is not on the staff list.
 UNKNOWN_EMPLOYEE_ID = "536871149"
 
@@ -105,7 +108,7 @@ def customer_members(customers: DataFrame, regions: DataFrame) -> Screened:
     """
     valid, rejected = _set_aside(clean_text(customers), first_violation(DIM_CUSTOMER.rules_for(*customers.columns)))
     winners = first_per_key(
-        valid.withColumn("birth_date", read_date("birth_date")),
+        lenient_cast(valid, CUSTOMER_READERS),
         ["customer_id"],
         ["customer_type", "full_name", "birth_date", "city", "state", "zip_code"],
     )
@@ -124,7 +127,7 @@ def employee_members(employees: DataFrame, as_of: date, band_starts: Sequence[in
     broken = first_violation(DIM_EMPLOYEE.rules_for(*employees.columns))
     valid, rejected = _set_aside(clean_text(employees), F.coalesce(broken, reserved))
     winners = first_per_key(
-        valid.withColumns({name: read_date(name) for name in ("employment_date", "birth_date")}),
+        lenient_cast(valid, EMPLOYEE_READERS),
         ["employee_id"],
         ["full_name", "category", "employment_date", "birth_date", "education_level", "gender"],
     )

@@ -35,8 +35,8 @@ def offered_sales(staging: Tables, dimensions: Tables) -> SplitRows:
     number = F.col("customer_id").try_cast("bigint")
     # Ids match as text, so the member 007 is not customer 7.
     members = dimensions["dim_customer"].where(number.cast("string") == F.col("customer_id"))
-    lines, products = valued_lines(staging, members.select(number.alias("customer_id"), "customer_sk")), staging["products"]
-    return lines.map(lambda part: shape_sales(with_distinct_litres(part, products), "customer_sk"))
+    lines = valued_lines(staging, members.select(number.alias("customer_id"), "customer_sk"))
+    return lines.map(lambda part: shape_sales(with_distinct_litres(part, staging["products"]), "customer_sk"))
 
 
 def screen_sales(sales: SplitRows, dimensions: Tables) -> DataFrame:

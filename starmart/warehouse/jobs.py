@@ -129,7 +129,9 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
     rows = refused(screen_sales(offered_sales(staging, dimensions), dimensions), model.FACT_SALES)
     stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows)
-    return stored.select("billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason")
+    return stored.select(
+        "billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason"
+    )
 
 
 def star_join_sales(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:

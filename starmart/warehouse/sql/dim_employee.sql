@@ -4,11 +4,13 @@ SELECT row_number() OVER (ORDER BY employee_id) AS employee_sk, employee_id, ful
        if(year(birth_date) <= 2011, 2011 - year(birth_date), NULL)::INT AS age,
        birth_date,
        if(year(employment_date) <= 2011, 2011 - year(employment_date), NULL)::INT AS tenure_years,
-       CASE WHEN age < 30 THEN 'Under 30' WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49' WHEN age >= 50 THEN '50+' END AS age_band
+       CASE WHEN age < 30 THEN 'Under 30' WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49'
+            WHEN age >= 50 THEN '50+' END AS age_band
 FROM (
     SELECT * FROM (
         SELECT * EXCLUDE (employment_date, birth_date),
-               TRY_CAST(regexp_extract(COLUMNS('.*_date'), '^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?$') AS TIMESTAMP)::DATE AS "\0"
+               TRY_CAST(regexp_extract(COLUMNS('.*_date'), '^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?$') AS TIMESTAMP)::DATE
+                   AS "\0"
         FROM (SELECT nullif(trim(COLUMNS(*), ' '), '') AS "\0" FROM employees)
     )
     WHERE employee_id <> '536871149' AND length(full_name) <= 100 AND coalesce(length(gender), 0) <= 10

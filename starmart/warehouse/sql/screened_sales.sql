@@ -1,7 +1,8 @@
 -- The different processed sales rows, each with the reason why the fact refuses it, or null.
 -- uses: processed_sales, dim_product, dim_customer
 SELECT * EXCLUDE (fault),
-       coalesce(fault, if(count(*) OVER (PARTITION BY billing_id, product_id, fault) > 1, 'duplicate_key', NULL)) AS reason
+       coalesce(fault, if(count(*) OVER (PARTITION BY billing_id, product_id, fault) > 1, 'duplicate_key', NULL))
+           AS reason
 FROM (
     SELECT sale.*, product_sk, customer_sk,
            CASE WHEN year(sale_date) NOT BETWEEN 2000 AND 2099 THEN 'date'

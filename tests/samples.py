@@ -89,7 +89,12 @@ WORKED_TABLES = {
     "customers_retail": "1,Ana Test,1980-02-29,Alder,Upland,01001",
     "customers_wholesale": "2,Bo Sample,1960-01-01,Birch,Lowland,02002",
     "employees": "1,Cy Example,Seller,2001-06-01,1975-12-31,College,F",
-    "regions": "East,Upland,Alder,01001\nEast,Upland,Aspen,01002\nWest,Lowland,Birch,02002\nCentral,Midland,Cedar,03003",
+    "regions": """
+        East,Upland,Alder,01001
+        East,Upland,Aspen,01002
+        West,Lowland,Birch,02002
+        Central,Midland,Cedar,03003
+    """,
     "holidays": "2009-01-05,Founders Day",
 }
 

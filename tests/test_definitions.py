@@ -66,11 +66,9 @@ def outcomes(request):
         return physical_plan(rows), rows.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    inputs = {case["setup"]: list(map(request.getfixturevalue, SETUPS[case["setup"]])) for case in selected}
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["setup"], case["job"]): pool.submit(run, case["job"], *map(request.getfixturevalue, SETUPS[case["setup"]]))
-        for case in selected
-    }
+    yield {(case["setup"], case["job"]): pool.submit(run, case["job"], *inputs[case["setup"]]) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

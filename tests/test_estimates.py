@@ -157,7 +157,8 @@ def test_channels_are_inferred_without_seeing_the_holdout(lines):
 def test_recommendations_are_new_and_beat_the_best_sellers(lines):
     bought = lines.where("customer_id is not null and sold_at is not null and quantity > 0").toPandas()
     is_earlier = bought.sold_at.dt.date < NEW_YEAR
-    earlier, later = (part.groupby("customer_id").product_id.agg(set) for part in (bought[is_earlier], bought[~is_earlier]))
+    earlier = bought[is_earlier].groupby("customer_id").product_id.agg(set)
+    later = bought[~is_earlier].groupby("customer_id").product_id.agg(set)
     buyers = bought[is_earlier].groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable")
 
     recommended = recommend(lines, NEW_YEAR)
@@ -177,7 +178,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(lines):
 
 
 def test_a_customer_who_owns_almost_everything_gets_the_rest(spark):
-    rows = [(1, product, "2010-01-01", 1) for product in range(1, 9)] + [(2, 9, "2010-01-01", 1), (1, 9, "2011-01-01", 1)]
+    rows = [(1, product, "2010-01-01", 1) for product in range(1, 9)]
+    rows += [(2, 9, "2010-01-01", 1), (1, 9, "2011-01-01", 1)]
     few = frame(spark, "customer_id int, product_id int, sold_at timestamp_ntz, quantity int", rows)
     assert_rows(recommend(few, NEW_YEAR).where("customer_id = 1").drop("score"), "1,1,9,true")
 

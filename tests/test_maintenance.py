@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
@@ -54,18 +53,17 @@ def test_holidays_accumulate_and_a_bad_sheet_changes_nothing(spark, store):
 
 def test_customers_keep_their_keys_and_retail_keeps_the_upper_hand(spark, store, worked):
     def deliver(delivery, customer_type, rows):
-        merged = merge_customers(store, frame(spark, "customers_retail", rows), customer_type, worked["regions"], delivery)
+        customers = frame(spark, "customers_retail", rows)
+        merged = merge_customers(store, customers, customer_type, worked["regions"], delivery)
         return merged.select("customer_id", "customer_sk", "previous_sk", "full_name", "region", "change")
 
-    assert_rows(deliver("first", "Wholesale", "5,Eve,,,,01001\n3,Cal,,,,"), "3,1,,Cal,,inserted\n5,2,,Eve,East,inserted")
+    first = deliver("first", "Wholesale", "5,Eve,,,,01001\n3,Cal,,,,")
+    assert_rows(first, "3,1,,Cal,,inserted\n5,2,,Eve,East,inserted")
     for _ in range(2):
-        assert_rows(
-            deliver("second", "Retail", "5,Eva,,,,\n1,Abe,,,,02002\n9,,,,,"),
-            "3,1,1,Cal,,kept\n5,2,2,Eva,,updated\n1,3,,Abe,West,inserted",
-        )
-    assert_rows(
-        deliver("third", "Wholesale", "5,Evi,,,,\n3,Cai,,,,"), "3,1,1,Cai,,updated\n5,2,2,Eva,,kept\n1,3,3,Abe,West,kept"
-    )
+        second = deliver("second", "Retail", "5,Eva,,,,\n1,Abe,,,,02002\n9,,,,,")
+        assert_rows(second, "3,1,1,Cal,,kept\n5,2,2,Eva,,updated\n1,3,,Abe,West,inserted")
+    third = deliver("third", "Wholesale", "5,Evi,,,,\n3,Cai,,,,")
+    assert_rows(third, "3,1,1,Cai,,updated\n5,2,2,Eva,,kept\n1,3,3,Abe,West,kept")
     assert_rows(store.read("rejected_customers").select("customer_id", "reason"), "9,full_name is missing")
 
 
@@ -81,8 +79,9 @@ def test_a_sales_delivery_restates_the_invoices_it_touches(store, worked):
     assert files_of(store) == before
 
     for _ in range(2):
+        merged = merge_sales(store, delivered, *terms, "monday")
         assert_rows(
-            merge_sales(store, delivered, *terms, "monday").select("billing_id", "invoice_net", "previous_net", "change"),
+            merged.select("billing_id", "invoice_net", "previous_net", "change"),
             """
             100,60,60,unchanged
             101,25,10,restated
@@ -105,7 +104,8 @@ def test_a_ledger_built_piecemeal_equals_a_full_load(spark, store, odd_dir):
     tables, staging = odd_tables(seed=1), read_staging(spark, odd_dir)
     known, late = (frame(spark, "prices", tables["prices"][start::2]) for start in range(2))
     for start in range(2):
-        history, details = (frame(spark, name, tables[name][start::2]) for name in ("billing_history", "billing_detail"))
+        history = frame(spark, "billing_history", tables["billing_history"][start::2])
+        details = frame(spark, "billing_detail", tables["billing_detail"][start::2])
         lines = merge_feeds(history, staging["billing"], details).rows()
         merge_sales(store, lines, known, staging["discounts"], f"part-{start}")
     restate_prices(store, known, late, staging["discounts"], "late")

@@ -116,9 +116,10 @@ def test_asof_join_finds_the_latest_change(either_session, random):
         earlier = [since for other, since in changes if key and at and since and other == key and since <= at]
         return (max(earlier), changes[key, max(earlier)]) if earlier else (None, None)
 
+    listed = [(*at, value) for at, value in changes.items()]
     joined = asof_join(
         frame(either_session, "key int, at timestamp_ntz", rows),
-        frame(either_session, "key int, since timestamp_ntz, value int", [(*at, value) for at, value in changes.items()]),
+        frame(either_session, "key int, since timestamp_ntz, value int", listed),
         on=["key"],
         at="at",
         since="since",
@@ -134,7 +135,7 @@ def test_period_joins_find_every_open_period(either_session, random):
 
     def open_for(at, size):
         known = [period for period in periods if None not in (at, size, period[0], period[2])]
-        return [(start, end, low, value) for start, end, low, value in known if start <= at <= (end or at) and low <= size]
+        return [period for period in known if period[0] <= at <= (period[1] or at) and period[2] <= size]
 
     def highest(row):
         return max((value for *_, value in open_for(*row) if value is not None), default=None)

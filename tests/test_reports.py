@@ -20,7 +20,8 @@ PRICED_LINES = f"{LINES}, gross_amount decimal(18,2)"
 
 
 def test_distinct_counts_are_taken_anew_at_each_level(spark):
-    lines = frame(spark, PRICED_LINES, "1,7,1,2009-03-31,1,2\n1,7,2,2009-04-01,1,2\n2,,1,2009-04-02,,\n3,7,1,2010-04-01,1,2")
+    rows = "1,7,1,2009-03-31,1,2\n1,7,2,2009-04-01,1,2\n2,,1,2009-04-02,,\n3,7,1,2010-04-01,1,2"
+    lines = frame(spark, PRICED_LINES, rows)
     rollup = calendar_rollup(lines).where("level in ('semester', 'all') or level = 'quarter' and year = 2009")
     assert_rows(
         rollup.drop("month"),
@@ -60,7 +61,8 @@ def test_a_customer_leaves_the_window_after_28_days(spark):
 
 def test_a_class_is_decided_by_those_ranked_earlier(strained):
     revenues = {1: 80, 2: 10, 3: 5, 4: 5, 5: 0, None: 50}
-    lines = frame(strained, PRICED_LINES, [(1, customer, 1, "2009-01-01", 1, paid) for customer, paid in revenues.items()])
+    rows = [(1, customer, 1, "2009-01-01", 1, paid) for customer, paid in revenues.items()]
+    lines = frame(strained, PRICED_LINES, rows)
     assert_rows(abc_classes(lines), "1,80,1,80,A\n2,10,2,90,B\n3,5,3,95,B\n4,5,4,100,C")
 
 

@@ -130,7 +130,9 @@ def test_extraction_is_balanced_and_complete_despite_gaps_nulls_and_repeats(stra
     ids = [*range(-20, 40), *range(3_000_000_000, 3_000_000_060), 2**63 - 1, *[None] * 60, *[7] * 60]
     rows = [(key, place, "2008-10-19 00:30:00", None, 1, 2, place) for place, key in enumerate(ids)]
     rows += [rows[0], (None,) * 7]
-    columns = "id BIGINT, billing_id INT, sold_at TIMESTAMP, customer_id INT, employee_id INT, product_id INT, quantity INT"
+    columns = (
+        "id BIGINT, billing_id INT, sold_at TIMESTAMP, customer_id INT, employee_id INT, product_id INT, quantity INT"
+    )
     url = source("old_sales", columns, rows)
     database = Database(url, "clerk", "made-up", {"billing_history": "old_sales"}, rows_per_read=25, connections=4)
 

@@ -91,7 +91,8 @@ def test_month_ends_take_the_last_price_of_the_month(spark, movements):
 
 
 def test_spells_run_over_quiet_days_up_to_the_horizon(movements):
-    assert_rows(out_of_stock_spells(movements), "1,2009-01-12,2009-03-01,49,-3,false\n2,2009-02-27,2009-03-02,4,-3,true")
+    spells = out_of_stock_spells(movements)
+    assert_rows(spells, "1,2009-01-12,2009-03-01,49,-3,false\n2,2009-02-27,2009-03-02,4,-3,true")
 
 
 def test_days_of_cover(spark, movements):

@@ -59,8 +59,8 @@ def test_invoice_totals_end_as_in_a_batch(spark, strained, deliver, tmp_path):
 
 
 def test_headers_and_lines_meet_in_either_order(deliver):
-    store = deliver(headers.assemble_invoices, billing='1,,1,1,1,"north "\n,,1,1,1,East', billing_detail="2,7,\n3,7,1\n,7,1")
-    deliver(headers.assemble_invoices, billing="2,,2,2,2,West\n2,,2,2,2,West", billing_detail="1,8,5\n1,9,6\n1,,5")
+    deliver(headers.assemble_invoices, billing='1,,1,1,1,"north "\n,,1,1,1,East', billing_detail="2,7,\n3,7,1\n,7,1")
+    store = deliver(headers.assemble_invoices, billing="2,,2,2,2,West\n" * 2, billing_detail="1,8,5\n1,9,6\n1,,5")
     assert_rows(
         store.read(headers.ASSEMBLED_LINES),
         "1,,1,1,1,Central,8,5\n1,,1,1,1,Central,9,6\n2,,2,2,2,West,7,\n2,,2,2,2,West,7,",
@@ -68,8 +68,8 @@ def test_headers_and_lines_meet_in_either_order(deliver):
 
 
 def test_only_exact_copies_of_a_header_are_dropped(deliver):
-    store = deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,East\n2,2011-12-31,1,1,1,East")
-    deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,east\n,,1,,1,East")
+    deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,East\n2,2011-12-31,1,1,1,East")
+    store = deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,east\n,,1,,1,East")
     assert_rows(
         store.read(headers.DISTINCT_HEADERS).drop(BLOCK), "1,,1,,1,East\n1,,1,,1,east\n2,2011-12-31,1,1,1,East"
     )
