@@ -25,7 +25,7 @@ from starmart.session import build_session
 from starmart.sources import files
 from starmart.sources.databases import CURRENT_SALES_TABLES, HISTORY_SALES_TABLES, Database, extract_tables
 from starmart.sources.schemas import STAGING_SCHEMAS
-from starmart.sources.staging import column_totals, read_staging, row_totals
+from starmart.sources.staging import column_totals, publish_view, read_staging, row_totals
 from starmart.sources.store import Store
 from starmart.streaming import headers, history, products
 from starmart.streaming.endpoints import Target, read_arrivals
@@ -83,6 +83,13 @@ def verify(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"Failed checks: {', '.join(failed)}")
 
 
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a SQL query over the tables at a location, all taken from the same version."""
+    for name, rows in Store(spark, args.store).snapshot().items():
+        publish_view(rows, name)
+    return spark.sql(args.query)
+
+
 def add_holidays(spark: SparkSession, args: Namespace) -> DataFrame:
     """Mark the staged holidays in the stored calendar."""
     return update_holidays(Store(spark, args.warehouse), read_staging(spark, args.staging)["holidays"])
@@ -197,6 +204,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--as-of", type=date.fromisoformat, default=LAST_TRADING_DAY, help="the day ages are taken")
 
     add(verify, "warehouse")
+    add(sql, "store", "query")
     add(run, "job", "staging", job=JOBS).add_argument("options", nargs="*", metavar="name=value")
     add(add_holidays, "staging", "warehouse")
     add(add_customers, "type", "staging", "warehouse", "delivery", type=[RETAIL, WHOLESALE])

@@ -56,7 +56,7 @@ class TemporaryFolder(Folder):
     """A new folder with a unique name. It is removed when the application ends, or earlier on request."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.location = f"{parent}/intermediate-{uuid4().hex}"
+        self.location = f"{parent}/{uuid4().hex}"
         super().__init__(spark, self.location)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

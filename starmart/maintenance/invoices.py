@@ -37,11 +37,9 @@ def _lines_of(invoices: DataFrame, stored: DataFrame) -> SplitRows:
     """The stored lines of the given invoices, combined over all deliveries."""
     oversized = find_hot_keys("billing_id", stored)
     usual = oversized.leave_out(stored).join(invoices, "billing_id", "left_semi").repartition("billing_id")
-    if not oversized:
-        return SplitRows(combine_lines(usual))
     # The list of hot keys is bounded, and so is this broadcast.
     hot = oversized.keep(stored).join(F.broadcast(oversized.keep(invoices)), "billing_id", "left_semi")
-    return SplitRows(usual, hot).map(combine_lines)
+    return SplitRows(usual, hot if oversized else None).map(combine_lines)
 
 
 def _revalue(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -86,7 +84,10 @@ def _logged(ledger: Store, delivery: str) -> DataFrame:
 
 
 def merge_sales(ledger: Store, lines: DataFrame, prices: DataFrame, discounts: DataFrame, delivery: str) -> DataFrame:
-    """Merge a delivery of sales lines, and return all stored invoices with what it did to each."""
+    """Merge a delivery of sales lines, and return all stored invoices with what it did to each.
+
+    The lines are already merged, so a delivery must have held the headers of its detail rows.
+    """
     if not ledger.has_applied(delivery):
         with ledger.change(delivery) as change:
             changed = add_lines(change, lines, prices, discounts)

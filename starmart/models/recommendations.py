@@ -25,18 +25,25 @@ _PROFILE_SLOTS = 16_384
 _PRIOR_PURCHASES = 500
 
 
+def _profiles(owned: DataFrame) -> DataFrame:
+    """Each customer as a bag of ``slots``, in which a product repeats with the logarithm of its purchases."""
+    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS)).cast("string")
+    repeated = F.array_repeat("slot", (1 + 2 * F.log2("times_bought")).cast("int"))
+    return (
+        owned.groupBy("customer_id", slot.alias("slot"))
+        .agg(F.sum("times_bought").alias("times_bought"), F.count("*").alias("products"))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("slots"), F.sum("products").alias("owned_count"))
+    )
+
+
 def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
     """Each customer's ``taste_group`` and ``owned_count``, by k-means on what they own.
 
-    Rare products say more about taste and weigh more.
+    Products that few others buy, or that the customer buys again and again, say more about taste.
     """
-    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS)).cast("string")
-    profiles = materialize(
-        owned.groupBy("customer_id").agg(
-            F.sort_array(F.collect_set(slot)).alias("slots"), F.count("*").alias("owned_count")
-        )
-    )
-    clusters = possible_clusters(profiles.select("slots"), groups)
+    profiles = materialize(_profiles(owned))
+    clusters = possible_clusters(profiles.select(F.array_distinct("slots")), groups)
     if clusters < 2:
         return profiles.select("customer_id", "owned_count", F.lit(0).alias("taste_group"))
 
@@ -78,15 +85,15 @@ def recommend(lines: DataFrame, cutoff: date, count: int = 5, groups: int = TAST
         dated(lines)
         .where("customer_id is not null and quantity > 0")
         .groupBy("customer_id", "product_id")
-        .agg(F.bool_or(is_earlier).alias("bought_earlier"), F.bool_or(~is_earlier).alias("bought_later"))
+        .agg(F.count_if(is_earlier).alias("times_bought"), F.bool_or(~is_earlier).alias("bought_later"))
     )
-    owned = purchases.where("bought_earlier").select("customer_id", "product_id")
+    owned = purchases.where("times_bought > 0").drop("bought_later")
     customers = taste_groups(owned, groups)
     return (
         customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned_count").cast("int") + count)))
         .join(materialize(rank_products(owned, customers, groups)), ["taste_group", "rank"])
         .join(purchases, ["customer_id", "product_id"], "left")
-        .where("bought_earlier is not true")
+        .where(or_zero("times_bought") == 0)
         .withColumn("position", F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")))
         .where(F.col("position") <= count)
         .selectExpr("customer_id", "position", "product_id", "score", "bought_later is true as bought_later")

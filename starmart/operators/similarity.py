@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import with_group_totals
+from starmart.operators.skew import fanned_out, with_group_totals
 from starmart.operators.totals import row_count
 from starmart.scratch import materialize
 
@@ -29,7 +29,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
     in_company = with_group_totals(texts, block, block_size=row_count()).where("block_size > 1")
-    signatures = _signatures(materialize(in_company), block)
+    signatures = _signatures(fanned_out(materialize(in_company), *block, "text"), block)
 
     unchanged = signatures.where("first_growth = 0 and second_growth = 0")
     shorter = unchanged.select(*block, "signature", F.col("text").alias("other"))

@@ -43,11 +43,11 @@ class HotKeys:
         return bool(self.values)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self.column).isin(*self.values))
+        return rows.where(F.col(self.column).isin(list(self.values)))
 
     def leave_out(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.column)
-        return rows.where(key.isNull() | ~key.isin(*self.values)) if self else rows
+        return rows.where(key.isNull() | ~key.isin(list(self.values))) if self else rows
 
 
 def find_hot_keys(column: str, *frames: DataFrame) -> HotKeys:
@@ -84,15 +84,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Total) ->
     return join_null_safe(salted, pieces, [*keys, "_salt"], "left").drop("_salt")
 
 
+def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply over all shuffle partitions.
+
+    Adaptive execution sizes tasks by their input, and would otherwise merge these into very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join that shares the output of one key among many tasks.
 
-    ``left`` is salted, and ``right`` is copied only for the salts that its key really has. Even small sides
-    are shuffled, because it is the output that is large.
+    ``left`` is salted, and ``right`` is copied only for the salts that its key really has.
     """
-    salted = _salted(left, _JOIN_SALTS)
-    copies = right.join(salted.select(*on, "_salt").distinct(), list(on))
-    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+    salted, keys = _salted(left, _JOIN_SALTS), [*on, "_salt"]
+    copies = right.join(salted.select(*keys).distinct(), list(on))
+    return fanned_out(salted, *keys).join(copies.hint("merge"), keys).drop("_salt")
 
 
 @dataclass(frozen=True)

@@ -30,21 +30,21 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/starmart/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    folder = TemporaryFolder(spark, f"{shared_root(spark)}/starmart")
+    _short_lived.get([]).append(folder)
+    return f"{folder.location}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, lets several plans share one computation, and tells Spark the true size of
-    the rows, so that it broadcasts them only if they are small. The files last as long as the application.
+    the rows, so that it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, f"{shared_root(spark)}/starmart")
-    _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.location}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    location = new_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager

@@ -211,7 +211,7 @@ class Change(Snapshot):
 
 
 class Store:
-    """The published tables at a location; without one, at a new location in the shared folder."""
+    """The published tables at a location; without one, at a temporary location in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark

@@ -26,10 +26,15 @@ def _first_missing(**column_by_reason: str) -> Column:
 
 def _with_date_and_product(rows: DataFrame, day: str, dimensions: Tables) -> DataFrame:
     calendar = dimensions["dim_date"].withColumnRenamed("calendar_date", day)
-    placed = lookup_key(rows, calendar, day, "date_sk").withColumn(YEAR, F.when(F.isnotnull("date_sk"), F.year(day)))
+    placed = lookup_key(rows, calendar, day, "date_sk")
     return lookup_key(placed, dimensions["dim_product"], "product_id", "product_sk")
 
 
+def _with_verdict(rows: DataFrame, reason: Column, day: str) -> DataFrame:
+    """Only accepted rows get a year. The refused ones are few, and share a single partition."""
+    return rows.withColumn("reason", reason).withColumn(YEAR, F.when(F.isnull("reason"), F.year(day)))
+
+
 def offered_sales(staging: Tables, dimensions: Tables) -> SplitRows:
     """The processed sales, identical rows once, each with its ``customer_sk`` if the customer is a member."""
     number = F.col("customer_id").try_cast("bigint")
@@ -47,12 +52,13 @@ def screen_sales(sales: SplitRows, dimensions: Tables) -> DataFrame:
     """
 
     def judged(rows: DataFrame) -> DataFrame:
-        reason = _first_missing(date="date_sk", product="product_sk", customer="customer_sk", quantity="quantity")
-        return _with_date_and_product(rows, "sale_date", dimensions).withColumn("reason", reason)
+        fault = _first_missing(date="date_sk", product="product_sk", customer="customer_sk", quantity="quantity")
+        return _with_date_and_product(rows, "sale_date", dimensions).withColumn("reason", fault)
 
     claims = sum_of(F.isnull("reason").cast("int"))
     counted = sales.map(judged).with_totals(["billing_id", "product_id"], claims=claims).rows()
-    return counted.withColumn("reason", F.coalesce("reason", F.when(F.col("claims") > 1, DUPLICATE_KEY))).drop("claims")
+    reason = F.coalesce("reason", F.when(F.col("claims") > 1, DUPLICATE_KEY))
+    return _with_verdict(counted, reason, "sale_date").drop("claims")
 
 
 def lookup_geography(rows: DataFrame, dim_geography: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def with_optional_keys(sales: DataFrame, dimensions: Tables) -> DataFrame:
 def screen_stock(daily_stock: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the date and product keys to daily stock, and the first ``reason`` for refusal."""
     reason = _first_missing(date="date_sk", product="product_sk", movement="max_movement", balance="closing_stock")
-    return _with_date_and_product(daily_stock, "movement_date", dimensions).withColumn("reason", reason)
+    return _with_verdict(_with_date_and_product(daily_stock, "movement_date", dimensions), reason, "movement_date")
 
 
 def screened_rows(fact: Table, staging: Tables, dimensions: Tables) -> DataFrame:

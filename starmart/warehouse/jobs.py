@@ -1,7 +1,7 @@
 """The warehouse jobs.
 
 Each takes the staging location and, optionally, that of the warehouse. Without the latter it works in a
-new location in the shared folder, which makes it a trial run.
+temporary location in the shared folder, which makes it a trial run.
 """
 
 from __future__ import annotations

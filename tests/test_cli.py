@@ -51,10 +51,14 @@ def test_verify_passes_a_load_and_fails_on_damage(spark, starmart, tmp_path, cap
     starmart("load", write_staging(tmp_path / "staging", **WORKED_TABLES), warehouse.location)
     assert "fact_sales" in capsys.readouterr().out
     starmart("verify", warehouse.location)
+    starmart("sql", warehouse.location, "SELECT max(full_name) FROM fact_sales JOIN dim_customer USING (customer_sk)")
+    assert "Bo Sample" in capsys.readouterr().out
 
     warehouse.replace("dim_employee", warehouse.read("dim_employee").where("employee_sk > 0"))
     with pytest.raises(SystemExit, match="unknown_employee, orphan_keys"):
         starmart("verify", warehouse.location)
+    starmart("sql", warehouse.location, "SELECT max(full_name) FROM fact_sales JOIN dim_customer USING (customer_sk)")
+    assert "Bo Sample" in capsys.readouterr().out
 
 
 def test_a_stream_takes_in_what_has_arrived(spark, starmart, tmp_path):

@@ -50,6 +50,13 @@ SETUPS = {
     "empty": ("spark", "empty_dir"),
 }
 
+# Every job is tried on the odd tables. These are always tried in the other setups too, the rest on request.
+ROUTINE_JOBS = {
+    "sample": {"processed_sales", "processed_stock", "load_fact_sales", "running_stock", "similar_customers"},
+    "strained": {"processed_sales", "load_fact_sales", "eligible_discounts", "allocate_invoice_discount"},
+    "empty": {"processed_sales", "load_warehouse", "frequent_product_sets", "customer_segments"},
+}
+
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -57,6 +64,12 @@ def result_name(job):
     return RESULT_NAMES.get(job, job.removeprefix("load_"))
 
 
+def cases(jobs):
+    for setup in SETUPS:
+        for job in jobs:
+            yield pytest.param(setup, job, marks=[] if job in ROUTINE_JOBS.get(setup, jobs) else pytest.mark.exhaustive)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request):
     """The plan and rows of every selected case. The jobs run side by side, as each leaves most cores idle."""
@@ -76,8 +89,7 @@ def test_only_estimates_lack_a_definition():
     assert {job for job in JOBS if not has_definition(result_name(job))} == ESTIMATES
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if job not in ESTIMATES])
-@pytest.mark.parametrize("setup", SETUPS)
+@pytest.mark.parametrize(("setup", "job"), list(cases([job for job in JOBS if job not in ESTIMATES])))
 def test_job_matches_its_definition(request, outcomes, setup, job):
     plan, rows = outcomes[setup, job].result()
     _, staging = SETUPS[setup]
@@ -86,9 +98,8 @@ def test_job_matches_its_definition(request, outcomes, setup, job):
     assert rows.num_rows or setup == "empty"
 
 
-@pytest.mark.parametrize("job", sorted(ESTIMATES))
-@pytest.mark.parametrize("setup", ["strained", "empty"])
-def test_estimate_copes_with_odd_and_empty_tables(outcomes, setup, job):
+@pytest.mark.parametrize(("setup", "job"), list(cases(sorted(ESTIMATES))))
+def test_estimate_copes_with_any_tables(outcomes, setup, job):
     plan, rows = outcomes[setup, job].result()
     assert bool(rows.num_rows) == (setup != "empty")
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]

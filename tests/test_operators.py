@@ -107,6 +107,12 @@ def test_salted_join_equals_a_join(lopsided):
     assert_same_table(salted_join(lopsided, other, ["key"]), lopsided.join(other, "key"))
 
 
+def test_salted_join_shares_a_large_output_from_small_inputs(spark):
+    left, right = (spark.range(500).selectExpr("id div 500 as key", f"id as {name}") for name in ("a", "b"))
+    tasks = salted_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 500 * 500 / 4
+
+
 def test_asof_join_finds_the_latest_change(either_session, random):
     keys = [1, 1, 1, 2, 3, None]
     changes = {(random.choice(keys), instant(random)): random.choice([None, *range(9)]) for _ in range(60)}
