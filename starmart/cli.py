@@ -232,7 +232,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"    {_summary(job)}")
         return
 
-    logging.basicConfig()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or build_session(), args)
     if result is None:
         return

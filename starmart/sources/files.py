@@ -45,7 +45,10 @@ def _as_text(names: Iterable[str]) -> StructType:
 
 
 def read_customer_xml(spark: SparkSession, path: str, row_tag: str = CUSTOMER_ROW_TAG) -> DataFrame:
-    """Customer records from XML files, trimmed, with empty and absent elements as null."""
+    """Customer records from XML files, trimmed, with empty and absent elements as null.
+
+    A file that is not well-formed is read as far as possible, and its text is reported as malformed.
+    """
     reader = spark.read.schema(_as_text(CUSTOMER_ELEMENTS.values()))
     elements = reader.options(rowTag=row_tag, ignoreSurroundingSpaces=False, **_KEEP_MALFORMED).xml(path)
     return elements.select(
@@ -56,15 +59,22 @@ def read_customer_xml(spark: SparkSession, path: str, row_tag: str = CUSTOMER_RO
 
 
 def read_delimited(
-    spark: SparkSession, path: str, table: str, delimiter: str = "|", multiline: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    table: str,
+    delimiter: str = "|",
+    multiline: bool = False,
+    encoding: str = "UTF-8",
+    record_end: str | None = None,
 ) -> DataFrame:
     """Records of a staging table from headerless text files with the fields in table order.
 
     Text keeps its padding and empty fields are null. Large files are split among tasks, unless
-    ``multiline`` allows line breaks inside quoted values.
+    ``multiline`` allows line breaks inside quoted values. Records are then taken to end with the same
+    characters as a file's first line, unless ``record_end`` names them.
     """
     if multiline:
-        return _read_whole_files(spark, path, table, sep=delimiter, encoding=encoding)
+        return _read_whole_files(spark, path, table, sep=delimiter, encoding=encoding, lineSep=record_end)
 
     # Spark's CSV source skips lines of white space, and with them tab-separated records of only nulls.
     lines = spark.read.text(path).where("value != ''")
@@ -80,10 +90,10 @@ def read_sheet_export(spark: SparkSession, path: str, table: str, encoding: str
     return _read_whole_files(spark, path, table, sep=",", header="true", encoding=encoding)
 
 
-def _read_whole_files(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    reader = spark.read.schema(_as_text(STAGING_SCHEMAS[table].names))
-    fields = reader.options(multiLine=True, **options, **_QUOTES_DOUBLED, **_KEEP_MALFORMED).csv(path)
-    return _typed(fields.withColumn("file", F.col("_metadata.file_path")), table, options["sep"])
+def _read_whole_files(spark: SparkSession, path: str, table: str, sep: str, **options: str | None) -> DataFrame:
+    schema = _as_text(STAGING_SCHEMAS[table].names)
+    fields = spark.read.csv(path, schema, sep, multiLine=True, **options, **_QUOTES_DOUBLED, **_KEEP_MALFORMED)
+    return _typed(fields.withColumn("file", F.col("_metadata.file_path")), table, sep)
 
 
 def _typed(fields: DataFrame, table: str, delimiter: str) -> DataFrame:
@@ -121,6 +131,8 @@ def stage_records(area: Store, records: Tables) -> Tables:
             change.replace_several(records[table], target, columns)
             if change.folders(set_aside):
                 log.warning("%d records do not fit %s; see %s", change[set_aside].count(), table, set_aside)
+            if not change.folders(table):
+                log.warning("No records were found for %s, which is now empty", table)
 
         run_concurrently(area.spark, stage, records)
     return {table: change[table] for table in records}

@@ -13,6 +13,7 @@ A location takes one writer at a time; a writer that finds itself overtaken fail
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -30,6 +31,8 @@ from starmart.operators.lookups import join_null_safe
 from starmart.operators.rows import inline_rows
 from starmart.scratch import new_location
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -125,6 +128,7 @@ class Change(Snapshot):
             finished = _from_json(draft.read_json(note))
             self._tables.update(finished)
             self.resumed.update(finished)
+            log.info("Took over %s from an earlier attempt", ", ".join(finished))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create a table or replace all its rows, and return it read back."""
@@ -208,6 +212,7 @@ class Change(Snapshot):
         if self._draft:
             self._draft.create_json(f"{min(tables)}.json", _to_json(tables))
         self._tables.update(tables)
+        log.info("Prepared %s", ", ".join(tables))
 
 
 class Store:
@@ -255,6 +260,7 @@ class Store:
         change = Change(self.spark, self.location, _from_json(manifest["tables"]), draft)
         yield change
         self._published.create_json(f"{version + 1:010d}.json", {"tables": change.manifest(), "deliveries": deliveries})
+        log.info("Published version %d of %s", version + 1, self.location)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
         name = self._published.last_name("*.json")

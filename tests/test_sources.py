@@ -58,6 +58,13 @@ def test_records_that_do_not_fit_are_set_aside(spark, area, tmp_path, caplog, mu
     assert "3 records do not fit stock" in caplog.text
 
 
+def test_line_breaks_inside_values_need_not_match_the_record_end(spark, tmp_path):
+    rows = [("1", "a\r\nb", "c\rd"), ("2", "\n", None)]
+    path = write_csv(tmp_path / "products.txt", rows, delimiter="|", lineterminator="\n")
+    records = read_delimited(spark, path, "products", multiline=True, record_end="\n")
+    assert_rows(records.drop("file", "malformed"), rows)
+
+
 def test_text_in_an_older_encoding(spark, tmp_path):
     rows = [("1", "Limón", "1 Liter")]
     path = write_csv(tmp_path / "products.txt", rows, "latin-1", delimiter="|")
