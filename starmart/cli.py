@@ -16,7 +16,7 @@ from starmart.jobs import JOBS, Job
 from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
 from starmart.maintenance.invoices import merge_sales, restate_prices
-from starmart.maintenance.quarantine import replay_sales
+from starmart.maintenance.sales_fact import replay_sales, upsert_invoices
 from starmart.maintenance.sales_lines import priced_lines_around, refresh_year
 from starmart.maintenance.stock import append_days, merge_late_movements
 from starmart.plans.purchases import LAST_TRADING_DAY
@@ -102,6 +102,11 @@ def add_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     return merge_customers(Store(spark, args.warehouse), customers, args.type, staging["regions"], args.delivery)
 
 
+def add_invoices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the staged invoices, new or corrected, into the stored sales fact."""
+    return upsert_invoices(Store(spark, args.warehouse), read_staging(spark, args.staging))
+
+
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move quarantined sales that now pass into the fact."""
     return replay_sales(Store(spark, args.warehouse))
@@ -208,6 +213,7 @@ def build_parser() -> ArgumentParser:
     add(run, "job", "staging", job=JOBS).add_argument("options", nargs="*", metavar="name=value")
     add(add_holidays, "staging", "warehouse")
     add(add_customers, "type", "staging", "warehouse", "delivery", type=[RETAIL, WHOLESALE])
+    add(add_invoices, "staging", "warehouse")
     add(replay, "warehouse")
     add(compact, "store", "table")
     add(add_sales, "staging", "store", "delivery")

@@ -1,4 +1,4 @@
-"""Trying quarantined sales again after their dimensions have caught up."""
+"""Adding to the stored sales fact: new or corrected invoices, and quarantined sales that now pass."""
 
 from __future__ import annotations
 
@@ -9,10 +9,31 @@ from starmart.operators.lookups import lookup_key
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows
 from starmart.scratch import materialize
-from starmart.sources.store import Store
-from starmart.warehouse.facts import DUPLICATE_KEY, accepted, refused, screen_sales, with_optional_keys
+from starmart.sources.store import Change, Store, Tables
+from starmart.warehouse.facts import DUPLICATE_KEY, accepted, refused, screen_sales, screened_rows, with_optional_keys
 from starmart.warehouse.model import FACT_SALES, YEAR
-from starmart.warehouse.star import with_attributes
+from starmart.warehouse.star import sales_with_natural_keys, with_attributes
+
+
+def upsert_invoices(warehouse: Store, delivered: Tables) -> DataFrame:
+    """Load whole invoices in place of whatever is stored for them, and return the fact.
+
+    ``delivered`` is a staging area with all sales rows of those invoices. The fact and the quarantine end up
+    as a full load would leave them, but a year is rewritten only if it already held one of the invoices.
+    """
+    headers = stack(*(delivered[name].select("billing_id") for name in ("billing", "billing_history")))
+    invoices = materialize(headers.distinct())
+    with warehouse.change() as change:
+        screened = materialize(screened_rows(FACT_SALES, delivered, change))
+        _replace_invoices(change, FACT_SALES.name, invoices, accepted(screened, FACT_SALES))
+        _replace_invoices(change, FACT_SALES.quarantine, invoices, refused(screened, FACT_SALES))
+    return sales_with_natural_keys(change)
+
+
+def _replace_invoices(change: Change, table: str, invoices: DataFrame, rows: DataFrame) -> None:
+    years = change[table].join(invoices, "billing_id", "left_semi").select(YEAR).distinct().collect()
+    others = [change.take_out_partition(table, year).join(invoices, "billing_id", "left_anti") for (year,) in years]
+    change.append(table, stack(rows, *others))
 
 
 def replay_sales(warehouse: Store) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of, month_number, month_start
 from starmart.functions.numbers import amount, divide_to_cents, ratio, sum_or_zero
 from starmart.functions.text import label
+from starmart.operators.skew import with_group_totals
+from starmart.operators.totals import sum_of
 from starmart.plans.prices import priced_sales_lines
 from starmart.plans.sales_lines import dated, merged_sales_lines, staged_lines
 from starmart.sources.staging import read_staging
@@ -22,22 +24,23 @@ def _earlier(column: str, timeline: WindowSpec, periods: int) -> Column:
 
 
 def best_sellers(priced_lines: DataFrame, top: int = 5) -> DataFrame:
-    """The products with the highest revenue per year and region, with their share of that revenue."""
-    market = Window.partitionBy("year", "region")
-    return (
+    """The products with the highest revenue per year and region, with their share of that revenue.
+
+    Spark applies the limit on the position in every task, so only the local leaders of a region meet.
+    """
+    market = ["year", "region"]
+    products = (
         dated(priced_lines)
         .groupBy(F.year("sold_at").alias("year"), label("region").alias("region"), "product_id")
         .agg(sum_or_zero("quantity").alias("quantity"), amount(sum_or_zero("gross_amount")).alias("gross_amount"))
-        .select(
-            "year",
-            "region",
-            F.row_number().over(market.orderBy(F.desc("gross_amount"), "product_id")).alias("position"),
-            "product_id",
-            "quantity",
-            "gross_amount",
-            ratio("gross_amount", F.sum("gross_amount").over(market)).alias("share"),
-        )
+    )
+    best_first = Window.partitionBy(*market).orderBy(F.desc("gross_amount"), "product_id")
+    share = ratio("gross_amount", "market_total").alias("share")
+    return (
+        with_group_totals(products, market, market_total=sum_of("gross_amount"))
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
+        .select(*market, "position", "product_id", "quantity", "gross_amount", share)
     )
 
 

@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class _Files:
@@ -151,12 +153,12 @@ class Change(Snapshot):
         schemas = {table: StructType([rows.schema[name] for name in kept]) for table, kept in columns.items()}
         self._record({table: self._found(write, table, schema, partition_by) for table, schema in schemas.items()})
 
-    def take_out_partition(self, name: str, value: int) -> DataFrame:
+    def take_out_partition(self, name: str, value: int | None) -> DataFrame:
         """Leave one partition out of the table and return its rows. The other partitions keep their files."""
         stored = self._tables[name]
         if stored.partition_by is None:
             raise ValueError(f"Table {name} has no partitions")
-        taken, kept = stored.split({f"{stored.partition_by}={value}"})
+        taken, kept = stored.split({f"{stored.partition_by}={_NULL_PARTITION if value is None else value}"})
         self._record({name: kept})
         return self._read(taken)
 

@@ -72,11 +72,14 @@ def test_dominant_values_survive_a_long_tail(spark):
     }
 
 
-def test_quantiles_are_totals_of_nearly_the_right_rank(spark, sample_dir):
-    invoices = run_sql(definition("invoice_totals"), sample_dir).to_pandas().dropna(subset=["sold_at", "invoice_total"])
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_quantiles_are_totals_of_nearly_the_right_rank(request, spark, tables):
+    staging_dir = request.getfixturevalue(tables)
+    invoices = run_sql(definition("invoice_totals"), staging_dir).to_pandas()
+    invoices = invoices.dropna(subset=["sold_at", "invoice_total"])
     channel = invoices.branch_id.map({1: "Retail", 2: "Wholesale"}).fillna("N/A")
     groups = invoices.groupby([invoices.sold_at.dt.year, channel]).invoice_total
-    estimates = approx_invoice_quantiles(spark, sample_dir).collect()
+    estimates = approx_invoice_quantiles(spark, staging_dir).collect()
     assert len(estimates) == 5 * groups.ngroups
     for year, branch_type, percent, count, estimate in estimates:
         totals, slack = groups.get_group((year, branch_type)), 0.002 * count + 1
@@ -98,6 +101,15 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(lines):
     assert_same_table(blind.drop("actual_quantity"), forecast.drop("actual_quantity"))
 
 
+def test_a_planted_season_is_forecast_despite_odd_lines(spark):
+    rows = [(1, f"{year}-{month:02}-15", 10, 1) for year in (2009, 2010) for month in (1, 7, 7, 7)]
+    rows += [(1, None, 99, 1), (1, "2011-07-01", None, 1), (3, "2011-01-01", 5, 1)]
+    rows += [(2, f"2010-{month:02}-15", -1, 1) for month in (1, 7, 7, 7)]
+    forecast = forecast_year(frame(spark, PRICED_LINES, rows), 2011)
+    assert forecast.count() == 24
+    assert_rows(forecast.where("forecast_quantity != 0"), "1,2011-01-01,0,10,10\n1,2011-07-01,0,30,30")
+
+
 def test_a_planted_elasticity_is_recovered(spark):
     offers = [(1, None, 400 // price**2, price) for price in (1, 2, 5)] + [(2, None, 4, price) for price in (1, 2, 5)]
     fitted = fit_elasticities(frame(spark, PRICED_LINES, offers * 10 + [(1, None, -5, 1), (1, None, 5, 0)]))
@@ -119,6 +131,18 @@ def test_segments_are_tight_and_settled(spark, sample_dir, days):
     assert distances[np.arange(len(own)), own].sum() < 0.25 * (points**2).sum()
 
 
+def test_planted_habits_become_the_segments(spark):
+    habits = [(40, 10, 0), (12, 2, 900), (5, 300, 5), (2, 1, 30), (1, 1, 2_000)]
+    rows = [
+        (100 * group + member, YEAR_END - timedelta(idle + member * idle // 50 + gap * visit))
+        for group, (visits, gap, idle) in enumerate(habits, start=1)
+        for member in range(8)
+        for visit in range(visits)
+    ]
+    segmented = segment_customers(frame(spark, "customer_id int, day date", rows))
+    assert_rows(segmented.groupBy(F.expr("segment = customer_id div 100")).count(), "true,40")
+
+
 @pytest.mark.parametrize(("rows", "expected"), [("", "1,1\n2,1"), ("3,2009-01-01\n3,2009-01-05", "1,2\n2,2\n3,1")])
 def test_fewer_habits_than_segments(spark, rows, expected):
     few = frame(spark, "customer_id int, day date", f"1,2009-01-01\n2,2009-01-01\n{rows}")
@@ -140,6 +164,23 @@ def test_churn_scores_beat_idle_days_without_seeing_the_outcome(days):
     assert_same_table(blind.drop("churned"), scored.drop("churned"))
 
 
+def test_one_time_buyers_are_expected_to_churn_and_regulars_to_stay(spark):
+    regulars = [(customer, YEAR_END - timedelta(customer + 40 * visit)) for customer, visit in np.ndindex(20, 20)]
+    passers_by = [(100 + customer, MIDYEAR - timedelta(1 + 9 * customer)) for customer in range(60)]
+    visits = frame(spark, "customer_id int, day date", [*regulars, *passers_by, (0, "1970-01-01"), (999, "2012-01-01")])
+    scored = score_churn(visits, MIDYEAR, YEAR_END)
+    assert_rows(scored.groupBy("churned", F.expr("churn_probability > 0.5")).count(), "false,false,20\ntrue,true,41")
+
+
+def test_large_orders_are_taken_for_wholesale(spark):
+    rows = [(size, "2009-01-01", 1 + (size > 50), size) for size in (*range(1, 20), *range(200, 220))]
+    rows += [(901, None, -1, -300), (902, "2008-01-01", -1, None), (902, "2009-01-01", 2, 1), (903, NEW_YEAR, 1, 500)]
+    rows += [(904, None, 1, 5), (905, NEW_YEAR, 3, 5), (906, NEW_YEAR, None, 5)]
+    few = frame(spark, "billing_id int, sold_at timestamp_ntz, branch_id int, quantity int", rows)
+    inferred = infer_channels(few, NEW_YEAR).drop("wholesale_probability")
+    assert_rows(inferred, "901,history,-1,1,300,2\n902,history,-1,2,1,1\n903,holdout,1,1,500,2")
+
+
 def test_channels_are_inferred_without_seeing_the_holdout(lines):
     inferred = infer_channels(lines, NEW_YEAR)
     invoices = inferred.toPandas()

@@ -7,7 +7,7 @@ import pytest
 from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
 from starmart.maintenance.invoices import merge_sales, open_ledger, restate_prices, stored_invoices
-from starmart.maintenance.quarantine import replay_sales
+from starmart.maintenance.sales_fact import replay_sales, upsert_invoices
 from starmart.maintenance.sales_lines import backfill_history_region, refresh_year, store_priced_lines
 from starmart.maintenance.stock import append_days, merge_late_movements, stored_stock
 from starmart.plans.invoices import discounted_invoices
@@ -166,6 +166,22 @@ def test_backfilling_twice_equals_backfilling_once(spark, store, tmp_path):
     assert_same_table(second, first)
 
 
+def test_a_corrected_invoice_leaves_its_old_year_and_the_quarantine(spark, store, worked):
+    def staged(history):
+        rows = frame(spark, "billing_history", history)
+        return {**worked, "billing": worked["billing"].limit(0), "billing_history": rows}
+
+    first = "1,1,2007-06-01,1,1,1,1\n2,2,2008-06-01,1,1,1,1\n3,3,2008-06-01,1,1,1,1\n4,4,2008-06-01,1,1,99,1"
+    load_tables(staged(first), store, [FACT_SALES])
+    (untouched,) = (folder for folder in files_of(store)["fact_sales"] if folder.endswith("2007"))
+    for _ in range(2):
+        upsert_invoices(store, staged("5,3,2009-06-01,1,1,1,2\n6,4,2009-06-01,1,1,2,4\n7,5,2009-06-01,8,1,1,1"))
+        fact = store.read("fact_sales").select("billing_id", "year", "invoice_total")
+        assert_rows(fact, "1,2007,0\n2,2008,10\n3,2009,24\n4,2009,10")
+        assert_rows(store.read("rejected_sales").select("billing_id", "reason"), "5,customer")
+    assert untouched in files_of(store)["fact_sales"]
+
+
 def test_replay_moves_rows_from_the_quarantine_unless_their_key_is_taken(spark, store, worked):
     history = "1,1,2008-06-01,2,1,1,3\n2,2,2008-06-01,1,1,1,1\n3,2,2009-06-01,2,1,1,1\n4,3,2008-06-01,8,1,1,1"
     first_load = {
