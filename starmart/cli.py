@@ -104,7 +104,7 @@ def add_customers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def add_invoices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged invoices, new or corrected, into the stored sales fact."""
-    return upsert_invoices(Store(spark, args.warehouse), read_staging(spark, args.staging))
+    return upsert_invoices(Store(spark, args.warehouse), read_staging(spark, args.staging, check_columns=True))
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:

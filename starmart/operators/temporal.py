@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.functions.dates import day_of
-from starmart.operators.ordering import with_running_totals
+from starmart.operators.ordering import with_neighbours, with_running_totals
 from starmart.operators.rows import stack
 from starmart.operators.totals import max_of
 from starmart.scratch import materialize
@@ -80,10 +80,14 @@ def asof_join(rows: DataFrame, changes: DataFrame, on: Sequence[str], at: str, s
     grid = _Grid.fit(changes, on, since)
     fits = grid.period_count + grid.key_count * _CELLS <= BROADCAST_ROWS.of(rows.sparkSession)
     searchable = fits and grid.longest_history <= _LONGEST_SEARCHED_HISTORY
-    if not searchable and not rows.isStreaming:
+    if searchable:
+        ranges = changes.withColumn("_until", F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
+    elif rows.isStreaming:
+        linked = with_neighbours(changes, on, since, block=day_of(since))
+        ranges = linked.select(*changes.columns, F.col(f"next.{since}").alias("_until"))
+    else:
         return sorted_asof_join(rows, changes, on, at, since)
 
-    ranges = changes.withColumn("_until", F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
     listed = grid.list_by_cell(ranges, since, "_until").withColumnsRenamed({name: f"_{name}" for name in on})
     same_key = [F.col(name) == F.col(f"_{name}") for name in on]
     in_force = [*same_key, grid.cell(at) == F.col("_cell"), _in_range(at, since, "_until")]

@@ -1,5 +1,5 @@
 """The questions that the warehouse exists to answer, about revenue, products, customers, staff and stock.
 
-Reports aggregate before they use a window. A window here therefore spans calendar periods, the catalogue or
-the staff list, never sales rows or customers. Returns count as negative sales unless a report says otherwise.
+Reports aggregate before they use a window, so that a window spans calendar periods or the staff list however
+many sales there are. Returns count as negative sales unless a report says otherwise.
 """

@@ -19,12 +19,18 @@ class SchemaMismatch(ValueError):
 
 
 class _ParquetFolder(Mapping[str, DataFrame]):
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, check_columns: bool) -> None:
         self._spark = spark
         self._location = location
+        self._check_columns = check_columns
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(STAGING_SCHEMAS[name]).parquet(f"{self._location}/{name}.parquet")
+        schema, path = STAGING_SCHEMAS[name], f"{self._location}/{name}.parquet"
+        if self._check_columns:
+            missing = set(schema.names).difference(map(str.lower, self._spark.read.parquet(path).columns))
+            if missing:
+                raise SchemaMismatch(f"{path} lacks {sorted(missing)}")
+        return self._spark.read.schema(schema).parquet(path)
 
     def __iter__(self) -> Iterator[str]:
         return iter(STAGING_SCHEMAS)
@@ -33,12 +39,13 @@ class _ParquetFolder(Mapping[str, DataFrame]):
         return len(STAGING_SCHEMAS)
 
 
-def read_staging(spark: SparkSession, staging_dir: str) -> Tables:
+def read_staging(spark: SparkSession, staging_dir: str, check_columns: bool = False) -> Tables:
     """The staging tables by name, under their declared schemas. A table is opened when it is asked for.
 
     The location is an area that :func:`stage_tables` filled, or a folder with one ``<table>.parquet`` each.
+    Spark reads a column that such a file lacks as nulls; ``check_columns`` makes that an error.
     """
-    return Store(spark, staging_dir).snapshot() or _ParquetFolder(spark, staging_dir)
+    return Store(spark, staging_dir).snapshot() or _ParquetFolder(spark, staging_dir, check_columns)
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:

@@ -52,6 +52,8 @@ class Target:
 
         def take_batch(batch: DataFrame, batch_id: int) -> None:
             if store.has_applied(name, batch_id):
+                if store.has_applied(name, batch_id + 1):
+                    raise RuntimeError(f"The checkpoint of {name} is older than the tables at {self.location}")
                 # Spark saves a batch's state only if its rows are read.
                 batch.write.format("noop").mode("append").save()
                 return

@@ -32,7 +32,8 @@ def _load(
     table: Table,
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> Tables:
-    return load_tables(read_staging(spark, staging_dir), Store(spark, warehouse_dir), [table], settings)
+    staging = read_staging(spark, staging_dir, check_columns=True)
+    return load_tables(staging, Store(spark, warehouse_dir), [table], settings)
 
 
 def load_dim_date(
@@ -86,7 +87,7 @@ def load_warehouse(
     as_of: date = LAST_TRADING_DAY,
 ) -> DataFrame:
     """Rebuild the whole star schema and count its rows. Repeat a ``load_id`` to carry on after a stop."""
-    staging, warehouse = read_staging(spark, staging_dir), Store(spark, warehouse_dir)
+    staging, warehouse = read_staging(spark, staging_dir, check_columns=True), Store(spark, warehouse_dir)
     return table_sizes(load_tables(staging, warehouse, model.TABLES, LoadSettings(as_of=as_of), load_id), model.TABLES)
 
 
@@ -128,7 +129,7 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
     staging = read_staging(spark, staging_dir)
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
     rows = refused(screen_sales(offered_sales(staging, dimensions), dimensions), model.FACT_SALES)
-    stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows)
+    stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows, model.YEAR)
     return stored.select(
         "billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason"
     )

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert "latest_price [cutoff=]" in listing
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"{job}` |" not in readme] == []
+
+
 def test_options_take_the_types_of_the_job():
     assert job_options(JOBS["latest_price"], ["cutoff=2010-01-01T12:00"]) == {"cutoff": datetime(2010, 1, 1, 12)}
     assert job_options(JOBS["stock_issue_outliers"], ["factor=1.5"]) == {"factor": Decimal("1.5")}

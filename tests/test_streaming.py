@@ -117,3 +117,10 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_rows(deliver, target,
         deliver(log_counts, stock="7,,1")
     assert not list(Path(target.location).glob("_checkpoints/log/commits/*"))
     assert_rows(deliver(log_counts, stock="7,,1").read("log"), "7,1\n7,2")
+
+
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, deliver, target):
+    with Store(spark, target.location).change(products.PRICE_LIST, batch=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        deliver(products.keep_price_list, prices="1,2009-01-01,2")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.skew import SplitRows
 from starmart.session import session_settings
-from starmart.sources.staging import read_staging
+from starmart.sources.staging import SchemaMismatch, read_staging
 from starmart.sources.store import Store
 from starmart.warehouse import loading
 from starmart.warehouse.dimensions import Screened
@@ -20,7 +20,7 @@ from starmart.warehouse.jobs import load_dim_product, load_warehouse, star_join_
 from starmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_STOCK, TABLES
 from starmart.warehouse.star import sales_with_natural_keys, stock_with_natural_keys
 from tests.samples import WORKED_TABLES
-from tests.support import assert_rows, assert_same_table, frame, physical_plan, write_staging
+from tests.support import assert_rows, assert_same_table, frame, physical_plan, write_staging, write_table
 
 SALES = "billing_id bigint, sale_date date, product_id bigint, customer_sk bigint, quantity bigint"
 
@@ -134,6 +134,12 @@ def test_a_load_that_fails_its_checks_is_not_published(spark, staging_dir, loade
     assert not Store(spark, str(tmp_path)).snapshot()
 
 
+def test_a_staging_file_without_a_declared_column_stops_the_load(spark, tmp_path):
+    write_table(tmp_path / "products.parquet", "holidays", "2009-01-01,New Year")
+    with pytest.raises(SchemaMismatch, match="product_code"):
+        load_dim_product(spark, str(tmp_path))
+
+
 def test_a_load_covers_what_its_tables_depend_on():
     everything = [table.name for table in TABLES]
     assert loading.load_scope([FACT_STOCK], []) == ([DIM_DATE, DIM_PRODUCT], [FACT_STOCK])
