@@ -65,9 +65,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def unmatched_values(values: DataFrame, known: DataFrame) -> DataFrame:
     """The non-null values of one single-column frame that another lacks, as ``value`` and ``row_count``.
 
-    Values are compared in the type of ``known``. They are counted before the join, so a frequent value
-    reaches it as one row.
+    Values are compared in the type of ``known``, which should be free of repeats. They are counted before
+    any shuffle, so a frequent value travels as one row.
     """
     counted = values.toDF("value").dropna().groupBy("value").agg(F.count("*").alias("row_count"))
     comparable = counted.withColumn("value", F.col("value").cast(known.schema[0].dataType))
-    return comparable.join(known.toDF("value").distinct(), "value", "left_anti")
+    return comparable.join(known.toDF("value"), "value", "left_anti")

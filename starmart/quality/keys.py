@@ -30,7 +30,7 @@ def key_clashes(rows: DataFrame, *key: Column) -> DataFrame:
 
 
 def _dangling(used: DataFrame, listed: DataFrame) -> DataFrame:
-    return unmatched_values(used, listed).selectExpr("string(value) as missing_value", "row_count")
+    return unmatched_values(used, listed.distinct()).selectExpr("string(value) as missing_value", "row_count")
 
 
 def check_primary_keys(spark: SparkSession, staging_dir: str) -> DataFrame:

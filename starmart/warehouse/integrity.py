@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import amount, sum_or_zero
-from starmart.operators.constraints import first_violation, repeated_keys
+from starmart.operators.constraints import first_violation, repeated_keys, unmatched_values
 from starmart.operators.lookups import UNKNOWN_KEY
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack, stack_labelled
 from starmart.sources.store import Tables
 from starmart.warehouse.model import DIM_BRANCH, DIM_EMPLOYEE, DIM_GEOGRAPHY, FACT_SALES, FACT_STOCK, FACTS, Table
 
@@ -32,18 +32,13 @@ class IntegrityError(RuntimeError):
 
 
 def orphan_keys(warehouse: Tables, fact: Table) -> DataFrame:
-    """The fact's keys that no member has: ``key_column``, ``key`` and ``row_count``, from a single scan."""
-    columns = [dimension.key for dimension in fact.dimensions]
-    members = stack(
-        *(
-            warehouse[dimension.name].select(F.lit(place), F.col(dimension.key).cast("bigint")).toDF("place", "key")
-            for place, dimension in enumerate(fact.dimensions)
-        )
-    )
-    keys = warehouse[fact.name].select(F.posexplode(F.array(*columns)).alias("place", "key")).dropna()
-    counted = keys.groupBy("place", "key").agg(F.count("*").alias("row_count"))
-    orphans = counted.join(members, ["place", "key"], "left_anti")
-    return orphans.select(F.get(F.lit(columns), "place").alias("key_column"), "key", "row_count")
+    """The fact's keys that no member has: ``key_column``, ``value`` and ``row_count``."""
+    rows = warehouse[fact.name]
+    orphans = {
+        dimension.key: unmatched_values(rows.select(dimension.key), warehouse[dimension.name].select(dimension.key))
+        for dimension in fact.dimensions
+    }
+    return stack_labelled(orphans, "key_column")
 
 
 def violations(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
@@ -57,10 +52,10 @@ def violations(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
         ]
         if table.dimensions:
             found.append(orphan_keys(warehouse, table).selectExpr("key_column || ' has no member'", "row_count"))
-        named = stack(*(frame.toDF("problem", "row_count") for frame in found))
-        return named.withColumn("table_name", F.lit(table.name))
+        return stack(*(frame.toDF("problem", "row_count") for frame in found))
 
-    return stack(*map(problems, tables)).groupBy("table_name", "problem").agg(F.sum("row_count").alias("row_count"))
+    listed = stack_labelled({table.name: problems(table) for table in tables}, "table_name")
+    return listed.groupBy("table_name", "problem").agg(F.sum("row_count").alias("row_count"))
 
 
 def require_integrity(warehouse: Tables, tables: Sequence[Table]) -> None:
@@ -79,10 +74,9 @@ def table_sizes(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
         if table in FACTS:
             rows = stack(rows, warehouse[table.quarantine].select(F.lit(False).alias("stored")))
             rejected = F.count_if(~F.col("stored"))
-        counts = rows.agg(F.lit(table.name), F.count_if("stored"), rejected)
-        return counts.toDF("table_name", "row_count", "rejected_count")
+        return rows.agg(F.count_if("stored").alias("row_count"), rejected.alias("rejected_count"))
 
-    return stack(*map(size, tables))
+    return stack_labelled({table.name: size(table) for table in tables}, "table_name")
 
 
 def unknown_members(warehouse: Tables) -> DataFrame:

@@ -107,6 +107,7 @@ def load_tables(
 
 
 def _write_dimension(change: Change, table: Table, screened: Screened) -> None:
+    """The dimension goes last, so that a resumed load which finds it also has its quarantine."""
     if table.quarantine and table.quarantine not in change.resumed:
         change.replace(table.quarantine, screened.rejected)
     change.replace(table.name, screened.members)

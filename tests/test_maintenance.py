@@ -8,10 +8,15 @@ from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
 from starmart.maintenance.invoices import merge_sales, open_ledger, restate_prices, stored_invoices
 from starmart.maintenance.sales_fact import replay_sales, upsert_invoices
-from starmart.maintenance.sales_lines import backfill_history_region, refresh_year, store_priced_lines
+from starmart.maintenance.sales_lines import (
+    backfill_history_region,
+    priced_lines_around,
+    refresh_year,
+    store_priced_lines,
+)
 from starmart.maintenance.stock import append_days, merge_late_movements, stored_stock
 from starmart.plans.invoices import discounted_invoices
-from starmart.plans.sales_lines import merge_feeds, staged_lines
+from starmart.plans.sales_lines import history_lines, merge_feeds, staged_lines
 from starmart.plans.stock import processed_stock
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
@@ -92,6 +97,18 @@ def test_a_sales_delivery_restates_the_invoices_it_touches(store, worked):
         )
 
 
+def test_a_sales_delivery_rewrites_only_its_own_block(spark, store, worked):
+    def lines(billing_id):
+        return history_lines(frame(spark, "billing_history", f"1,{billing_id},2008-06-01,1,1,1,1"))
+
+    terms = worked["prices"], worked["discounts"]
+    open_ledger(store, lines(1).union(lines(3_000_000_000)), *terms)
+    (untouched,) = (folder for folder in files_of(store)["invoices"] if folder.endswith("=0"))
+    merged = merge_sales(store, lines(3_000_000_000), *terms, "monday")
+    assert_rows(merged.select("billing_id", "invoice_total"), "1,10\n3000000000,20")
+    assert untouched in files_of(store)["invoices"]
+
+
 def test_a_late_price_can_cost_an_invoice_its_discount(spark, store, worked):
     open_ledger(store, staged_lines(worked).rows(), worked["prices"], worked["discounts"])
     late = frame(spark, "prices", "1,2009-01-15,9.99\n6,2008-01-01,0.95\n5,2012-01-01,1")
@@ -159,6 +176,12 @@ def test_refreshing_a_year_leaves_the_files_of_the_others(spark, store):
     assert untouched in files_of(store)["priced_lines"]
 
 
+def test_the_lines_around_a_year_keep_their_rows_from_other_years(worked):
+    lines = priced_lines_around(worked, 2008).select("billing_id", "quantity")
+    assert_rows(lines, "100,6\n101,10\n102,2")
+    assert_rows(priced_lines_around(worked, 2020), [])
+
+
 def test_backfilling_twice_equals_backfilling_once(spark, store, tmp_path):
     staging_dir = write_staging(tmp_path / "staging", **WORKED_TABLES)
     first, second = (backfill_history_region(spark, staging_dir, store.location) for _ in range(2))

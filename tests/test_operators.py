@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import similarity
 from starmart.operators.baskets import Baskets
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import count_violations, first_violation, optional, required, unmatched_values
@@ -167,13 +168,19 @@ def test_components_follow_long_chains_and_hubs(spark, random):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_close_texts_miss_nothing_in_small_or_crowded_blocks(spark, random):
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_close_texts_miss_nothing_in_blocks_of_any_size(spark, random, monkeypatch, as_if_huge):
+    if as_if_huge:
+        segment_count = similarity._segment_count
+        monkeypatch.setattr(similarity, "_segment_count", lambda size: segment_count(size * 1_000_000))
+
     def mistyped(word):
         for _ in range(random.randrange(4)):
             place = random.randrange(len(word) + 1)
             word = word[:place] + random.choice(["", "a", "é", "😀"]) + word[place + random.randrange(2) :]
         return word
 
+    # The names and their misspellings are made up for the test.
     blocks = {
         "short": {"".join(letters) for length in range(4) for letters in product("ab", repeat=length)},
         "crowded and short": {"".join(letters) for length in range(7) for letters in product("ab", repeat=length)},

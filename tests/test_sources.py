@@ -49,6 +49,7 @@ def test_delimited_text_arrives_unchanged(spark, area, tmp_path, delimiter, mult
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_records_that_do_not_fit_are_set_aside(spark, area, tmp_path, caplog, multiline):
+    # Made-up damage: too few fields, too many, and an unreadable amount.
     broken = ["2|01/05/2009", "3|01/05/2009|1|extra", "4|01/05/2009|3,50"]
     path = tmp_path / "stock.txt"
     path.write_text("\n".join([" 01|garbled|-7.25", *broken, "||"]))
@@ -103,6 +104,7 @@ def test_customer_xml_stays_text(spark, area, tmp_path):
 
 def test_broken_xml_is_reported_and_loses_no_later_record(spark, area, tmp_path):
     path = tmp_path / "customers.xml"
+    # Made-up damage: the ampersand is not escaped.
     path.write_text(
         """<CUSTOMERS>
           <CUSTOMER><CUSTOMER_ID>1</CUSTOMER_ID></CUSTOMER>
@@ -121,6 +123,7 @@ def source(spark):
     """Creates tables in an in-memory database inside the session's own JVM."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex}"
+    # The user and password are made up for the test.
     connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true", "clerk", "made-up")
 
     def create(table, columns, rows):
