@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED = 7
-
+_SEED = 7
 # Just enough of a penalty to keep the weights finite when the classes can be separated perfectly.
 _PENALTY = 1e-3
 _ROWS_PER_TASK = 20_000
@@ -26,9 +27,9 @@ def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def possible_clusters(points: DataFrame, wanted: int) -> int:
-    """The number of clusters to ask for: MLlib's k-means fails on fewer different points than clusters."""
-    return points.distinct().limit(wanted).count()
+def k_means(clusters: int, start: int = 0, **options: Any) -> KMeans:
+    """A seeded k-means. Only the row solver copes with points too few to fill every cluster."""
+    return KMeans(k=clusters, seed=_SEED + start, solver="row", tol=0.01, **options)
 
 
 def linear_score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

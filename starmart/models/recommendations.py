@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
 from starmart.functions.numbers import or_zero
-from starmart.models.fitting import SEED, in_fixed_order, possible_clusters
+from starmart.models.fitting import in_fixed_order, k_means
 from starmart.plans.purchases import LAST_YEAR_START
 from starmart.plans.sales_lines import dated, merged_sales_lines
 from starmart.scratch import materialize
@@ -43,15 +42,14 @@ def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
     Products that few others buy, or that the customer buys again and again, say more about taste.
     """
     profiles = materialize(_profiles(owned))
-    clusters = possible_clusters(profiles.select(F.array_distinct("slots")), groups)
-    if clusters < 2:
+    if profiles.isEmpty():
         return profiles.select("customer_id", "owned_count", F.lit(0).alias("taste_group"))
 
     steps = [
         CountVectorizer(inputCol="slots", outputCol="owns", vocabSize=_PROFILE_SLOTS),
         IDF(inputCol="owns", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=clusters, seed=SEED, maxIter=15, tol=0.01, predictionCol="taste_group"),
+        k_means(groups, maxIter=15, predictionCol="taste_group"),
     ]
     model = Pipeline(stages=steps).fit(in_fixed_order(profiles, ["customer_id"]))
     return materialize(model.transform(profiles).select("customer_id", "owned_count", "taste_group"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.models.fitting import SEED, as_vector, in_fixed_order, possible_clusters
+from starmart.models.fitting import as_vector, in_fixed_order, k_means
 from starmart.plans.purchases import purchase_days
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
@@ -55,10 +55,9 @@ def _centres(customers: DataFrame, point: Sequence[Column], segments: int) -> li
     axes = {f"axis_{number}": F.round(value, _GRID_DECIMALS) for number, value in enumerate(point)}
     cells = materialize(customers.withColumns(axes).groupBy(*axes).count())
     training = in_fixed_order(cells, list(axes)).withColumn("features", as_vector([F.col(axis) for axis in axes]))
-    clusters = possible_clusters(cells, segments)
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="count", seed=SEED + start, tol=0.01, maxIter=100).fit(training)
+        return k_means(segments, start, weightCol="count", maxIter=100).fit(training)
 
     best = min(run_concurrently(customers.sparkSession, fit, range(_STARTS)), key=lambda m: m.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import join_aggregate
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows, salted_join
 from starmart.scratch import materialize
@@ -60,10 +61,8 @@ class Baskets:
 
         in_short = materialize(_counted(pairs, 1))
         in_long = _counted(self._pairs_in_long_baskets(in_short.drop("basket_count"), min_count), 1)
-        together = stack(in_short, in_long).groupBy("item_a", "item_b")
-        return together.agg(F.sum("basket_count").alias("basket_count")).where(
-            F.col("basket_count") >= min_count
-        )
+        together = stack(in_short, in_long).groupBy("item_a", "item_b").agg(F.sum("basket_count").alias("basket_count"))
+        return together.where(F.col("basket_count") >= min_count)
 
     def _pairs_in_long_baskets(self, known_pairs: DataFrame, min_count: int) -> DataFrame:
         """One row per long basket and pair in it that can still become frequent.
@@ -72,10 +71,8 @@ class Baskets:
         are paired up. Every other pair of interest is already known and is merely looked up.
         """
         common = _counted(self.long.select("item"), min_count)
-        marked = self.long.join(common, "item", "left").selectExpr(
-            "basket", "item", "basket_count is not null"
-        )
-        marked = materialize(marked.toDF("basket", "item", "common"))
+        matched = join_aggregate(self.long, common, ["item"], "left")
+        marked = materialize(matched.select("basket", "item", F.isnotnull("basket_count").alias("common")))
         firsts = marked.toDF("basket", "item_a", "common_a")
         seconds = marked.toDF("basket", "item_b", "common_b")
 

@@ -225,6 +225,11 @@ def test_a_customer_who_owns_almost_everything_gets_the_rest(spark):
     assert_rows(recommend(few, NEW_YEAR).where("customer_id = 1").drop("score"), "1,1,9,true")
 
 
+def test_a_lone_customer_has_nothing_left_to_be_recommended(spark):
+    alone = frame(spark, "customer_id int, product_id int, sold_at timestamp_ntz, quantity int", "1,1,2010-01-01,1")
+    assert_rows(recommend(alone, NEW_YEAR), [])
+
+
 def test_a_planted_uplift_is_told_apart_from_season_holidays_and_prices(spark):
     def sale(day):
         season, weekend = 1 + 0.3 * sin(tau * day.toordinal() / 365.25), 1.4 if day.weekday() > 4 else 1
