@@ -18,6 +18,11 @@ class Folder:
         self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its file system, for libraries that do not know Spark's default one."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
