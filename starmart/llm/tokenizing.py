@@ -109,12 +109,14 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a byte-level tokenizer is certain to, and give the bounds of each text's parts.
 
-    That is before a space or line feed that no white space follows, and between a letter and punctuation.
+    That is before the last space or line feed ahead of a word, and between a letter and punctuation.
     """
     data, bounds = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    # What follows the last byte of a text belongs to the next text.
+    is_cut[bounds - 1] = False
     before_marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("@")))
     is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
     is_cut[bounds] = True
