@@ -89,7 +89,8 @@ class _Planner:
 
     def _put(self, bins: _Bins, length: int, per_bin: int) -> _Bins:
         placed, taken = self._counts[length] - self._waiting[length], bins.number * per_bin
-        self.placements.append(Placement(length, placed, placed + taken, bins.first, per_bin, self._capacity - bins.gap))
+        filled = self._capacity - bins.gap
+        self.placements.append(Placement(length, placed, placed + taken, bins.first, per_bin, filled))
         self._waiting[length] -= taken
         return bins._replace(gap=bins.gap - per_bin * length)
 

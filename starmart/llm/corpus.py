@@ -44,7 +44,8 @@ def label_held_out() -> Column:
 
 def training_labels(spark: SparkSession, corpus_dir: str, label: str) -> DataFrame:
     """One column of the corpus's labels as ``doc_id`` and ``label``, without those that are held out."""
-    return read_table(spark, corpus_dir, "labels").where(~label_held_out()).select("doc_id", F.col(label).alias("label"))
+    labels = read_table(spark, corpus_dir, "labels")
+    return labels.where(~label_held_out()).select("doc_id", F.col(label).alias("label"))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

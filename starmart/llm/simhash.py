@@ -140,7 +140,8 @@ def _components(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    return pa.array([_fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()], pa.int64())
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([_fingerprint(text, shingle_words) for text in encoded], pa.int64())
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
