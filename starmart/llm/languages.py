@@ -87,9 +87,10 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         starts, ends = _word_positions(texts, text_of_word)
         spans = records(start=starts[firsts], end=ends[np.roll(firsts, -1) - 1], lang=names.take(span_labels))
+        is_determined = letters.any(axis=1) & bool(self.languages)
         return records(
-            lang=names.take(np.where(letters.any(axis=1), main, len(self.languages))),
-            score=shares[np.arange(len(texts)), main],
+            lang=names.take(np.where(is_determined, main, len(self.languages))),
+            score=shares[np.arange(len(texts)), main] * is_determined,
             spans=pa.ListArray.from_arrays(np.searchsorted(text_of_span, np.arange(len(texts) + 1)), spans),
         )
 

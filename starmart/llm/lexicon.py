@@ -66,9 +66,9 @@ class Lexicon:
     exceptions: Collection[str] = ()
 
     def search(self, text: str) -> tuple[Counter[str], int]:
-        """How often each term occurs in a text, in the reading that has it most often, and the number of words."""
+        """How often each term occurs in a text, and how many words it has, each by the least favourable reading."""
         ways = readings(text)
-        return reduce(or_, map(self._count_terms, ways)), ways[0].count(" ") + bool(ways[0])
+        return reduce(or_, map(self._count_terms, ways)), min(way.count(" ") + bool(way) for way in ways)
 
     def _count_terms(self, reading: str) -> Counter[str]:
         """One Aho-Corasick pass finds terms and exceptions together."""
