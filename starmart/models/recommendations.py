@@ -18,21 +18,18 @@ from starmart.scratch import materialize
 
 TASTE_GROUPS = 12
 
-# Products are hashed into this many slots, which bounds a customer's profile whatever the catalogue.
-_PROFILE_SLOTS = 16_384
 # Every group is taken to have made this many further purchases, spread like those of all customers.
 _PRIOR_PURCHASES = 500
 
 
 def _profiles(owned: DataFrame) -> DataFrame:
-    """Each customer as a bag of ``slots``, in which a product repeats with the logarithm of its purchases."""
-    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS)).cast("string")
-    repeated = F.array_repeat("slot", (1 + 2 * F.log2("times_bought")).cast("int"))
-    return (
-        owned.groupBy("customer_id", slot.alias("slot"))
-        .agg(F.sum("times_bought").alias("times_bought"), F.count("*").alias("products"))
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("slots"), F.sum("products").alias("owned_count"))
+    """Each customer as a bag of ``products``, in which one repeats with the logarithm of its purchases.
+
+    The catalogue bounds a bag, however much the customer buys.
+    """
+    repeated = F.array_repeat(F.col("product_id").cast("string"), (1 + 2 * F.log2("times_bought")).cast("int"))
+    return owned.groupBy("customer_id").agg(
+        F.sort_array(F.flatten(F.collect_list(repeated))).alias("products"), F.count("*").alias("owned_count")
     )
 
 
@@ -46,7 +43,7 @@ def taste_groups(owned: DataFrame, groups: int) -> DataFrame:
         return profiles.select("customer_id", "owned_count", F.lit(0).alias("taste_group"))
 
     steps = [
-        CountVectorizer(inputCol="slots", outputCol="owns", vocabSize=_PROFILE_SLOTS),
+        CountVectorizer(inputCol="products", outputCol="owns", vocabSize=owned.select("product_id").distinct().count()),
         IDF(inputCol="owns", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         k_means(groups, maxIter=15, predictionCol="taste_group"),

@@ -16,8 +16,6 @@ from starmart.sources.staging import read_staging
 
 _HABITS = ("purchase_days", "span_days", "idle_days")
 _STARTS = 3
-# Customers who agree to this many decimals of a standard deviation are trained on as one weighted point.
-_GRID_DECIMALS = 2
 
 
 def buying_habits(days: DataFrame) -> DataFrame:
@@ -52,9 +50,9 @@ def segment_customers(days: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _centres(customers: DataFrame, point: Sequence[Column], segments: int) -> list[list[float]]:
-    axes = {f"axis_{number}": F.round(value, _GRID_DECIMALS) for number, value in enumerate(point)}
-    cells = materialize(customers.withColumns(axes).groupBy(*axes).count())
-    training = in_fixed_order(cells, list(axes)).withColumn("features", as_vector([F.col(axis) for axis in axes]))
+    """Customers with the very same habits are trained on as one point, weighted by their number."""
+    distinct = materialize(customers.groupBy(*_HABITS).count())
+    training = in_fixed_order(distinct, _HABITS).withColumn("features", as_vector(point))
 
     def fit(start: int) -> KMeansModel:
         return k_means(segments, start, weightCol="count", maxIter=100).fit(training)

@@ -1,9 +1,12 @@
 """Estimating the revenue that each discount campaign added.
 
 A campaign is a period shared by discount rules; rules without an end are standing terms and belong to the
-baseline. Daily revenue is valued at each product's average price, so that a price change by itself moves
-nothing. A Poisson regression learns from the days without a campaign what trend, season, weekday, holidays
-and the price level lead one to expect, and a campaign is credited with whatever was sold above that.
+baseline. Daily revenue is net of returns and valued at each product's average price, so that a price change by
+itself moves nothing. A Poisson regression learns from the days without a campaign what trend, season, weekday,
+holidays and the price level lead one to expect, and a campaign is credited with whatever was sold above that.
+
+Only the periods in which the business really traded are fitted, so that a mistyped date cannot add years of
+days without sales. Revenue outside them is reported beside the estimates.
 
 The estimate is observational: anything else that coincides with a campaign is credited to it as well.
 """
@@ -16,19 +19,24 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import SATURDAY, SUNDAY, day_of
-from starmart.functions.numbers import ratio
+from starmart.functions.dates import SATURDAY, SUNDAY, day_of, days_from
+from starmart.functions.numbers import or_zero, ratio
 from starmart.models.fitting import as_vector, linear_score
 from starmart.operators.temporal import Periods, period_join
 from starmart.plans.discounts import discount_rules
 from starmart.plans.prices import staged_priced_lines
 from starmart.scratch import materialize
 from starmart.sources.staging import read_staging
-from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY, date_spine, with_day_type
+from starmart.warehouse.calendar import with_day_type
 
 _DAYS_PER_YEAR = 365.25
 _SEASONAL_WAVES = 2
-_MIN_DAYS_PER_WEIGHT = 3
+# The ridge penalty counts for as much as this many days, so it steadies a short history and fades in a long one.
+_PENALTY_DAYS = 0.2
+# Selling days further apart than this belong to different periods.
+MAX_PAUSE_DAYS = 60
+# A period with less than this share of the longest one's selling days consists of stray dates.
+_MIN_PERIOD_SHARE = 0.05
 
 
 def campaigns(discounts: DataFrame) -> Periods:
@@ -38,27 +46,56 @@ def campaigns(discounts: DataFrame) -> Periods:
     return Periods(periods.agg(F.max("percentage").alias("best_percentage")), "first_day", "last_day")
 
 
-def trading_days(priced_lines: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Every day from the first sale to the last: ``revenue`` at constant prices, ``price_level``, ``day_type``."""
+def daily_revenue(priced_lines: DataFrame) -> DataFrame:
+    """Per ``calendar_date``, at constant prices: what was ``sold``, and ``revenue`` net of returns.
+
+    ``price_level`` is the logarithm of the prices paid over the average ones. Undated lines are a day of their own.
+    """
+    is_priced_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
     product = Window.partitionBy("product_id")
-    average_price = ratio(F.sum("paid").over(product), F.sum("quantity").over(product))
-    daily = materialize(
-        priced_lines.where("quantity > 0 and unit_price > 0")
-        .groupBy("product_id", day_of("sold_at").alias("calendar_date"))
-        .agg(F.sum("quantity").alias("quantity"), F.sum("gross_amount").alias("paid"))
-        .where(F.col("calendar_date").between(FIRST_DAY, LAST_DAY))
-        .withColumn("revenue", F.col("quantity") * average_price)
+    average_price = ratio(F.sum("paid").over(product), F.sum("priced_units").over(product))
+
+    def worth(units: str) -> Column:
+        return or_zero(F.sum(F.col(units) * F.col("average_price")))
+
+    return (
+        priced_lines.groupBy("product_id", day_of("sold_at").alias("calendar_date"))
+        .agg(
+            F.sum("quantity").alias("net_units"),
+            F.sum(F.greatest("quantity", F.lit(0))).alias("sold_units"),
+            F.sum(F.when(is_priced_sale, F.col("quantity"))).alias("priced_units"),
+            F.sum(F.when(is_priced_sale, F.col("gross_amount"))).alias("paid"),
+        )
+        .withColumn("average_price", average_price)
         .groupBy("calendar_date")
-        .agg(F.sum("revenue").alias("revenue"), F.log(ratio(F.sum("paid"), F.sum("revenue"))).alias("price_level"))
+        .agg(
+            worth("sold_units").alias("sold"),
+            worth("net_units").alias("revenue"),
+            F.log(ratio(F.sum("paid"), worth("priced_units"))).alias("price_level"),
+        )
+    )
+
+
+def trading_days(daily: DataFrame, max_pause_days: int) -> DataFrame:
+    """Every ``calendar_date`` of the periods of trade, and the ``years`` since the first. Windows span days only."""
+    by_day, overall = Window.partitionBy(F.lit(0)).orderBy("calendar_date"), Window.partitionBy(F.lit(0))
+    pause = F.datediff("calendar_date", F.lag("calendar_date").over(by_day))
+    return (
+        daily.where("calendar_date is not null and sold > 0")
+        .withColumn("period", F.count_if(pause > max_pause_days).over(by_day))
+        .groupBy("period")
+        .agg(F.min("calendar_date").alias("opened"), F.max("calendar_date").alias("closed"), F.count("*").alias("days"))
+        .withColumn("longest", F.max("days").over(overall))
+        .where(F.col("days") >= F.col("longest") * _MIN_PERIOD_SHARE)
+        .withColumn("founded", F.min("opened").over(overall))
+        .withColumn("calendar_date", F.explode(days_from("opened", "closed")))
+        .select("calendar_date", (F.datediff("calendar_date", "founded") / _DAYS_PER_YEAR).alias("years"))
     )
-    first, last = daily.agg(F.min("calendar_date"), F.max("calendar_date")).first()
-    days = date_spine(daily.sparkSession, first, last) if first else date_spine(daily.sparkSession).limit(0)
-    return with_day_type(days, holidays).join(daily, "calendar_date", "left").fillna(0, ["revenue", "price_level"])
 
 
 def _expected_revenue(quiet_days: DataFrame) -> Column:
-    """The baseline as an expression; null if too few days without a campaign had sales."""
-    years = F.col("date_sk") / _DAYS_PER_YEAR
+    """The baseline as an expression: the expected sales, less the usual share of returns."""
+    years = F.col("years")
     features = [
         years,
         F.col("price_level"),
@@ -66,24 +103,31 @@ def _expected_revenue(quiet_days: DataFrame) -> Column:
         *((F.dayofweek("calendar_date") == weekday).cast("int") for weekday in range(SUNDAY, SATURDAY)),
         *((F.col("day_type") == kind).cast("int") for kind in ("holiday", "eve")),
     ]
-    selling_days, mean = quiet_days.agg(F.count_if(F.col("revenue") > 0), F.avg("revenue")).first()
-    if selling_days < _MIN_DAYS_PER_WEIGHT * len(features):
-        return F.lit(None).cast("double")
-    training = quiet_days.select(as_vector(features).alias("features"), (F.col("revenue") / mean).alias("label"))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(training)
-    return F.exp(linear_score(features, model.coefficients, model.intercept)) * mean
+    day_count, mean_sold, mean_revenue = quiet_days.agg(F.count("*"), F.avg("sold"), F.avg("revenue")).first()
+    if not mean_sold:
+        raise ValueError("Nothing was sold on any day without a campaign, so there is no baseline to compare with")
+    training = quiet_days.select(as_vector(features).alias("features"), (F.col("sold") / mean_sold).alias("label"))
+    model = GeneralizedLinearRegression(family="poisson", regParam=_PENALTY_DAYS / day_count, tol=1e-4).fit(training)
+    return F.exp(linear_score(features, model.coefficients, model.intercept)) * mean_revenue
 
 
-def estimate_uplift(priced_lines: DataFrame, discounts: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per campaign, its revenue, the baseline, and the difference with a standard error from daily noise.
+def estimate_uplift(
+    priced_lines: DataFrame, discounts: DataFrame, holidays: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS
+) -> DataFrame:
+    """Per campaign with trading days: its revenue, the baseline, their difference and its standard error.
 
-    Campaigns that overlap share the days they have in common equally.
+    Campaigns that overlap share the days they have in common equally. ``unplaced_revenue``, the same in every row,
+    is that of undated sales and of stray dates. If every selling day has a campaign, ``ValueError`` is raised.
     """
-    days = trading_days(priced_lines, holidays)
-    days = materialize(period_join(days, campaigns(discounts), "calendar_date", how="left"))
+    daily = materialize(daily_revenue(priced_lines))
+    traded = with_day_type(trading_days(daily, max_pause_days), holidays).join(daily, "calendar_date", "left")
+    days = materialize(period_join(traded.fillna(0), campaigns(discounts), "calendar_date", how="left"))
+    unplaced = daily.join(days, "calendar_date", "left_anti").agg(or_zero(F.sum("revenue"))).scalar()
+
     is_quiet = F.isnull("first_day")
-    days = days.withColumn("baseline", _expected_revenue(days.where(is_quiet)))
-    noise = days.where(is_quiet).agg(F.stddev(ratio("revenue", "baseline"))).scalar()
+    has_campaigns = not days.where(~is_quiet).isEmpty()
+    days = days.withColumn("baseline", _expected_revenue(days.where(is_quiet)) if has_campaigns else F.col("revenue"))
+    noise = days.where(is_quiet).agg(F.stddev_pop(ratio("revenue", "baseline"))).scalar()
 
     share = F.col("share")
     totals = (
@@ -99,11 +143,16 @@ def estimate_uplift(priced_lines: DataFrame, discounts: DataFrame, holidays: Dat
         .withColumn("uplift", F.expr("revenue - baseline_revenue"))
     )
     return totals.withColumns(
-        {"uplift_share": ratio("uplift", "baseline_revenue"), "standard_error": F.col("exposure") * noise}
+        {
+            "uplift_share": ratio("uplift", "baseline_revenue"),
+            "standard_error": F.col("exposure") * noise,
+            "unplaced_revenue": unplaced,
+        }
     ).drop("exposure")
 
 
-def discount_campaign_uplift(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The extra gross revenue of each discount campaign, net of season, holidays and price changes."""
+def discount_campaign_uplift(spark: SparkSession, staging_dir: str, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
+    """The extra revenue of each discount campaign, net of returns, season, holidays and price changes."""
     staging = read_staging(spark, staging_dir)
-    return estimate_uplift(staged_priced_lines(staging).rows(), staging["discounts"], staging["holidays"])
+    lines = staged_priced_lines(staging).rows()
+    return estimate_uplift(lines, staging["discounts"], staging["holidays"], max_pause_days)

@@ -230,18 +230,36 @@ def test_a_lone_customer_has_nothing_left_to_be_recommended(spark):
     assert_rows(recommend(alone, NEW_YEAR), [])
 
 
-def test_a_planted_uplift_is_told_apart_from_season_holidays_and_prices(spark):
+def uplift_of(spark, lines, discounts, holidays=()):
+    priced = frame(spark, PRICED_LINES, lines).withColumn("gross_amount", F.expr("quantity * unit_price"))
+    return estimate_uplift(priced, frame(spark, "discounts", discounts), frame(spark, "holidays", holidays)).collect()
+
+
+@pytest.mark.parametrize("stray_days", [["1970-01-01"], ["1970-01-01", "2001-05-05", "2031-05-05", "9999-12-31"]])
+def test_a_planted_uplift_is_told_apart_from_season_holidays_prices_and_stray_dates(spark, stray_days):
     def sale(day):
         season, weekend = 1 + 0.3 * sin(tau * day.toordinal() / 365.25), 1.4 if day.weekday() > 4 else 1
         holiday, campaign = 3 if day.day == 15 else 1, 1.2 if (day.year, day.month) == (2009, 6) else 1
         return 1, day, round(1_000 * season * weekend * holiday * campaign), 3 if day >= date(2010, 3, 1) else 2
 
     trading = [date(2008, 1, 1) + timedelta(offset) for offset in range(3 * 365)]
-    priced = frame(spark, PRICED_LINES, [*map(sale, trading), (1, "1970-01-01", 5, 2), (1, None, 5, 0)])
-    estimated = estimate_uplift(
-        priced.withColumn("gross_amount", F.expr("quantity * unit_price")),
-        frame(spark, "discounts", "1,2009-06-01,2009-06-30,0,5\n2,2010-03-01,2010-03-31,0,5\n3,2008-01-01,,0,1"),
-        frame(spark, "holidays", [(day, None) for day in trading if day.day == 15]),
+    estimated = uplift_of(
+        spark,
+        [*map(sale, trading), *((1, day, 5, 2) for day in stray_days), (1, None, 5, 0)],
+        "1,2009-06-01,2009-06-30,0,5\n2,2010-03-01,2010-03-31,0,5\n3,2008-01-01,,0,1",
+        [(day, None) for day in trading if day.day == 15],
     )
-    shares = {row.first_day: row.uplift_share for row in estimated.collect()}
+    shares = {row.first_day: row.uplift_share for row in estimated}
     assert shares == pytest.approx({date(2009, 6, 1): 0.2, date(2010, 3, 1): 0}, abs=0.01)
+
+
+def test_a_short_history_has_a_baseline_and_returned_goods_are_no_uplift(spark):
+    steady = [(1, date(2009, 1, day), 10, 2) for day in range(1, 11)]
+    campaign = [(1, "2009-01-05", 8, 2), (1, "2009-01-06", -3, 2)]
+    [row] = uplift_of(spark, [*steady, *campaign, (1, None, 4, 0)], "1,2009-01-05,2009-01-06,0,5")
+    assert (row.revenue, row.baseline_revenue, row.uplift, row.unplaced_revenue) == pytest.approx((50, 40, 10, 8))
+
+
+def test_a_campaign_that_never_pauses_cannot_be_estimated(spark):
+    with pytest.raises(ValueError, match="no baseline"):
+        uplift_of(spark, [(1, "2009-01-05", 8, 2)], "1,2009-01-01,2009-12-31,0,5")
