@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookups import join_aggregate
 from starmart.operators.rows import stack
-from starmart.operators.skew import SplitRows, salted_join
+from starmart.operators.skew import SplitRows, fanned_out, salted_join
 from starmart.scratch import materialize
 
 SHORT_BASKET_ITEMS = 500
@@ -84,21 +84,22 @@ class Baskets:
     def frequent_sets(self, min_count: int) -> DataFrame:
         """Every sorted ``itemset`` contained in at least ``min_count`` baskets, with its ``basket_count``.
 
-        Sets grow by one item per pass, and only the frequent ones are grown further.
+        Baskets first lose their infrequent items. Sets then grow by one item per pass, and each pass writes down
+        the occurrences of frequent sets that the next one starts from.
         """
         frequent_items = materialize(self.item_counts().where(F.col("basket_count") >= min_count))
-        baskets = self.short
+        entries = self.short.select("basket", F.explode("items").alias("item"))
         if self.long is not None:
-            # At most (all entries / min_count) items are frequent, which bounds these arrays.
-            reduced = self.long.join(frequent_items, "item", "left_semi").groupBy("basket")
-            baskets = stack(baskets, reduced.agg(F.sort_array(F.collect_list("item")).alias("items")))
+            entries = stack(entries, self.long)
+        # At most (all entries / min_count) items are frequent, which bounds these arrays.
+        pruned = entries.join(frequent_items, "item", "left_semi").groupBy("basket")
+        baskets = materialize(pruned.agg(F.sort_array(F.collect_list("item")).alias("rest")).where(F.size("rest") > 1))
 
         levels = [frequent_items.select(F.array("item").alias("itemset"), "basket_count")]
-        found = baskets.select("items", F.posexplode("items").alias("place", "item"))
-        found = found.select(F.array("item").alias("itemset"), "items", "place")
-        while not levels[-1].isEmpty():
-            found = _extended(found.join(levels[-1], "itemset", "left_semi"))
-            levels.append(materialize(_counted(found.select("itemset"), min_count)))
+        found = _extended(fanned_out(baskets, "basket").select(F.slice("rest", 1, 0).alias("itemset"), "rest"))
+        while not (level := materialize(_counted(_extended(found).select("itemset"), min_count))).isEmpty():
+            levels.append(level)
+            found = materialize(_extended(found).where(F.size("rest") > 0).join(level, "itemset", "left_semi"))
         return stack(*levels)
 
 
@@ -108,10 +109,8 @@ def _counted(rows: DataFrame, min_count: int) -> DataFrame:
 
 
 def _extended(found: DataFrame) -> DataFrame:
-    """Extend each itemset by every item that follows its last one, which is at ``place`` in the basket."""
-    last_place = F.size("items") - 1
-    return (
-        found.where(F.col("place") < last_place)
-        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, last_place)))
-        .withColumn("itemset", F.array_append("itemset", F.get("items", "place")))
+    """Extend each ``itemset`` by every item in the ``rest`` of its basket."""
+    return found.select("itemset", "rest", F.posexplode("rest").alias("place", "item")).select(
+        F.array_append("itemset", F.col("item")).alias("itemset"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
     )

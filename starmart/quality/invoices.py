@@ -32,24 +32,34 @@ def header_conflicts(headers: DataFrame) -> DataFrame:
     )
 
 
-def numbering_gaps(headers: DataFrame) -> DataFrame:
-    """Each run of unused numbers between two invoices.
+def numbering_gaps(*systems: DataFrame) -> DataFrame:
+    """Each run of unused numbers between two invoices of the given systems.
+
+    A gap lies ``between_systems`` if no system holds both of those invoices. That is where one numbering ends
+    and another begins, and no sign of a loss.
 
     A number matters only if it is used and its predecessor is not, or the other way about. That is decided
     by grouping, so only the edges of the gaps have to be sorted.
     """
+    invoices = stack(*(rows.select("billing_id", F.lit(1 << bit).alias("system")) for bit, rows in enumerate(systems)))
     with_successor = F.posexplode(F.array("billing_id", F.try_add("billing_id", F.lit(1)))).alias("step", "number")
     edges = (
-        headers.select(with_successor)
+        invoices.select("system", with_successor)
+        .where("number is not null")
         .groupBy("number")
-        .agg(F.expr("bool_or(step = 0) as is_used"), F.expr("bool_or(step = 1) as follows_used"))
-        .where("is_used != follows_used")
+        .agg(F.expr("bit_or(if(step = 0, system, 0)) as used_in"), F.expr("bit_or(step * system) as follows_in"))
+        .where("used_in = 0 or follows_in = 0")
     )
-    gap_start = max_of(F.when(F.col("follows_used"), F.col("number")))
+    opening = max_of(F.when(F.col("used_in") == 0, F.struct("number", "follows_in")))
     return (
-        with_running_totals(edges, [], ["number"], first_missing=gap_start)
-        .where("is_used and first_missing is not null")
-        .selectExpr("first_missing", "number - 1 as last_missing", "try_subtract(number, first_missing) as gap_size")
+        with_running_totals(edges, [], ["number"], opening=opening)
+        .where("used_in != 0 and opening is not null")
+        .selectExpr(
+            "opening.number as first_missing",
+            "number - 1 as last_missing",
+            "try_subtract(number, opening.number) as gap_size",
+            "(used_in & opening.follows_in) = 0 as between_systems",
+        )
     )
 
 
@@ -60,4 +70,5 @@ def conflicting_invoices(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def invoice_number_gaps(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The invoice numbers that neither system has, which may be invoices lost on the way."""
-    return numbering_gaps(_all_headers(read_staging(spark, staging_dir)))
+    staging = read_staging(spark, staging_dir)
+    return numbering_gaps(staging["billing"], staging["billing_history"])

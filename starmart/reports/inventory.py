@@ -5,7 +5,8 @@ Movements without a readable day are opening stock, and a quiet day keeps the ba
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from math import sqrt
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -134,28 +135,28 @@ def first_in_first_out(movements: DataFrame) -> DataFrame:
     return matched.withColumn("shelf_days", F.datediff("issued_on", "received_on"))
 
 
-def restocking_levels(movements: DataFrame, service_level: float) -> DataFrame:
-    """The stock that lasts until the next usual receipt with probability ``service_level``.
+def restocking_levels(
+    movements: DataFrame, as_of: date, lead_days: float, service_level: float, history_days: int
+) -> DataFrame:
+    """The stock that lasts through a supplier's lead time with probability ``service_level``.
 
-    Daily issues are taken as independent and normal, over all days from a product's first movement to the
-    horizon. A product that was never received has no level.
+    Daily issues are taken as independent and normal, going by the ``history_days`` up to ``as_of``, or by the
+    days since a newer product's first movement. Later movements are ignored, and a product that was not issued
+    in that time is not reordered.
     """
     issued = F.col("issued").cast("double")
-    days = F.datediff(F.max("horizon"), F.min("movement_date")) + 1
-    mean = F.sum(issued) / days
     habits = (
-        _balances_to_horizon(movements)
+        fill_quiet_days(movements, as_of - timedelta(history_days - 1), as_of)
         .groupBy("product_id")
         .agg(
-            mean.alias("daily_issues"),
-            F.sqrt(F.greatest(F.sum(issued * issued) / days - mean * mean, F.lit(0))).alias("issue_deviation"),
-            ratio(days, F.count_if(F.col("received") > 0)).alias("days_per_receipt"),
-            F.max_by("closing_stock", "movement_date").alias("on_hand"),
+            F.avg(issued).alias("daily_issues"),
+            F.stddev_pop(issued).alias("issue_deviation"),
+            F.max_by("closing_stock", "calendar_date").alias("on_hand"),
         )
     )
-    safety_stock = F.col("issue_deviation") * F.sqrt("days_per_receipt") * NormalDist().inv_cdf(service_level)
-    levels = habits.withColumn("reorder_point", F.expr("daily_issues * days_per_receipt") + safety_stock)
-    return levels.withColumn("reorder_now", F.expr("on_hand <= reorder_point"))
+    safety_stock = F.col("issue_deviation") * sqrt(lead_days) * NormalDist().inv_cdf(service_level)
+    levels = habits.withColumn("reorder_point", F.col("daily_issues") * lead_days + safety_stock)
+    return levels.withColumn("reorder_now", F.expr("daily_issues > 0 and on_hand <= reorder_point"))
 
 
 def daily_stock_snapshot(
@@ -187,6 +188,14 @@ def stock_shelf_time(spark: SparkSession, staging_dir: str) -> DataFrame:
     return first_in_first_out(usable_movements(read_staging(spark, staging_dir)["stock"]))
 
 
-def reorder_points(spark: SparkSession, staging_dir: str, service_level: float = 0.95) -> DataFrame:
-    """The stock level at which each product should be reordered, and whether it has fallen to it."""
-    return restocking_levels(usable_movements(read_staging(spark, staging_dir)["stock"]), service_level)
+def reorder_points(
+    spark: SparkSession,
+    staging_dir: str,
+    as_of: date = LAST_TRADING_DAY,
+    lead_days: float = 7,
+    service_level: float = 0.95,
+    history_days: int = 365,
+) -> DataFrame:
+    """The stock level at which each product should be reordered, and whether it had fallen to it on a given day."""
+    movements = usable_movements(read_staging(spark, staging_dir)["stock"])
+    return restocking_levels(movements, as_of, lead_days, service_level, history_days)

@@ -1,7 +1,10 @@
-"""Tracing returned goods back to their purchase.
+"""Tracing returned goods back to their purchases, unit by unit.
 
 A return is a line with a negative quantity, and is credited at the price in force when it is booked. If the
 price has moved since the purchase, the customer gets back more or less than they paid.
+
+Customers are taken to bring back the units that they bought last and still hold. Those units are then matched
+with the returns in order of time, so no purchase is charged with more units than it had.
 """
 
 from __future__ import annotations
@@ -10,29 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import amount
-from starmart.operators.temporal import sorted_asof_join
+from starmart.operators.lookups import join_null_safe
+from starmart.operators.rows import stack
+from starmart.operators.skew import SplitRows
+from starmart.operators.totals import max_of, min_of, row_count, sum_of
 from starmart.plans.prices import priced_sales_lines
 from starmart.plans.sales_lines import LINE_KEY, dated
 from starmart.scratch import materialize
 
+_HOLDING = ["customer_id", "product_id"]
+
 
 def trace_returns(priced_lines: DataFrame) -> DataFrame:
-    """Each return with the customer's latest purchase of that product up to then; nulls if there is none.
+    """One row per return and purchase with the ``units`` between them.
 
-    Of several purchases at one instant, the highest invoice number counts.
+    Units that the customer did not hold at the time, and all units of an unknown customer, get a row without a
+    purchase. At one instant purchases come before returns, and lower invoice numbers first.
     """
-    buyer_and_product = ["customer_id", "product_id"]
-    lines = materialize(dated(priced_lines).select(*LINE_KEY, "sold_at", "quantity", "unit_price"))
-    returns = lines.where("quantity < 0").selectExpr(
-        *LINE_KEY, "sold_at as returned_at", "-quantity as units", "unit_price as credited_price"
-    )
-    purchases = (
-        lines.where("quantity > 0")
-        .groupBy(*buyer_and_product, F.col("sold_at").alias("purchased_at"))
-        .agg(F.max("billing_id").alias("purchase_billing_id"), F.max("unit_price").alias("paid_price"))
+    moving = dated(priced_lines).where("quantity != 0")
+    lines = materialize(moving.select(*LINE_KEY, "sold_at", "quantity", "unit_price"))
+    returns = lines.where("quantity < 0")
+    histories = lines.join(materialize(returns.select(*_HOLDING).distinct()), _HOLDING, "left_semi")
+    matched = materialize(_pair_units(_with_returned_units(SplitRows.by("customer_id", histories))))
+
+    traced_units = matched.groupBy(*LINE_KEY).agg(F.sum("units").alias("traced"))
+    untraced = join_null_safe(returns, traced_units, LINE_KEY, "left").selectExpr(
+        *LINE_KEY, "sold_at as returned_at", "-quantity - coalesce(traced, 0) as units", "unit_price as credited_price"
     )
-    traced = sorted_asof_join(returns, purchases, buyer_and_product, at="returned_at", since="purchased_at")
-    return traced.withColumns(
+    return stack(matched, untraced.where("units > 0"), pad=True).withColumns(
         {
             "days_kept": F.datediff("returned_at", "purchased_at"),
             "overcredited": amount(F.expr("units * (credited_price - paid_price)")),
@@ -40,6 +48,55 @@ def trace_returns(priced_lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_returned_units(lines: SplitRows) -> SplitRows:
+    """Add each line's ``turn`` and its ``units``: those of a purchase that came back, or of a return that were held.
+
+    Where the running balance sinks to a new low below zero, more came back than was held. Of a purchase, the
+    customer keeps for good whatever stays below the lowest holding that follows.
+    """
+    in_order = ["sold_at", F.col("quantity") < 0, "billing_id", "employee_id"]
+    came_back, was_held = "least(quantity, held - least_later)", "least(-quantity, balance - quantity - earlier_low)"
+    units = F.expr(f"if(quantity > 0, {came_back}, {was_held})")
+    return (
+        lines.with_running_totals(_HOLDING, in_order, turn=row_count(), balance=sum_of("quantity"))
+        .with_running_totals(_HOLDING, ["turn"], earlier_low=min_of(F.expr("balance - quantity")))
+        .map(lambda rows: rows.withColumn("held", F.expr("greatest(balance - earlier_low, 0)")))
+        .with_running_totals(_HOLDING, [F.desc("turn")], least_later=min_of("held"))
+        .map(lambda rows: rows.withColumn("units", units).where("units > 0"))
+    )
+
+
+def _pair_units(lines: SplitRows) -> DataFrame:
+    """Purchases and returns each divide the same row of units. Wherever either begins, a new pair begins."""
+    is_purchase, is_return, units = F.col("quantity") > 0, F.col("quantity") < 0, F.col("units")
+    stretch = F.struct("first_unit", "end_unit", "billing_id", "employee_id", "sold_at", "unit_price")
+
+    def with_stretch(rows: DataFrame) -> DataFrame:
+        end = F.when(is_purchase, F.col("bought")).otherwise(F.col("brought_back"))
+        return rows.withColumns({"first_unit": end - units, "end_unit": end})
+
+    sums = {"bought": sum_of(F.when(is_purchase, units)), "brought_back": sum_of(F.when(is_return, units))}
+    latest = {"sale": max_of(F.when(is_purchase, stretch)), "back": max_of(F.when(is_return, stretch))}
+    paired = lines.with_running_totals(_HOLDING, ["turn"], **sums).map(with_stretch)
+    return (
+        paired.with_running_totals(_HOLDING, ["first_unit"], **latest)
+        .rows()
+        .selectExpr(
+            "back.billing_id",
+            "customer_id",
+            "back.employee_id",
+            "product_id",
+            "back.sold_at as returned_at",
+            "least(nvl(sale.end_unit, 0), nvl(back.end_unit, 0)) - first_unit as units",
+            "back.unit_price as credited_price",
+            "sale.sold_at as purchased_at",
+            "sale.billing_id as purchase_billing_id",
+            "sale.unit_price as paid_price",
+        )
+        .where("units > 0")
+    )
+
+
 def traced_returns(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Every return with the purchase it undoes, how long the goods were kept and what was credited too much."""
+    """Every return with the purchases it undoes, how long the goods were kept and what was credited too much."""
     return trace_returns(priced_sales_lines(spark, staging_dir))

@@ -1,10 +1,8 @@
--- The stock that covers the time between two receipts in 95% of cases, which is 1.645 standard deviations.
--- uses: stock_calendar
-SELECT product_id, avg(issued) AS daily_issues, stddev_pop(issued) AS issue_deviation,
-       count(*) / nullif(count(*) FILTER (received > 0), 0) AS days_per_receipt,
-       arg_max(closing_stock, day) AS on_hand,
-       daily_issues * days_per_receipt + 1.6448536269514722 * issue_deviation * sqrt(days_per_receipt) AS reorder_point,
-       on_hand <= reorder_point AS reorder_now
-FROM stock_calendar
-WHERE day BETWEEN first_moved AND horizon
+-- The stock that covers a lead time of 7 days in 95% of cases, which is 1.645 standard deviations, going by 2011.
+-- uses: daily_stock_snapshot
+SELECT product_id, avg(issued::DOUBLE) AS daily_issues, stddev_pop(issued) AS issue_deviation,
+       arg_max(closing_stock, calendar_date) AS on_hand,
+       daily_issues * 7 + 1.6448536269514722 * issue_deviation * sqrt(7) AS reorder_point,
+       daily_issues > 0 AND on_hand <= reorder_point AS reorder_now
+FROM daily_stock_snapshot
 GROUP BY product_id
