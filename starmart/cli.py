@@ -3,40 +3,60 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.catalog import open_catalog
 from starmart.jobs import JOBS, Job
 from starmart.maintenance.calendar import update_holidays
 from starmart.maintenance.customers import merge_customers
+from starmart.maintenance.dimensions import refresh_dimensions
 from starmart.maintenance.invoices import merge_sales, restate_prices
 from starmart.maintenance.sales_fact import replay_sales, upsert_invoices
 from starmart.maintenance.sales_lines import priced_lines_around, refresh_year
 from starmart.maintenance.stock import append_days, merge_late_movements
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales_lines import staged_lines
-from starmart.session import build_session
-from starmart.sources import files
-from starmart.sources.databases import CURRENT_SALES_TABLES, HISTORY_SALES_TABLES, Database, extract_tables
+from starmart.session import build_session, prepare_session
+from starmart.sources import files, systems
+from starmart.sources.databases import (
+    CURRENT_SALES_TABLES,
+    HISTORY_SALES_TABLES,
+    SALES_SYSTEM_COLUMNS,
+    Database,
+    extract_tables,
+)
 from starmart.sources.schemas import STAGING_SCHEMAS
-from starmart.sources.staging import column_totals, publish_view, read_staging, row_totals
+from starmart.sources.staging import column_totals, read_staging, row_totals
 from starmart.sources.store import Store
 from starmart.streaming import headers, history, products
 from starmart.streaming.endpoints import Target, read_arrivals
 from starmart.warehouse.dimensions import RETAIL, WHOLESALE
-from starmart.warehouse.integrity import EXPECTED_COUNTS, load_checks
-from starmart.warehouse.jobs import load_warehouse
+from starmart.warehouse.full_load import load_from_sources
+from starmart.warehouse.integrity import failed_checks, load_checks
+from starmart.warehouse.jobs import load_warehouse, reconcile_warehouse
+from starmart.warehouse.loading import LoadSettings
 
 PASSWORD_VARIABLE = "STARMART_DB_PASSWORD"
 
 _SALES_SYSTEMS = {"current": CURRENT_SALES_TABLES, "history": HISTORY_SALES_TABLES}
 
+_SOURCE_KINDS = {
+    "database": Database,
+    "export": systems.TableExport,
+    "xml": systems.XmlFiles,
+    "text": systems.TextFiles,
+    "sheet": systems.SheetExport,
+}
+
 # Each streaming job with the tables that it reads as streams, and those that it reads from staging.
 _STREAMS = {
     "priced-history": (history.price_arriving_lines, ["billing_history"], ["prices"]),
@@ -64,7 +84,8 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the staging tables of a sales system with the contents of its database."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), connections=args.connections)
+    password, column_names = os.environ.get(PASSWORD_VARIABLE), {} if args.staging_names else SALES_SYSTEM_COLUMNS
+    database = Database(args.url, args.user, password, column_names=column_names, connections=args.connections)
     return column_totals(extract_tables(Store(spark, args.staging), database, _SALES_SYSTEMS[args.system]))
 
 
@@ -73,20 +94,39 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_warehouse(spark, args.staging, args.warehouse, args.load_id, args.as_of)
 
 
+def load_sources(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stage the sources that a JSON file describes, then load and verify the star schema."""
+    sources = {}
+    for table, options in json.loads(Path(args.sources).read_text(encoding="utf-8")).items():
+        kind = _SOURCE_KINDS[options.pop("kind")]
+        login = {"password": os.environ.get(PASSWORD_VARIABLE)} if kind is Database else {}
+        sources[table] = kind(**options, **login)
+    return load_from_sources(spark, sources, args.staging, args.warehouse, args.load_id, LoadSettings(as_of=args.as_of))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the stored dimensions up to date from the staged master tables, keeping every key."""
+    masters = read_staging(spark, args.staging)
+    return refresh_dimensions(Store(spark, args.warehouse), masters, LoadSettings(as_of=args.as_of))
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored fact rows that are missing, surplus or out of date against staging."""
+    return reconcile_warehouse(spark, args.staging, args.warehouse)
+
+
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check a stored warehouse, and exit with an error if it is damaged."""
     observed = dict(load_checks(Store(spark, args.warehouse).snapshot()).collect())
     for name, count in observed.items():
         print(f"{name:<25}{count:>15}")
-    failed = [name for name, expected in EXPECTED_COUNTS.items() if observed[name] != expected]
-    if failed:
+    if failed := failed_checks(observed):
         raise SystemExit(f"Failed checks: {', '.join(failed)}")
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL query over the tables at a location, all taken from the same version."""
-    for name, rows in Store(spark, args.store).snapshot().items():
-        publish_view(rows, name)
+    """Run a SQL query over the tables at a location, and in staging also over the two views."""
+    open_catalog(spark, args.store, *args.also, for_query=args.query)
     return spark.sql(args.query)
 
 
@@ -104,7 +144,7 @@ def add_customers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def add_invoices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged invoices, new or corrected, into the stored sales fact."""
-    return upsert_invoices(Store(spark, args.warehouse), read_staging(spark, args.staging, check_columns=True))
+    return upsert_invoices(Store(spark, args.warehouse), read_staging(spark, args.staging))
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -203,13 +243,17 @@ def build_parser() -> ArgumentParser:
     options = add(extract, "system", "url", "staging", system=_SALES_SYSTEMS)
     options.add_argument("--user", help=f"the password is taken from {PASSWORD_VARIABLE}")
     options.add_argument("--connections", type=int, default=Database.connections)
+    options.add_argument("--staging-names", action="store_true", help="the source's columns are named as in staging")
 
-    options = add(load, "staging", "warehouse")
-    options.add_argument("--load-id", help="repeat it to carry on after a stop")
-    options.add_argument("--as-of", type=date.fromisoformat, default=LAST_TRADING_DAY, help="the day ages are taken")
+    loads = [add(load, "staging", "warehouse"), add(load_sources, "sources", "staging", "warehouse")]
+    for options in loads:
+        options.add_argument("--load-id", help="repeat it to carry on after a stop")
+    for options in (*loads, add(refresh, "staging", "warehouse")):
+        options.add_argument("--as-of", type=date.fromisoformat, default=LAST_TRADING_DAY, help="the day for ages")
 
     add(verify, "warehouse")
-    add(sql, "store", "query")
+    add(reconcile, "staging", "warehouse")
+    add(sql, "store", "query").add_argument("--also", action="append", default=[], help="a further location")
     add(run, "job", "staging", job=JOBS).add_argument("options", nargs="*", metavar="name=value")
     add(add_holidays, "staging", "warehouse")
     add(add_customers, "type", "staging", "warehouse", "delivery", type=[RETAIL, WHOLESALE])
@@ -240,7 +284,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    result = args.command(prepare_session(SparkSession.getActiveSession() or build_session()), args)
     if result is None:
         return
     if args.output:

@@ -24,8 +24,12 @@ class Folder:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self, pattern: str) -> list[str]:
-        """Names of the entries that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        """Relative paths of the entries that match a glob pattern, in ascending order."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matches(pattern)]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""

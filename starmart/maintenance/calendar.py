@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart.sources.store import Store
 from starmart.warehouse.calendar import with_holidays
+from starmart.warehouse.integrity import report_overlong_values, require_integrity
 from starmart.warehouse.model import DIM_DATE
 
 
@@ -16,4 +17,6 @@ def update_holidays(warehouse: Store, holidays: DataFrame) -> DataFrame:
     """
     with warehouse.change() as change:
         calendar = change.replace(DIM_DATE.name, with_holidays(change[DIM_DATE.name], holidays))
+        require_integrity(change, [DIM_DATE])
+        report_overlong_values(change)
     return calendar.where("is_holiday").select("date_sk", "calendar_date", "holiday_name")

@@ -10,6 +10,7 @@ from starmart.operators.rows import stack
 from starmart.scratch import materialize
 from starmart.sources.store import Change, Store
 from starmart.warehouse.dimensions import RETAIL, WHOLESALE, customer_members, tag_customers
+from starmart.warehouse.integrity import report_overlong_values, require_integrity
 from starmart.warehouse.model import DIM_CUSTOMER
 
 CHANGE_LOG = "customer_changes"
@@ -30,6 +31,8 @@ def merge_customers(
             logged = change.append(CHANGE_LOG, merged.withColumn("delivery", F.lit(delivery)))
             change.upsert(DIM_CUSTOMER.name, logged.select(*DIM_CUSTOMER.columns), ["customer_id"])
             change.append(DIM_CUSTOMER.quarantine, screened.rejected)
+            require_integrity(change, [DIM_CUSTOMER])
+            report_overlong_values(change)
     return _effect_of(warehouse, delivery)
 
 

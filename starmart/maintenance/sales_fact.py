@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,18 @@ from starmart.operators.lookups import lookup_key
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows
 from starmart.scratch import materialize
-from starmart.sources.store import Change, Store, Tables
-from starmart.warehouse.facts import DUPLICATE_KEY, accepted, refused, screen_sales, screened_rows, with_optional_keys
+from starmart.sources.blocks import stored_near, with_block
+from starmart.sources.store import MAX_FOLDERS, Change, Store, Tables
+from starmart.warehouse.facts import (
+    DUPLICATE_KEY,
+    SALES_PARTITIONS,
+    accepted,
+    refused,
+    screen_sales,
+    screened_rows,
+    with_optional_keys,
+)
+from starmart.warehouse.integrity import require_integrity
 from starmart.warehouse.model import FACT_SALES, YEAR
 from starmart.warehouse.star import sales_with_natural_keys, with_attributes
 
@@ -19,21 +31,35 @@ def upsert_invoices(warehouse: Store, delivered: Tables) -> DataFrame:
     """Load whole invoices in place of whatever is stored for them, and return the fact.
 
     ``delivered`` is a staging area with all sales rows of those invoices. The fact and the quarantine end up
-    as a full load would leave them, but a year is rewritten only if it already held one of the invoices.
+    as a full load would leave them. Only the blocks of those invoices are read and checked, and a partition is
+    rewritten only if it already held one of them.
     """
     headers = stack(*(delivered[name].select("billing_id") for name in ("billing", "billing_history")))
-    invoices = materialize(headers.distinct())
     with warehouse.change() as change:
-        screened = materialize(screened_rows(FACT_SALES, delivered, change))
+        invoices = materialize(with_block(change, headers.distinct()))
+        screened = materialize(with_block(change, screened_rows(FACT_SALES, delivered, change)))
         _replace_invoices(change, FACT_SALES.name, invoices, accepted(screened, FACT_SALES))
         _replace_invoices(change, FACT_SALES.quarantine, invoices, refused(screened, FACT_SALES))
+        _check_around(change, invoices)
     return sales_with_natural_keys(change)
 
 
 def _replace_invoices(change: Change, table: str, invoices: DataFrame, rows: DataFrame) -> None:
-    years = change[table].join(invoices, "billing_id", "left_semi").select(YEAR).distinct().collect()
-    others = [change.take_out_partition(table, year).join(invoices, "billing_id", "left_anti") for (year,) in years]
-    change.append(table, stack(rows, *others))
+    replaced = stored_near(change, table, invoices).join(invoices, "billing_id", "left_semi")
+    neighbours = change.take_out_partitions(table, replaced.select(*SALES_PARTITIONS).distinct().collect())
+    _add(change, table, stack(rows, neighbours.join(invoices, "billing_id", "left_anti")))
+
+
+def _add(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    added = change.append(table, rows.hint("rebalance", *SALES_PARTITIONS))
+    change.compact(table, MAX_FOLDERS)
+    return added
+
+
+def _check_around(change: Change, invoices: DataFrame) -> None:
+    """The fact's key includes the invoice, so no row further away can clash with one of these."""
+    nearby = stored_near(change, FACT_SALES.name, invoices)
+    require_integrity(ChainMap({FACT_SALES.name: nearby}, change), [FACT_SALES])
 
 
 def replay_sales(warehouse: Store) -> DataFrame:
@@ -46,9 +72,11 @@ def replay_sales(warehouse: Store) -> DataFrame:
         waiting = SplitRows.by("billing_id", change[FACT_SALES.quarantine].drop("reason", YEAR))
         offered = waiting.map(lambda rows: lookup_key(rows, change["dim_customer"], "customer_id", "customer_sk"))
         screened = materialize(with_optional_keys(screen_sales(offered, change), change))
-        screened = _refusing_taken_keys(screened, change[FACT_SALES.name])
-        recovered = change.append(FACT_SALES.name, accepted(screened, FACT_SALES))
-        change.replace(FACT_SALES.quarantine, refused(screened, FACT_SALES), YEAR)
+        screened = _refusing_taken_keys(screened, change)
+        recovered = _add(change, FACT_SALES.name, accepted(screened, FACT_SALES))
+        still_waiting = refused(screened, FACT_SALES).hint("rebalance", *SALES_PARTITIONS)
+        change.replace(FACT_SALES.quarantine, still_waiting, SALES_PARTITIONS)
+        _check_around(change, recovered)
 
     described = with_attributes(
         recovered,
@@ -62,9 +90,10 @@ def replay_sales(warehouse: Store) -> DataFrame:
     )
 
 
-def _refusing_taken_keys(screened: DataFrame, fact: DataFrame) -> DataFrame:
-    """The fact's keys are only scanned for the candidates, so a small replay does not shuffle the fact."""
+def _refusing_taken_keys(screened: DataFrame, change: Change) -> DataFrame:
+    """Only the blocks of the candidates are scanned, and a small replay does not shuffle even those."""
     key = list(FACT_SALES.primary_key)
     passing = screened.where("reason is null").drop("reason")
+    fact = stored_near(change, FACT_SALES.name, passing)
     taken = materialize(fact.select(*key).join(passing, key, "left_semi")).withColumn("reason", F.lit(DUPLICATE_KEY))
     return stack(screened.where("reason is not null"), passing.join(taken, key, "left"))

@@ -12,12 +12,7 @@ from pyspark.sql.types import StructType
 
 
 def stack(*frames: DataFrame, pad: bool = False) -> DataFrame:
-    """Stack frames by column name, keeping repeats. With ``pad``, columns that a frame lacks are null.
-
-    Spark 4.1 may assume that a union keeps the partitioning of its inputs, skip the next shuffle, and
-    then lose that partitioning in adaptive execution. That shortcut is switched off for the session.
-    """
-    frames[0].sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    """Stack frames by column name, keeping repeats. With ``pad``, columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), frames)
 
 

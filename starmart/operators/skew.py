@@ -19,6 +19,7 @@ from starmart.operators.lookups import join_null_safe
 from starmart.operators.ordering import with_running_totals
 from starmart.operators.rows import stack
 from starmart.operators.totals import Total
+from starmart.scratch import materialize
 from starmart.session import HOT_KEY_ROWS
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,6 +31,8 @@ _SIGHTINGS = 20
 
 _GROUP_SALTS = 4_096
 _JOIN_SALTS = 256
+# A key's rows on one side of a join are dealt into strips of about this many, and into so many strips at most.
+_STRIP_ROWS, _MAX_STRIPS = 100, 4_096
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,36 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return fanned_out(salted, *keys).join(copies.hint("merge"), keys).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`salted_join` for written tables in which most keys are small, but either side may repeat rows.
+
+    Both sides are counted. A large key's rows are dealt into strips by position, so that identical rows part
+    too, and each pair of a left and a right strip is joined on its own. Rows of small keys are not copied.
+    """
+
+    def strips(rows: DataFrame, side: str) -> DataFrame:
+        needed = F.least(F.ceil(F.count("*") / _STRIP_ROWS), F.lit(_MAX_STRIPS))
+        return rows.groupBy(*on).agg(needed.alias(f"{side}s"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Sorting first makes a retried task deal its rows as it did before.
+        drawn = rows.sortWithinPartitions(*rows.columns).withColumn(own, F.xxhash64(F.monotonically_increasing_id()))
+        return (
+            drawn.join(large, list(on), "left")
+            .fillna(1, [f"{own}s", f"{other}s"])
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*rows.columns, F.pmod(own, f"{own}s").alias(own), other)
+        )
+
+    sides = "_left_strip", "_right_strip"
+    both = strips(left, sides[0]).join(strips(right, sides[1]), list(on))
+    large = materialize(both.where("_left_strips * _right_strips > 1"))
+    if large.isEmpty():
+        return left.join(right, list(on))
+    keys = [*on, *sides]
+    return fanned_out(dealt(left, *sides), *keys).join(dealt(right, *sides[::-1]).hint("merge"), keys).drop(*sides)
+
+
 @dataclass(frozen=True)
 class SplitRows:
     """One table in two parts: the rows of ``usual`` keys, and those of ``hot`` keys if there are any.

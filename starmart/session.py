@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark 4.1 may assume that a union keeps the partitioning of its inputs, skip the next shuffle, and then
+# lose that partitioning in adaptive execution.
+REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,12 +47,24 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.starmart.hotKeyRows", 5_000)
 # The most rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = Limit("spark.starmart.broadcastRows", 2_000_000)
+# The invoice numbers in one partition of a stored table, which is the most that one late invoice rewrites.
+BLOCK_INVOICES = Limit("spark.starmart.blockInvoices", 100_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also accepts a session made elsewhere."""
     builder = SparkSession.builder.appName("starmart").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply ``REQUIRED_SETTINGS``, the only lasting change that the library makes to a session.
+
+    Jobs do this when they open their input. Call it yourself before using operators on tables of your own.
+    """
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from starmart.functions.parsing import read_amount, read_integer, read_time
 from starmart.functions.text import cleaned
 from starmart.session import run_concurrently
 from starmart.sources.schemas import STAGING_SCHEMAS
-from starmart.sources.staging import conform
+from starmart.sources.staging import SchemaMismatch, conform
 from starmart.sources.store import Store, Tables
 
 log = logging.getLogger(__name__)
@@ -114,21 +114,24 @@ def malformed_table(table: str) -> str:
     return f"{table}_malformed"
 
 
-def stage_records(area: Store, records: Tables) -> Tables:
+def stage_records(area: Store, records: Tables, delivery: str | None = None) -> Tables:
     """Replace staging tables with records, all at once, and return the tables read back.
 
     Files are parsed once. Malformed records go to ``<table>_malformed``, and their number is logged.
+    If a table has only malformed records, its files have another layout, and nothing is replaced.
     """
     for table, rows in records.items():
         conform(table, rows.drop("file", "malformed"))
 
-    with area.change() as change:
+    with area.change(delivery) as change:
 
         def stage(table: str) -> None:
             set_aside = malformed_table(table)
             target = F.when(F.isnull("malformed"), table).otherwise(set_aside)
             columns = {table: STAGING_SCHEMAS[table].names, set_aside: ["file", "malformed"]}
             change.replace_several(records[table], target, columns)
+            if change.folders(set_aside) and not change.folders(table):
+                raise SchemaMismatch(f"No record fits {table}; the first is in {change[set_aside].first().file}")
             if change.folders(set_aside):
                 log.warning("%d records do not fit %s; see %s", change[set_aside].count(), table, set_aside)
             if not change.folders(table):

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.filesystem import Folder
 from starmart.functions.numbers import sum_or_zero
 from starmart.operators.rows import stack_labelled
-from starmart.session import run_concurrently
+from starmart.session import prepare_session, run_concurrently
 from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.store import Store, Tables
 
@@ -18,34 +19,50 @@ class SchemaMismatch(ValueError):
     """An input does not have the columns and types declared for its staging table."""
 
 
-class _ParquetFolder(Mapping[str, DataFrame]):
-    def __init__(self, spark: SparkSession, location: str, check_columns: bool) -> None:
+class _Staging(Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location
-        self._check_columns = check_columns
+        self._area = Store(spark, location).snapshot()
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         schema, path = STAGING_SCHEMAS[name], f"{self._location}/{name}.parquet"
-        if self._check_columns:
-            missing = set(schema.names).difference(map(str.lower, self._spark.read.parquet(path).columns))
-            if missing:
-                raise SchemaMismatch(f"{path} lacks {sorted(missing)}")
-        return self._spark.read.schema(schema).parquet(path)
+        if name not in self._checked:
+            source_columns(name, (self._area[name] if self._area else self._spark.read.parquet(path)).columns)
+            self._checked.add(name)
+        return self._area[name] if self._area else self._spark.read.schema(schema).parquet(path)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(STAGING_SCHEMAS)
+        files = [] if self._area else Folder(self._spark, self._location).names("*.parquet")
+        return (name for name in STAGING_SCHEMAS if name in self._area or f"{name}.parquet" in files)
 
     def __len__(self) -> int:
-        return len(STAGING_SCHEMAS)
+        return sum(1 for _ in self)
 
 
-def read_staging(spark: SparkSession, staging_dir: str, check_columns: bool = False) -> Tables:
+def read_staging(spark: SparkSession, staging_dir: str) -> Tables:
     """The staging tables by name, under their declared schemas. A table is opened when it is asked for.
 
     The location is an area that :func:`stage_tables` filled, or a folder with one ``<table>.parquet`` each.
-    Spark reads a column that such a file lacks as nulls; ``check_columns`` makes that an error.
+    A table that lacks a declared column raises :class:`SchemaMismatch`, where Spark would read nulls.
     """
-    return Store(spark, staging_dir).snapshot() or _ParquetFolder(spark, staging_dir, check_columns)
+    return _Staging(prepare_session(spark), staging_dir)
+
+
+def source_columns(table: str, present: Iterable[str], renamed: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Each column of a staging table with the present column that feeds it, whose case may differ."""
+    spelled = {column.lower(): column for column in present}
+    expected = {name: (renamed or {}).get(name, name).lower() for name in STAGING_SCHEMAS[table].names}
+    if missing := sorted(set(expected.values()) - spelled.keys()):
+        raise SchemaMismatch(f"{table} lacks {missing}")
+    return {name: spelled[column] for name, column in expected.items()}
+
+
+def as_staged(rows: DataFrame, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """Source rows under the names and types of a staging table, given its :func:`source_columns`."""
+    schema = STAGING_SCHEMAS[table]
+    return rows.select(*(F.col(f"`{columns[field.name]}`").cast(field.dataType).alias(field.name) for field in schema))
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:

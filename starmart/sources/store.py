@@ -3,7 +3,7 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist. So Spark writes every result
 to a new folder, and a small numbered manifest then names the folders that make up each table::
 
-    <location>/write=<id>/table=fact_sales/year=2009/part-*.parquet
+    <location>/write=<id>/table=fact_sales/year=2009/invoice_block=3/part-*.parquet
     <location>/_published/0000000007.json
 
 Creating the manifest is the only step that readers notice. It switches all tables of a change together
@@ -14,7 +14,8 @@ A location takes one writer at a time; a writer that finds itself overtaken fail
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -35,6 +36,11 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+PartitionBy = str | Sequence[str] | None
+
+# Deliveries and streams compact a partition once it lies in more folders than this.
+MAX_FOLDERS = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,7 +49,7 @@ class _Files:
     """The folders, relative to the store, that hold one table. Partition columns are integers."""
 
     schema: StructType
-    partition_by: str | None
+    partition_by: tuple[str, ...]
     folders: tuple[str, ...]
 
     def plus(self, other: _Files) -> _Files:
@@ -51,18 +57,35 @@ class _Files:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that writing them to this table makes few, evenly sized files."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+        return rows.hint("rebalance", *self.partition_by)
 
-    def partitions(self) -> set[str]:
-        return {folder.rpartition("/")[2] for folder in self.folders}
+    def partitions(self) -> Counter[str]:
+        """Each partition with its number of folders."""
+        return Counter(map(_partition_of, self.folders))
 
     def split(self, partitions: Collection[str]) -> tuple[_Files, _Files]:
         """The folders inside the given partitions, and those outside."""
-        inside = tuple(folder for folder in self.folders if folder.rpartition("/")[2] in partitions)
-        outside = tuple(folder for folder in self.folders if folder.rpartition("/")[2] not in partitions)
+        inside = tuple(folder for folder in self.folders if _partition_of(folder) in partitions)
+        outside = tuple(folder for folder in self.folders if _partition_of(folder) not in partitions)
         return replace(self, folders=inside), replace(self, folders=outside)
 
 
+def _partition_of(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])
+
+
+def _level(column: str, value: int | None) -> str:
+    return f"{column}={_NULL_PARTITION if value is None else value}"
+
+
+def _columns(partition_by: PartitionBy) -> tuple[str, ...]:
+    return (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _to_json(tables: Mapping[str, _Files]) -> dict[str, Any]:
     return {
         name: {"schema": files.schema.jsonValue(), "partition_by": files.partition_by, "folders": files.folders}
@@ -72,7 +95,7 @@ def _to_json(tables: Mapping[str, _Files]) -> dict[str, Any]:
 
 def _from_json(tables: Mapping[str, Any]) -> dict[str, _Files]:
     return {
-        name: _Files(StructType.fromJson(entry["schema"]), entry["partition_by"], tuple(entry["folders"]))
+        name: _Files(StructType.fromJson(entry["schema"]), _columns(entry["partition_by"]), tuple(entry["folders"]))
         for name, entry in tables.items()
     }
 
@@ -107,6 +130,14 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table's Parquet files are, for other tools and for retention."""
         return self._paths(self._tables[name])
 
+    def read_partitions(self, name: str, column: str, values: Iterable[int | None]) -> DataFrame:
+        """The rows with one of the values in a partition column. Other folders are not even listed."""
+        files, wanted = self._tables[name], {_level(column, value) for value in values}
+        if column not in files.partition_by:
+            raise ValueError(f"Table {name} is not partitioned by {column}; load it again")
+        inside, _ = files.split({partition for partition in files.partitions() if wanted & set(partition.split("/"))})
+        return self._read(inside)
+
     def _paths(self, files: _Files) -> list[str]:
         return [f"{self._location}/{folder}" for folder in files.folders]
 
@@ -118,27 +149,33 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Change(Snapshot):
-    """The next version in the making. It reads its own writes, which nobody else sees yet."""
+    """The version after ``before`` in the making. It reads its own writes, which nobody else sees yet."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, tables: Mapping[str, _Files], draft: Folder | None
-    ) -> None:
-        super().__init__(spark, location, tables)
+    def __init__(self, spark: SparkSession, location: str, manifest: Mapping[str, Any], draft: Folder | None) -> None:
+        super().__init__(spark, location, _from_json(manifest["tables"]))
+        self.before = Snapshot(spark, location, self._tables)
+        self._settings = dict(manifest.get("settings", {}))
         self._draft = draft
         self.resumed: set[str] = set()
         for note in draft.names("*.json") if draft else []:
-            finished = _from_json(draft.read_json(note))
+            noted = draft.read_json(note)
+            finished = _from_json(noted["tables"])
+            self._settings.update(noted["settings"])
             self._tables.update(finished)
             self.resumed.update(finished)
             log.info("Took over %s from an earlier attempt", ", ".join(finished))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep_setting(self, name: str, value: int) -> int:
+        """A value that the layout depends on: the one first given at this location."""
+        return self._settings.setdefault(name, value)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Create a table or replace all its rows, and return it read back."""
-        self._record({name: self._write(name, rows, partition_by)})
+        self._record({name: self._write(name, rows, _columns(partition_by))})
         return self[name]
 
     def replace_several(
-        self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], partition_by: str | None = None
+        self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], partition_by: PartitionBy = None
     ) -> None:
         """Replace several tables in one pass: ``target`` names each row's table, which keeps its ``columns``."""
         routed = rows.withColumn("table", target)
@@ -148,21 +185,25 @@ class Change(Snapshot):
             if len(users) < len(columns):
                 blanked[name] = F.when(F.col("table").isin(users), F.col(name))
 
-        write, partitions = _new_write(), ["table", partition_by] if partition_by else ["table"]
-        routed.withColumns(blanked).write.parquet(f"{self._location}/{write}", partitionBy=partitions)
+        write, levels = _new_write(), _columns(partition_by)
+        routed.withColumns(blanked).write.parquet(f"{self._location}/{write}", partitionBy=["table", *levels])
         schemas = {table: StructType([rows.schema[name] for name in kept]) for table, kept in columns.items()}
-        self._record({table: self._found(write, table, schema, partition_by) for table, schema in schemas.items()})
+        self._record({table: self._found(write, table, schema, levels) for table, schema in schemas.items()})
 
     def take_out_partition(self, name: str, value: int | None) -> DataFrame:
         """Leave one partition out of the table and return its rows. The other partitions keep their files."""
+        return self.take_out_partitions(name, [[value]])
+
+    def take_out_partitions(self, name: str, partitions: Iterable[Sequence[int | None]]) -> DataFrame:
+        """Like :meth:`take_out_partition`, for partitions given by a value for each partition column."""
         stored = self._tables[name]
-        if stored.partition_by is None:
+        if not stored.partition_by:
             raise ValueError(f"Table {name} has no partitions")
-        taken, kept = stored.split({f"{stored.partition_by}={_NULL_PARTITION if value is None else value}"})
+        taken, kept = stored.split({"/".join(map(_level, stored.partition_by, values)) for values in partitions})
         self._record({name: kept})
         return self._read(taken)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Add rows by column name, creating the table if need be, and return the added rows read back."""
         if name not in self:
             return self.replace(name, rows, partition_by)
@@ -170,7 +211,7 @@ class Change(Snapshot):
         self._record({name: self._tables[name].plus(added)})
         return self._read(added)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: PartitionBy = None) -> DataFrame:
         """Like :meth:`append`, but the rows displace stored rows with the same key; null keys match.
 
         Only partitions that receive rows are rewritten, so the partition must follow from the key.
@@ -185,13 +226,15 @@ class Change(Snapshot):
         self._record({name: table.plus(added)})
         return self._read(added)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small deliveries have scattered over many files."""
+    def compact(self, name: str, max_folders: int = 0) -> None:
+        """Rewrite the partitions that deliveries have scattered over more than ``max_folders`` folders."""
         stored = self._tables[name]
-        self.replace(name, stored.clustered(self[name]), stored.partition_by)
+        scattered, tidy = stored.split({part for part, count in stored.partitions().items() if count > max_folders})
+        if scattered.folders:
+            self._record({name: tidy.plus(self._write_more(name, stored.clustered(self._read(scattered))))})
 
     def manifest(self) -> dict[str, Any]:
-        return _to_json(self._tables)
+        return {"tables": _to_json(self._tables), "settings": dict(self._settings)}
 
     def _write_more(self, name: str, rows: DataFrame) -> _Files:
         stored = self._tables[name]
@@ -200,19 +243,20 @@ class Change(Snapshot):
             raise ValueError(f"Table {name} holds {expected}, not {dict(rows.dtypes)}")
         return self._write(name, rows.select(*expected), stored.partition_by)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> _Files:
+    def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> _Files:
         write = _new_write()
-        rows.write.parquet(f"{self._location}/{write}/table={name}", partitionBy=partition_by)
+        rows.write.parquet(f"{self._location}/{write}/table={name}", partitionBy=list(partition_by) or None)
         return self._found(write, name, rows.schema, partition_by)
 
-    def _found(self, write: str, name: str, schema: StructType, partition_by: str | None) -> _Files:
-        parent, pattern = (f"{write}/table={name}", f"{partition_by}=*") if partition_by else (write, f"table={name}")
-        children = Folder(self.spark, f"{self._location}/{parent}").names(pattern)
-        return _Files(schema, partition_by, tuple(f"{parent}/{child}" for child in children))
+    def _found(self, write: str, name: str, schema: StructType, partition_by: tuple[str, ...]) -> _Files:
+        pattern = "/".join([f"table={name}", *(f"{column}=*" for column in partition_by)])
+        children = Folder(self.spark, f"{self._location}/{write}").names(pattern)
+        return _Files(schema, partition_by, tuple(f"{write}/{child}" for child in children))
 
     def _record(self, tables: Mapping[str, _Files]) -> None:
         if self._draft:
-            self._draft.create_json(f"{min(tables)}.json", _to_json(tables))
+            note = {"tables": _to_json(tables), "settings": dict(self._settings)}
+            self._draft.create_json(f"{min(tables)}.json", note)
         self._tables.update(tables)
         log.info("Prepared %s", ", ".join(tables))
 
@@ -224,6 +268,7 @@ class Store:
         self.spark = spark
         self.location = str(location or new_location(spark, "store")).rstrip("/")
         self._published = Folder(spark, f"{self.location}/_published")
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now."""
@@ -233,7 +278,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Publish one table in place of its earlier contents, and return it read back."""
         with self.change() as change:
             return change.replace(name, rows, partition_by)
@@ -259,13 +304,17 @@ class Store:
 
         attempt = quote(f"{version}-{delivery}", safe="")
         draft = Folder(self.spark, f"{self.location}/_drafts/{attempt}") if resume else None
-        change = Change(self.spark, self.location, _from_json(manifest["tables"]), draft)
+        change = Change(self.spark, self.location, manifest, draft)
         yield change
-        self._published.create_json(f"{version + 1:010d}.json", {"tables": change.manifest(), "deliveries": deliveries})
+        self._published.create_json(_manifest_name(version + 1), {**change.manifest(), "deliveries": deliveries})
         log.info("Published version %d of %s", version + 1, self.location)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        name = self._published.last_name("*.json")
-        if name is None:
+        """Only the first call lists the manifests. Later ones look for the successors of the one last seen."""
+        version = self._last_seen or int((self._published.last_name("*.json") or "0").removesuffix(".json"))
+        while self._published.has(_manifest_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        if not version:
             return 0, {"tables": {}, "deliveries": {}}
-        return int(name.removesuffix(".json")), self._published.read_json(name)
+        return version, self._published.read_json(_manifest_name(version))

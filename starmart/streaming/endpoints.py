@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.scratch import short_lived_intermediates
-from starmart.session import session_settings
+from starmart.session import prepare_session, session_settings
 from starmart.sources.schemas import STAGING_SCHEMAS
-from starmart.sources.store import Change, Store
+from starmart.sources.store import MAX_FOLDERS, Change, Store
 
 BatchStep = Callable[[Change, DataFrame], object]
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a staging table's schema."""
-    return spark.readStream.schema(STAGING_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = prepare_session(spark).readStream.schema(STAGING_SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,10 @@ class Target:
             return self.apply(table, totals, lambda change, updated: change.upsert(table, updated, key))
 
     def apply(self, name: str, rows: DataFrame, step: BatchStep) -> StreamingQuery:
-        """Let ``step`` change the store for each batch. A batch that Spark repeats is not applied again."""
+        """Let ``step`` change the store for each batch. A batch that Spark repeats is not applied again.
+
+        Partitions that many batches have added to are compacted along the way.
+        """
         store = Store(rows.sparkSession, self.location)
 
         def take_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,6 +63,8 @@ class Target:
                 return
             with short_lived_intermediates(), store.change(name, batch_id) as change:
                 step(change, batch)
+                for table in list(change):
+                    change.compact(table, MAX_FOLDERS)
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(take_batch))
 

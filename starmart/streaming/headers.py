@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import day_of
 from starmart.functions.text import label
-from starmart.maintenance.blocks import BLOCK, in_blocks, within_reach_of
 from starmart.operators.lookups import join_null_safe
 from starmart.operators.rows import stack
+from starmart.operators.skew import tiled_join
 from starmart.plans.sales_lines import RETAIL_BRANCH, WHOLESALE_BRANCH, dated, identifiable, recode_region
 from starmart.scratch import materialize
-from starmart.sources.store import Change
+from starmart.sources.blocks import BLOCK, in_blocks, stored_near
+from starmart.sources.store import Change, Snapshot
 from starmart.streaming.endpoints import Target
 
 DISTINCT_HEADERS, ASSEMBLED_LINES, DAILY_HEADERS = "distinct_headers", "assembled_lines", "daily_headers"
@@ -33,11 +34,11 @@ def drop_resent_headers(headers: DataFrame, target: Target) -> StreamingQuery:
     def add_unseen(change: Change, batch: DataFrame) -> None:
         unseen = batch.distinct()
         if DISTINCT_HEADERS in change:
-            arrived = materialize(in_blocks(unseen))
-            nearby = change[DISTINCT_HEADERS].where(within_reach_of(arrived))
+            arrived = materialize(in_blocks(change, unseen))
+            nearby = stored_near(change, DISTINCT_HEADERS, arrived)
             resent = join_null_safe(nearby, arrived, batch.columns, "left_semi")
             unseen = join_null_safe(arrived, resent, batch.columns, "left_anti")
-        change.append(DISTINCT_HEADERS, in_blocks(unseen), BLOCK)
+        change.append(DISTINCT_HEADERS, in_blocks(change, unseen), BLOCK)
 
     return target.apply(DISTINCT_HEADERS, _numbered(headers), add_unseen)
 
@@ -46,7 +47,8 @@ def assemble_invoices(headers: DataFrame, details: DataFrame, target: Target) ->
     """Append every pair of a header and a line of its invoice to ``assembled_lines``, whichever comes first.
 
     A partner may come at any time, so both sides are kept for good. A stream-stream join would hold them all
-    in the state store, an invoice in one partition. Here they are tables, and each batch is an ordinary join.
+    in the state store, an invoice in one partition. Here they are tables, each batch is joined with the
+    blocks that it touches, and the pairs of a large invoice are shared among many tasks.
     """
     sides = {
         SEEN_HEADERS: _numbered(headers).withColumn("region", recode_region("region")),
@@ -54,22 +56,19 @@ def assemble_invoices(headers: DataFrame, details: DataFrame, target: Target) ->
     }
 
     def pair_up(change: Change, batch: DataFrame) -> None:
-        earlier_headers = change.get(SEEN_HEADERS)
-        new_headers, new_lines = (
-            change.append(side, in_blocks(batch.where(F.col("side") == side).select(*rows.columns)), BLOCK)
-            for side, rows in sides.items()
-        )
-        pairs = [_with_partners(new_headers, change[SEEN_LINES])]
-        if earlier_headers is not None:
-            pairs.append(_with_partners(new_lines, earlier_headers))
-        change.append(ASSEMBLED_LINES, stack(*pairs))
+        arrived = {side: batch.where(F.col("side") == side).select(*rows.columns) for side, rows in sides.items()}
+        new_headers, new_lines = (change.append(side, in_blocks(change, rows), BLOCK) for side, rows in arrived.items())
+        pairs = [_with_partners(new_headers, change, SEEN_LINES)]
+        if SEEN_HEADERS in change.before:
+            pairs.append(_with_partners(new_lines, change.before, SEEN_HEADERS))
+        change.append(ASSEMBLED_LINES, stack(*pairs), BLOCK)
 
     arrivals = stack(*(rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), pad=True)
     return target.apply(ASSEMBLED_LINES, arrivals, pair_up)
 
 
-def _with_partners(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    return arrived.join(stored.where(within_reach_of(arrived)), "billing_id").drop(BLOCK)
+def _with_partners(arrived: DataFrame, tables: Snapshot, side: str) -> DataFrame:
+    return tiled_join(arrived.drop(BLOCK), stored_near(tables, side, arrived), ["billing_id"])
 
 
 def count_daily_headers(headers: DataFrame, target: Target) -> StreamingQuery:

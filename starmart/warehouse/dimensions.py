@@ -54,8 +54,8 @@ def _set_aside(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return judged.where("reason is null").drop("reason"), judged.where("reason is not null")
 
 
-def _keyed(members: DataFrame, table: Table, natural_key: Sequence[str]) -> DataFrame:
-    return assign_keys(members, natural_key, table.key).select(*table.columns)
+def _keyed(members: DataFrame, table: Table) -> DataFrame:
+    return assign_keys(members, table.natural_key, table.key).select(*table.columns)
 
 
 def with_unknown_member(members: DataFrame, **values: Any) -> DataFrame:
@@ -86,7 +86,7 @@ def product_members(products: DataFrame, categories: Sequence[str] = DRINK_CATEG
 
 def dim_product(products: DataFrame, categories: Sequence[str] = DRINK_CATEGORIES) -> Screened:
     screened = product_members(products, categories)
-    return Screened(_keyed(screened.members, DIM_PRODUCT, ["product_id"]), screened.rejected)
+    return Screened(_keyed(screened.members, DIM_PRODUCT), screened.rejected)
 
 
 def tag_customers(customers: DataFrame, customer_type: str) -> DataFrame:
@@ -118,7 +118,7 @@ def customer_members(customers: DataFrame, regions: DataFrame) -> Screened:
 
 def dim_customer(customers: DataFrame, regions: DataFrame) -> Screened:
     screened = customer_members(customers, regions)
-    return Screened(_keyed(screened.members, DIM_CUSTOMER, ["customer_id"]), screened.rejected)
+    return Screened(_keyed(screened.members, DIM_CUSTOMER), screened.rejected)
 
 
 def employee_members(employees: DataFrame, as_of: date, band_starts: Sequence[int] = AGE_BAND_STARTS) -> Screened:
@@ -142,18 +142,18 @@ def employee_members(employees: DataFrame, as_of: date, band_starts: Sequence[in
 
 def dim_employee(employees: DataFrame, as_of: date, band_starts: Sequence[int] = AGE_BAND_STARTS) -> Screened:
     screened = employee_members(employees, as_of, band_starts)
-    keyed = _keyed(screened.members, DIM_EMPLOYEE, ["employee_id"])
+    keyed = _keyed(screened.members, DIM_EMPLOYEE)
     complete = with_unknown_member(keyed, employee_sk=UNKNOWN_KEY, employee_id=UNKNOWN_EMPLOYEE_ID)
     return Screened(complete, screened.rejected)
 
 
 def dim_geography(regions: DataFrame) -> Screened:
     """One member per different region, state, city and postal code, and the unknown member."""
-    place = ["region", "state", "city", "zip_code"]
+    place = DIM_GEOGRAPHY.natural_key
     reserved = F.when(F.array(*place) == F.lit([NOT_AVAILABLE] * len(place)), "repeats the unknown member")
     broken = first_violation(DIM_GEOGRAPHY.rules_for(*place))
     valid, rejected = _set_aside(clean_text(regions), F.coalesce(broken, reserved))
-    keyed = _keyed(valid.distinct(), DIM_GEOGRAPHY, place)
+    keyed = _keyed(valid.distinct(), DIM_GEOGRAPHY)
     return Screened(with_unknown_member(keyed, geography_sk=UNKNOWN_KEY), rejected)
 
 

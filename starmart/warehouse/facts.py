@@ -14,11 +14,15 @@ from starmart.operators.skew import SplitRows
 from starmart.operators.totals import sum_of
 from starmart.plans.sales import shape_sales, valued_lines, with_distinct_litres
 from starmart.plans.stock import close_days, strict_movements
+from starmart.sources.blocks import BLOCK
 from starmart.sources.store import Tables
 from starmart.warehouse.model import FACT_SALES, YEAR, Table
 
 DUPLICATE_KEY = "duplicate_key"
 
+# Reports skip the years that they do not need, and deliveries the blocks of invoices.
+SALES_PARTITIONS = (YEAR, BLOCK)
+
 
 def _first_missing(**column_by_reason: str) -> Column:
     return F.coalesce(*(F.when(F.isnull(column), reason) for reason, column in column_by_reason.items()))
@@ -31,7 +35,7 @@ def _with_date_and_product(rows: DataFrame, day: str, dimensions: Tables) -> Dat
 
 
 def _with_verdict(rows: DataFrame, reason: Column, day: str) -> DataFrame:
-    """Only accepted rows get a year. The refused ones are few, and share a single partition."""
+    """Only accepted rows get a year. The refused ones are few, and are not split by it."""
     return rows.withColumn("reason", reason).withColumn(YEAR, F.when(F.isnull("reason"), F.year(day)))
 
 
@@ -92,8 +96,9 @@ def screened_rows(fact: Table, staging: Tables, dimensions: Tables) -> DataFrame
 
 
 def accepted(screened: DataFrame, fact: Table) -> DataFrame:
-    """The rows that enter the fact, in its layout."""
-    return screened.where("reason is null").select(*fact.columns, YEAR)
+    """The rows that enter the fact, with its columns and whichever partition columns they have."""
+    partitions = [name for name in SALES_PARTITIONS if name in screened.columns]
+    return screened.where("reason is null").select(*fact.columns, *partitions)
 
 
 def refused(screened: DataFrame, fact: Table) -> DataFrame:

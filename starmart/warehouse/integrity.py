@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,22 @@ from starmart.functions.numbers import amount, sum_or_zero
 from starmart.operators.constraints import first_violation, repeated_keys, unmatched_values
 from starmart.operators.lookups import UNKNOWN_KEY
 from starmart.operators.rows import stack, stack_labelled
-from starmart.sources.store import Tables
-from starmart.warehouse.model import DIM_BRANCH, DIM_EMPLOYEE, DIM_GEOGRAPHY, FACT_SALES, FACT_STOCK, FACTS, Table
+from starmart.sources.store import Change, Tables
+from starmart.warehouse.model import (
+    DIM_BRANCH,
+    DIM_CUSTOMER,
+    DIM_EMPLOYEE,
+    DIM_GEOGRAPHY,
+    DIMENSIONS,
+    FACT_SALES,
+    FACT_STOCK,
+    FACTS,
+    Table,
+)
+
+log = logging.getLogger(__name__)
+
+OVERLONG_VALUES = "overlong_values"
 
 _WITH_UNKNOWN_MEMBER = {"employee": DIM_EMPLOYEE, "geography": DIM_GEOGRAPHY, "branch": DIM_BRANCH}
 
@@ -45,24 +60,75 @@ def violations(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:
     """One row per ``table_name`` and ``problem``, with the ``row_count`` that has it."""
 
     def problems(table: Table) -> DataFrame:
-        rows = warehouse[table.name]
-        found = [
-            rows.select(first_violation(table.rules), F.lit(1)).dropna(),
-            repeated_keys(rows, table.primary_key).select(F.lit("primary key is repeated"), "row_count"),
-        ]
-        if table.dimensions:
-            found.append(orphan_keys(warehouse, table).selectExpr("key_column || ' has no member'", "row_count"))
-        return stack(*(frame.toDF("problem", "row_count") for frame in found))
-
-    listed = stack_labelled({table.name: problems(table) for table in tables}, "table_name")
+        repeated = repeated_keys(warehouse[table.name], table.primary_key)
+        clashes = repeated.select(F.lit("primary key is repeated").alias("problem"), "row_count")
+        return stack(_row_problems(warehouse, table), clashes)
+
+    return _summed({table.name: problems(table) for table in tables})
+
+
+def _row_problems(warehouse: Tables, table: Table) -> DataFrame:
+    """Broken column rules and keys without a member, which one scan finds by looking the keys up as it goes.
+
+    Customers may be too many to look up without a shuffle, so their keys are counted first, on their own.
+    """
+    rows = looked_up = warehouse[table.name]
+    checks, found = [first_violation(table.rules)], []
+    for dimension in table.dimensions:
+        key, members = dimension.key, warehouse[dimension.name].select(dimension.key)
+        problem = F.lit(f"{key} has no member")
+        if dimension == DIM_CUSTOMER:
+            found.append(unmatched_values(rows.select(key), members).select(problem.alias("problem"), "row_count"))
+        else:
+            looked_up = looked_up.join(members.withColumn(f"has_{key}", F.lit(True)), key, "left")
+            checks.append(F.when(F.isnotnull(key) & F.isnull(f"has_{key}"), problem))
+    faults = looked_up.where(F.coalesce(*checks).isNotNull()).select(F.explode(F.array(*checks)).alias("problem"))
+    return stack(faults.dropna().withColumn("row_count", F.lit(1)), *found)
+
+
+def _summed(problems: Mapping[str, DataFrame]) -> DataFrame:
+    listed = stack_labelled(problems, "table_name")
     return listed.groupBy("table_name", "problem").agg(F.sum("row_count").alias("row_count"))
 
 
+def _refuse(problems: DataFrame) -> None:
+    if found := sorted(problems.collect()):
+        raise IntegrityError("; ".join(f"{table}: {problem} in {count} rows" for table, problem, count in found))
+
+
 def require_integrity(warehouse: Tables, tables: Sequence[Table]) -> None:
     """Raise :class:`IntegrityError` unless keys, required columns and widths all hold."""
-    found = sorted(violations(warehouse, tables).collect()) if tables else []
-    if found:
-        raise IntegrityError("; ".join(f"{table}: {problem} in {count} rows" for table, problem, count in found))
+    if tables:
+        _refuse(violations(warehouse, tables))
+
+
+def require_members(warehouse: Tables, facts: Sequence[Table]) -> None:
+    """Like :func:`require_integrity` for facts that have not changed, whose primary keys need no second look."""
+    if facts:
+        _refuse(_summed({fact.name: _row_problems(warehouse, fact) for fact in facts}))
+
+
+def report_overlong_values(change: Change) -> None:
+    """Log the stored values that exceed an advised width, and list them in ``overlong_values`` once there are any."""
+    listed = [
+        change[table.name]
+        .where(rule.is_too_long())
+        .select(F.lit(table.name), F.lit(rule.name), F.col(table.key).cast("bigint"), rule.name)
+        .toDF("table_name", "column_name", "member_sk", "value")
+        for table in DIMENSIONS
+        for rule in table.advised_widths
+        if table.name in change
+    ]
+    count = stack(*listed).count() if listed else 0
+    if count:
+        log.warning("%d values are longer than advised; see %s", count, OVERLONG_VALUES)
+    if (count or OVERLONG_VALUES in change) and OVERLONG_VALUES not in change.resumed:
+        change.replace(OVERLONG_VALUES, stack(*listed))
+
+
+def failed_checks(observed: Mapping[str, int]) -> list[str]:
+    """The :func:`load_checks` that did not observe what they do in every sound warehouse."""
+    return [name for name, expected in EXPECTED_COUNTS.items() if observed[name] != expected]
 
 
 def table_sizes(warehouse: Tables, tables: Sequence[Table]) -> DataFrame:

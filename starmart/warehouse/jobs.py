@@ -6,10 +6,13 @@ temporary location in the shared folder, which makes it a trial run.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.catalog import open_catalog
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales import LINE_MEASURES
 from starmart.scratch import materialize
@@ -17,10 +20,11 @@ from starmart.session import run_concurrently
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store, Tables
 from starmart.warehouse import model
-from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY
+from starmart.warehouse.audit import fact_differences
+from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY, with_holidays
 from starmart.warehouse.facts import accepted, offered_sales, refused, screen_sales, screened_rows
 from starmart.warehouse.integrity import load_checks, table_sizes, unknown_members
-from starmart.warehouse.loading import DEFAULT_SETTINGS, LoadSettings, build_dimension, load_tables
+from starmart.warehouse.loading import DEFAULT_SETTINGS, LoadSettings, build_dimension, load_scope, load_tables
 from starmart.warehouse.model import Table
 from starmart.warehouse.star import sales_with_natural_keys, stock_with_natural_keys, wide_sales, wide_stock
 
@@ -32,7 +36,7 @@ def _load(
     table: Table,
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> Tables:
-    staging = read_staging(spark, staging_dir, check_columns=True)
+    staging = read_staging(spark, staging_dir)
     return load_tables(staging, Store(spark, warehouse_dir), [table], settings)
 
 
@@ -87,7 +91,7 @@ def load_warehouse(
     as_of: date = LAST_TRADING_DAY,
 ) -> DataFrame:
     """Rebuild the whole star schema and count its rows. Repeat a ``load_id`` to carry on after a stop."""
-    staging, warehouse = read_staging(spark, staging_dir, check_columns=True), Store(spark, warehouse_dir)
+    staging, warehouse = read_staging(spark, staging_dir), Store(spark, warehouse_dir)
     return table_sizes(load_tables(staging, warehouse, model.TABLES, LoadSettings(as_of=as_of), load_id), model.TABLES)
 
 
@@ -108,15 +112,35 @@ def _trial_dimensions(
     return {table.name: members for table, members in zip(tables, run_concurrently(spark, build, tables))}
 
 
+def _trial_star(spark: SparkSession, staging: Tables, facts: list[Table], mark_holidays: bool = False) -> Tables:
+    dimensions = _trial_dimensions(spark, staging, tuple(load_scope(facts)[0]), mark_holidays)
+    return {**dimensions, **{fact.name: accepted(screened_rows(fact, staging, dimensions), fact) for fact in facts}}
+
+
 def open_star(
     spark: SparkSession, staging_dir: str, warehouse_dir: str | None, fact: Table, mark_holidays: bool = False
 ) -> Tables:
-    """A fact and its dimensions for reporting: the stored ones, or else those that a load would store."""
-    if warehouse_dir is not None:
-        return Store(spark, warehouse_dir).snapshot()
+    """A fact and its dimensions for reporting: the stored ones, or else those that a load would store.
+
+    With ``mark_holidays``, the calendar has the staged holidays as well as those that it was stored with.
+    """
     staging = read_staging(spark, staging_dir)
-    dimensions = _trial_dimensions(spark, staging, fact.dimensions, mark_holidays)
-    return {**dimensions, fact.name: accepted(screened_rows(fact, staging, dimensions), fact)}
+    if warehouse_dir is None:
+        return _trial_star(spark, staging, [fact], mark_holidays)
+    stored = Store(spark, warehouse_dir).snapshot()
+    if mark_holidays:
+        return ChainMap({"dim_date": with_holidays(stored["dim_date"], staging["holidays"])}, stored)
+    return stored
+
+
+def reconcile_warehouse(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> DataFrame:
+    """List the stored fact rows that are missing, surplus or out of date against staging, changing nothing.
+
+    The tables of both locations and the two views are published to SQL, for looking into what is found.
+    """
+    open_catalog(spark, staging_dir, warehouse_dir)
+    expected = _trial_star(spark, read_staging(spark, staging_dir), list(model.FACTS))
+    return fact_differences(Store(spark, warehouse_dir).snapshot(), expected)
 
 
 def check_unknown_members(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -138,10 +162,15 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
 def star_join_sales(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the sales fact with the attributes of its six dimensions as the table ``wide_sales``."""
     star = open_star(spark, staging_dir, warehouse_dir, model.FACT_SALES, mark_holidays=True)
-    return Store(spark, warehouse_dir).replace("wide_sales", wide_sales(star))
+    wide = wide_sales(star).withColumn(model.YEAR, F.year("calendar_date"))
+    return _publish_by_year(Store(spark, warehouse_dir), "wide_sales", wide).drop(model.YEAR)
 
 
 def star_join_stock(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the stock fact with its calendar and product attributes as the table ``wide_stock``."""
     star = open_star(spark, staging_dir, warehouse_dir, model.FACT_STOCK, mark_holidays=True)
-    return Store(spark, warehouse_dir).replace("wide_stock", wide_stock(star))
+    return _publish_by_year(Store(spark, warehouse_dir), "wide_stock", wide_stock(star))
+
+
+def _publish_by_year(warehouse: Store, name: str, rows: DataFrame) -> DataFrame:
+    return warehouse.replace(name, rows.hint("rebalance", model.YEAR), model.YEAR)

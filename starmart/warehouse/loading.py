@@ -6,20 +6,23 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from operator import call
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import AGE_BAND_STARTS
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.session import run_concurrently
+from starmart.sources.blocks import with_block
 from starmart.sources.store import Change, Store, Tables
 from starmart.warehouse import dimensions
 from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY, plain_calendar, with_holidays
 from starmart.warehouse.dimensions import DRINK_CATEGORIES, Screened
-from starmart.warehouse.facts import accepted, refused, screened_rows
-from starmart.warehouse.integrity import require_integrity
-from starmart.warehouse.model import DIM_DATE, DIMENSIONS, FACTS, TABLES, YEAR, Table
+from starmart.warehouse.facts import SALES_PARTITIONS, accepted, refused, screened_rows
+from starmart.warehouse.integrity import report_overlong_values, require_integrity
+from starmart.warehouse.keys import require_keys_kept, successors
+from starmart.warehouse.model import DIM_BRANCH, DIM_DATE, DIMENSIONS, FACT_SALES, FACTS, TABLES, YEAR, Table
 
 
 @dataclass(frozen=True)
@@ -56,19 +59,11 @@ def build_dimension(
     return builders[table.name]()
 
 
-def load_scope(requested: Collection[Table], stored: Collection[str]) -> tuple[list[Table], list[Table]]:
-    """The dimensions and facts to load so that the requested tables leave a consistent warehouse.
-
-    A fact needs the dimensions that are not stored yet. A reloaded dimension may change its keys, so every
-    stored fact that uses it is reloaded too.
-    """
-    facts = [
-        fact
-        for fact in FACTS
-        if fact in requested or (fact.name in stored and any(used in requested for used in fact.dimensions))
-    ]
-    missing = {used for fact in facts for used in fact.dimensions if used.name not in stored}
-    return [dimension for dimension in DIMENSIONS if dimension in requested or dimension in missing], facts
+def load_scope(requested: Collection[Table]) -> tuple[list[Table], list[Table]]:
+    """The dimensions and facts to load: a fact brings its dimensions up to date, but never the other way round."""
+    facts = [fact for fact in FACTS if fact in requested]
+    due = {*requested, *(dimension for fact in facts for dimension in fact.dimensions)}
+    return [dimension for dimension in DIMENSIONS if dimension in due], facts
 
 
 def load_tables(
@@ -80,33 +75,55 @@ def load_tables(
 ) -> Tables:
     """Rebuild tables from staging and publish them together; returns the warehouse as it then stands.
 
+    Members keep their stored keys and new ones continue the numbering, unless a member has gone: then its
+    dimension is numbered anew. Other facts are never rewritten, so a load that would change their keys is refused.
+
     Readers see the previous load until every table is written and has passed its checks. A load that was
     given a ``load_id`` can be started again under that id: it takes over the tables it had finished, and
-    does nothing if it was published. A calendar that is loaded only for a fact's sake has no holidays.
+    does nothing if it was published. A load of stock alone reads no holidays, and keeps those already marked.
     """
     if load_id and warehouse.has_applied(load_id):
         return warehouse.snapshot()
-    spark = warehouse.spark
-    dimensions_due, facts_due = load_scope(tables, warehouse.snapshot())
+    spark, (dimensions_due, facts_due) = warehouse.spark, load_scope(tables)
+    reads_holidays = DIM_DATE in tables or FACT_SALES in tables
 
     with warehouse.change(load_id, resume=load_id is not None) as change:
+        stored = change.before
+        other_facts = [fact for fact in FACTS if fact.name in stored and fact not in facts_due]
 
         def load_dimension(table: Table) -> None:
             if table.name not in change.resumed:
-                _write_dimension(change, table, build_dimension(spark, table, staging, settings, DIM_DATE in tables))
+                built = build_dimension(spark, table, staging, settings, reads_holidays)
+                if table.name in stored:
+                    members = _inheriting(built.members, stored[table.name], table, reads_holidays)
+                    built = Screened(members, built.rejected)
+                write_dimension(change, table, built)
+            require_keys_kept(stored, change, table, other_facts)
 
         def load_fact(table: Table) -> None:
             if table.name not in change.resumed:
                 _write_fact(change, table, staging)
             require_integrity(change, [table])
 
+        def check_dimensions() -> None:
+            require_integrity(change, dimensions_due)
+            if any(table.advised_widths for table in dimensions_due):
+                report_overlong_values(change)
+
         run_concurrently(spark, load_dimension, dimensions_due)
-        steps = [*(partial(load_fact, fact) for fact in facts_due), partial(require_integrity, change, dimensions_due)]
-        run_concurrently(spark, lambda step: step(), steps)
+        run_concurrently(spark, call, [*(partial(load_fact, fact) for fact in facts_due), check_dimensions])
     return warehouse.snapshot()
 
 
-def _write_dimension(change: Change, table: Table, screened: Screened) -> None:
+def _inheriting(members: DataFrame, stored: DataFrame, table: Table, has_holidays: bool) -> DataFrame:
+    """New members with what they take over from the stored ones. Days and channels have keys by rule."""
+    if table == DIM_DATE and not has_holidays:
+        marked = stored.where("is_holiday").selectExpr("string(calendar_date) as holiday_date", "holiday_name")
+        return with_holidays(members, marked)
+    return members if table in (DIM_DATE, DIM_BRANCH) else successors(members, stored, table)
+
+
+def write_dimension(change: Change, table: Table, screened: Screened) -> None:
     """The dimension goes last, so that a resumed load which finds it also has its quarantine."""
     if table.quarantine and table.quarantine not in change.resumed:
         change.replace(table.quarantine, screened.rejected)
@@ -114,8 +131,10 @@ def _write_dimension(change: Change, table: Table, screened: Screened) -> None:
 
 
 def _write_fact(change: Change, fact: Table, staging: Tables) -> None:
-    """The fact and its quarantine come out of a single pass."""
-    screened = screened_rows(fact, staging, change)
+    """The fact and its quarantine come out of a single pass, with few files in each partition."""
+    screened, partitions = screened_rows(fact, staging, change), (YEAR,)
+    if fact == FACT_SALES:
+        screened, partitions = with_block(change, screened), SALES_PARTITIONS
     target = F.when(F.isnull("reason"), fact.name).otherwise(fact.quarantine)
     columns = {fact.name: accepted(screened, fact).columns, fact.quarantine: refused(screened, fact).columns}
-    change.replace_several(screened, target, columns, partition_by=YEAR)
+    change.replace_several(screened.hint("rebalance", *partitions), target, columns, partitions)

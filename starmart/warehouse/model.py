@@ -6,19 +6,25 @@ from dataclasses import dataclass
 
 from starmart.operators.constraints import ColumnRule, optional, required
 
-# Facts are stored in one partition per year, under this extra column.
+# Facts are partitioned by this extra column, and sales also by their block of invoices.
 YEAR = "year"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A dimension, or a fact if it has ``dimensions``. Rows it refuses are kept in its ``quarantine``."""
+    """A dimension, or a fact if it has ``dimensions``. Rows it refuses are kept in its ``quarantine``.
+
+    A dimension's ``natural_key`` identifies a member from one load to the next. Values that exceed one of the
+    ``advised_widths`` are stored all the same, and reported.
+    """
 
     name: str
     primary_key: tuple[str, ...]
     rules: tuple[ColumnRule, ...]
     quarantine: str | None = None
     dimensions: tuple[Table, ...] = ()
+    natural_key: tuple[str, ...] = ()
+    advised_widths: tuple[ColumnRule, ...] = ()
 
     @property
     def key(self) -> str:
@@ -37,6 +43,8 @@ class Table:
 DIM_DATE = Table(
     "dim_date",
     primary_key=("date_sk",),
+    natural_key=("calendar_date",),
+    advised_widths=(optional("holiday_name", 100),),
     rules=(
         required("date_sk"),
         required("calendar_date"),
@@ -57,6 +65,7 @@ DIM_DATE = Table(
 DIM_PRODUCT = Table(
     "dim_product",
     primary_key=("product_sk",),
+    natural_key=("product_id",),
     quarantine="rejected_products",
     rules=(
         required("product_sk"),
@@ -73,6 +82,8 @@ DIM_PRODUCT = Table(
 DIM_CUSTOMER = Table(
     "dim_customer",
     primary_key=("customer_sk",),
+    natural_key=("customer_id",),
+    advised_widths=(optional("region", 100),),
     quarantine="rejected_customers",
     rules=(
         required("customer_sk"),
@@ -90,6 +101,7 @@ DIM_CUSTOMER = Table(
 DIM_EMPLOYEE = Table(
     "dim_employee",
     primary_key=("employee_sk",),
+    natural_key=("employee_id",),
     quarantine="rejected_employees",
     rules=(
         required("employee_sk"),
@@ -109,6 +121,7 @@ DIM_EMPLOYEE = Table(
 DIM_GEOGRAPHY = Table(
     "dim_geography",
     primary_key=("geography_sk",),
+    natural_key=("region", "state", "city", "zip_code"),
     quarantine="rejected_regions",
     rules=(
         required("geography_sk"),
@@ -122,6 +135,7 @@ DIM_GEOGRAPHY = Table(
 DIM_BRANCH = Table(
     "dim_branch",
     primary_key=("branch_sk",),
+    natural_key=("branch_id",),
     rules=(required("branch_sk"), required("branch_id"), required("branch_type", 50)),
 )
 

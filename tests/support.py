@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import STAGING_SCHEMAS
+from starmart.sources.store import Snapshot
 
 Rows = Iterable[Sequence[Any]] | str
 
@@ -86,5 +87,11 @@ def assert_rows(actual: DataFrame, expected: Rows) -> None:
     assert_same_table(actual, _arrow(expected, actual.schema))
 
 
+def rows_written(before: Snapshot, after: Snapshot, table: str) -> int:
+    """How many of a table's rows lie in folders that the earlier version did not have."""
+    folders = set(after.folders(table)) - set(before.folders(table))
+    return sum(pq.read_metadata(path).num_rows for folder in folders for path in Path(folder).glob("*.parquet"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

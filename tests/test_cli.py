@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,9 +9,12 @@ import pytest
 
 from starmart.cli import job_options, main
 from starmart.jobs import JOBS
+from starmart.sources.databases import SALES_SYSTEM_COLUMNS
+from starmart.sources.files import CUSTOMER_ELEMENTS
+from starmart.sources.staging import SchemaMismatch
 from starmart.sources.store import Store
 from tests.samples import WORKED_STOCK, WORKED_TABLES
-from tests.support import assert_rows, write_staging, write_table
+from tests.support import assert_rows, assert_same_table, frame, write_staging, write_table
 
 
 @pytest.fixture
@@ -67,6 +71,59 @@ def test_verify_passes_a_load_and_fails_on_damage(spark, starmart, tmp_path, cap
     assert "Bo Sample" in capsys.readouterr().out
 
 
+@pytest.fixture
+def sources(spark, tmp_path):
+    """The worked tables as the files that the source systems deliver, and the description of those."""
+    described = {}
+    for table, text in WORKED_TABLES.items():
+        rows, path = frame(spark, table, text), str(tmp_path / "inbox" / table)
+        if table.startswith("customers"):
+            rows.withColumnsRenamed(CUSTOMER_ELEMENTS).write.xml(path, rowTag="CUSTOMER")
+            described[table] = {"kind": "xml", "path": path}
+        elif table in ("employees", "holidays"):
+            rows.write.csv(path, header=True)
+            described[table] = {"kind": "sheet", "path": path}
+        elif table in ("stock", "products", "regions"):
+            rows.write.csv(path, sep=";")
+            described[table] = {"kind": "text", "path": path, "delimiter": ";"}
+        else:
+            rows.withColumnsRenamed(SALES_SYSTEM_COLUMNS.get(table, {})).write.parquet(path)
+            described[table] = {"kind": "export", "path": path, "column_names": SALES_SYSTEM_COLUMNS.get(table, {})}
+    return described
+
+
+def test_from_the_source_systems_to_a_verified_warehouse(spark, starmart, sources, tmp_path, capsys):
+    def load(output, **changed):
+        (tmp_path / "sources.json").write_text(json.dumps({**sources, **changed}))
+        locations = [tmp_path / name for name in ("sources.json", "staging", "warehouse")]
+        starmart("load-sources", *locations, "--load-id", "nightly", "--output", tmp_path / output)
+        return spark.read.parquet(str(tmp_path / output))
+
+    for lacking in ({"prices": {**sources["prices"], "column_names": {}}}, {"regions": sources["products"]}):
+        with pytest.raises(SchemaMismatch):
+            load("never", **lacking)
+    assert not list(tmp_path.glob("*/_published/*"))
+
+    figures = load("first")
+    assert figures.count() == 22
+    assert_rows(
+        figures.where("control_total is not null"),
+        """
+        processed_sales,view,12,662.10,4
+        fact_sales,warehouse,11,662.10,4
+        processed_stock,view,6,96,
+        fact_stock,warehouse,5,96,
+        """,
+    )
+    assert_same_table(load("again", stock={"kind": "text", "path": "/gone/since"}), figures)
+
+    for view in ("processed_sales", "processed_stock"):
+        spark.catalog.dropTempView(view)
+    query = "SELECT sum(gross_amount) + (SELECT count(*) FROM processed_stock) FROM processed_sales"
+    starmart("sql", tmp_path / "staging", query)
+    assert "668.10" in capsys.readouterr().out
+
+
 def test_a_stream_takes_in_what_has_arrived(spark, starmart, tmp_path):
     write_table(tmp_path / "inbox" / "stock" / "monday.parquet", "stock", WORKED_STOCK)
     starmart("stream", "stock-balances", tmp_path / "inbox", tmp_path / "target")

@@ -18,14 +18,15 @@ from starmart.maintenance.stock import append_days, merge_late_movements, stored
 from starmart.plans.invoices import discounted_invoices
 from starmart.plans.sales_lines import history_lines, merge_feeds, staged_lines
 from starmart.plans.stock import processed_stock
+from starmart.session import BLOCK_INVOICES, session_settings
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
 from starmart.warehouse.calendar import plain_calendar
-from starmart.warehouse.integrity import require_integrity
+from starmart.warehouse.integrity import IntegrityError, require_integrity
 from starmart.warehouse.loading import load_tables
 from starmart.warehouse.model import FACT_SALES
 from tests.samples import WORKED_TABLES, odd_tables
-from tests.support import assert_rows, assert_same_table, frame, write_staging
+from tests.support import assert_rows, assert_same_table, frame, rows_written, write_staging
 
 
 @pytest.fixture
@@ -196,7 +197,7 @@ def test_a_corrected_invoice_leaves_its_old_year_and_the_quarantine(spark, store
 
     first = "1,1,2007-06-01,1,1,1,1\n2,2,2008-06-01,1,1,1,1\n3,3,2008-06-01,1,1,1,1\n4,4,2008-06-01,1,1,99,1"
     load_tables(staged(first), store, [FACT_SALES])
-    (untouched,) = (folder for folder in files_of(store)["fact_sales"] if folder.endswith("2007"))
+    (untouched,) = (folder for folder in files_of(store)["fact_sales"] if "year=2007" in folder)
     for _ in range(2):
         upsert_invoices(store, staged("5,3,2009-06-01,1,1,1,2\n6,4,2009-06-01,1,1,2,4\n7,5,2009-06-01,8,1,1,1"))
         fact = store.read("fact_sales").select("billing_id", "year", "invoice_total")
@@ -205,6 +206,33 @@ def test_a_corrected_invoice_leaves_its_old_year_and_the_quarantine(spark, store
     assert untouched in files_of(store)["fact_sales"]
 
 
+def test_one_corrected_invoice_rewrites_only_its_block(spark, store, worked):
+    def staged(numbers, quantity):
+        rows = frame(spark, "billing_history", [(1, number, "2008-06-01", 1, 1, 1, quantity) for number in numbers])
+        return {**worked, "billing": worked["billing"].limit(0), "billing_history": rows}
+
+    with session_settings(spark, {BLOCK_INVOICES.name: "10"}):
+        before = load_tables(staged(range(200), 1), store, [FACT_SALES])
+    upsert_invoices(store, staged([57], 2))
+    assert rows_written(before, store.snapshot(), "fact_sales") == 10
+    assert_rows(store.read("fact_sales").groupBy("quantity").count(), "1,199\n2,1")
+
+
+def test_deliveries_that_break_a_constraint_are_not_published(spark, store, worked):
+    tables = load_tables({**worked, "customers_wholesale": worked["customers_wholesale"].limit(0)}, store, [FACT_SALES])
+    store.replace("dim_branch", tables["dim_branch"].where("branch_sk > 0"))
+    store.replace("dim_customer", tables["dim_customer"].union(tables["dim_customer"].replace("1", "2", "customer_id")))
+    before = files_of(store)
+    for deliver in (
+        lambda: upsert_invoices(store, worked),
+        lambda: replay_sales(store),
+        lambda: merge_customers(store, frame(spark, "customers_retail", "9,Ida,,,,"), "Retail", worked["regions"], "x"),
+    ):
+        with pytest.raises(IntegrityError):
+            deliver()
+    assert files_of(store) == before
+
+
 def test_replay_moves_rows_from_the_quarantine_unless_their_key_is_taken(spark, store, worked):
     history = "1,1,2008-06-01,2,1,1,3\n2,2,2008-06-01,1,1,1,1\n3,2,2009-06-01,2,1,1,1\n4,3,2008-06-01,8,1,1,1"
     first_load = {

@@ -19,7 +19,7 @@ from starmart.operators.lookups import lookup_or_unknown, update_from
 from starmart.operators.ordering import assign_keys, with_neighbours, with_running_totals
 from starmart.operators.rows import first_per_key
 from starmart.operators.similarity import close_texts
-from starmart.operators.skew import SplitRows, find_hot_keys, salted_join, with_group_totals
+from starmart.operators.skew import SplitRows, find_hot_keys, salted_join, tiled_join, with_group_totals
 from starmart.operators.temporal import Periods, asof_join, highest_in_force, period_join
 from starmart.operators.totals import max_of, min_of, row_count, sum_of
 from tests.support import assert_rows, assert_same_table, frame
@@ -108,6 +108,12 @@ def test_salted_join_equals_a_join(lopsided):
     assert_same_table(salted_join(lopsided, other, ["key"]), lopsided.join(other, "key"))
 
 
+def test_tiled_join_equals_a_join(either_session):
+    left = either_session.range(900).selectExpr("nullif(least(id % 9, 3), 0) as key", "id % 2 as a")
+    right = either_session.range(700).selectExpr("if(id < 230, 3, id % 300) as key", "1 as b")
+    assert_same_table(tiled_join(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_salted_join_shares_a_large_output_from_small_inputs(spark):
     left, right = (spark.range(500).selectExpr("id div 500 as key", f"id as {name}") for name in ("a", "b"))
     tasks = salted_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()

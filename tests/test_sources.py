@@ -6,11 +6,13 @@ import csv
 from uuid import uuid4
 from xml.sax.saxutils import escape
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.staging_area import build_staging_area
-from starmart.sources.databases import Database, extract_tables, plan_reads
+from starmart.plans.sales import processed_sales
+from starmart.sources.databases import SALES_SYSTEM_COLUMNS, Database, extract_tables, plan_reads
 from starmart.sources.files import read_customer_xml, read_delimited, read_sheet_export, stage_records
 from starmart.sources.staging import SchemaMismatch, column_totals, read_staging, stage_tables
 from starmart.sources.store import Store
@@ -153,7 +155,7 @@ def test_extraction_is_balanced_and_complete_despite_gaps_nulls_and_repeats(stra
     assert_rows(staged, rows)
 
     reads = plan_reads(strained, database, "billing_history")
-    sizes = staged.agg(*(F.count_if(F.expr(condition)) for condition in reads)).first()
+    sizes = staged.agg(*(F.count_if(F.expr(condition.replace('"', '`'))) for condition in reads)).first()
     assert sum(sizes) == len(rows) and max(sizes) <= 25
     assert "made-up" not in repr(database)
 
@@ -166,6 +168,31 @@ def test_extraction_cleans_nothing(area, source):
     assert_rows(column_totals(staged), "prices,product_id,3,0,2\nprices,valid_from,3,1,1\nprices,price,3,0,2")
 
 
+def test_source_columns_may_have_other_and_reserved_names(area, source):
+    columns = 'discount_id CHAR, "from" CHAR, "until" CHAR, total_billing CHAR, percentage CHAR, unused INT'
+    source("discounts", columns, [("1", "a", None, "b", "c", 0)])
+    url = source("lines", '"order" INT, product_id INT, quantity INT', [(number, 1, 1) for number in range(9)])
+    column_names = {**SALES_SYSTEM_COLUMNS, "billing_detail": {"billing_id": "order"}}
+    database = Database(url, "clerk", "made-up", {"billing_detail": "lines"}, column_names, rows_per_read=3)
+    staged = extract_tables(area, database, ["discounts", "billing_detail"])
+    assert_rows(staged["discounts"], "1,a,,b,c")
+    assert_rows(staged["billing_detail"], [(number, 1, 1) for number in range(9)])
+    with pytest.raises(SchemaMismatch, match="min_total"):
+        extract_tables(area, Database(url, "clerk", "made-up"), ["discounts"])
+
+
+def test_a_missing_staging_column_is_an_error_instead_of_zero_revenue(spark, area, tmp_path):
+    folder = write_staging(tmp_path / "inputs", **WORKED_TABLES)
+    prices = pq.read_table(f"{folder}/prices.parquet").rename_columns({"price": "amount"})
+    pq.write_table(prices, f"{folder}/prices.parquet")
+    with pytest.raises(SchemaMismatch, match="price"):
+        processed_sales(spark, folder)
+
+    area.replace("prices", spark.createDataFrame(prices))
+    with pytest.raises(SchemaMismatch, match="price"):
+        read_staging(spark, area.location)["prices"]
+
+
 def test_staging_refuses_an_input_of_another_schema(spark, area):
     wrong = frame(spark, "billing_id bigint, product_id string, quantity int", "1,2,3")
     with pytest.raises(SchemaMismatch, match="product_id"):

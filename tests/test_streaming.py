@@ -9,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starmart.filesystem import Folder
-from starmart.maintenance.blocks import BLOCK
 from starmart.maintenance.invoices import stored_invoices
 from starmart.plans.invoices import discounted_invoices
 from starmart.plans.prices import price_validity_ranges
-from starmart.sources.store import Store
+from starmart.session import BLOCK_INVOICES, session_settings
+from starmart.sources.blocks import BLOCK
+from starmart.sources.store import MAX_FOLDERS, Snapshot, Store
 from starmart.streaming import headers, history, products
 from starmart.streaming.endpoints import Target, read_arrivals
 from tests.samples import WORKED_SALES, odd_tables
-from tests.support import assert_rows, assert_same_table, frame, write_staging, write_table
+from tests.support import assert_rows, assert_same_table, frame, rows_written, write_staging, write_table
 
 
 @pytest.fixture
@@ -62,11 +63,55 @@ def test_headers_and_lines_meet_in_either_order(deliver):
     deliver(headers.assemble_invoices, billing='1,,1,1,1,"north "\n,,1,1,1,East', billing_detail="2,7,\n3,7,1\n,7,1")
     store = deliver(headers.assemble_invoices, billing="2,,2,2,2,West\n" * 2, billing_detail="1,8,5\n1,9,6\n1,,5")
     assert_rows(
-        store.read(headers.ASSEMBLED_LINES),
+        store.read(headers.ASSEMBLED_LINES).drop(BLOCK),
         "1,,1,1,1,Central,8,5\n1,,1,1,1,Central,9,6\n2,,2,2,2,West,7,\n2,,2,2,2,West,7,",
     )
 
 
+@pytest.mark.parametrize(("header_copies", "line_copies"), [(400, 1_200), (1, 3_000), (3_000, 1)])
+def test_no_task_writes_most_pairs_of_an_invoice_of_identical_rows(spark, tmp_path, target, header_copies, line_copies):
+    def with_others(row, copies):
+        return [(0, *row)] * copies + [(number, *row) for number in range(1, 2 * copies + 1)]
+
+    arrivals = {
+        "billing": with_others((None, 1, 1, 1, "East"), header_copies),
+        "billing_detail": with_others((7, 1), line_copies),
+    }
+    for table, rows in arrivals.items():
+        write_table(tmp_path / table / "all.parquet", table, rows)
+    streams = [read_arrivals(spark, str(tmp_path / table), table) for table in arrivals]
+    headers.assemble_invoices(*streams, target).awaitTermination()
+
+    pairs = Store(spark, target.location).read(headers.ASSEMBLED_LINES)
+    by_task = [count for _, count in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == header_copies * line_copies + 2 * min(header_copies, line_copies)
+    assert max(by_task) < sum(by_task) / 3
+
+
+def test_a_late_line_rewrites_only_the_invoices_of_its_block(strained, deliver):
+    terms = [frame(strained, name, WORKED_SALES[name]) for name in ("prices", "discounts")]
+    with session_settings(strained, {BLOCK_INVOICES.name: "10"}):
+        lines = [(number, number, "2008-06-01", 1, 1, 1, 1) for number in range(200)]
+        before = deliver(history.keep_invoice_totals, *terms, billing_history=lines).snapshot()
+    ledger = deliver(history.keep_invoice_totals, *terms, billing_history="999,57,2008-06-01,1,1,1,2")
+    assert rows_written(before, ledger.snapshot(), "invoices") == 10
+    assert_rows(stored_invoices(ledger).where("invoice_total != 10").select("billing_id", "invoice_total"), "57,30")
+
+
+def test_a_batch_reads_few_folders_however_many_came_before(spark, tmp_path, target, monkeypatch):
+    for batch in range(30):
+        new_and_resent = [(number, None, 1, 1, 1, "East") for number in (batch, batch // 2)]
+        write_table(tmp_path / "inbox" / f"{batch}.parquet", "billing", new_and_resent)
+    folders_read, paths = [], Snapshot._paths
+    monkeypatch.setattr(Snapshot, "_paths", lambda *args: folders_read.append(len(paths(*args))) or paths(*args))
+    with session_settings(spark, {BLOCK_INVOICES.name: "12"}):
+        arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "billing", files_per_batch=1)
+        headers.drop_resent_headers(arrivals, target).awaitTermination()
+    assert max(folders_read) <= 2 * MAX_FOLDERS
+    stored = Store(spark, target.location).read(headers.DISTINCT_HEADERS)
+    assert_rows(stored.select("billing_id"), [(number,) for number in range(30)])
+
+
 def test_only_exact_copies_of_a_header_are_dropped(deliver):
     deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,East\n2,2011-12-31,1,1,1,East")
     store = deliver(headers.drop_resent_headers, billing="1,,1,,1,East\n1,,1,,1,east\n,,1,,1,East")

@@ -3,27 +3,55 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.maintenance.dimensions import refresh_dimensions
 from starmart.operators.skew import SplitRows
 from starmart.session import session_settings
 from starmart.sources.staging import SchemaMismatch, read_staging
 from starmart.sources.store import Store
-from starmart.warehouse import loading
+from starmart.warehouse import jobs, loading
 from starmart.warehouse.dimensions import Screened
 from starmart.warehouse.facts import offered_sales, screen_sales
 from starmart.warehouse.integrity import EXPECTED_COUNTS, IntegrityError, violations
 from starmart.warehouse.jobs import load_dim_product, load_warehouse, star_join_stock, verify_warehouse
-from starmart.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_STOCK, TABLES
+from starmart.warehouse.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_EMPLOYEE,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCT,
+    FACT_SALES,
+    FACT_STOCK,
+    TABLES,
+)
 from starmart.warehouse.star import sales_with_natural_keys, stock_with_natural_keys
 from tests.samples import WORKED_TABLES
 from tests.support import assert_rows, assert_same_table, frame, physical_plan, write_staging, write_table
 
 SALES = "billing_id bigint, sale_date date, product_id bigint, customer_sk bigint, quantity bigint"
 
+# One new member for every dimension, each of which sorts before a stored one, and a sale and a movement with them.
+ADDITIONS = {
+    "products": "0,Water,1 Liter",
+    "customers_wholesale": "0,Di Newcomer,,Dale,Coast,04004",
+    "employees": "0,Ed Novice,Seller,,,,",
+    "regions": "Coast,Coast,Dale,04004",
+    "holidays": "2009-02-01,Harbour Day",
+    "billing": "300,2009-06-01,0,0,2,Coast",
+    "billing_detail": "300,0,1",
+    "stock": "0,01/05/2009,3",
+}
+GROWN_TABLES = {**WORKED_TABLES, **{name: f"{WORKED_TABLES[name].strip()}\n{row}" for name, row in ADDITIONS.items()}}
+
+
+def fact_folders(tables):
+    return [tables.folders(name) for name in ("fact_sales", "fact_stock", "rejected_sales", "rejected_stock")]
+
 
 @pytest.fixture(scope="module")
 def staging_dir(tmp_path_factory):
@@ -140,19 +168,109 @@ def test_a_staging_file_without_a_declared_column_stops_the_load(spark, tmp_path
         load_dim_product(spark, str(tmp_path))
 
 
-def test_a_load_covers_what_its_tables_depend_on():
-    everything = [table.name for table in TABLES]
-    assert loading.load_scope([FACT_STOCK], []) == ([DIM_DATE, DIM_PRODUCT], [FACT_STOCK])
-    assert loading.load_scope([FACT_STOCK], everything) == ([], [FACT_STOCK])
-    assert loading.load_scope([DIM_CUSTOMER], []) == ([DIM_CUSTOMER], [])
-    assert loading.load_scope([DIM_CUSTOMER], everything) == ([DIM_CUSTOMER], [FACT_SALES])
-
+def test_a_fact_load_covers_its_dimensions_and_a_dimension_load_no_fact():
+    assert loading.load_scope([FACT_STOCK]) == ([DIM_DATE, DIM_PRODUCT], [FACT_STOCK])
+    assert loading.load_scope([DIM_CUSTOMER]) == ([DIM_CUSTOMER], [])
+
+
+@pytest.mark.parametrize(
+    ("load", "dimension", "reads"),
+    [
+        (jobs.load_dim_date, DIM_DATE, ["holidays"]),
+        (jobs.load_dim_product, DIM_PRODUCT, ["products"]),
+        (jobs.load_dim_customer, DIM_CUSTOMER, ["customers_retail", "customers_wholesale", "regions"]),
+        (jobs.load_dim_employee, DIM_EMPLOYEE, ["employees"]),
+        (jobs.load_dim_geography, DIM_GEOGRAPHY, ["regions"]),
+    ],
+)
+def test_a_dimension_load_keeps_every_key_and_leaves_the_facts_alone(spark, copy, tmp_path, load, dimension, reads):
+    for table in reads:
+        write_table(tmp_path / "masters" / f"{table}.parquet", table, GROWN_TABLES[table])
+    before = copy.snapshot()
+    members = load(spark, str(tmp_path / "masters"), copy.location)
+
+    identity = [dimension.key, *dimension.natural_key]
+    assert before[dimension.name].select(*identity).exceptAll(members.select(*identity)).isEmpty()
+    fresh = load(spark, str(tmp_path / "masters"))
+    assert_same_table(members.drop(dimension.key), fresh.drop(dimension.key))
+    assert_same_table(members.select(dimension.key), fresh.select(dimension.key))
+    assert fact_folders(copy.snapshot()) == fact_folders(before)
+
+
+def test_a_dimension_load_that_would_change_keys_in_use_is_refused(spark, staging_dir, copy, tmp_path):
+    without_first = write_staging(tmp_path / "next", products=WORKED_TABLES["products"].replace("01,Cola", "9,Cola"))
+    manifests = set(Path(copy.location).glob("_published/*"))
+    with pytest.raises(IntegrityError, match="load_warehouse"):
+        load_dim_product(spark, without_first, copy.location)
+    with pytest.raises(IntegrityError, match="dim_date would change keys"):
+        jobs.load_dim_date(spark, staging_dir, copy.location, first_day=date(2001, 1, 1))
+    assert set(Path(copy.location).glob("_published/*")) == manifests
+
+
+def test_a_later_fact_load_equals_a_fresh_one_apart_from_the_keys(spark, copy, tmp_path):
+    grown, before = write_staging(tmp_path / "next", **GROWN_TABLES), copy.snapshot()
+    numbered = ["product_sk", "customer_sk", "employee_sk", "geography_sk"]
+    later, fresh = (jobs.load_fact_sales(spark, grown, location) for location in (copy.location, None))
+    assert_same_table(later.drop(*numbered), fresh.drop(*numbered))
+    assert_rows(later.where("billing_id = 300").select(*numbered), "7,3,2,5")
+    assert_same_table(stock_with_natural_keys(copy.snapshot()), stock_with_natural_keys(before))
+
+    later, fresh = (jobs.load_fact_stock(spark, grown, location) for location in (copy.location, None))
+    assert_same_table(later.drop("product_sk"), fresh.drop("product_sk"))
+    assert copy.read("dim_date").where("is_holiday").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("load", "join"), [(jobs.load_fact_sales, jobs.star_join_sales), (jobs.load_fact_stock, star_join_stock)]
+)
+def test_stored_and_trial_star_joins_agree_on_holidays(spark, tmp_path, load, join):
+    grown, warehouse_dir = write_staging(tmp_path / "staging", **GROWN_TABLES), str(tmp_path / "warehouse")
+    load(spark, grown, warehouse_dir)
+    stored = join(spark, grown, warehouse_dir)
+    assert_same_table(stored, join(spark, grown))
+    assert not stored.where("is_holiday").isEmpty() and all("year=" in path for path in stored.inputFiles())
+
+
+def test_a_refresh_updates_adds_and_keeps_members_and_then_changes_nothing(spark, copy, tmp_path):
+    masters = {**WORKED_TABLES, "products": "2,Diet Cola,1 Liter\n0,Water,1 Liter\nx,Broken,Keg", "stock": []}
+    staging, before = read_staging(spark, write_staging(tmp_path / "masters", **masters)), copy.snapshot()
+    shown = ["member_id", "member_sk", "previous_sk", "change", "sales_rows"]
+    products = refresh_dimensions(copy, staging).where("table_name = 'dim_product' and member_id < '3'")
+    assert_rows(products.select(*shown), "0,7,,inserted,0\n1,1,1,kept,4\n2,2,2,updated,3")
+    assert_rows(copy.read("rejected_products").select("reason"), "product_id is missing")
+
+    refreshed = copy.snapshot()
+    assert refresh_dimensions(copy, staging).where("change != 'kept'").isEmpty()
+    assert_same_table(copy.read("dim_product"), refreshed["dim_product"])
+    assert fact_folders(copy.snapshot()) == fact_folders(before)
+
+
+def test_overlong_holiday_names_and_regions_are_stored_and_reported(spark, tmp_path, caplog):
+    tables = {**WORKED_TABLES, "holidays": f"2000-01-02,{'h' * 101}", "regions": f"{'r' * 101},Upland,Alder,01001"}
+    staging = read_staging(spark, write_staging(tmp_path, **tables))
+    warehouse = loading.load_tables(staging, Store(spark), [DIM_DATE, DIM_CUSTOMER])
+    assert_rows(warehouse["overlong_values"], f"dim_date,holiday_name,2,{'h' * 101}\ndim_customer,region,1,{'r' * 101}")
+    assert "2 values are longer" in caplog.text
+
+
+def test_an_audit_finds_missing_surplus_and_outdated_rows_and_only_reads(spark, staging_dir, loaded, tmp_path):
+    files = set(Path(loaded.location).rglob("*"))
+    assert jobs.reconcile_warehouse(spark, staging_dir, loaded.location).isEmpty()
 
-def test_renumbering_a_dimension_takes_its_facts_along(spark, loaded, copy, tmp_path):
-    products = WORKED_TABLES["products"] + "0,Water,1 Liter"
-    load_dim_product(spark, write_staging(tmp_path / "next", **{**WORKED_TABLES, "products": products}), copy.location)
-    before, after = (stock_with_natural_keys(store.snapshot()) for store in (loaded, copy))
-    assert_same_table(after, before.withColumn("product_sk", F.col("product_sk") + 1))
+    details = GROWN_TABLES["billing_detail"].replace("201,1,10", "201,1,1").replace("202,1,10", "998,1,1")
+    changed = write_staging(tmp_path, **{**GROWN_TABLES, "billing_detail": details})
+    later_session = spark.newSession()
+    assert_rows(
+        jobs.reconcile_warehouse(later_session, changed, loaded.location),
+        """
+        fact_sales,201,,1,different,95,10
+        fact_sales,202,,1,surplus,120,
+        fact_sales,300,,0,missing,,0
+        fact_stock,,2009-01-05,0,missing,,3
+        """,
+    )
+    assert all(map(later_session.catalog.tableExists, ("processed_sales", "processed_stock", "stock", "fact_sales")))
+    assert set(Path(loaded.location).rglob("*")) == files
 
 
 def test_verifying_only_reads(spark, empty_dir, loaded):
