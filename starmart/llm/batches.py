@@ -18,7 +18,7 @@ from starmart.llm.corpus import whole_text
 Batches = Iterable[pa.RecordBatch]
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
 
@@ -53,7 +53,10 @@ def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     slice_of_row = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
     starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+    # Workers outlive their tasks, and would otherwise hold on to the most memory that any job has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _offer_library(spark: SparkSession) -> None:

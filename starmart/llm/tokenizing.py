@@ -65,20 +65,26 @@ class Encoder:
         return np.concatenate(ids), bounds_of(np.array([len(part) for part in ids]))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget_words()
         words, text_bounds = _cut_into_words(texts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = coded.dictionary
-        new_ids = (
-            self._encode_words(self._words[start : start + _WORDS_PER_CALL])
-            for start in range(known, len(self._words), _WORDS_PER_CALL)
-        )
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        data, word_bounds = bytes_of(self._word_ids.take(coded.indices[known:]))
+        coded = pc.dictionary_encode(words)
+        data, word_bounds = bytes_of(self._recall(coded.dictionary).take(coded.indices))
         return data.view(TOKEN_ID), word_bounds[text_bounds] // TOKEN_ID.itemsize
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Those that are not remembered yet are encoded first."""
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        # The few words of the slice are hashed, and the many remembered ones looked up among them.
+        found, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        groups = [distinct.take(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, groups)])
+        self._words = pa.concat_arrays([self._words, *groups])
+        return self._word_ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)

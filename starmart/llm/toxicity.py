@@ -7,9 +7,10 @@ the density from which a document counts as toxic.
 from __future__ import annotations
 
 import math
-from collections.abc import Set
+from collections import Counter
+from collections.abc import Callable, Set
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import from_text, records
+from starmart.llm.batches import Batches, from_text, map_batches, records, text_slices
 from starmart.llm.corpus import (
     MAX_EXAMPLES,
     ids_and_texts,
@@ -82,24 +83,24 @@ def fit_toxicity(
     sample = labelled_sample(ids_and_texts(docs), labels, max_examples)
     examples = materialize(sample.select("label", "text", from_text(_families, "long").alias("family")))
 
-    word_counts = materialize(_tally(examples, from_text(_words_and_stems, "array<string>")))
+    word_counts = materialize(_tally(examples, _words_and_stems))
     toxic, clean = word_counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return ToxicityModel(Lexicon({}))
     chance = toxic / (toxic + clean)
 
     suspects = _without_idle_stems(_best(word_counts, _excess(chance), _MIN_EXCESS, max_terms))
-    phrase_counts = _tally(examples, from_text(partial(_phrases_around, suspects), "array<string>"))
+    phrase_counts = _tally(examples, partial(_phrases_around, suspects))
     harmless = _best(phrase_counts.where("toxic = 0"), F.col("clean"), _EXCEPTION_DOCUMENTS, max_terms)
     exceptions = [row.entry for row in harmless]
 
-    unweighted = ToxicityModel(Lexicon(dict.fromkeys(suspects, 1.0), exceptions))
-    term_counts = _tally(examples, unweighted.assessment()["terms"])
+    unweighted = Lexicon(dict.fromkeys(suspects, 1.0), exceptions)
+    term_counts = _tally(examples, lambda text: unweighted.search(text)[0].keys())
     precise = term_counts.where(F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
     beliefs = {row.entry: row.merit for row in _best(precise, _belief(chance), 0.5, max_terms)}
 
-    weights = {term: belief for term, belief in beliefs.items() if beliefs.keys().isdisjoint(_stems(term) - {term})}
-    needed = [phrase for phrase in exceptions if any(_is_listed(word, weights.keys()) for word in phrase.split())]
+    weights = {term: belief for term, belief in beliefs.items() if beliefs.keys().isdisjoint(_wider(term))}
+    needed = [phrase for phrase in exceptions if _listed(set(phrase.split()), weights.keys())]
     lexicon = Lexicon(weights, needed)
     return ToxicityModel(lexicon, _best_threshold(examples, lexicon)) if weights else ToxicityModel(lexicon)
 
@@ -125,52 +126,68 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(least)
 
 
-def _stems(entry: str) -> set[str]:
-    """The entries with a free ending that match whatever a word or stem matches."""
-    letters = entry.rstrip("*")
-    return {f"{letters[:length]}*" for length in _STEM_LENGTHS if length <= len(letters)}
+def _stems(words: Set[str]) -> set[str]:
+    """The entries with a free ending that match any of the words."""
+    return {word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
 
 
-def _is_listed(word: str, entries: Set[str]) -> bool:
-    return word in entries or not entries.isdisjoint(_stems(word))
+def _wider(entry: str) -> set[str]:
+    """The other entries that match all that an entry does."""
+    return _stems({entry.rstrip("*")}) - {entry}
 
 
-def _words_and_stems(texts: pa.Array) -> pa.Array:
-    stems = cache(_stems)
-    word_sets = (set(readings(text)[0].split()) for text in texts.to_pylist())
-    return pa.array([list(words.union(*map(stems, words))) for words in word_sets], pa.list_(pa.string()))
+def _listed(words: Set[str], entries: Set[str]) -> set[str]:
+    beginnings = tuple(stem.rstrip("*") for stem in entries & _stems(words))
+    return {word for word in words if word in entries or word.startswith(beginnings)}
 
 
 def _without_idle_stems(tallied: list[Row]) -> frozenset[str]:
     """A stem has to earn its reach, by finding more toxic documents than any one entry below it."""
     toxic = {row.entry: row.toxic for row in tallied}
-    idle = {stem for entry in toxic for stem in _stems(entry) - {entry} if toxic.get(stem) == toxic[entry]}
+    idle = {stem for entry in toxic for stem in _wider(entry) if toxic.get(stem) == toxic[entry]}
     return frozenset(toxic.keys() - idle)
 
 
-def _phrases_around(suspects: Set[str], texts: pa.Array) -> pa.Array:
-    is_suspect = cache(partial(_is_listed, entries=suspects))
+def _words_and_stems(text: str) -> set[str]:
+    words = set(readings(text)[0].split())
+    return words | _stems(words)
 
-    def phrases(text: str) -> list[str]:
-        pairs = pairwise(readings(text)[0].split())
-        return list({f"{first} {second}" for first, second in pairs if is_suspect(first) or is_suspect(second)})
 
-    return pa.array(map(phrases, texts.to_pylist()), pa.list_(pa.string()))
+def _phrases_around(suspects: Set[str], text: str) -> set[str]:
+    words = readings(text)[0].split()
+    found = _listed(set(words), suspects)
+    return {f"{first} {second}" for first, second in pairwise(words) if first in found or second in found}
 
 
-def _tally(examples: DataFrame, entries: Column) -> DataFrame:
+def _tally(examples: DataFrame, entries_of: Callable[[str], Set[str]]) -> DataFrame:
     """Per ``entry``, the ``toxic`` and the ``clean`` documents that have it.
 
     A family of toxic copies counts once, or else every rare word in it would look toxic.
     """
-    toxic = F.col("label") == 1
     return (
-        examples.select("label", "family", F.explode(entries).alias("entry"))
+        map_batches(examples, partial(_sightings, entries_of), "entry string, toxic_family long, clean long")
+        .groupBy("entry", "toxic_family")
+        .agg(F.sum("clean").alias("clean"))
         .groupBy("entry")
-        .agg(F.count_distinct(F.when(toxic, F.col("family"))).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        .agg(F.count("toxic_family").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
+def _sightings(entries_of: Callable[[str], Set[str]], batches: Batches) -> Batches:
+    schema = pa.schema({"entry": pa.string(), "toxic_family": pa.int64(), "clean": pa.int64()})
+    for examples in text_slices(batches):
+        in_toxic, families, in_clean = [], [], Counter()
+        for example in examples.to_pylist():
+            entries = entries_of(example["text"])
+            if example["label"]:
+                in_toxic += entries
+                families += [example["family"]] * len(entries)
+            else:
+                in_clean.update(entries)
+        yield pa.record_batch([in_toxic, families, [0] * len(families)], schema)
+        yield pa.record_batch([list(in_clean), [None] * len(in_clean), list(in_clean.values())], schema)
+
+
 def _excess(chance: float) -> Column:
     """The log-likelihood ratio by which an entry's share of toxic documents exceeds chance, or null if it does not."""
     toxic, clean = F.col("toxic"), F.col("clean")
