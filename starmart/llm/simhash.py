@@ -20,6 +20,7 @@ from starmart.llm.batches import Batches, from_text, map_batches
 from starmart.llm.corpus import broadcast_if_few, read_table, text_digest
 from starmart.operators.components import connected_components
 from starmart.operators.rows import stack
+from starmart.operators.skew import fanned_out
 from starmart.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -73,13 +74,15 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, blo
         .select("table", "key", F.ceil(F.col("count") / block_size).alias("blocks"))
     )
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")), F.col("other")
-    tiles = (
+    dealt = (
         entries.join(broadcast_if_few(shared_buckets), ["table", "key"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((own != other) | (F.col("blocks") == 1))
-        .groupBy("table", "key", F.least(own, other), F.greatest(own, other))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
     )
+    # Without a shuffle of their own, a bucket's tiles would all stay in the task that joined it.
+    tile = ["table", "key", "low", "high"]
+    tiles = fanned_out(dealt, *tile).groupBy(*tile).agg(F.collect_list("fingerprint").alias("members"))
     return map_batches(tiles.select("members"), partial(_link_tiles, max_distance), "first long, second long")
 
 
@@ -93,12 +96,12 @@ def group_near_duplicates(
     returned as often as they came, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    components = _components(prints.withColumnRenamed("doc_id", "name"), max_distance)
-    return prints.join(broadcast_if_few(components), "fingerprint").select(
+    groups = _groups(prints.withColumnRenamed("doc_id", "name"), max_distance)
+    return prints.join(groups, "fingerprint", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.col("first_name").alias("component_id"),
-        F.col("size").alias("component_size"),
+        F.coalesce("first_name", "doc_id").alias("component_id"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -112,31 +115,31 @@ def drop_near_duplicates(
     """
     name = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_digest().alias("digest"))
     prints = materialize(docs.select(name.alias("name"), fingerprint(shingle_words).alias("fingerprint")))
-    crowded = _components(prints, max_distance).where(F.col("size") > 1)
     affected = materialize(
-        prints.join(broadcast_if_few(crowded), "fingerprint")
+        prints.join(_groups(prints, max_distance), "fingerprint")
         .groupBy("name", (F.col("name") == F.col("first_name")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
     named = docs.select(name.alias("name"), F.struct("*").alias("row"))
-    kept = named.join(broadcast_if_few(affected), "name", "left_anti")
+    kept = named.join(broadcast_if_few(affected.select("name")), "name", "left_anti")
     repeated = affected.where("stays")
     if not repeated.isEmpty():
         kept = stack(kept, named.join(broadcast_if_few(repeated), "name", "left_semi").dropDuplicates(["name"]))
     return kept.select("row.*")
 
 
-def _components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct ``fingerprint``, the least ``name`` in its component and the component's number of rows."""
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each ``fingerprint`` whose component has several rows, their least ``name`` and their number."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("name").alias("name"), F.count("*").alias("size")))
     labels = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    labelled = materialize(
-        distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    members = materialize(
+        distinct.join(labels, "fingerprint", "left")
+        .where(F.col("component").isNotNull() | (F.col("size") > 1))
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    totals = materialize(labelled.groupBy("component").agg(F.min("name").alias("first_name"), F.sum("size").alias("size")))
-    members = labelled.select("fingerprint", "component")
-    return materialize(members.join(broadcast_if_few(totals), "component").drop("component"))
+    totals = members.groupBy("component").agg(F.min("name").alias("first_name"), F.sum("size").alias("size"))
+    return materialize(members.select("fingerprint", "component").join(materialize(totals), "component"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from starmart.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.support import ODD_ROWS, bag, documents, odd_documents, prose, sample_rows
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def plain_fingerprint(text):
@@ -38,7 +38,7 @@ def components(nodes, edges):
 
 
 def near_pairs(values, distance=4):
-    return [(first, second) for first, second in combinations(values, 2) if ((first ^ second) % 2**64).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 def plain_groups(rows):
@@ -74,6 +74,11 @@ def test_crowded_buckets_lose_no_link_and_invent_none(spark, block_size):
     assert components(values, links.collect()) == expected and len(set(expected.values())) > 3
 
 
+def test_tiles_leave_the_task_of_their_bucket_when_nothing_is_broadcast(strained):
+    plan = physical_plan(link_fingerprints(frame(strained, "fingerprint bigint", "0\n1\n3")))
+    assert re.search(r"Exchange hashpartitioning\(table#\d+, key#\d+L, low#\d+L, high#", plan)
+
+
 def test_odd_rows_are_grouped_as_by_comparing_all_pairs(strained):
     assert bag(group_near_duplicates(odd_documents(strained))) == bag(plain_groups(ODD_ROWS))
 
@@ -102,7 +107,8 @@ def test_an_id_with_two_texts_loses_only_the_copied_one(spark):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert group_near_duplicates(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert group_near_duplicates(nothing).count() == drop_near_duplicates(nothing).count() == 0
 
 
 def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
