@@ -4,35 +4,54 @@ from __future__ import annotations
 
 import numpy as np
 
-from starmart.llm.ragged import bounds_of, owners, ranges
+from starmart.llm.ragged import bounds_of
 
+STRETCH = 256
 
-def best_labels(scores: np.ndarray, codes: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels that maximise each sequence's summed scores less ``penalty`` per change. Ties keep the label.
 
-    ``codes`` holds the sequences one after another, and an element earns ``scores[code, label]``. All sequences
-    advance together, longest first, so that one step is a few array operations however many there are.
+def best_labels(
+    scores: np.ndarray, codes: np.ndarray, lengths: np.ndarray, penalty: float, stretch: int = STRETCH
+) -> np.ndarray:
+    """The labels that maximise each sequence's summed scores less ``penalty`` per change.
+
+    ``codes`` holds the sequences one after another, and an element earns ``scores[code, label]``. They are
+    treated as one long sequence, in which a change is free wherever one of them begins.
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    in_step_order = bounds_of(lengths)[longest_first][ranges(0, running)] + owners(running)
-    stepped_codes, by_label = codes[in_step_order], np.ascontiguousarray(scores.T)
-    steps = list(zip(bounds_of(running).tolist(), running.tolist()))
-
-    # How far each label is behind the best one after every element. From the penalty on, changing is as good.
-    behind = np.empty((len(by_label), len(codes)), scores.dtype)
-    current = np.zeros((len(by_label), len(lengths)), scores.dtype)
-    for start, width in steps:
-        current = np.minimum(current[:, :width], penalty) - by_label.take(stepped_codes[start : start + width], axis=1)
-        current -= current.min(axis=0)
-        behind[:, start : start + width] = current
-
-    chosen, places = behind.argmin(axis=0), np.arange(len(codes))
-    for (start, _), (later, width) in zip(steps[-2::-1], steps[:0:-1]):
-        following = chosen[later : later + width]
-        stays = behind[following, places[start : start + width]] <= penalty
-        np.copyto(chosen[start : start + width], following, where=stays)
-
-    labels = np.empty_like(chosen)
-    labels[in_step_order] = chosen
+    entry_costs = np.full(len(codes) + 1, penalty, scores.dtype)
+    entry_costs[bounds_of(lengths)] = 0
+    behind = _forward(np.ascontiguousarray(scores.T), codes, entry_costs[:-1], stretch)
+
+    # For the best path that has a label at an element: where it last changed to that label.
+    entered = np.zeros(behind.shape, np.int32)
+    entered[:, 1:] = (behind[:, :-1] >= entry_costs[1:-1]) * np.arange(1, len(codes), dtype=np.int32)
+    np.maximum.accumulate(entered, axis=1, out=entered)
+
+    labels, end = np.empty(len(codes), np.int64), len(codes)
+    while end:
+        label = behind[:, end - 1].argmin()
+        start = entered[label, end - 1]
+        labels[start:end], end = label, start
     return labels
+
+
+def _forward(by_label: np.ndarray, codes: np.ndarray, entry_costs: np.ndarray, stretch: int) -> np.ndarray:
+    """By label and element, how far the best path that ends there is behind the best of all.
+
+    Stretches of the sequence advance side by side, from a guess at the state before them. Those whose guess was
+    wrong are run again until none is, so the result is exact. A label that falls behind by more than the penalty
+    forgets its past, which is why two runs nearly always suffice.
+    """
+    padding = (0, -len(codes) % stretch)
+    step_codes, step_costs = (np.pad(values, padding).reshape(-1, stretch).T for values in (codes, entry_costs))
+    guesses = np.zeros((len(by_label), step_codes.shape[1]), by_label.dtype)
+    behind, pending = np.empty((stretch, *guesses.shape), by_label.dtype), np.arange(guesses.shape[1])
+    while len(pending):
+        current = guesses[:, pending]
+        for step in range(stretch):
+            current = np.minimum(current, step_costs[step, pending]) - by_label.take(step_codes[step, pending], axis=1)
+            current -= current.min(axis=0)
+            behind[step][:, pending] = current
+        reached = behind[-1, :, :-1]
+        pending = 1 + np.flatnonzero((reached != guesses[:, 1:]).any(axis=0))
+        guesses[:, 1:] = reached
+    return behind.transpose(1, 2, 0).reshape(len(by_label), -1)[:, : len(codes)]

@@ -19,7 +19,7 @@ def tagged(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = [(language, prose(n, 400, language)) for n, language in enumerate(["north", "north", "south", "east"] * 5)]
+    examples = [(name, prose(n, 400, name)) for n, name in enumerate(["north", "north", "south", "east"] * 5)]
     return fit_languages(tagged(spark, [*examples, (None, "unlabelled"), ("und", "unclear"), ("north", None)]))
 
 
@@ -33,12 +33,13 @@ def test_no_labelling_beats_the_one_found(lengths, penalty, seed):
     random = np.random.default_rng(seed)
     scores, codes = -random.integers(0, 8, (5, 3)).astype(np.float32), random.integers(0, 5, sum(lengths))
     scores[0, 1:] = -np.inf
-    found = best_labels(scores, codes, np.array(lengths), penalty)
+    found = best_labels(scores, codes, np.array(lengths), penalty, stretch=1 + seed % 7)
 
     def worth(part, path):
         return scores[part, np.array(path, int)].sum() - penalty * np.count_nonzero(np.diff(path))
 
     for part, path in zip(*(np.split(values, np.cumsum(lengths)[:-1]) for values in (codes, found))):
+        assert np.array_equal(path, best_labels(scores, part, np.array([len(part)]), penalty))
         assert worth(part, path) == max(worth(part, other) for other in product(range(3), repeat=len(part)))
 
 
