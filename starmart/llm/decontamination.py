@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Batches, from_text, map_batches, text_slices
@@ -24,11 +24,14 @@ from starmart.llm.bloom import BloomFilter
 from starmart.llm.corpus import broadcast_if_few, read_table, text_digest, whole_text
 from starmart.llm.ragged import bounds_of
 from starmart.llm.words import LETTERS_AND_DIGITS, blank_others, words_of_class
+from starmart.operators.lookups import join_aggregate
 from starmart.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
+# A hash is common if more items than this have it in their signature.
+_COMMON_ITEMS = 8
 # One text is verified against about this many items at a time, at most.
 _ITEMS_PER_ROW = 5_000
 # Absorbs the rounding error of a share times a count.
@@ -107,6 +110,24 @@ def sketch_items(benchmark: DataFrame, shingle_words: int, min_containment: floa
     )
 
 
+def index_signatures(sketches: DataFrame) -> DataFrame:
+    """One row per ``item`` and ``hash`` to look up, with the item's ``min_hits`` among those.
+
+    A hash that many items share, as from a question template, would make them all candidates for any text with
+    that phrase. Such hashes are taken as hit without looking, for as long as one real hit is still required.
+    """
+    entries = sketches.select("item", "min_hits", F.explode("signature").alias("hash"))
+    signature = Window.partitionBy("item")
+    commonness = F.row_number().over(signature.orderBy(F.desc("count"), "hash"))
+    return (
+        join_aggregate(entries, entries.groupBy("hash").count(), ["hash"])
+        .withColumn("granted", (F.col("count") > _COMMON_ITEMS) & (commonness < F.col("min_hits")))
+        .withColumn("min_hits", F.col("min_hits") - F.count_if("granted").over(signature))
+        .where("not granted")
+        .select("item", "hash", "min_hits")
+    )
+
+
 def _match_texts(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     """The verified ``containment`` of each ``item`` in each document text, both named by ``digest``.
 
@@ -115,7 +136,7 @@ def _match_texts(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_
     if shingle_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A shingle needs a word, and the containment must lie in (0, 1]")
     items = materialize(sketch_items(benchmark, shingle_words, min_containment))
-    index = items.select("item", "min_hits", F.explode("signature").alias("hash"))
+    index = materialize(index_signatures(items))
 
     probe = partial(_probe, shingle_words, BloomFilter.of(index))
     probed = map_batches(docs.select(whole_text().alias("text")), probe, "text string, hashes array<long>")

@@ -12,6 +12,7 @@ from starmart.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    index_signatures,
     sketch_items,
 )
 from tests.llm.support import (
@@ -71,9 +72,18 @@ def test_signatures_are_as_long_as_their_partition_needs(spark):
     assert sorted(bag(sketches)) == [(1, 1, 1), (16, 8, 5), (16, 8, 6), (128, 52, 32)]
 
 
+def test_a_shared_template_makes_few_candidates_and_hides_no_leak(spark):
+    items = [(n, f"which of the following is true {prose(n, 20, 'south')}") for n in range(200)]
+    index = index_signatures(sketch_items(benchmark(spark, items), 5, 0.8))
+    assert index.groupBy("hash").count().where("count > 8").isEmpty()
+
+    docs = [(n, " ".join(text.split()[n % 7 : 26 - n % 3])) for n, text in items]
+    assert bag(find_leaks(documents(spark, docs), benchmark(spark, items))) == bag(all_pairs(docs, items))
+
+
 def test_odd_rows_on_both_sides(either_session):
     ending = " ".join(LONG_TEXT.split()[-12:])
-    items = [(1, None), (2, ""), (3, "..."), (4, "One!"), (None, ending), (5, prose(2, 60)), (5, prose(2, 60)), (6, prose(3, 9))]
+    items = [(1, None), (2, ""), (3, "..."), (4, "One!"), (None, ending), *[(5, prose(2, 60))] * 2, (6, prose(3, 9))]
     docs, sought = odd_documents(either_session), benchmark(either_session, items)
     assert bag(find_leaks(docs, sought)) == bag(all_pairs(ODD_ROWS, items))
 
