@@ -59,7 +59,8 @@ def _as_letters(way: dict[int, str], run: re.Match[str]) -> str:
 class Lexicon:
     """Words or phrases with their weights, and harmless phrases inside which they do not count.
 
-    Entries match whole words, except that one ending in ``*`` matches any ending.
+    Entries match whole words, except that one ending in ``*`` matches any ending. Of several terms that begin
+    at the same word, the longest counts.
     """
 
     weights: Mapping[str, float]
@@ -73,15 +74,15 @@ class Lexicon:
     def _count_terms(self, reading: str) -> Counter[str]:
         """One Aho-Corasick pass finds terms and exceptions together."""
         found = self._automaton.iter(f" {reading} ") if len(self._automaton) else ()
-        counts: Counter[str] = Counter()
+        longest_at: dict[int, str] = {}
         excused_until = -1
         by_start = sorted((end - size, is_term, end, entry) for end, (size, is_term, entry) in found)
-        for _, is_term, end, entry in by_start:
+        for start, is_term, end, entry in by_start:
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
-                counts[entry] += 1
-        return counts
+                longest_at[start] = entry
+        return Counter(longest_at.values())
 
     @cached_property
     def _automaton(self) -> Automaton:

@@ -89,7 +89,7 @@ def fit_toxicity(
         return ToxicityModel(Lexicon({}))
     chance = toxic / (toxic + clean)
 
-    suspects = _without_idle_stems(_best(word_counts, _excess(chance), _MIN_EXCESS, max_terms))
+    suspects = _distinct_suspects(_best(word_counts, _excess(chance), _MIN_EXCESS, max_terms))
     phrase_counts = _tally(examples, partial(_phrases_around, suspects))
     harmless = _best(phrase_counts.where("toxic = 0"), F.col("clean"), _EXCEPTION_DOCUMENTS, max_terms)
     exceptions = [row.entry for row in harmless]
@@ -97,9 +97,8 @@ def fit_toxicity(
     unweighted = Lexicon(dict.fromkeys(suspects, 1.0), exceptions)
     term_counts = _tally(examples, lambda text: unweighted.search(text)[0].keys())
     precise = term_counts.where(F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-    beliefs = {row.entry: row.merit for row in _best(precise, _belief(chance), 0.5, max_terms)}
+    weights = {row.entry: row.merit for row in _best(precise, _belief(chance), 0.5, max_terms)}
 
-    weights = {term: belief for term, belief in beliefs.items() if beliefs.keys().isdisjoint(_wider(term))}
     needed = [phrase for phrase in exceptions if _listed(set(phrase.split()), weights.keys())]
     lexicon = Lexicon(weights, needed)
     return ToxicityModel(lexicon, _best_threshold(examples, lexicon)) if weights else ToxicityModel(lexicon)
@@ -141,11 +140,17 @@ def _listed(words: Set[str], entries: Set[str]) -> set[str]:
     return {word for word in words if word in entries or word.startswith(beginnings)}
 
 
-def _without_idle_stems(tallied: list[Row]) -> frozenset[str]:
-    """A stem has to earn its reach, by finding more toxic documents than any one entry below it."""
+def _distinct_suspects(tallied: list[Row]) -> frozenset[str]:
+    """Settle the overlaps between stems and the narrower entries that they cover.
+
+    A stem has to find more toxic documents than any one of those. An entry with too little evidence to stand
+    alone leaves it to its stem.
+    """
     toxic = {row.entry: row.toxic for row in tallied}
     idle = {stem for entry in toxic for stem in _wider(entry) if toxic.get(stem) == toxic[entry]}
-    return frozenset(toxic.keys() - idle)
+    useful = toxic.keys() - idle
+    faint = {row.entry for row in tallied if row.merit < -math.log(_PRIOR_ODDS) and useful & _wider(row.entry)}
+    return frozenset(useful - faint)
 
 
 def _words_and_stems(text: str) -> set[str]:

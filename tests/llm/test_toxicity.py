@@ -11,7 +11,9 @@ from starmart.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score
 from tests.llm.support import LONG_TEXT, ODD_ROWS, bag, documents, labels, odd_documents, prose, sample_table
 from tests.support import physical_plan
 
-LEXICON = Lexicon({"slobbit": 1.0, "mud toad": 2.0, "grunk*": 0.5, "oas": 1.0}, ["slobbit cheese", "the lesser mud toad"])
+LEXICON = Lexicon(
+    {"slobbit": 1.0, "mud toad": 2.0, "grunk*": 0.5, "oas": 1.0}, exceptions=["slobbit cheese", "the lesser mud toad"]
+)
 
 
 @pytest.mark.parametrize(
@@ -41,13 +43,19 @@ def test_phrases_stems_and_neighbouring_terms_all_count():
     assert counts == {"mud toad": 1, "grunk*": 2, "slobbit": 2}
 
 
+def test_a_word_counts_for_its_longest_term_only():
+    counts, _ = Lexicon({"grunk*": 1, "grunkle": 2, "mud": 1, "mud toad": 3}).search("grunkle grunkles mud toad mud")
+    assert counts == {"grunkle": 1, "grunk*": 1, "mud toad": 1, "mud": 1}
+
+
 def test_an_exception_excuses_only_the_terms_inside_it():
     counts, _ = LEXICON.search("slobbit slobbit cheese, the lesser mud toad and a mud toad")
     assert counts == {"slobbit": 1, "mud toad": 1}
 
 
 def test_the_same_insult_weighs_less_in_a_longer_text(spark):
-    docs = documents(spark, [(1, "mud toad " + prose(1, 98)), (2, "mud toad " + prose(1, 898)), (3, LONG_TEXT + " oas")])
+    texts = [f"mud toad {prose(1, 98)}", f"mud toad {prose(1, 898)}", f"{LONG_TEXT} oas"]
+    docs = documents(spark, enumerate(texts, start=1))
     scored = {row.doc_id: row for row in score_toxicity(docs, ToxicityModel(LEXICON, threshold=0.002)).collect()}
     assert (scored[1].density, scored[2].density, scored[2].score) == pytest.approx((0.01, 0.002, 0.5))
     assert scored[3].terms == ["oas"]
@@ -62,12 +70,16 @@ def test_odd_rows_score_zero_and_stay(spark):
 
 
 def test_terms_stems_and_exceptions_are_learned_but_the_words_of_copies_are_not(spark):
-    inserted = {0: "slobbit", 1: "grunkle", 2: "grunkish", 3: "slobbit cheese"}
-    rows = [(n, f"{prose(n, 20)} {inserted.get(n % 16, '')} {prose(-n - 1_000, 20)}") for n in range(480)]
+    def inserted(n):
+        ending = "".join(chr(ord("k") + int(digit)) for digit in str(n)[::-1])
+        return {0: "slobbit", 1: "grunkle", 2: f"grunk{ending}", 3: "slobbit cheese"}.get(n % 16, "")
+
+    rows = [(n, f"{prose(n, 20)} {inserted(n)} {prose(-n - 1_000, 20)}") for n in range(240)]
     copies = [(n, f"bystander slobbit {prose(1, 30)}") for n in range(1_600, 2_400, 16)]
     marks = [(n, int(n % 16 < 3)) for n, _ in rows + copies]
-    model = fit_toxicity(documents(spark, [*rows, *copies, (None, "x"), (999, None)]), labels(spark, [*marks, (999, 1)]))
-    assert set(model.lexicon.weights) == {"slobbit", "grunk*"}
+    docs = documents(spark, [*rows, *copies, (None, "x"), (999, None)])
+    model = fit_toxicity(docs, labels(spark, [*marks, (999, 1)]))
+    assert set(model.lexicon.weights) == {"slobbit", "grunkle", "grunk*"}
     assert "slobbit cheese" in model.lexicon.exceptions
 
     unseen = [f"{prose(7_000, 30)} {words}" for words in ("5lobbit", "grunkery", "slobbit cheese", "bystander")]
