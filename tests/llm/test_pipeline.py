@@ -33,7 +33,8 @@ def test_each_stage_removes_its_own_kind_and_the_clean_documents_are_packed(spar
     left = [CLEAN + LETTERLESS + COPIES + LEAKING, CLEAN + COPIES + LEAKING, CLEAN + LEAKING, CLEAN]
     for (name, _), expected in zip(corpus_pipeline.STAGES, left):
         assert bag(spark.read.parquet(str(tmp_path / name))) == bag(expected), name
-    assert bag(packed.select("doc_id", "length")) == bag((doc_id, len(plain_ids(text)) + 1) for doc_id, text, _ in CLEAN)
+    lengths = [(doc_id, len(plain_ids(text)) + 1) for doc_id, text, _ in CLEAN]
+    assert bag(packed.select("doc_id", "length")) == bag(lengths)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -63,7 +63,8 @@ def test_documents_score_the_sum_over_their_words_and_disorder_costs(spark, mode
     # The second and third text are damaged on purpose.
     texts = [fluent := paired_words(9_999), " ".join(Random(0).sample(fluent.split(), 400)), "zxq " * 400]
     scored = score_likelihood(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
-    assert [row.log_likelihood for row in scored] == pytest.approx([log_probabilities(model, text).sum() for text in texts])
+    sums = [log_probabilities(model, text).sum() for text in texts]
+    assert [row.log_likelihood for row in scored] == pytest.approx(sums)
     assert scored[0].perplexity < 1.2 < 24 < scored[1].perplexity < scored[2].perplexity
 
 
@@ -78,7 +79,8 @@ def test_equally_common_words_are_listed_together_and_the_rest_keep_their_share(
 def test_odd_rows_are_learned_from_and_scored(strained):
     docs = odd_documents(strained)
     scored = score_likelihood(docs, fit_masked_model(docs)).collect()
-    assert bag(row[:2] for row in scored) == bag((doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS)
+    word_counts = [(doc_id, len((text or "").encode().split())) for doc_id, text in ODD_ROWS]
+    assert bag(row[:2] for row in scored) == bag(word_counts)
     for _, n_tokens, log_likelihood, perplexity in scored:
         assert 1 < perplexity < math.inf if n_tokens else (log_likelihood, perplexity) == (0, None)
 

@@ -101,7 +101,8 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels():
     random = np.random.default_rng(0)
     seen, unseen = np.rec.fromarrays(random.random((4, 2, 4_000)), names="x,y,z,noise")
     rules = learn_rules(seen, truth(seen) ^ (random.random(len(seen)) < 0.03))
-    assert sorted(sorted(condition.statistic for condition in rule.conditions) for rule in rules[:2]) == [["x", "y"], ["z"]]
+    used = [sorted(condition.statistic for condition in rule.conditions) for rule in rules[:2]]
+    assert sorted(used) == [["x", "y"], ["z"]]
     assert (np.any([rule.covers(unseen) for rule in rules], axis=0) == truth(unseen)).mean() > 0.99
 
 
@@ -138,4 +139,5 @@ def test_held_out_documents_of_the_sample_corpus_are_judged_well(spark, sample_d
     judged = quality_scores(spark, sample_dir).where("held_out").join(verdicts, "doc_id").toPandas()
     judged = judged.merge(sample_table(sample_dir, "labels").to_pandas())
     assert (judged.predicted == judged.quality).mean() > 0.97
-    assert (judged.kept == judged.quality)[~judged.base_failed].mean() > 0.97 and not judged.kept[judged.base_failed].any()
+    assert (judged.kept == judged.quality)[~judged.base_failed].mean() > 0.97
+    assert not judged.kept[judged.base_failed].any()

@@ -75,8 +75,8 @@ def stored_folder(strained, tmp_path):
 
 
 def test_a_range_of_ids_is_read_on_its_own(spark, stored_folder):
-    everything = read_token_files(spark, str(stored_folder))
-    assert bag(read_token_files(spark, str(stored_folder), (17, 42))) == bag(everything.where("doc_id between 17 and 42"))
+    expected = read_token_files(spark, str(stored_folder)).where("doc_id between 17 and 42")
+    assert bag(read_token_files(spark, str(stored_folder), (17, 42))) == bag(expected)
     assert read_token_files(spark, str(stored_folder), (100, 200)).count() == 0
 
 
