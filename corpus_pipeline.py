@@ -10,6 +10,7 @@ columns those have, and no stage minds null ids, repeated rows or an empty input
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from starmart.llm.languages import corpus_language_model, keep_languages
 from starmart.llm.packing import cut_documents, pack_pieces
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.toxicity import corpus_toxicity_model, drop_toxic
-from starmart.scratch import new_location
+from starmart.scratch import new_location, short_lived_intermediates
+from starmart.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -68,6 +70,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     location = output_dir or new_location(spark, "pipeline")
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{location}/{name}")
+        with short_lived_intermediates():
+            stage(spark, rows, sf_dir).write.parquet(f"{location}/{name}")
         rows = spark.read.parquet(f"{location}/{name}")
     return rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for each stage's result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output)
+
+
+if __name__ == "__main__":
+    main()
