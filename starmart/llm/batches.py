@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.corpus import whole_text
 
@@ -33,10 +34,10 @@ def from_text(compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes
     return F.arrow_udf(compute_in_slices, returns)(whole_text())
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str | pa.Schema) -> DataFrame:
     """Turn the batches of every task into batches of another schema."""
     _offer_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(compute, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:

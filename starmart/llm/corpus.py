@@ -23,8 +23,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """A document's text, which is empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's text, which is empty where it is null. Bytes that are not UTF-8 read as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def text_digest() -> Column:

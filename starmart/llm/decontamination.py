@@ -37,6 +37,8 @@ _ITEMS_PER_ROW = 5_000
 # Absorbs the rounding error of a share times a count.
 _TOLERANCE = 1e-9
 
+_MATCH = pa.schema({"digest": pa.binary(), "item": pa.binary(), "containment": pa.float64()})
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT
@@ -129,9 +131,9 @@ def index_signatures(sketches: DataFrame) -> DataFrame:
 
 
 def _match_texts(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """The verified ``containment`` of each ``item`` in each document text, both named by ``digest``.
+    """The verified ``containment`` of each ``item`` in the document text with that ``digest``.
 
-    The corpus is read once. Only texts with a signature hash leave their task, and their copies go on as one.
+    The search reads the corpus once. Only texts with a signature hash leave their task, their copies as one.
     """
     if shingle_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A shingle needs a word, and the containment must lie in (0, 1]")
@@ -156,7 +158,7 @@ def _match_texts(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_
         .select("digest", "text", "items")
     )
     verify = partial(_verify, shingle_words, min_containment)
-    return materialize(map_batches(candidates, verify, "digest binary, item binary, containment double"))
+    return materialize(map_batches(candidates, verify, _MATCH))
 
 
 def _shingle_hashes(shingle_words: int, wanted: BloomFilter | None, texts: pa.Array) -> pa.Array:
@@ -177,7 +179,6 @@ def _shingles(text: str, shingle_words: int) -> set[tuple[str, ...]]:
 
 
 def _verify(shingle_words: int, min_containment: float, batches: Batches) -> Batches:
-    schema = pa.schema({"digest": pa.binary(), "item": pa.binary(), "containment": pa.float64()})
     for batch in batches:
         matches = []
         for digest, text, items in zip(*batch.columns):
@@ -186,7 +187,7 @@ def _verify(shingle_words: int, min_containment: float, batches: Batches) -> Bat
                 sought = _shingles(item["text"], shingle_words)
                 if (shared := len(sought & present)) >= max(len(sought) * min_containment - _TOLERANCE, 1):
                     matches.append({**item, "digest": digest.as_py(), "containment": shared / len(sought)})
-        yield pa.RecordBatch.from_pylist(matches, schema)
+        yield pa.RecordBatch.from_pylist(matches, _MATCH)
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import label_held_out, read_table, training_labels, usable_labels
 from starmart.llm.text_statistics import RATIOS, measure_texts
+from starmart.operators.lookups import join_aggregate
 from starmart.scratch import materialize
 
 GOOD_SCORE = 0.3
@@ -81,7 +82,8 @@ def fit_discriminant(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("Pooling must lie in [0, 1] and shrinkage in (0, 1]")
-    sizes, samples = _class_moments(transformed_statistics(statistics).join(usable_labels(labels), "doc_id"))
+    examples = join_aggregate(transformed_statistics(statistics), usable_labels(labels), ["doc_id"])
+    sizes, samples = _class_moments(examples)
     prior_log_odds = math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
     if len(samples) < 2:
         return Discriminant(prior_log_odds)

@@ -169,7 +169,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that reach ``min_score`` in a wanted language, by default any learned one. Nothing is shuffled."""
+    """The rows that reach ``min_score`` in a wanted language, by default any learned one. Nothing is shuffled.
+
+    A model that knows no language has no grounds to reject a text, unless it lacks letters altogether.
+    """
+    if wanted is None and not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     finding, accepted = model.finding(), list(model.languages if wanted is None else wanted)
     return docs.where(finding["lang"].isin(accepted) & (finding["score"] >= min_score))
 

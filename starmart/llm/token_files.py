@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,6 @@ IdRange = tuple[int, int]
 
 _SEGMENT_NUMBERS = ("part", "offset", "n_bytes", "first_doc_id", "last_doc_id", "n_documents", "n_tokens")
 _SEGMENT_SCHEMA = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _SEGMENT_NUMBERS)])
-_SEGMENT_COLUMNS = ", ".join(["file string", *(f"{name} long" for name in _SEGMENT_NUMBERS)])
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def write_token_files(docs: DataFrame, location: str, end_id: int = 0, tokenizer
         .select("doc_id", "text")
     )
     write = partial(_write_file, folder.uri, read_tokenizer(tokenizer_file), end_id)
-    segments = materialize(map_batches(ordered, write, _SEGMENT_COLUMNS))
+    segments = materialize(map_batches(ordered, write, _SEGMENT_SCHEMA))
     counted = with_running_totals(segments, [], ["part", "offset"], end=sum_of("n_tokens"))
     counted.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{location}/index")
 
@@ -108,15 +108,15 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
 
 def _write_file(uri: str, tokenizer: str, end_id: int, batches: Batches) -> Batches:
     slices = text_slices(batches)
-    docs = next(slices, None)
-    if docs is None:
+    first = next(slices, None)
+    if first is None:
         return
     task, encoder, entries = TaskContext.get(), worker_encoder(tokenizer), []
     name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.s8b"
     files, folder = _file_system(uri)
     files.create_dir(folder)
     with files.open_output_stream(f"{folder}/{name}") as file:
-        while docs is not None:
+        for docs in chain([first], slices):
             ids, lengths = encoder.encode(docs["text"], end_id)
             content = Segment(docs["doc_id"].drop_null().to_numpy(), lengths, pack(ids)).to_bytes()
             entries.append(
@@ -132,7 +132,6 @@ def _write_file(uri: str, tokenizer: str, end_id: int, batches: Batches) -> Batc
                 }
             )
             file.write(content)
-            docs = next(slices, None)
     yield pa.RecordBatch.from_pylist(entries, _SEGMENT_SCHEMA)
 
 

@@ -48,6 +48,8 @@ _MIN_PRECISION = 0.75
 # A phrase is an exception if this many clean documents have it and no toxic one does.
 _EXCEPTION_DOCUMENTS = 3
 
+_SIGHTING = pa.schema({"entry": pa.string(), "toxic_family": pa.int64(), "clean": pa.int64()})
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,6 +81,9 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for toxic. Null and contradictory labels are ignored.
     Without examples of both kinds the lexicon is empty, and every score is 0.
+
+    Words and stems that lean towards toxic documents become suspects, and phrases around them that only clean
+    documents use become exceptions. What the matcher still finds of a suspect then decides its weight.
     """
     sample = labelled_sample(ids_and_texts(docs), labels, max_examples)
     examples = materialize(sample.select("label", "text", from_text(_families, "long").alias("family")))
@@ -170,7 +175,7 @@ def _tally(examples: DataFrame, entries_of: Callable[[str], Set[str]]) -> DataFr
     A family of toxic copies counts once, or else every rare word in it would look toxic.
     """
     return (
-        map_batches(examples, partial(_sightings, entries_of), "entry string, toxic_family long, clean long")
+        map_batches(examples, partial(_sightings, entries_of), _SIGHTING)
         .groupBy("entry", "toxic_family")
         .agg(F.sum("clean").alias("clean"))
         .groupBy("entry")
@@ -179,7 +184,6 @@ def _tally(examples: DataFrame, entries_of: Callable[[str], Set[str]]) -> DataFr
 
 
 def _sightings(entries_of: Callable[[str], Set[str]], batches: Batches) -> Batches:
-    schema = pa.schema({"entry": pa.string(), "toxic_family": pa.int64(), "clean": pa.int64()})
     for examples in text_slices(batches):
         in_toxic, families, in_clean = [], [], Counter()
         for example in examples.to_pylist():
@@ -189,8 +193,8 @@ def _sightings(entries_of: Callable[[str], Set[str]], batches: Batches) -> Batch
                 families += [example["family"]] * len(entries)
             else:
                 in_clean.update(entries)
-        yield pa.record_batch([in_toxic, families, [0] * len(families)], schema)
-        yield pa.record_batch([list(in_clean), [None] * len(in_clean), list(in_clean.values())], schema)
+        yield pa.record_batch([in_toxic, families, [0] * len(families)], _SIGHTING)
+        yield pa.record_batch([list(in_clean), [None] * len(in_clean), list(in_clean.values())], _SIGHTING)
 
 
 def _excess(chance: float) -> Column:

@@ -76,6 +76,13 @@ def test_slices_keep_every_row_whole_and_in_order(monkeypatch):
     assert all(len("".join(part[1:])) < 10 for part in slices)
 
 
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
+    escaped = batches.from_text(lambda texts: pa.array(map(ascii, texts.to_pylist())), "string")
+    assert broken.select(escaped).first()[0] == ascii("a\N{REPLACEMENT CHARACTER}b")
+
+
 def test_folds_follow_the_checksum_of_the_id(spark):
     ids = [None, -3, *range(20)]
     found = documents(spark, [(doc_id, "") for doc_id in ids]).select("doc_id", in_fold(1, 3))

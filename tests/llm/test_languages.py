@@ -75,8 +75,10 @@ def test_odd_rows_are_kept_by_their_own_language(spark, model):
 
 
 def test_a_model_without_examples_knows_no_language(spark):
-    found = finding(spark, fit_languages(tagged(spark, [])), "some words")
+    blank = fit_languages(tagged(spark, []))
+    found = finding(spark, blank, "some words")
     assert (found.lang, found.score) == ("und", 0)
+    assert bag(keep_languages(documents(spark, enumerate(["some words", "123", None])), blank)) == [(0, "some words")]
 
 
 def test_too_many_languages_are_refused(spark):
