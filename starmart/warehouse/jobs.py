@@ -17,12 +17,13 @@ from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales import LINE_MEASURES
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
+from starmart.sources.blocks import in_blocks
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store, Tables
 from starmart.warehouse import model
 from starmart.warehouse.audit import fact_differences
 from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY, with_holidays
-from starmart.warehouse.facts import accepted, offered_sales, refused, screen_sales, screened_rows
+from starmart.warehouse.facts import SALES_PARTITIONS, accepted, offered_sales, refused, screen_sales, screened_rows
 from starmart.warehouse.integrity import load_checks, table_sizes, unknown_members
 from starmart.warehouse.loading import DEFAULT_SETTINGS, LoadSettings, build_dimension, load_scope, load_tables
 from starmart.warehouse.model import Table
@@ -153,7 +154,8 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
     staging = read_staging(spark, staging_dir)
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
     rows = refused(screen_sales(offered_sales(staging, dimensions), dimensions), model.FACT_SALES)
-    stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, rows, model.YEAR)
+    with Store(spark, quarantine_dir).change() as change:
+        stored = change.replace(model.FACT_SALES.quarantine, in_blocks(change, rows), SALES_PARTITIONS)
     return stored.select(
         "billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason"
     )
