@@ -6,8 +6,6 @@ Movements without a readable day are opening stock, and a quiet day keeps the ba
 from __future__ import annotations
 
 from datetime import date, timedelta
-from math import sqrt
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -136,27 +134,29 @@ def first_in_first_out(movements: DataFrame) -> DataFrame:
 
 
 def restocking_levels(
-    movements: DataFrame, as_of: date, lead_days: float, service_level: float, history_days: int
+    movements: DataFrame, as_of: date, lead_days: int, service_level: float, history_days: int
 ) -> DataFrame:
-    """The stock that lasts through a supplier's lead time with probability ``service_level``.
+    """The least stock that would have lasted through ``service_level`` of all runs of ``lead_days`` days.
 
-    Daily issues are taken as independent and normal, going by the ``history_days`` up to ``as_of``, or by the
-    days since a newer product's first movement. Later movements are ignored, and a product that was not issued
+    The runs are those in the ``history_days`` up to ``as_of``, so later movements are ignored, and so is a freak
+    issue that touches few runs. A product younger than one run goes by its average day. One that was not issued
     in that time is not reordered.
     """
-    issued = F.col("issued").cast("double")
-    habits = (
+    run = product_timeline("calendar_date").rowsBetween(1 - lead_days, Window.currentRow)
+    run_days = F.count("*").over(run)
+    counts = (run_days == lead_days) | (F.col("calendar_date") == F.lit(as_of))
+    run_demand = amount(F.sum("issued").over(run) * lead_days / run_days)
+    return (
         fill_quiet_days(movements, as_of - timedelta(history_days - 1), as_of)
+        .withColumn("demand", F.when(counts, run_demand))
         .groupBy("product_id")
         .agg(
-            F.avg(issued).alias("daily_issues"),
-            F.stddev_pop(issued).alias("issue_deviation"),
+            F.avg(F.col("issued").cast("double")).alias("daily_issues"),
             F.max_by("closing_stock", "calendar_date").alias("on_hand"),
+            amount(F.expr(f"percentile_disc({service_level}) within group (order by demand)")).alias("reorder_point"),
         )
+        .withColumn("reorder_now", F.expr("daily_issues > 0 and on_hand <= reorder_point"))
     )
-    safety_stock = F.col("issue_deviation") * sqrt(lead_days) * NormalDist().inv_cdf(service_level)
-    levels = habits.withColumn("reorder_point", F.col("daily_issues") * lead_days + safety_stock)
-    return levels.withColumn("reorder_now", F.expr("daily_issues > 0 and on_hand <= reorder_point"))
 
 
 def daily_stock_snapshot(
@@ -192,7 +192,7 @@ def reorder_points(
     spark: SparkSession,
     staging_dir: str,
     as_of: date = LAST_TRADING_DAY,
-    lead_days: float = 7,
+    lead_days: int = 7,
     service_level: float = 0.95,
     history_days: int = 365,
 ) -> DataFrame:

@@ -1,8 +1,12 @@
--- The stock that covers a lead time of 7 days in 95% of cases, which is 1.645 standard deviations, going by 2011.
+-- The stock that would have covered 95% of all runs of 7 days in 2011.
 -- uses: daily_stock_snapshot
-SELECT product_id, avg(issued::DOUBLE) AS daily_issues, stddev_pop(issued) AS issue_deviation,
-       arg_max(closing_stock, calendar_date) AS on_hand,
-       daily_issues * 7 + 1.6448536269514722 * issue_deviation * sqrt(7) AS reorder_point,
+SELECT product_id, avg(issued::DOUBLE) AS daily_issues, arg_max(closing_stock, calendar_date) AS on_hand,
+       coalesce(quantile_disc(demand, 0.95) FILTER (run_days = 7), sum(issued) * 7 / count(*))::DECIMAL(18, 2)
+           AS reorder_point,
        daily_issues > 0 AND on_hand <= reorder_point AS reorder_now
-FROM daily_stock_snapshot
+FROM (
+    SELECT *, sum(issued) OVER week AS demand, count(*) OVER week AS run_days
+    FROM daily_stock_snapshot
+    WINDOW week AS (PARTITION BY product_id ORDER BY calendar_date ROWS 6 PRECEDING)
+)
 GROUP BY product_id

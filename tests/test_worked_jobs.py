@@ -300,19 +300,18 @@ def test_returns_are_traced_as_by_stacking_single_units(either_session):
 
 def test_a_planted_demand_gives_its_reorder_point_whatever_is_dated_later(run):
     days = [date(2011, 12, 31) - timedelta(back) for back in range(100)]
-    # Product 1 issues 20 every other day: a mean of 10 with a deviation of 10. Product 2 is new and steady.
+    # Product 1 issues 20 every other day, so 20 or 40 in three days, and once 900. Product 2 is two days old.
     stock = [
-        (1, None, 1_050),
+        (1, None, 1_940),
         *((1, f"{day:%m/%d/%Y}", -20) for day in days[::2]),
+        (1, f"{days[50]:%m/%d/%Y}", -900),
         (1, "05/05/2031", -9_999),
-        (2, f"{days[9]:%m/%d/%Y}", 100),
-        *((2, f"{day:%m/%d/%Y}", -3) for day in days[:10]),
+        (2, f"{days[1]:%m/%d/%Y}", 100),
+        (2, f"{days[0]:%m/%d/%Y}", -6),
         (3, "01/01/2005", -1),
     ]
-    one_deviation = 0.8413447460685429
-    options = {"lead_days": 4, "service_level": one_deviation, "history_days": 100}
-    levels = run("reorder_points", options=options, stock=stock)
-    assert_rows(levels, "1,10,10,50,60,true\n2,3,0,70,12,false\n3,0,0,-1,0,false")
+    levels = run("reorder_points", options={"lead_days": 3, "history_days": 100}, stock=stock)
+    assert_rows(levels, "1,19,40,40,true\n2,3,94,9,false\n3,0,-1,0,false")
 
 
 def test_a_near_miss_needs_a_better_rule_in_force_and_within_reach(run):
