@@ -20,7 +20,7 @@ from starmart.plans.invoices import total_invoices
 from starmart.plans.prices import attach_price, price_lines, read_prices
 from starmart.plans.sales_lines import combine_lines
 from starmart.scratch import materialize
-from starmart.sources.blocks import BLOCK, in_blocks, stored_near
+from starmart.sources.blocks import BLOCK, block_size, in_blocks, stored_near
 from starmart.sources.store import Change, Store
 
 LINES, INVOICES, CHANGE_LOG = "invoice_lines", "invoices", "invoice_changes"
@@ -30,7 +30,8 @@ _COMPARED = ("sold_at", "line_count", "invoice_total", "discount_pct", "invoice_
 
 def _store_invoices(change: Change, lines: SplitRows, prices: DataFrame, discounts: DataFrame) -> DataFrame:
     totals = lines.map(lambda part: total_invoices(price_lines(part, prices))).rows()
-    return change.upsert(INVOICES, in_blocks(change, apply_discounts(totals, discounts)), ["billing_id"], BLOCK)
+    invoices = in_blocks(apply_discounts(totals, discounts), block_size(change, INVOICES))
+    return change.upsert(INVOICES, invoices, ["billing_id"], BLOCK)
 
 
 def _lines_of(invoices: DataFrame, stored: DataFrame) -> SplitRows:
@@ -44,7 +45,7 @@ def _lines_of(invoices: DataFrame, stored: DataFrame) -> SplitRows:
 
 def _revalue(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
     """Value the invoices of some stored lines again; returns those that differ, ``before`` and ``after``."""
-    touched = materialize(lines.select(BLOCK, "billing_id").distinct())
+    touched = materialize(lines.select("billing_id").distinct())
     before = stored_near(change, INVOICES, touched).join(touched, "billing_id", "left_semi")
     after = _store_invoices(change, _lines_of(touched, stored_near(change, LINES, touched)), prices, discounts)
     return _differences(before, after)
@@ -60,7 +61,7 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def add_lines(change: Change, lines: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add merged sales lines to the ledger, opening it if need be; returns the invoices that changed."""
     is_first = LINES not in change
-    arrived = change.append(LINES, in_blocks(change, lines), BLOCK)
+    arrived = change.append(LINES, in_blocks(lines, block_size(change, LINES)), BLOCK)
     if is_first:
         invoices = _store_invoices(change, SplitRows(arrived), prices, discounts)
         return _differences(invoices.limit(0), invoices)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators.lookups import lookup_key
 from starmart.operators.rows import stack
 from starmart.operators.skew import SplitRows
+from starmart.plans.sales_lines import staged_invoices
 from starmart.scratch import materialize
-from starmart.sources.blocks import stored_near, with_block
+from starmart.sources.blocks import BLOCK, block_size, stored_near, with_block
 from starmart.sources.store import MAX_FOLDERS, Change, Store, Tables
 from starmart.warehouse.facts import (
     DUPLICATE_KEY,
@@ -23,7 +24,7 @@ from starmart.warehouse.facts import (
     with_optional_keys,
 )
 from starmart.warehouse.integrity import require_integrity
-from starmart.warehouse.model import FACT_SALES, YEAR
+from starmart.warehouse.model import FACT_SALES
 from starmart.warehouse.star import sales_with_natural_keys, with_attributes
 
 
@@ -34,10 +35,9 @@ def upsert_invoices(warehouse: Store, delivered: Tables) -> DataFrame:
     as a full load would leave them. Only the blocks of those invoices are read and checked, and a partition is
     rewritten only if it already held one of them.
     """
-    headers = stack(*(delivered[name].select("billing_id") for name in ("billing", "billing_history")))
+    invoices = materialize(staged_invoices(delivered).distinct())
     with warehouse.change() as change:
-        invoices = materialize(with_block(change, headers.distinct()))
-        screened = materialize(with_block(change, screened_rows(FACT_SALES, delivered, change)))
+        screened = materialize(screened_rows(FACT_SALES, delivered, change))
         _replace_invoices(change, FACT_SALES.name, invoices, accepted(screened, FACT_SALES))
         _replace_invoices(change, FACT_SALES.quarantine, invoices, refused(screened, FACT_SALES))
         _check_around(change, invoices)
@@ -47,11 +47,15 @@ def upsert_invoices(warehouse: Store, delivered: Tables) -> DataFrame:
 def _replace_invoices(change: Change, table: str, invoices: DataFrame, rows: DataFrame) -> None:
     replaced = stored_near(change, table, invoices).join(invoices, "billing_id", "left_semi")
     neighbours = change.take_out_partitions(table, replaced.select(*SALES_PARTITIONS).distinct().collect())
-    _add(change, table, stack(rows, neighbours.join(invoices, "billing_id", "left_anti")))
+    _add(change, table, stack(rows, neighbours.drop(BLOCK).join(invoices, "billing_id", "left_anti")))
+
+
+def _laid_out(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    return with_block(rows, block_size(change, table)).hint("rebalance", *SALES_PARTITIONS)
 
 
 def _add(change: Change, table: str, rows: DataFrame) -> DataFrame:
-    added = change.append(table, rows.hint("rebalance", *SALES_PARTITIONS))
+    added = change.append(table, _laid_out(change, table, rows))
     change.compact(table, MAX_FOLDERS)
     return added
 
@@ -69,12 +73,12 @@ def replay_sales(warehouse: Store) -> DataFrame:
     published together: at no time is a row in both, or in neither.
     """
     with warehouse.change() as change:
-        waiting = SplitRows.by("billing_id", change[FACT_SALES.quarantine].drop("reason", YEAR))
+        waiting = SplitRows.by("billing_id", change[FACT_SALES.quarantine].drop("reason", *SALES_PARTITIONS))
         offered = waiting.map(lambda rows: lookup_key(rows, change["dim_customer"], "customer_id", "customer_sk"))
         screened = materialize(with_optional_keys(screen_sales(offered, change), change))
         screened = _refusing_taken_keys(screened, change)
         recovered = _add(change, FACT_SALES.name, accepted(screened, FACT_SALES))
-        still_waiting = refused(screened, FACT_SALES).hint("rebalance", *SALES_PARTITIONS)
+        still_waiting = _laid_out(change, FACT_SALES.quarantine, refused(screened, FACT_SALES))
         change.replace(FACT_SALES.quarantine, still_waiting, SALES_PARTITIONS)
         _check_around(change, recovered)
 

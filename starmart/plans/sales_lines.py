@@ -141,6 +141,11 @@ def merge_feeds(
     return SplitRows(usual, hot).map(lambda rows: combine_lines(rows, carried))
 
 
+def staged_invoices(staging: Tables) -> DataFrame:
+    """The ``billing_id`` of every header and historical row, repeats included."""
+    return stack(*(staging[name].select("billing_id") for name in ("billing", "billing_history")))
+
+
 def staged_lines(staging: Tables, customers: DataFrame | None = None) -> SplitRows:
     return merge_feeds(staging["billing_history"], staging["billing"], staging["billing_detail"], customers)
 

@@ -1,7 +1,8 @@
 """The layout of stored tables that are looked up by invoice.
 
 They are partitioned into *blocks*, each a run of invoice numbers. Since invoices are numbered in order, a
-delivery reads and rewrites only a few blocks, however large the table has grown.
+delivery reads and rewrites only a few blocks, however large the table has grown. The size of a table's blocks
+is stored with its schema.
 """
 
 from __future__ import annotations
@@ -10,23 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import BLOCK_INVOICES
-from starmart.sources.store import Change, Snapshot
+from starmart.sources.store import Snapshot
 
 BLOCK = "invoice_block"
 
+# A table that is written in full gets about this many blocks at most, each of which is a folder to keep track of.
+MAX_BLOCKS = 10_000
 
-def with_block(change: Change, rows: DataFrame) -> DataFrame:
-    """Add each row's block. A location keeps the block size with which it was first written."""
-    size = change.keep_setting(BLOCK_INVOICES.name, BLOCK_INVOICES.of(change.spark))
-    return rows.withColumn(BLOCK, F.expr(f"billing_id div {size}"))
 
+def block_size(tables: Snapshot, name: str) -> int:
+    """The block size of a stored table, or the configured one for a table that is yet to be written."""
+    if name not in tables:
+        return BLOCK_INVOICES.of(tables.spark)
+    schema = tables.schema(name)
+    if BLOCK not in schema.names or "size" not in schema[BLOCK].metadata:
+        raise ValueError(f"Table {name} is not stored in blocks; load it again")
+    return schema[BLOCK].metadata["size"]
 
-def in_blocks(change: Change, rows: DataFrame) -> DataFrame:
+
+def fitting_block_size(invoices: DataFrame, max_blocks: int = MAX_BLOCKS) -> int:
+    """The configured block size, doubled until the ``billing_id`` of the rows fill few enough blocks."""
+    size = BLOCK_INVOICES.of(invoices.sparkSession)
+    (doublings,) = (
+        with_block(invoices, size)
+        .select(BLOCK)
+        .distinct()
+        .withColumn("doublings", F.explode(F.sequence(F.lit(0), F.lit(62))))
+        .groupBy("doublings")
+        .agg(F.approx_count_distinct(F.expr(f"shiftright({BLOCK}, doublings)"), 0.1).alias("blocks"))
+        .agg(F.min(F.when(F.col("blocks") <= max_blocks, F.col("doublings"))))
+        .first()
+    )
+    return size << (doublings or 0)
+
+
+def with_block(rows: DataFrame, size: int) -> DataFrame:
+    return rows.withColumn(BLOCK, F.expr(f"billing_id div {size}")).withMetadata(BLOCK, {"size": size})
+
+
+def in_blocks(rows: DataFrame, size: int) -> DataFrame:
     """Add each row's block and cluster the rows by it, so that a write makes few files per block."""
-    return with_block(change, rows).hint("rebalance", BLOCK)
+    return with_block(rows, size).hint("rebalance", BLOCK)
 
 
 def stored_near(tables: Snapshot, name: str, rows: DataFrame) -> DataFrame:
     """The part of a table that can share an invoice with ``rows``. Other blocks are not even listed."""
-    blocks, lowest, highest = rows.agg(F.collect_set(BLOCK), F.min("billing_id"), F.max("billing_id")).first()
+    sought = with_block(rows, block_size(tables, name))
+    blocks, lowest, highest = sought.agg(F.collect_set(BLOCK), F.min("billing_id"), F.max("billing_id")).first()
     return tables.read_partitions(name, BLOCK, blocks).where(F.col("billing_id").between(lowest, highest))

@@ -130,11 +130,14 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table's Parquet files are, for other tools and for retention."""
         return self._paths(self._tables[name])
 
+    def schema(self, name: str) -> StructType:
+        return self._tables[name].schema
+
     def read_partitions(self, name: str, column: str, values: Iterable[int | None]) -> DataFrame:
         """The rows with one of the values in a partition column. Other folders are not even listed."""
         files, wanted = self._tables[name], {_level(column, value) for value in values}
         if column not in files.partition_by:
-            raise ValueError(f"Table {name} is not partitioned by {column}; load it again")
+            raise ValueError(f"Table {name} is not partitioned by {column}")
         inside, _ = files.split({partition for partition in files.partitions() if wanted & set(partition.split("/"))})
         return self._read(inside)
 
@@ -151,24 +154,19 @@ class Snapshot(Mapping[str, DataFrame]):
 class Change(Snapshot):
     """The version after ``before`` in the making. It reads its own writes, which nobody else sees yet."""
 
-    def __init__(self, spark: SparkSession, location: str, manifest: Mapping[str, Any], draft: Folder | None) -> None:
-        super().__init__(spark, location, _from_json(manifest["tables"]))
-        self.before = Snapshot(spark, location, self._tables)
-        self._settings = dict(manifest.get("settings", {}))
+    def __init__(
+        self, spark: SparkSession, location: str, tables: Mapping[str, _Files], draft: Folder | None
+    ) -> None:
+        super().__init__(spark, location, tables)
+        self.before = Snapshot(spark, location, tables)
         self._draft = draft
         self.resumed: set[str] = set()
         for note in draft.names("*.json") if draft else []:
-            noted = draft.read_json(note)
-            finished = _from_json(noted["tables"])
-            self._settings.update(noted["settings"])
+            finished = _from_json(draft.read_json(note))
             self._tables.update(finished)
             self.resumed.update(finished)
             log.info("Took over %s from an earlier attempt", ", ".join(finished))
 
-    def keep_setting(self, name: str, value: int) -> int:
-        """A value that the layout depends on: the one first given at this location."""
-        return self._settings.setdefault(name, value)
-
     def replace(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Create a table or replace all its rows, and return it read back."""
         self._record({name: self._write(name, rows, _columns(partition_by))})
@@ -234,7 +232,7 @@ class Change(Snapshot):
             self._record({name: tidy.plus(self._write_more(name, stored.clustered(self._read(scattered))))})
 
     def manifest(self) -> dict[str, Any]:
-        return {"tables": _to_json(self._tables), "settings": dict(self._settings)}
+        return _to_json(self._tables)
 
     def _write_more(self, name: str, rows: DataFrame) -> _Files:
         stored = self._tables[name]
@@ -255,8 +253,7 @@ class Change(Snapshot):
 
     def _record(self, tables: Mapping[str, _Files]) -> None:
         if self._draft:
-            note = {"tables": _to_json(tables), "settings": dict(self._settings)}
-            self._draft.create_json(f"{min(tables)}.json", note)
+            self._draft.create_json(f"{min(tables)}.json", _to_json(tables))
         self._tables.update(tables)
         log.info("Prepared %s", ", ".join(tables))
 
@@ -304,9 +301,10 @@ class Store:
 
         attempt = quote(f"{version}-{delivery}", safe="")
         draft = Folder(self.spark, f"{self.location}/_drafts/{attempt}") if resume else None
-        change = Change(self.spark, self.location, manifest, draft)
+        change = Change(self.spark, self.location, _from_json(manifest["tables"]), draft)
         yield change
-        self._published.create_json(_manifest_name(version + 1), {**change.manifest(), "deliveries": deliveries})
+        published = {"tables": change.manifest(), "deliveries": deliveries}
+        self._published.create_json(_manifest_name(version + 1), published)
         log.info("Published version %d of %s", version + 1, self.location)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:

@@ -13,7 +13,7 @@ from starmart.operators.rows import stack
 from starmart.operators.skew import tiled_join
 from starmart.plans.sales_lines import RETAIL_BRANCH, WHOLESALE_BRANCH, dated, identifiable, recode_region
 from starmart.scratch import materialize
-from starmart.sources.blocks import BLOCK, in_blocks, stored_near
+from starmart.sources.blocks import BLOCK, block_size, in_blocks, stored_near, with_block
 from starmart.sources.store import Change, Snapshot
 from starmart.streaming.endpoints import Target
 
@@ -25,6 +25,10 @@ def _numbered(headers: DataFrame) -> DataFrame:
     return headers.where("billing_id is not null")
 
 
+def _append(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    return change.append(table, in_blocks(rows, block_size(change, table)), BLOCK).drop(BLOCK)
+
+
 def drop_resent_headers(headers: DataFrame, target: Target) -> StreamingQuery:
     """Append each different header to ``distinct_headers`` once, however much later its copies come.
 
@@ -34,11 +38,11 @@ def drop_resent_headers(headers: DataFrame, target: Target) -> StreamingQuery:
     def add_unseen(change: Change, batch: DataFrame) -> None:
         unseen = batch.distinct()
         if DISTINCT_HEADERS in change:
-            arrived = materialize(in_blocks(change, unseen))
+            arrived = materialize(unseen)
             nearby = stored_near(change, DISTINCT_HEADERS, arrived)
             resent = join_null_safe(nearby, arrived, batch.columns, "left_semi")
             unseen = join_null_safe(arrived, resent, batch.columns, "left_anti")
-        change.append(DISTINCT_HEADERS, in_blocks(change, unseen), BLOCK)
+        _append(change, DISTINCT_HEADERS, unseen)
 
     return target.apply(DISTINCT_HEADERS, _numbered(headers), add_unseen)
 
@@ -57,18 +61,18 @@ def assemble_invoices(headers: DataFrame, details: DataFrame, target: Target) ->
 
     def pair_up(change: Change, batch: DataFrame) -> None:
         arrived = {side: batch.where(F.col("side") == side).select(*rows.columns) for side, rows in sides.items()}
-        new_headers, new_lines = (change.append(side, in_blocks(change, rows), BLOCK) for side, rows in arrived.items())
+        new_headers, new_lines = (_append(change, side, rows) for side, rows in arrived.items())
         pairs = [_with_partners(new_headers, change, SEEN_LINES)]
         if SEEN_HEADERS in change.before:
             pairs.append(_with_partners(new_lines, change.before, SEEN_HEADERS))
-        change.append(ASSEMBLED_LINES, stack(*pairs), BLOCK)
+        change.append(ASSEMBLED_LINES, with_block(stack(*pairs), block_size(change, ASSEMBLED_LINES)), BLOCK)
 
     arrivals = stack(*(rows.withColumn("side", F.lit(side)) for side, rows in sides.items()), pad=True)
     return target.apply(ASSEMBLED_LINES, arrivals, pair_up)
 
 
 def _with_partners(arrived: DataFrame, tables: Snapshot, side: str) -> DataFrame:
-    return tiled_join(arrived.drop(BLOCK), stored_near(tables, side, arrived), ["billing_id"])
+    return tiled_join(arrived, stored_near(tables, side, arrived).drop(BLOCK), ["billing_id"])
 
 
 def count_daily_headers(headers: DataFrame, target: Target) -> StreamingQuery:

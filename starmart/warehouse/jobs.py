@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from starmart.catalog import open_catalog
 from starmart.plans.purchases import LAST_TRADING_DAY
 from starmart.plans.sales import LINE_MEASURES
+from starmart.plans.sales_lines import staged_invoices
 from starmart.scratch import materialize
 from starmart.session import run_concurrently
-from starmart.sources.blocks import in_blocks
+from starmart.sources.blocks import fitting_block_size, in_blocks
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store, Tables
 from starmart.warehouse import model
@@ -154,8 +155,8 @@ def rejected_sales(spark: SparkSession, staging_dir: str, quarantine_dir: str |
     staging = read_staging(spark, staging_dir)
     dimensions = _trial_dimensions(spark, staging, (model.DIM_DATE, model.DIM_PRODUCT, model.DIM_CUSTOMER))
     rows = refused(screen_sales(offered_sales(staging, dimensions), dimensions), model.FACT_SALES)
-    with Store(spark, quarantine_dir).change() as change:
-        stored = change.replace(model.FACT_SALES.quarantine, in_blocks(change, rows), SALES_PARTITIONS)
+    laid_out = in_blocks(rows, fitting_block_size(staged_invoices(staging)))
+    stored = Store(spark, quarantine_dir).replace(model.FACT_SALES.quarantine, laid_out, SALES_PARTITIONS)
     return stored.select(
         "billing_id", "product_id", "customer_id", "employee_id", "sale_date", *LINE_MEASURES, "reason"
     )

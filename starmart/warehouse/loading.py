@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import AGE_BAND_STARTS
 from starmart.plans.purchases import LAST_TRADING_DAY
+from starmart.plans.sales_lines import staged_invoices
 from starmart.session import run_concurrently
-from starmart.sources.blocks import with_block
+from starmart.sources.blocks import fitting_block_size, with_block
 from starmart.sources.store import Change, Store, Tables
 from starmart.warehouse import dimensions
 from starmart.warehouse.calendar import FIRST_DAY, LAST_DAY, plain_calendar, with_holidays
@@ -132,9 +133,12 @@ def write_dimension(change: Change, table: Table, screened: Screened) -> None:
 
 def _write_fact(change: Change, fact: Table, staging: Tables) -> None:
     """The fact and its quarantine come out of a single pass, with few files in each partition."""
-    screened, partitions = screened_rows(fact, staging, change), (YEAR,)
+    screen = partial(screened_rows, fact, staging, change)
     if fact == FACT_SALES:
-        screened, partitions = with_block(change, screened), SALES_PARTITIONS
+        preparations = [screen, partial(fitting_block_size, staged_invoices(staging))]
+        screened, partitions = with_block(*run_concurrently(change.spark, call, preparations)), SALES_PARTITIONS
+    else:
+        screened, partitions = screen(), (YEAR,)
     target = F.when(F.isnull("reason"), fact.name).otherwise(fact.quarantine)
     columns = {fact.name: accepted(screened, fact).columns, fact.quarantine: refused(screened, fact).columns}
     change.replace_several(screened.hint("rebalance", *partitions), target, columns, partitions)
