@@ -43,6 +43,7 @@ _MIN_EXCESS = 3.3
 # Before any label is seen: the odds that a word is toxic, and the share of a toxic word's documents that are.
 _PRIOR_ODDS = 1e-3
 _TERM_PRECISION = 0.95
+_SURE_EXCESS = -math.log(_PRIOR_ODDS)
 # Of the documents that use a word outside exceptions, at least this share must be toxic.
 _MIN_PRECISION = 0.75
 # A phrase is an exception if this many clean documents have it and no toxic one does.
@@ -88,21 +89,23 @@ def fit_toxicity(
     sample = labelled_sample(ids_and_texts(docs), labels, max_examples)
     examples = materialize(sample.select("label", "text", from_text(_families, "long").alias("family")))
 
-    word_counts = materialize(_tally(examples, _words_and_stems))
+    word_counts = materialize(_tally(examples, _distinct_words))
     toxic, clean = word_counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return ToxicityModel(Lexicon({}))
     chance = toxic / (toxic + clean)
 
-    suspects = _distinct_suspects(_best(word_counts, _excess(chance), _MIN_EXCESS, max_terms))
+    suspects = _suspects(word_counts, chance, max_terms)
     phrase_counts = _tally(examples, partial(_phrases_around, suspects))
     harmless = _best(phrase_counts.where("toxic = 0"), F.col("clean"), _EXCEPTION_DOCUMENTS, max_terms)
     exceptions = [row.entry for row in harmless]
 
     unweighted = Lexicon(dict.fromkeys(suspects, 1.0), exceptions)
     term_counts = _tally(examples, lambda text: unweighted.search(text)[0].keys())
-    precise = term_counts.where(F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-    weights = {row.entry: row.merit for row in _best(precise, _belief(chance), 0.5, max_terms)}
+    # A stem has already shown its worth by its many words, and weighs as much as it is precise.
+    weight = F.when(F.col("entry").endswith("*") & (F.col("toxic") > 1), _precision()).otherwise(_belief(chance))
+    precise = term_counts.where(_precision() >= _MIN_PRECISION)
+    weights = {row.entry: row.merit for row in _best(precise, weight, 0.5, max_terms)}
 
     needed = [phrase for phrase in exceptions if _listed(set(phrase.split()), weights.keys())]
     lexicon = Lexicon(weights, needed)
@@ -135,32 +138,39 @@ def _stems(words: Set[str]) -> set[str]:
     return {word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
 
 
-def _wider(entry: str) -> set[str]:
-    """The other entries that match all that an entry does."""
-    return _stems({entry.rstrip("*")}) - {entry}
-
-
 def _listed(words: Set[str], entries: Set[str]) -> set[str]:
     beginnings = tuple(stem.rstrip("*") for stem in entries & _stems(words))
     return {word for word in words if word in entries or word.startswith(beginnings)}
 
 
-def _distinct_suspects(tallied: list[Row]) -> frozenset[str]:
-    """Settle the overlaps between stems and the narrower entries that they cover.
+def _suspects(word_counts: DataFrame, chance: float, most: int) -> set[str]:
+    """Words that lean towards toxic documents, and stems under which many different words do.
 
-    A stem has to find more toxic documents than any one of those. An entry with too little evidence to stand
-    alone leaves it to its stem.
+    Of stems that contain one another the strongest stays, and a word with too little evidence to stand alone is
+    left to its stem.
     """
-    toxic = {row.entry: row.toxic for row in tallied}
-    idle = {stem for entry in toxic for stem in _wider(entry) if toxic.get(stem) == toxic[entry]}
-    useful = toxic.keys() - idle
-    faint = {row.entry for row in tallied if row.merit < -math.log(_PRIOR_ODDS) and useful & _wider(row.entry)}
-    return frozenset(useful - faint)
+    word = F.col("entry")
+    beginnings = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in _STEM_LENGTHS]
+    by_stem = (
+        word_counts.select(F.explode(F.array_compact(F.array(*beginnings))).alias("entry"), _precision().alias("share"))
+        .groupBy("entry")
+        .agg(F.sum("share").alias("toxic"), F.count("*").alias("words"))
+        .selectExpr("entry", "round(toxic, 3) as toxic", "round(words - toxic, 3) as clean")
+    )
+    ranked = _best(by_stem.where(_precision() >= _MIN_PRECISION), _excess(chance), _SURE_EXCESS, most)
+    stems, above_stems = set(), set()
+    for row in sorted(ranked, key=lambda row: (-row.merit, -len(row.entry))):
+        wider = _stems({row.entry.rstrip("*")})
+        if row.entry not in above_stems and not stems & wider:
+            stems.add(row.entry)
+            above_stems |= wider
 
+    words = _best(word_counts, _excess(chance), _MIN_EXCESS, most)
+    return stems | {row.entry for row in words if row.merit >= _SURE_EXCESS or not _listed({row.entry}, stems)}
 
-def _words_and_stems(text: str) -> set[str]:
-    words = set(readings(text)[0].split())
-    return words | _stems(words)
+
+def _distinct_words(text: str) -> set[str]:
+    return set(readings(text)[0].split())
 
 
 def _phrases_around(suspects: Set[str], text: str) -> set[str]:
@@ -197,10 +207,13 @@ def _sightings(entries_of: Callable[[str], Set[str]], batches: Batches) -> Batch
         yield pa.record_batch([list(in_clean), [None] * len(in_clean), list(in_clean.values())], _SIGHTING)
 
 
+def _precision() -> Column:
+    return F.col("toxic") / (F.col("toxic") + F.col("clean"))
+
+
 def _excess(chance: float) -> Column:
     """The log-likelihood ratio by which an entry's share of toxic documents exceeds chance, or null if it does not."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
+    toxic, clean, share = F.col("toxic"), F.col("clean"), _precision()
     from_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - chance))).otherwise(0)
     return F.when(share > chance, toxic * F.log(share / chance) + from_clean)
 
