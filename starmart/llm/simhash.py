@@ -32,6 +32,7 @@ _BITS = 64
 _SEED = 42
 # Every further bit of distance doubles the number of masks.
 _FARTHEST = 8
+_BUCKET = ["mask", "key"]
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -45,45 +46,54 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     return from_text(partial(_fingerprints, shingle_words), "long")
 
 
-def covering_masks(max_distance: int) -> list[int]:
+def covering_masks(max_distance: int, family: int = 0) -> list[int]:
     """Masks of which at least one is zero at any ``max_distance`` bit positions.
 
     Each position has a non-zero binary vector of length ``max_distance + 1``, and so has each mask, which keeps
     the positions whose product with it is odd. So few positions cannot span the space, and the mask of a vector
-    orthogonal to them keeps none.
+    orthogonal to them keeps none. Each ``family`` deals the vectors to the positions in another order.
     """
     if not 0 <= max_distance <= _FARTHEST:
         raise ValueError(f"The distance must lie between 0 and {_FARTHEST} bits")
-    dimensions = max_distance + 1
-    vectors = np.arange(1, 1 << dimensions)
-    of_position = np.resize(np.random.default_rng(_SEED).permutation(vectors), _BITS)
+    random, vectors = np.random.default_rng(family), np.arange(1, 2 ** (max_distance + 1))
+    of_position = random.permutation(np.resize(random.permutation(vectors), _BITS))
     kept = np.bitwise_count(vectors[:, None] & of_position) & 1
     return np.packbits(kept, axis=1, bitorder="little").view("<i8").ravel().tolist()
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Few edges that connect the distinct values of ``fingerprint`` just as all pairs within the distance would."""
-    masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(max_distance)))
-    entries = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask")).select(
-        "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint"
-    )
-    shared_buckets = materialize(
-        entries.groupBy("table", "key")
-        .count()
-        .where(F.col("count") > 1)
-        .select("table", "key", F.ceil(F.col("count") / block_size).alias("blocks"))
-    )
+    """Few edges that connect the distinct values of ``fingerprint`` just as all pairs within the distance would.
+
+    A bucket with more blocks than there are masks is cheaper to cover again, by adding the masks of another family
+    to its own. That misses nothing either, and keeps the work from growing with the square of a bucket.
+    """
+    waiting, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
+    while True:
+        masks = [F.col("mask").bitwiseOR(mask) for mask in covering_masks(max_distance, family=len(links))]
+        entries = waiting.select("fingerprint", F.explode(F.array_distinct(F.array(*masks))).alias("mask"))
+        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+        buckets = materialize(sizes.select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks")))
+
+        is_crowded = F.col("blocks") > len(masks)
+        tiles = _tiles(entries.join(broadcast_if_few(buckets.where(~is_crowded)), _BUCKET))
+        links.append(map_batches(tiles, partial(_link_tiles, max_distance), "first long, second long"))
+        if buckets.where(is_crowded).isEmpty():
+            return stack(*links)
+        waiting = materialize(entries.join(buckets.where(is_crowded), _BUCKET, "left_semi"))
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """The ``members`` of every two blocks of a bucket, or of its only one."""
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")), F.col("other")
     dealt = (
-        entries.join(broadcast_if_few(shared_buckets), ["table", "key"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((own != other) | (F.col("blocks") == 1))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
     )
     # Without a shuffle of their own, a bucket's tiles would all stay in the task that joined it.
-    tile = ["table", "key", "low", "high"]
-    tiles = fanned_out(dealt, *tile).groupBy(*tile).agg(F.collect_list("fingerprint").alias("members"))
-    return map_batches(tiles.select("members"), partial(_link_tiles, max_distance), "first long, second long")
+    tile = [*_BUCKET, "low", "high"]
+    return fanned_out(dealt, *tile).groupBy(*tile).agg(F.collect_list("fingerprint").alias("members")).select("members")
 
 
 def group_near_duplicates(

@@ -50,8 +50,9 @@ def plain_groups(rows):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
-def test_some_mask_hides_every_possible_difference(distance):
-    masks = np.array(covering_masks(distance)).view(np.uint64)
+@pytest.mark.parametrize("family", [0, 1])
+def test_some_mask_hides_every_possible_difference(distance, family):
+    masks = np.array(covering_masks(distance, family)).view(np.uint64)
     differences = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), distance)], np.uint64)
     assert ((differences[:, None] & masks) == 0).any(axis=1).all()
     assert len(masks) == 2 ** (distance + 1) - 1 and np.bitwise_count(masks).min() >= 32
@@ -74,9 +75,19 @@ def test_crowded_buckets_lose_no_link_and_invent_none(spark, block_size):
     assert components(values, links.collect()) == expected and len(set(expected.values())) > 3
 
 
+def test_a_bucket_too_crowded_for_tiles_is_covered_again(spark):
+    random, hidden = Random(0), ~covering_masks(2)[0] & (2**63 - 1)
+    bits = [1 << bit for bit in range(63) if hidden >> bit & 1]
+    values = {random.getrandbits(63) & hidden for _ in range(400)}
+    values |= {value ^ sum(random.sample(bits, random.randint(1, 3))) for value in values}
+    links = link_fingerprints(frame(spark, "fingerprint bigint", [(value,) for value in values]), 2, block_size=10)
+    assert physical_plan(links).count("MapInArrow") == 2
+    assert components(values, links.collect()) == components(values, near_pairs(values, 2))
+
+
 def test_tiles_leave_the_task_of_their_bucket_when_nothing_is_broadcast(strained):
     plan = physical_plan(link_fingerprints(frame(strained, "fingerprint bigint", "0\n1\n3")))
-    assert re.search(r"Exchange hashpartitioning\(table#\d+, key#\d+L, low#\d+L, high#", plan)
+    assert re.search(r"Exchange hashpartitioning\(mask#\d+L, key#\d+L, low#\d+L, high#", plan)
 
 
 def test_odd_rows_are_grouped_as_by_comparing_all_pairs(strained):
