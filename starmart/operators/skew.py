@@ -98,7 +98,8 @@ def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join that shares the output of one key among many tasks.
 
-    ``left`` is salted, and ``right`` is copied only for the salts that its key really has.
+    ``left`` is salted, and ``right`` is copied only for the salts that its key really has. Identical rows
+    share a salt, so aggregate copies first or use :func:`tiled_join`.
     """
     salted, keys = _salted(left, _JOIN_SALTS), [*on, "_salt"]
     copies = right.join(salted.select(*keys).distinct(), list(on))
