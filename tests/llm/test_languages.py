@@ -56,6 +56,11 @@ def test_one_foreign_syllable_is_not_worth_two_switches(spark, model):
     assert [span.lang for span in finding(spark, model, f"{prose(1, 9)} ma {prose(2, 9)}").spans] == ["north"]
 
 
+def test_a_tie_goes_to_the_commoner_language(spark, model):
+    found = finding(spark, model, "жидалю vinald")
+    assert (found.lang, [span.lang for span in found.spans]) == ("north", ["east", "north"])
+
+
 def test_the_end_of_a_very_long_text_is_read_too(spark, model):
     last = finding(spark, model, f"{LONG_TEXT} {prose(1, 10, 'south')}").spans[-1]
     assert (last.start, last.lang) == (len(LONG_TEXT) + 1, "south")
