@@ -60,7 +60,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS``, the only lasting change that the library makes to a session.
 
-    Jobs do this when they open their input. Call it yourself before using operators on tables of your own.
+    Jobs and streams do this as they start. Call it yourself before using operators on tables of your own.
     """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)

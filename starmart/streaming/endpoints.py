@@ -18,8 +18,7 @@ BatchStep = Callable[[Change, DataFrame], object]
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a staging table's schema."""
-    reader = prepare_session(spark).readStream.schema(STAGING_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    return spark.readStream.schema(STAGING_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class Target:
 
         Partitions that many batches have added to are compacted along the way.
         """
-        store = Store(rows.sparkSession, self.location)
+        store = Store(prepare_session(rows.sparkSession), self.location)
 
         def take_batch(batch: DataFrame, batch_id: int) -> None:
             if store.has_applied(name, batch_id):

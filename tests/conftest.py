@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.session import BROADCAST_ROWS, HOT_KEY_ROWS, build_session
+from starmart.session import BROADCAST_ROWS, HOT_KEY_ROWS, build_session, prepare_session
 from tests.samples import odd_tables
 from tests.support import write_staging
 
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which small inputs take the routes meant for huge ones, under unusual SQL settings."""
-    session = spark.newSession()
+    session = prepare_session(spark.newSession())
     for name, value in {
         HOT_KEY_ROWS.name: "15",
         BROADCAST_ROWS.name: "0",
