@@ -55,31 +55,39 @@ def assign_shards(docs: DataFrame, directory: DataFrame, max_bytes: int = SHARD_
     they exceed the limit they spill into overflow shards, whose names have a suffix. Only a single text above the
     limit makes a shard exceed it. A column that is already called ``shard`` is replaced.
     """
-    rows = docs.drop("shard").select(key_hash().alias("hash"), _size().alias("size"), F.struct("*").alias("row"))
-    overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_documents") > 1)
-    # A row that starts within this many bytes of its shard's first row also ends within the limit.
-    stride = F.when(overflows, F.greatest(max_bytes - F.col("largest") + 1, F.lit(1)))
-    entry = F.struct(_shard_name().alias("shard"), stride.alias("stride"))
-    located = _look_up(rows, directory.select("depth", "prefix", entry.alias("entry"))).select("row", "size", "entry.*")
-
-    if not directory.where(overflows).isEmpty():
-        chained = with_running_totals(
-            located.where(F.col("stride").isNotNull()), ["shard"], [F.desc("size")], end=sum_of("size")
-        ).withColumn("shard", F.concat_ws("-", "shard", F.expr("(end - size) div stride")))
-        located = stack(located.where(F.col("stride").isNull()), chained.drop("end"))
-    return located.select("row.*", "shard")
+    return _locate(docs, directory, max_bytes).select("row.*", "shard")
 
 
 def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Store one Parquet file per shard under ``shards`` and the buckets under ``directory``, and read the rows back.
 
-    Neither folder may exist yet. No rows give no shards.
+    Each task writes the shards of an equal range of hashes, and so about equally many bytes. Neither folder may
+    exist yet. No rows give no shards.
     """
-    directory = build_directory(docs, max_bytes)
-    sharded = assign_shards(docs, directory, max_bytes)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(f"{location}/shards")
+    spark, directory = docs.sparkSession, build_directory(docs, max_bytes)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int((floor(position * {tasks}) + nvl(overflow, 0)) % {tasks})")
+    sharded = _locate(docs, directory, max_bytes).repartitionById(tasks, task).select("row.*", "shard")
+    sharded.write.partitionBy("shard").parquet(f"{location}/shards")
     directory.withColumn("shard", _shard_name()).write.parquet(f"{location}/directory")
-    return docs.sparkSession.read.schema(sharded.schema).parquet(f"{location}/shards")
+    return spark.read.schema(sharded.schema).parquet(f"{location}/shards")
+
+
+def _locate(docs: DataFrame, directory: DataFrame, max_bytes: int) -> DataFrame:
+    """Each ``row`` with its ``shard``, the ``position`` from 0 to 1 where its bucket begins, and any ``overflow``."""
+    rows = docs.drop("shard").select(key_hash().alias("hash"), _size().alias("size"), F.struct("*").alias("row"))
+    overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_documents") > 1)
+    # A row that starts within this many bytes of its shard's first row also ends within the limit.
+    stride = F.when(overflows, F.greatest(max_bytes - F.col("largest") + 1, F.lit(1)))
+    entry = F.struct(_shard_name().alias("shard"), stride.alias("stride"), F.expr("prefix / pow(2, depth) as position"))
+    located = _look_up(rows, directory.select("depth", "prefix", entry.alias("entry"))).select("row", "size", "entry.*")
+
+    parts = [located.where(F.col("stride").isNull()).withColumn("overflow", F.lit(None).cast("long"))]
+    if not directory.where(overflows).isEmpty():
+        crowded = located.where(F.col("stride").isNotNull())
+        chained = with_running_totals(crowded, ["shard"], [F.desc("size")], end=sum_of("size"))
+        parts.append(chained.withColumn("overflow", F.expr("(end - size) div stride")).drop("end"))
+    return stack(*parts).withColumn("shard", F.concat_ws("-", "shard", "overflow"))
 
 
 def _size() -> Column:

@@ -41,7 +41,7 @@ def test_growth_only_ever_lengthens_the_name_of_a_shard(spark):
     assert any(after[doc_id] == shard for doc_id, shard in before.items())
 
 
-def test_a_hot_id_overflows_into_shards_within_the_limit(strained):
+def test_a_hot_id_overflows_into_shards_within_the_limit(strained, tmp_path):
     rows = [(7, "copy")] * 300 + [(None, "x" * size) for size in range(40)] + [(number, "abc") for number in range(200)]
     result = sharded(documents(strained, rows), 100)
     assert bag(result.drop("shard")) == bag(rows)
@@ -49,6 +49,10 @@ def test_a_hot_id_overflows_into_shards_within_the_limit(strained):
     assert max(size for _, size in sizes) <= 100 and len(sizes) < 60
     assert not [operator for operator in ("Python", "Arrow", "Pandas") if operator in physical_plan(result)]
 
+    stored = write_shards(documents(strained, rows), str(tmp_path), 100)
+    writers = stored.where("doc_id = 7").select(F.regexp_extract(F.input_file_name(), r"part-\d+", 0)).distinct()
+    assert bag(stored) == bag(result) and writers.count() == 3
+
 
 def test_odd_rows_are_stored_whole_in_one_file_per_shard(spark, tmp_path):
     docs = odd_documents(spark)
