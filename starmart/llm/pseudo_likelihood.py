@@ -13,14 +13,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Batches, from_text, map_batches, records, text_slices
 from starmart.llm.corpus import ids_and_texts, read_table
 from starmart.llm.ragged import owners
-from starmart.llm.vocabulary import EDGE, MAX_WORDS, SYMBOLS, Vocabulary, build_vocabulary
+from starmart.llm.vocabulary import EDGE, MAX_WORDS, SYMBOLS, Vocabulary, count_words, stored_gains, vocabulary_of
 from starmart.llm.window_network import Network, Trainer, masked_windows
+from starmart.scratch import materialize
 
 # Documents draw one of 64 lots, and a round trains on those from one bound up to the next. Short early rounds
 # settle what the hidden units mean, so that copies which later run apart for long can still be averaged.
@@ -28,26 +29,25 @@ _ROUND_BOUNDS = (0, 1, 8, 64)
 # Small partitions are merged until a copy of the network sees about this many words.
 _WORDS_PER_COPY = 500_000
 
+_SCORE = "struct<n_tokens: long, log_likelihood: double, not_held: array<struct<word: string, n: long>>>"
+
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """Tasks hold the vocabulary and the network. The ``gains`` of the rarer words grow with the corpus, in Spark."""
+
     vocabulary: Vocabulary
     network: Network
-
-    def likelihood(self) -> Column:
-        """A struct for ``text``: its ``n_tokens`` and the sum of their conditional log-probabilities."""
-        return from_text(self._score, "struct<n_tokens: long, log_likelihood: double>")
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        tokens = self.vocabulary.tokens(texts)
-        of_class = self.network.log_probabilities(masked_windows(tokens.symbols, tokens.lengths, EDGE), tokens.classes)
-        sums = np.bincount(owners(tokens.lengths), of_class + tokens.within_class, len(texts))
-        return records(n_tokens=tokens.lengths, log_likelihood=sums.astype(float))
+    gains: DataFrame
 
 
 def fit_masked_model(docs: DataFrame, epochs: int = 1, max_words: int = MAX_WORDS) -> MaskedModel:
-    """Train on every word of every row, ``epochs`` times over. Without words, all spellings are equally likely."""
-    vocabulary, n_words = build_vocabulary(docs, max_words)
+    """Train on every word of every row, ``epochs`` times over. Without words, all spellings are equally likely.
+
+    Every word that recurs keeps its own count. ``max_words`` only says how many of them are found without a join.
+    """
+    counts = count_words(docs)
+    vocabulary, n_words = vocabulary_of(counts, max_words)
     network = Network.untrained(SYMBOLS, vocabulary.class_prior)
     squares = np.ones_like(network.flat())
     lots = _ROUND_BOUNDS[-1]
@@ -56,7 +56,7 @@ def fit_masked_model(docs: DataFrame, epochs: int = 1, max_words: int = MAX_WORD
         copies = 1 + n_words * (end - first) // lots // _WORDS_PER_COPY
         texts = ids_and_texts(docs).where((lot >= first) & (lot < end)).select("text").coalesce(copies)
         network, squares = _train_round(texts, vocabulary, network, squares)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, stored_gains(counts, vocabulary))
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -65,10 +65,24 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null text or one without words has log-likelihood 0 and a null perplexity. Rows are scored on their own, so
     repeated rows and null ids pass through, and no rows give no rows.
     """
-    scored = docs.select("doc_id", model.likelihood().alias("likelihood")).select("doc_id", "likelihood.*")
+    score = from_text(partial(_score, model.vocabulary, model.network), _SCORE)
+    rows = docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    # Ids may repeat or be null, so rows are numbered, and written so that the numbers stay put.
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    stored_words = rows.select("row", F.inline("not_held")).join(model.gains, "word")
+    gains = stored_words.groupBy("row").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+    log_likelihood = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scored = rows.join(gains, "row", "left").select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _score(vocabulary: Vocabulary, network: Network, texts: pa.Array) -> pa.Array:
+    tokens = vocabulary.tokens(texts)
+    of_class = network.log_probabilities(masked_windows(tokens.symbols, tokens.lengths, EDGE), tokens.classes)
+    sums = np.bincount(owners(tokens.lengths), of_class + tokens.within_class, len(texts))
+    return records(n_tokens=tokens.lengths, log_likelihood=sums.astype(float), not_held=tokens.not_held())
+
+
 def _train_round(
     texts: DataFrame, vocabulary: Vocabulary, network: Network, squares: np.ndarray
 ) -> tuple[Network, np.ndarray]:

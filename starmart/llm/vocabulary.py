@@ -2,13 +2,15 @@
 
 Words are lower-cased and separated by ASCII white space. Each has a *symbol*, by which a network reads it, and
 a *class*, which the network predicts; the counts say how likely the word is within its class. The commonest
-words have a symbol or a class of their own, and the others share one with words of the same ending. A word too
-rare to be listed is spelled out byte by byte, so every word has a probability.
+words have a symbol or a class of their own, and the others share one with words of the same ending. Every word that
+recurs is listed with its own count: tasks hold the commonest, and the rest are stored in a table. A word seen once
+or never is spelled out byte by byte, so every word has a probability.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Batches, map_batches, text_slices
+from starmart.llm.batches import Batches, map_batches, records, text_slices
 from starmart.llm.corpus import whole_text
-from starmart.llm.ragged import bytes_of
+from starmart.llm.ragged import bytes_of, owners
 from starmart.llm.words import Words, extend_hashes, split_words
 from starmart.scratch import materialize
 
+# The most counts that a task holds. It decides which words are looked up by a join, and never changes a result.
 MAX_WORDS = 200_000
 SYMBOLS = 4_096
 CLASSES = 64
@@ -29,6 +32,7 @@ CLASSES = 64
 # The symbol of what lies beyond either end of a text.
 EDGE = 0
 
+_LEAST_LISTED_COUNT = 2
 _ENDINGS = 1_024
 _OWN_SYMBOLS = SYMBOLS - _ENDINGS - 1
 _OWN_CLASSES = CLASSES // 2
@@ -36,23 +40,42 @@ _OWN_CLASSES = CLASSES // 2
 
 @dataclass(frozen=True)
 class Tokens:
-    """Word after word: its symbol, its class, and its log-probability within the class. Also words per text."""
+    """Word after word: its symbol, its class, and its log-probability within the class.
+
+    ``is_held`` goes by distinct word. One that is not held counts as spelled out, which ``stored_gains`` puts right.
+    """
 
     symbols: np.ndarray
     classes: np.ndarray
     within_class: np.ndarray
-    lengths: np.ndarray
+    words: Words
+    is_held: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.words.lengths
+
+    def not_held(self) -> pa.Array:
+        """For each text, a list of every ``word`` in it that is not held, with its ``n`` occurrences there."""
+        codes, width = self.words.codes, max(len(self.is_held), 1)
+        cells, n = np.unique((owners(self.lengths) * width + codes)[~self.is_held[codes]], return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(len(self.lengths) + 1) * width)
+        return pa.ListArray.from_arrays(bounds, records(word=self.words.distinct.take(cells % width), n=n))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Listed words, the commonest first, and log-probabilities.
+    """What tasks hold: the ``commonest`` words, which have their own symbols, and the ``words`` with their counts.
 
-    They are those of each listed word within its class, of each class, of an unlisted word within each class,
-    and of each byte of a spelling after the one before, where a space begins and ends the word.
+    Both are in order of count. The log-probabilities are those of each held word within its class, of each class,
+    of an unlisted word within each class, and of each byte of a spelling after the one before, where a space
+    begins and ends the word.
     """
 
+    commonest: pa.Array
     words: pa.Array
+    least_held_count: int
+    class_totals: np.ndarray
     listed: np.ndarray
     class_prior: np.ndarray
     unlisted: np.ndarray
@@ -60,46 +83,66 @@ class Vocabulary:
 
     def tokens(self, texts: pa.Array) -> Tokens:
         words = _words_of(texts)
-        rank = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        ending, is_listed = _endings(words.distinct), rank >= 0
-        symbols = 1 + np.where(is_listed & (rank < _OWN_SYMBOLS), rank, _OWN_SYMBOLS + ending)
-        classes = _classes(rank, ending)
+        symbols, classes = _symbols_and_classes(words.distinct, self.commonest)
+        rank, within_class = _ranks(words.distinct, self.words), self.spelled(words.distinct, classes)
+        is_held = rank >= 0
+        within_class[is_held] = self.listed[rank[is_held]]
+        return Tokens(*(values[words.codes] for values in (symbols, classes, within_class)), words, is_held)
+
+    def spelled(self, words: pa.Array, classes: np.ndarray) -> np.ndarray:
+        """The log-probability that each word has within its class if it is not listed."""
+        pairs, starts = _byte_pairs(words)
+        return self.unlisted[classes] + np.add.reduceat(self.spelling.take(pairs), starts)
 
-        pairs, starts = _byte_pairs(words.distinct)
-        within_class = self.unlisted[classes] + np.add.reduceat(self.spelling.take(pairs), starts)
-        within_class[is_listed] = self.listed[rank[is_listed]]
-        by_word = (symbols.astype(np.int16), classes.astype(np.int8), within_class)
-        return Tokens(*(values[words.codes] for values in by_word), words.lengths)
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """A written table of every ``word`` of every text, with its ``n`` occurrences."""
+    partial_counts = map_batches(docs.select(whole_text().alias("text")), _count_words, "word string, n long")
+    return materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def build_vocabulary(docs: DataFrame, max_words: int = MAX_WORDS) -> tuple[Vocabulary, int]:
-    """Count every word of every text and list the ``max_words`` commonest that recur. Also gives the words in all."""
-    texts = docs.select(whole_text().alias("text"))
-    partial_counts = map_batches(texts, _count_words, "word string, ending long, n long")
-    counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
-
-    is_listed = F.col("n") >= _least_listed_count(counts, max_words)
-    listed = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    others = counts.where(~is_listed).groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
-
-    words, n = listed["word"].combine_chunks(), listed["n"].to_numpy()
-    classes = _classes(np.arange(len(words)), listed["ending"].to_numpy())
-    unlisted = 1 + np.bincount(_classes(np.int64(-1), others["ending"].to_numpy()), others["n"].to_numpy(), CLASSES)
-    totals = unlisted + np.bincount(classes, n, CLASSES)
-    pairs = 1 / 256 + np.bincount(_byte_pairs(words)[0], minlength=256 * 256).reshape(256, 256)
+    """Count every word of every text and hold the ``max_words`` commonest that recur. Also gives the words in all."""
+    return vocabulary_of(count_words(docs), max_words)
+
+
+def vocabulary_of(counts: DataFrame, max_words: int = MAX_WORDS) -> tuple[Vocabulary, int]:
+    """The vocabulary of counted words, and the words in all. No probability depends on ``max_words``."""
+    recurring = counts.where(F.col("n") >= _LEAST_LISTED_COUNT)
+    commonest = pa.array([row.word for row in recurring.orderBy(F.desc("n"), "word").take(_OWN_SYMBOLS)], pa.string())
+    least_held = _least_held_count(recurring, max_words)
+    held = counts.where(F.col("n") >= least_held).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+    partial_tallies = map_batches(counts, partial(_tally, commonest), "counter long, n double")
+    fetched = partial_tallies.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    tallies = np.bincount(fetched["counter"].to_numpy(), fetched["n"].to_numpy(), 2 * CLASSES + 256 * 256)
+    totals, unlisted = 1 + tallies[: 2 * CLASSES].reshape(2, CLASSES)
+    pairs = 1 / 256 + tallies[2 * CLASSES :].reshape(256, 256)
+
+    words, n = held["word"].combine_chunks(), held["n"].to_numpy()
+    _, classes = _symbols_and_classes(words, commonest)
     shares = (n / totals[classes], totals / totals.sum(), unlisted / totals, pairs / pairs.sum(axis=1, keepdims=True))
-    return Vocabulary(words, *map(np.log, shares)), int(totals.sum()) - CLASSES
+    return Vocabulary(commonest, words, least_held, totals, *map(np.log, shares)), int(totals.sum()) - CLASSES
 
 
-def _least_listed_count(counts: DataFrame, max_words: int) -> int:
-    """Words that are equally common are listed together or not at all, which needs no sort of the words."""
-    levels = counts.where(F.col("n") > 1).groupBy("n").count().orderBy(F.desc("n")).take(max_words + 1)
+def stored_gains(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A written table of every listed ``word`` that tasks do not hold.
+
+    Its ``gain`` turns the log-probability of its spelling into that of its own count.
+    """
+    stored = counts.where((F.col("n") >= _LEAST_LISTED_COUNT) & (F.col("n") < vocabulary.least_held_count))
+    return materialize(map_batches(stored, partial(_gains, vocabulary), "word string, gain double"))
+
+
+def _least_held_count(recurring: DataFrame, max_words: int) -> int:
+    """Words that are equally common are held together or not at all, which needs no sort of the words."""
+    levels = recurring.groupBy("n").count().orderBy(F.desc("n")).take(max_words + 1)
     room = max_words
     for n, n_words in levels:
         room -= n_words
         if room < 0:
             return n + 1
-    return 2
+    return _LEAST_LISTED_COUNT
 
 
 def _words_of(texts: pa.Array) -> Words:
@@ -109,7 +152,30 @@ def _words_of(texts: pa.Array) -> Words:
 def _count_words(batches: Batches) -> Batches:
     for docs in text_slices(batches):
         words = _words_of(docs["text"])
-        yield pa.record_batch({"word": words.distinct, "ending": _endings(words.distinct), "n": words.occurrences()})
+        yield pa.record_batch({"word": words.distinct, "n": words.occurrences()})
+
+
+def _tally(commonest: pa.Array, batches: Batches) -> Batches:
+    """Counters of all occurrences by class, then of unlisted ones by class, then of listed words' byte pairs."""
+    tallies = np.zeros(2 * CLASSES + 256 * 256)
+    totals, unlisted, pairs = np.split(tallies, [CLASSES, 2 * CLASSES])
+    for counts in batches:
+        words, n = counts["word"], counts["n"].to_numpy()
+        _, classes = _symbols_and_classes(words, commonest)
+        is_listed = n >= _LEAST_LISTED_COUNT
+        totals += np.bincount(classes, n, CLASSES)
+        unlisted += np.bincount(classes, n * ~is_listed, CLASSES)
+        pairs += np.bincount(_byte_pairs(words.filter(is_listed))[0], minlength=len(pairs))
+    used = np.flatnonzero(tallies)
+    yield pa.record_batch({"counter": used, "n": tallies[used]})
+
+
+def _gains(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for counts in batches:
+        words = counts["word"]
+        _, classes = _symbols_and_classes(words, vocabulary.commonest)
+        counted = np.log(counts["n"].to_numpy() / vocabulary.class_totals[classes])
+        yield pa.record_batch({"word": words, "gain": counted - vocabulary.spelled(words, classes)})
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,5 +193,12 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (extend_hashes(pair, data[last]) >> 32).astype(np.int64) % _ENDINGS
 
 
-def _classes(rank: np.ndarray, ending: np.ndarray) -> np.ndarray:
-    return np.where((rank >= 0) & (rank < _OWN_CLASSES), rank, _OWN_CLASSES + ending % (CLASSES - _OWN_CLASSES))
+def _ranks(words: pa.Array, ranked: pa.Array) -> np.ndarray:
+    return pc.index_in(words, ranked).fill_null(-1).to_numpy()
+
+
+def _symbols_and_classes(words: pa.Array, commonest: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    rank, ending = _ranks(words, commonest), _endings(words)
+    symbols = 1 + np.where(rank >= 0, rank, _OWN_SYMBOLS + ending)
+    classes = np.where((rank >= 0) & (rank < _OWN_CLASSES), rank, _OWN_CLASSES + ending % (CLASSES - _OWN_CLASSES))
+    return symbols.astype(np.int16), classes.astype(np.int8)

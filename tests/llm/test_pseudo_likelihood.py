@@ -11,7 +11,7 @@ from starmart.llm import pseudo_likelihood
 from starmart.llm.pseudo_likelihood import document_likelihoods, fit_masked_model, score_likelihood
 from starmart.llm.vocabulary import CLASSES, EDGE, build_vocabulary
 from starmart.llm.window_network import Network, masked_windows
-from tests.llm.support import ODD_ROWS, bag, documents, odd_documents, sample_rows
+from tests.llm.support import ODD_ROWS, bag, documents, odd_documents, prose, sample_rows
 
 
 def paired_words(seed, n_pairs=200):
@@ -73,7 +73,22 @@ def test_equally_common_words_are_listed_together_and_the_rest_keep_their_share(
     assert build_vocabulary(docs, max_words=9)[0].words.to_pylist() == ["a", "b", "c"]
     vocabulary, n_words = build_vocabulary(docs, max_words=2)
     assert (vocabulary.words.to_pylist(), n_words) == (["a"], 8)
-    assert np.exp(vocabulary.class_prior + vocabulary.unlisted).sum() == pytest.approx((5 + CLASSES) / (8 + CLASSES))
+    assert np.exp(vocabulary.class_prior + vocabulary.unlisted).sum() == pytest.approx((1 + CLASSES) / (8 + CLASSES))
+    untrained = fit_masked_model(docs, epochs=0, max_words=2)
+    scored = score_likelihood(documents(spark, enumerate("abc")), untrained).orderBy("doc_id").collect()
+    assert [math.exp(row.log_likelihood) * (8 + CLASSES) for row in scored] == pytest.approx([3, 2, 2])
+
+
+def test_scores_do_not_depend_on_how_many_words_the_tasks_hold(strained):
+    rows = [*ODD_ROWS[:-1], *((n, prose(n, 80)) for n in range(10, 40))]
+    docs, with_unseen = documents(strained, rows).coalesce(2), documents(strained, [*rows, (8, "zxq sk zxq")])
+    few, every = (fit_masked_model(docs, max_words=max_words) for max_words in (5, 10_000))
+    found, expected = (
+        score_likelihood(with_unseen, model).orderBy("doc_id", "log_likelihood").collect() for model in (few, every)
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected] and len(found) == len(rows) + 1
+    assert [row.log_likelihood for row in found] == pytest.approx([row.log_likelihood for row in expected])
+    assert len(few.vocabulary.words) + few.gains.count() == len(every.vocabulary.words) > 5 >= len(few.vocabulary.words)
 
 
 def test_odd_rows_are_learned_from_and_scored(strained):
