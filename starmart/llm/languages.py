@@ -2,7 +2,8 @@
 
 A word's script narrows the candidates to the languages written in it. Character n-gram frequencies then score
 the word in each of those, and Viterbi's algorithm labels the words so that a change of language has to be worth
-a penalty. The result is spans of one language each.
+a penalty. The result is spans of one language each. In every script ``und`` competes too, as the script's letters
+in random order, and takes the text that no learned language explains better than that.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ SCRIPTS = (
 
 _LONGEST_GRAM = 4
 _GRAM_BUCKETS = 1 << 16
-# A language's counts are those of the hashed n-grams, followed by its letters per script.
-_COUNTERS = _GRAM_BUCKETS + len(SCRIPTS) + 1
+# A language's counts are those of the hashed n-grams, followed by its letters per script and its number of 1-grams.
+_COUNTERS = _GRAM_BUCKETS + len(SCRIPTS) + 2
 # A language is written in the scripts that have at least this share of its letters.
 _MIN_SCRIPT_SHARE = 0.02
 # The probability that is spread evenly over all n-grams, so that an unseen one costs every language the same.
@@ -50,18 +51,23 @@ _FINDING = "struct<lang: string, score: double, spans: array<struct<start: long,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, the commonest first, with the log-probability of each n-gram and whether each script is used."""
+    """Languages, the commonest first, with the log-probability of each n-gram and whether each script is used.
+
+    ``single_shares`` says what part of each language's n-grams are single characters.
+    """
 
     languages: tuple[str, ...]
     gram_scores: np.ndarray
     uses_script: np.ndarray
+    single_shares: np.ndarray
     switch_penalty: float = SWITCH_PENALTY
 
     def finding(self) -> Column:
         """A struct for ``text``: the ``lang`` of most of its letters, a ``score`` from 0 to 1, and its ``spans``.
 
         The score is that language's share of the letters times the confidence in it on those letters. Spans run
-        from ``start`` up to ``end`` in code points. Words in a script that no language uses are ``und``.
+        from ``start`` up to ``end`` in code points. Words in a script that no language uses are ``und``, as are
+        passages that fit none of the languages.
         """
         # The tables of a slice have a column per language.
         return from_text(self._identify, _FINDING, SLICE_BYTES * 8 // max(8, len(self.languages)))
@@ -70,7 +76,7 @@ class LanguageModel:
         words = words_of_class(texts, LETTERS)
         spelling = _Spelling.of(words)
         scores = self._word_scores(spelling)
-        labels = best_labels(scores, words.codes, words.lengths, self.switch_penalty)
+        labels = self._labels(words, spelling, scores)
 
         text_of_word = owners(words.lengths)
         firsts = np.flatnonzero(np.diff(text_of_word * scores.shape[1] + labels, prepend=-1))
@@ -94,17 +100,40 @@ class LanguageModel:
             spans=pa.ListArray.from_arrays(np.searchsorted(text_of_span, np.arange(len(texts) + 1)), spans),
         )
 
+    def _labels(self, words: Words, spelling: _Spelling, scores: np.ndarray) -> np.ndarray:
+        """Each word's column of ``scores``. Every used script has its own ``und``, lest it bridge scripts for free."""
+        is_used, und = self.uses_script.any(axis=0), len(self.languages)
+        own_column = (is_used.cumsum() * is_used)[spelling.scripts, None] == np.arange(is_used.sum() + 1)
+        apart = np.hstack([scores[:, :und], np.where(own_column, scores[:, und:], -np.inf)])
+        return np.minimum(best_labels(apart, words.codes, words.lengths, self.switch_penalty), und)
+
     def _word_scores(self, spelling: _Spelling) -> np.ndarray:
         """By distinct word, a score for each language and then for ``und``. What its script rules out cannot win."""
         scores = np.zeros((len(spelling.letters), len(self.languages) + 1), np.float32)
         for word, bucket in spelling.grams():
             for language, gram_scores in enumerate(self.gram_scores):
                 scores[:, language] += np.bincount(word, gram_scores[bucket], len(scores))
+        scores[:, -1] = self._background_scores(spelling)
         # The n-grams of all lengths tell much the same story, so they are averaged instead of added.
         scores /= _LONGEST_GRAM
-        candidates = np.column_stack([*self.uses_script, ~self.uses_script.any(axis=0)])[spelling.scripts]
+        candidates = np.column_stack([*self.uses_script, np.ones(len(SCRIPTS) + 1, bool)])[spelling.scripts]
         return np.where(candidates, scores, -np.inf)
 
+    def _background_scores(self, spelling: _Spelling) -> np.ndarray:
+        """Each word's n-gram score if characters were independent, and as common as in its script's languages."""
+        word_of_point, bucket = next(spelling.grams())
+        weights = self.uses_script / np.maximum(self.uses_script.sum(axis=0), 1) / self.single_shares[:, None]
+        scripts, frequencies = spelling.scripts[word_of_point], np.zeros(len(bucket))
+        for gram_scores, by_script in zip(self.gram_scores, weights):
+            frequencies += np.exp(gram_scores)[bucket] * by_script[scripts]
+
+        scores, shares = np.zeros(len(spelling.letters)), np.full(len(bucket) + 1, 1 / _LONGEST_GRAM)
+        for skip in range(_LONGEST_GRAM):
+            shares, word = shares[:-1] * frequencies[skip:], word_of_point[skip:]
+            inside = word == word_of_point[: len(word)]
+            scores += np.bincount(word, _smoothed_log(shares) * inside, len(scores))
+        return scores
+
 
 @dataclass(frozen=True)
 class _Spelling:
@@ -150,17 +179,18 @@ def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Langua
     fetched, counts = totals.toArrow(), np.zeros((len(languages), _COUNTERS))
     row_of_count = pc.index_in(fetched["lang"], pa.array(languages, fetched["lang"].type)).to_numpy()
     counts[row_of_count, fetched["counter"].to_numpy()] = fetched["n"].to_numpy()
-    parts = np.hsplit(counts, [_GRAM_BUCKETS])
+    *parts, singles = np.hsplit(counts, [_GRAM_BUCKETS, -1])
     grams, letters = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
-    gram_scores = np.log((1 - _UNSEEN_SHARE) * grams + _UNSEEN_SHARE / _GRAM_BUCKETS)
-    return LanguageModel(languages, gram_scores.astype(np.float32), letters >= _MIN_SCRIPT_SHARE)
+    single_shares = np.maximum(singles[:, 0], 1) / np.maximum(parts[0].sum(axis=1), 1)
+    gram_scores = _smoothed_log(grams).astype(np.float32)
+    return LanguageModel(languages, gram_scores, letters >= _MIN_SCRIPT_SHARE, single_shares)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row's ``doc_id`` with the ``lang``, ``score`` and ``spans`` of its whole text.
 
     A null text or one without a letter is ``und`` with score 0, as is every text if the model knows no language.
-    A text wholly in unknown scripts gets the commonest language with score 0, and a tie goes to the commoner one.
+    A text whose spans are all ``und`` gets the commonest language with score 0, and a tie goes to the commoner one.
     Rows are labelled on their own, so repeated rows and null ids pass through, and no rows give no rows.
     """
     return docs.select("doc_id", model.finding().alias("finding")).select("doc_id", "finding.*")
@@ -179,13 +209,18 @@ def keep_languages(
     return docs.where(finding["lang"].isin(accepted) & (finding["score"] >= min_score))
 
 
+def _smoothed_log(shares: np.ndarray) -> np.ndarray:
+    return np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _GRAM_BUCKETS)
+
+
 def _count_grams(batches: Batches) -> Batches:
     for docs in text_slices(batches):
         for language in docs["lang"].unique():
             words = words_of_class(docs["text"].filter(pc.equal(docs["lang"], language)), LETTERS)
             spelling, occurrences = _Spelling.of(words), words.occurrences()
             counts = np.zeros(_COUNTERS)
-            counts[_GRAM_BUCKETS:] = np.bincount(spelling.scripts, occurrences * spelling.letters, len(SCRIPTS) + 1)
+            counts[_GRAM_BUCKETS:-1] = np.bincount(spelling.scripts, occurrences * spelling.letters, len(SCRIPTS) + 1)
+            counts[-1] = occurrences[spelling.word_of_point].sum()
             for word, bucket in spelling.grams():
                 counts += np.bincount(bucket, occurrences[word], _COUNTERS)
             used = np.flatnonzero(counts)

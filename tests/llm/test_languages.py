@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from itertools import product
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -73,6 +75,16 @@ def test_texts_without_evidence_score_zero(spark, model):
     assert keep_languages(docs, model).count() == identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_texts_in_a_known_script_but_in_no_known_language_are_rejected(spark, model):
+    # The gibberish in both scripts and the unlearned language are made up for the test.
+    random, alphabets = Random(0), [ascii_lowercase, "жидалюбощуфяцыше", ["ko", "hu", "ne", "ri", "so", "ve", "dy"]]
+    unknown = [" ".join("".join(random.choices(alphabet, k=4)) for _ in range(60)) for alphabet in alphabets]
+    known = [prose(95, n_words, name) for name in model.languages for n_words in (3, 60)]
+    kept = keep_languages(documents(spark, enumerate(known + unknown)), model)
+    assert bag(kept) == bag(enumerate(known))
+    assert [span.lang for span in finding(spark, model, f"{prose(96, 60)} {unknown[0]}").spans] == ["north", "und"]
+
+
 def test_odd_rows_are_kept_by_their_own_language(spark, model):
     docs = odd_documents(spark).where("doc_id is null or doc_id between 5 and 6")
     kept = keep_languages(docs, model, wanted=["north"])
