@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,7 @@ from starmart.operators.ordering import with_running_totals
 from starmart.operators.rows import stack
 from starmart.operators.totals import Total
 from starmart.scratch import materialize
-from starmart.session import HOT_KEY_ROWS
+from starmart.session import HOT_KEY_ROWS, TASK_ROWS
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,10 +38,11 @@ _STRIP_ROWS, _MAX_STRIPS = 100, 4_096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that have too many rows for one task."""
+    """The values of a column that have too many rows for one task, and about how many rows all others have."""
 
     column: str
     values: tuple[Any, ...]
+    usual_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -56,14 +58,27 @@ class HotKeys:
 def find_hot_keys(column: str, *frames: DataFrame) -> HotKeys:
     """Estimate the hot non-null values of a column, reading nothing else and shuffling almost nothing.
 
-    The estimate only chooses a key's route. Every row is processed whichever way it turns out.
+    The estimate only chooses routes and numbers of tasks. Every row is processed whichever way it turns out.
     """
     threshold = HOT_KEY_ROWS.of(frames[0].sparkSession)
     sightings = min(_SIGHTINGS, threshold)
     keys = stack(*(rows.select(column) for rows in frames)).dropna()
-    seen = keys.sample(sightings / threshold, seed=0).groupBy(column).count()
-    hottest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(column, tuple(row[column] for row in hottest))
+    # The rollup adds the total, under a null key.
+    seen = keys.sample(sightings / threshold, seed=0).rollup(column).count()
+    largest = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    usual = sum(count if key is None else -count for key, count in largest)
+    return HotKeys(column, tuple(key for key, _ in largest if key is not None), usual * threshold // sightings)
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition by key into enough tasks for ``row_count`` rows, equally many for each core.
+
+    Adaptive execution sizes tasks by compressed bytes. That hands millions of narrow rows to one task, and
+    every sort and aggregate before the next shuffle holds them once more, uncompressed.
+    """
+    spark = rows.sparkSession
+    tasks, cores = ceil(row_count / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism
+    return rows.repartition(ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
 def _salted(rows: DataFrame, salts: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName, as_column
 from starmart.functions.text import NOT_AVAILABLE, folded
 from starmart.operators.rows import stack
-from starmart.operators.skew import SplitRows, find_hot_keys, salted_join
+from starmart.operators.skew import SplitRows, find_hot_keys, in_bounded_tasks, salted_join
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Tables
 
@@ -94,11 +94,14 @@ def combine_lines(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return combined.select(*LINE_COLUMNS, *carried)
 
 
-def _rows_by_invoice(history: DataFrame, headers: DataFrame, details: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _rows_by_invoice(
+    history: DataFrame, headers: DataFrame, details: DataFrame, carried: Sequence[str], row_count: int
+) -> DataFrame:
     """Both feeds in the line layout, partitioned by invoice. Every input row is shuffled exactly once."""
     awaiting = identifiable(details).withColumn("needs_header", F.lit(True))
-    lines = stack(history_lines(history, carried), awaiting, pad=True).repartition("billing_id").alias("line")
-    parties = invoice_parties(headers.repartition("billing_id"), carried).alias("header")
+    both = stack(history_lines(history, carried), awaiting, pad=True)
+    lines = in_bounded_tasks(both, row_count, "billing_id").alias("line")
+    parties = invoice_parties(in_bounded_tasks(headers, row_count, "billing_id"), carried).alias("header")
     return (
         lines.join(parties, F.expr("needs_header and line.billing_id = header.billing_id"), "left")
         .where("needs_header is null or header_count is not null")
@@ -125,7 +128,8 @@ def merge_feeds(
     """The lines of both systems, split by the size of their invoice.
 
     Usual invoices come out partitioned by ``billing_id``, so pricing, totalling and discounting them needs
-    no further shuffle. Oversized invoices stay spread over the cluster.
+    no further shuffle. More rows make more partitions, not larger ones. Oversized invoices stay spread over
+    the cluster.
 
     ``customers``, with one row per ``customer_id``, adds its other columns to the lines. They are looked up
     for the raw headers and carried along, since a later join by customer would scatter the invoices again.
@@ -136,7 +140,7 @@ def merge_feeds(
         history, headers = (rows.join(customers, "customer_id", "left") for rows in (history, headers))
 
     feeds = (history, headers, details)
-    usual = _rows_by_invoice(*map(oversized.leave_out, feeds), carried)
+    usual = _rows_by_invoice(*map(oversized.leave_out, feeds), carried, oversized.usual_rows)
     hot = _rows_spread_out(*map(oversized.keep, feeds), carried) if oversized else None
     return SplitRows(usual, hot).map(lambda rows: combine_lines(rows, carried))
 

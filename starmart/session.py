@@ -45,6 +45,8 @@ class Limit:
 
 # A key with this many rows is spread over many tasks.
 HOT_KEY_ROWS = Limit("spark.starmart.hotKeyRows", 5_000)
+# About this many sales rows go to one task where they are brought together by invoice.
+TASK_ROWS = Limit("spark.starmart.taskRows", 500_000)
 # The most rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = Limit("spark.starmart.broadcastRows", 2_000_000)
 # The invoice numbers in one partition of a stored table, which is the most that one late invoice rewrites.
