@@ -18,6 +18,7 @@ LIMIT = 30
 
 DEFINITIONS = {
     "check_primary_keys": "key_clashes",
+    "consumption_by_customer_age": "consumption_by_customer_age",
 }
 
 
