@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import wall_clock
 from starmart.functions.numbers import amount
 from starmart.operators.rows import stack
-from starmart.operators.skew import SplitRows, find_hot_keys
+from starmart.operators.skew import SplitRows, find_hot_keys, in_bounded_tasks
 from starmart.plans.discounts import apply_discounts
 from starmart.plans.invoices import total_invoices
 from starmart.plans.prices import attach_price, price_lines, read_prices
@@ -37,7 +37,8 @@ def _store_invoices(change: Change, lines: SplitRows, prices: DataFrame, discoun
 def _lines_of(invoices: DataFrame, stored: DataFrame) -> SplitRows:
     """The stored lines of the given invoices, combined over all deliveries."""
     oversized = find_hot_keys("billing_id", stored)
-    usual = oversized.leave_out(stored).join(invoices, "billing_id", "left_semi").repartition("billing_id")
+    wanted = oversized.leave_out(stored).join(invoices, "billing_id", "left_semi")
+    usual = in_bounded_tasks(wanted, oversized.usual_rows, "billing_id")
     # The list of hot keys is bounded, and so is this broadcast.
     hot = oversized.keep(stored).join(F.broadcast(oversized.keep(invoices)), "billing_id", "left_semi")
     return SplitRows(usual, hot if oversized else None).map(combine_lines)

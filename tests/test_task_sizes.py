@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from starmart.definitions import definition
 from starmart.jobs import JOBS
+from starmart.maintenance import invoices
 from starmart.operators.skew import find_hot_keys
 from starmart.plans import sales_lines
-from starmart.plans.sales_lines import combine_lines, merge_feeds
+from starmart.plans.sales_lines import combine_lines, merge_feeds, staged_lines
 from starmart.session import HOT_KEY_ROWS, TASK_ROWS, session_settings
+from starmart.sources.staging import read_staging
+from starmart.sources.store import Store
 from tests.samples import WORKED_TABLES
 from tests.support import assert_same_table, frame, run_sql, write_staging
 
@@ -49,6 +52,7 @@ def task_sizes(spark, monkeypatch):
         return combine_lines(lines, *args)
 
     monkeypatch.setattr(sales_lines, "combine_lines", measured)
+    monkeypatch.setattr(invoices, "combine_lines", measured)
     with session_settings(spark, {TASK_ROWS.name: str(LIMIT), HOT_KEY_ROWS.name: "20"}):
         yield sizes
 
@@ -80,3 +84,12 @@ def test_merged_lines_fill_more_tasks_instead_of_larger_ones(spark, row_count):
 def test_a_job_meets_its_definition_in_small_tasks(spark, trade_dir, task_sizes, name):
     assert_same_table(JOBS[name](spark, trade_dir), run_sql(definition(DEFINITIONS[name]), trade_dir))
     assert max(task_sizes) <= 2 * LIMIT
+
+
+def test_a_delivery_is_valued_in_small_tasks(spark, trade_dir, task_sizes):
+    staging, ledger = read_staging(spark, trade_dir), Store(spark)
+    lines, terms = staged_lines(staging).rows(), (staging["prices"], staging["discounts"])
+    invoices.open_ledger(ledger, lines.where("product_id % 2 = 0"), *terms)
+    invoices.merge_sales(ledger, lines.where("product_id % 2 = 1"), *terms, "rest")
+    assert_same_table(invoices.stored_invoices(ledger), run_sql(definition("discounted_invoices"), trade_dir))
+    assert max(task_sizes) <= 2 * LIMIT
