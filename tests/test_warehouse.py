@@ -15,6 +15,7 @@ from starmart.session import session_settings
 from starmart.sources.staging import SchemaMismatch, read_staging
 from starmart.sources.store import Store
 from starmart.warehouse import jobs, loading
+from starmart.warehouse.audit import fact_differences
 from starmart.warehouse.dimensions import Screened
 from starmart.warehouse.facts import offered_sales, screen_sales
 from starmart.warehouse.integrity import EXPECTED_COUNTS, IntegrityError, violations
@@ -273,6 +274,30 @@ def test_an_audit_finds_missing_surplus_and_outdated_rows_and_only_reads(spark,
     assert set(Path(loaded.location).rglob("*")) == files
 
 
+def test_an_audit_compares_customers_by_id_however_they_are_numbered(loaded):
+    star, shifted = loaded.snapshot(), F.col("customer_sk") + 1
+    renumbered = {name: star[name].withColumn("customer_sk", shifted) for name in ("dim_customer", "fact_sales")}
+    assert fact_differences({**star, **renumbered}, star).isEmpty()
+    for name, rows in renumbered.items():
+        found = fact_differences({**star, name: rows}, star)
+        assert [row.status for row in found.collect()] == ["different"] * star["fact_sales"].count()
+
+
+def test_an_audit_looks_customers_up_only_after_pairing_the_sales(loaded):
+    star = {**loaded.snapshot(), "dim_customer": loaded.read("dim_customer").hint("merge")}
+    joins = [line for line in physical_plan(fact_differences(star, star)).splitlines() if "SortMergeJoin" in line]
+    assert ["FullOuter" in line for line in joins] == [False, False, True, True]
+
+
+def test_an_audit_reports_sales_whose_key_leads_to_several_customers(spark, staging_dir, loaded, tmp_path):
+    damaged = Store(spark, str(shutil.copytree(loaded.location, tmp_path / "damaged")))
+    for name in ("dim_customer", "fact_sales"):
+        damaged.replace(name, loaded.read(name).withColumn("customer_sk", F.lit(1).cast("bigint")))
+    others = loaded.read("fact_sales").count() * (loaded.read("dim_customer").count() - 1)
+    found = jobs.reconcile_warehouse(spark.newSession(), staging_dir, damaged.location)
+    assert others and [row.status for row in found.collect()] == ["different"] * others
+
+
 def test_verifying_only_reads(spark, empty_dir, loaded):
     files = set(Path(loaded.location).rglob("*"))
     observed = dict(verify_warehouse(spark, empty_dir, loaded.location).collect())
