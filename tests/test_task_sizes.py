@@ -23,6 +23,7 @@ DEFINITIONS = {
     "check_primary_keys": "key_clashes",
     "consumption_by_customer_age": "consumption_by_customer_age",
     "allocate_invoice_discount": "allocated_discounts",
+    "employee_performance": "employee_performance",
 }
 
 
