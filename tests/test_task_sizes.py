@@ -24,6 +24,7 @@ DEFINITIONS = {
     "consumption_by_customer_age": "consumption_by_customer_age",
     "allocate_invoice_discount": "allocated_discounts",
     "employee_performance": "employee_performance",
+    "sales_calendar_rollup": "sales_calendar_rollup",
 }
 
 
