@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.definitions import definition
 from starmart.jobs import JOBS
 from starmart.maintenance import invoices
+from starmart.maintenance.sales_lines import priced_lines_around, refresh_year
 from starmart.operators.skew import find_hot_keys
 from starmart.plans import sales_lines
 from starmart.plans.sales_lines import combine_lines, merge_feeds, staged_lines
@@ -96,3 +97,9 @@ def test_a_delivery_is_valued_in_small_tasks(spark, trade_dir, task_sizes):
     invoices.merge_sales(ledger, lines.where("product_id % 2 = 1"), *terms, "rest")
     assert_same_table(invoices.stored_invoices(ledger), run_sql(definition("discounted_invoices"), trade_dir))
     assert max(task_sizes) <= 2 * LIMIT
+
+
+def test_a_year_is_refreshed_in_small_tasks(spark, trade_dir, task_sizes):
+    months = refresh_year(Store(spark), priced_lines_around(read_staging(spark, trade_dir), 2008), 2008)
+    assert [row.line_count for row in months.orderBy("month").collect()] == [27] * 4 + [24] * 8
+    assert max(task_sizes) <= 2 * LIMIT
