@@ -26,6 +26,7 @@ DEFINITIONS = {
     "allocate_invoice_discount": "allocated_discounts",
     "employee_performance": "employee_performance",
     "sales_calendar_rollup": "sales_calendar_rollup",
+    "moving_product_demand": "moving_product_demand",
 }
 
 
