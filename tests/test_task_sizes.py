@@ -91,6 +91,14 @@ def test_a_job_meets_its_definition_in_small_tasks(spark, trade_dir, task_sizes,
     assert max(task_sizes) <= 2 * LIMIT
 
 
+@pytest.mark.parametrize("name", ["product_recommendations"])
+def test_an_estimate_is_the_same_in_small_tasks(spark, trade_dir, task_sizes, name):
+    estimate = JOBS[name](spark, trade_dir).toArrow()
+    assert estimate.num_rows and max(task_sizes) <= 2 * LIMIT
+    with session_settings(spark, {TASK_ROWS.name: str(TASK_ROWS.default)}):
+        assert_same_table(estimate, JOBS[name](spark, trade_dir))
+
+
 def test_a_delivery_is_valued_in_small_tasks(spark, trade_dir, task_sizes):
     staging, ledger = read_staging(spark, trade_dir), Store(spark)
     lines, terms = staged_lines(staging).rows(), (staging["prices"], staging["discounts"])
