@@ -13,8 +13,11 @@ from starmart.operators.skew import find_hot_keys
 from starmart.plans import sales_lines
 from starmart.plans.sales_lines import combine_lines, merge_feeds, staged_lines
 from starmart.session import HOT_KEY_ROWS, TASK_ROWS, session_settings
+from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
+from starmart.sources.systems import TableExport
+from starmart.warehouse.full_load import load_from_sources
 from tests.samples import WORKED_TABLES
 from tests.support import assert_same_table, frame, run_sql, write_staging
 
@@ -112,3 +115,11 @@ def test_a_year_is_refreshed_in_small_tasks(spark, trade_dir, task_sizes):
     months = refresh_year(Store(spark), priced_lines_around(read_staging(spark, trade_dir), 2008), 2008)
     assert [row.line_count for row in months.orderBy("month").collect()] == [27] * 4 + [24] * 8
     assert max(task_sizes) <= 2 * LIMIT
+
+
+def test_sources_are_loaded_in_small_tasks(spark, trade_dir, task_sizes, tmp_path):
+    sources = {name: TableExport(f"{trade_dir}/{name}.parquet", {}) for name in STAGING_SCHEMAS}
+    figures = load_from_sources(spark, sources, str(tmp_path / "staging"), str(tmp_path / "warehouse"))
+    stored = figures.where("table_name = 'fact_sales'").first()
+    assert stored.row_count == run_sql(definition("fact_sales"), trade_dir).num_rows > 0
+    assert max(task_sizes) <= 2 * LIMIT
