@@ -30,6 +30,7 @@ DEFINITIONS = {
     "employee_performance": "employee_performance",
     "sales_calendar_rollup": "sales_calendar_rollup",
     "moving_product_demand": "moving_product_demand",
+    "invoice_totals": "invoice_totals",
 }
 
 
