@@ -31,6 +31,7 @@ DEFINITIONS = {
     "sales_calendar_rollup": "sales_calendar_rollup",
     "moving_product_demand": "moving_product_demand",
     "invoice_totals": "invoice_totals",
+    "discounted_invoices": "discounted_invoices",
 }
 
 
