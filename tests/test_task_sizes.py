@@ -32,6 +32,7 @@ DEFINITIONS = {
     "moving_product_demand": "moving_product_demand",
     "invoice_totals": "invoice_totals",
     "discounted_invoices": "discounted_invoices",
+    "net_revenue_by_branch": "net_revenue_by_branch",
 }
 
 
