@@ -33,6 +33,7 @@ DEFINITIONS = {
     "invoice_totals": "invoice_totals",
     "discounted_invoices": "discounted_invoices",
     "net_revenue_by_branch": "net_revenue_by_branch",
+    "customer_rfm_scores": "customer_rfm_scores",
 }
 
 
