@@ -17,6 +17,8 @@ from starmart.sources.schemas import STAGING_SCHEMAS
 from starmart.sources.staging import read_staging
 from starmart.sources.store import Store
 from starmart.sources.systems import TableExport
+from starmart.streaming.endpoints import Target, read_arrivals
+from starmart.streaming.history import keep_invoice_totals
 from starmart.warehouse.full_load import load_from_sources
 from tests.samples import WORKED_TABLES
 from tests.support import assert_same_table, frame, run_sql, write_staging
@@ -127,3 +129,12 @@ def test_sources_are_loaded_in_small_tasks(spark, trade_dir, task_sizes, tmp_pat
     stored = figures.where("table_name = 'fact_sales'").first()
     assert stored.row_count == run_sql(definition("fact_sales"), trade_dir).num_rows > 0
     assert max(task_sizes) <= 2 * LIMIT
+
+
+def test_a_later_batch_is_valued_in_small_tasks(spark, trade_dir, task_sizes, tmp_path):
+    staging, inbox, target = read_staging(spark, trade_dir), str(tmp_path / "inbox"), Target(str(tmp_path / "ledger"))
+    staging["billing_history"].repartition(2).write.parquet(inbox)
+    arrivals = read_arrivals(spark, inbox, "billing_history", files_per_batch=1)
+    keep_invoice_totals(arrivals, staging["prices"], staging["discounts"], target).awaitTermination()
+    assert [row.line_count for row in invoices.stored_invoices(Store(spark, target.location)).collect()] == [3] * 60
+    assert max(task_sizes) <= 2 * LIMIT
