@@ -100,7 +100,7 @@ def test_a_job_meets_its_definition_in_small_tasks(spark, trade_dir, task_sizes,
     assert max(task_sizes) <= 2 * LIMIT
 
 
-@pytest.mark.parametrize("name", ["product_recommendations", "approx_invoice_quantiles"])
+@pytest.mark.parametrize("name", ["product_recommendations", "approx_invoice_quantiles", "infer_invoice_branch"])
 def test_an_estimate_is_the_same_in_small_tasks(spark, trade_dir, task_sizes, name):
     estimate = JOBS[name](spark, trade_dir).toArrow()
     assert estimate.num_rows and max(task_sizes) <= 2 * LIMIT
