@@ -36,6 +36,7 @@ DEFINITIONS = {
     "discounted_invoices": "discounted_invoices",
     "net_revenue_by_branch": "net_revenue_by_branch",
     "customer_rfm_scores": "customer_rfm_scores",
+    "discount_rule_usage": "discount_rule_usage",
 }
 
 
