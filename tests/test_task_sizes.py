@@ -37,6 +37,7 @@ DEFINITIONS = {
     "net_revenue_by_branch": "net_revenue_by_branch",
     "customer_rfm_scores": "customer_rfm_scores",
     "discount_rule_usage": "discount_rule_usage",
+    "eligible_discounts": "eligible_discounts",
 }
 
 
